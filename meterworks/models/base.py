@@ -1,13 +1,20 @@
 """What all load models have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterworks.errors import require_columns
 
+# Predictions for a matrix with one column per input, computed inside a task.
+Scorer = Callable[[np.ndarray], np.ndarray]
+
 
 class NoTrainingRowsError(ValueError):
     """There is nothing to learn from."""
@@ -28,8 +35,19 @@ class LoadModel(ABC):
         require_columns(rows, self.inputs, f"the {self.kind} model")
         return self._predict(rows)
 
+    def _predict(self, rows: DataFrame) -> DataFrame:
+        scorer = self.scorer
+
+        @F.pandas_udf("double")
+        def predicted(x: pd.DataFrame) -> pd.Series:
+            return pd.Series(scorer(x.to_numpy(float)))
+
+        return rows.withColumn("predicted", predicted(F.struct(*self.inputs)))
+
+    @property
     @abstractmethod
-    def _predict(self, rows: DataFrame) -> DataFrame: ...
+    def scorer(self) -> Scorer | None:
+        """The model as a function to be sent to tasks, or None if it is too large for that."""
 
     @abstractmethod
     def write(self, spark: SparkSession, folder: str) -> None:

@@ -1,52 +1,56 @@
-"""Gradient-boosted regression trees, on MLlib."""
+"""Gradient-boosted regression trees on squared error.
+
+MLlib trains them, with one Spark job for every level of every tree. On a small training set those
+hundreds of jobs are all scheduling and no work, so below a checked size one task does the same.
+"""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.domain import SEED
-from meterworks.models.base import LoadModel, NoTrainingRowsError
+from meterworks.models.arrays import matrix, one_row
+from meterworks.models.base import LoadModel, NoTrainingRowsError, Scorer
+from meterworks.models.trees import BINS, LEAF, TREES_SCHEMA, BinnedGrower, Trees
 from meterworks.operators.features import INPUTS, TARGET
-from meterworks.plans.workspace import checkpoint
-
-BINS = 128
+from meterworks.plans.workspace import checkpoint, work_folder
+from meterworks.sources.files import Files
 
-# Every level of every tree is a job, so partitions should be few but must fit into memory.
+# MLlib's partitions should be few, because there are many passes, but must fit into memory.
 MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 2_000_000
 
 
-def _vector(inputs: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*(F.col(name).cast("double") for name in inputs)))
-
-
 @dataclass(frozen=True)
 class BoostedModel(LoadModel):
-    """A sum of shallow trees."""
+    """A sum of shallow trees, whose size depends on the settings alone."""
 
     kind = "boosted"
-    trees: GBTRegressionModel
+    trees: Trees
 
-    def _predict(self, rows: DataFrame) -> DataFrame:
-        return self.trees.transform(rows.withColumn("_inputs", _vector(self.inputs))).drop("_inputs")
+    @property
+    def scorer(self) -> Scorer:
+        return self.trees.total
 
     def write(self, spark: SparkSession, folder: str) -> None:
-        self.trees.save(f"{folder}/trees")
+        Files(spark).write_json(f"{folder}/trees.json", self.trees.as_lists())
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, inputs: tuple[str, ...]) -> Self:
-        return cls(inputs, GBTRegressionModel.load(f"{folder}/trees"))
+        return cls(inputs, Trees.of(**Files(spark).read_json(f"{folder}/trees.json")))
 
 
 @dataclass(frozen=True)
 class GradientBoosting:
-    """The learner of ``BoostedModel``, on squared error."""
+    """The learner of ``BoostedModel``. The default ``task_rows`` are about 30 MB."""
 
     n_trees: int = 300
     max_depth: int = 3
@@ -54,24 +58,49 @@ class GradientBoosting:
     row_share: float = 0.9
     input_share: float = 1.0
     seed: int = SEED
+    task_rows: int = 200_000
 
     def fit(self, rows: DataFrame, inputs: Sequence[str] = INPUTS) -> BoostedModel:
-        """Fit on feature rows."""
+        """Fit on all feature rows."""
         n_rows = rows.count()
         if n_rows == 0:
             raise NoTrainingRowsError
+        rows = rows.select("device_id", "ts", *inputs, TARGET)
+        if n_rows > self.task_rows:
+            trees = _as_trees(rows.sparkSession, self._fit_mllib(rows, inputs, n_rows))
+            return BoostedModel(tuple(inputs), trees)
+
+        def grow(block: pa.Table) -> pa.Table:
+            block = block.sort_by([("ts", "ascending"), ("device_id", "ascending")])
+            return one_row(**self.grow(matrix(block, inputs), np.asarray(block[TARGET]))._asdict())
+
+        grown = rows.groupBy().applyInArrow(grow, TREES_SCHEMA)
+        return BoostedModel(tuple(inputs), Trees.from_row(grown.toArrow()))
+
+    def grow(self, x: np.ndarray, y: np.ndarray) -> Trees:
+        """Boost on the rows of one task. The first tree is a single leaf with the mean."""
+        grower, random = BinnedGrower(x, self.max_depth), np.random.default_rng(self.seed)
+        n_inputs = max(1, int(self.input_share * x.shape[1]))
+        n_spared = len(y) - max(1, int(self.row_share * len(y)))
+        residual, stages = y - y.mean(), []
+        for _ in range(self.n_trees):
+            spared = random.choice(len(y), n_spared, replace=False)
+            inputs = np.sort(random.choice(x.shape[1], n_inputs, replace=False))
+            tree, fitted = grower.grow(residual, spared, inputs)
+            residual -= self.learning_rate * fitted
+            stages.append(tree.scaled(self.learning_rate))
+        return Trees.joined([Trees.of([0], [LEAF], [y.mean()], [0]), *stages])
+
+    def _fit_mllib(self, rows: DataFrame, inputs: Sequence[str], n_rows: int) -> GBTRegressionModel:
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
+        fewest = math.ceil(n_rows / MAX_PARTITION_ROWS)
+        partitions = max(fewest, min(cores, n_rows // MIN_PARTITION_ROWS))
         # MLlib draws rows by partition and position, so a fixed layout is what makes reruns agree.
-        laid_out = (
-            rows.repartition(partitions, "device_id", "ts")
-            .sortWithinPartitions("device_id", "ts")
-            .select(_vector(inputs).alias("_inputs"), TARGET)
-        )
+        key = ("device_id", "ts")
+        laid_out = rows.repartition(partitions, *key).sortWithinPartitions(*key)
+        vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(laid_out)
         learner = GBTRegressor(
-            featuresCol="_inputs",
             labelCol=TARGET,
-            predictionCol="predicted",
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
             # MLlib fits each tree to the gradient of the squared error, twice the residual.
@@ -81,7 +110,28 @@ class GradientBoosting:
             maxBins=BINS,
             seed=self.seed,
         )
-        return BoostedModel(tuple(inputs), learner.fit(checkpoint(laid_out)))
+        return learner.fit(checkpoint(vectors.select("features", TARGET)))
 
 
 DEEP_BOOSTING = GradientBoosting(n_trees=400, max_depth=5, input_share=0.9)
+
+
+def _as_trees(spark: SparkSession, model: GBTRegressionModel) -> Trees:
+    """MLlib's trees with their weights applied. It shows their nodes only in a saved model."""
+    folder = work_folder(spark, "boosted-trees")
+    model.save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
+    by_tree = groupby(sorted(saved, key=lambda node: node[:2]), key=lambda node: node.treeID)
+    trees = []
+    for weight, (_, nodes) in zip(model.treeWeights, by_tree):
+        by_id = {node.id: node for node in nodes}
+        queue, table = [by_id[0]], []
+        for node in queue:
+            if node.leftChild < 0:
+                table.append((LEAF, weight * node.prediction, 0))
+            else:
+                (threshold,) = node.split.leftCategoriesOrThreshold
+                table.append((node.split.featureIndex, threshold, len(queue)))
+                queue += [by_id[node.leftChild], by_id[node.rightChild]]
+        trees.append(Trees.of([0], *zip(*table)))
+    return Trees.joined(trees)

@@ -71,7 +71,7 @@ class IsolationForest:
             .applyInArrow(grow, ISOLATION_SCHEMA)
         )
         detector = Detector(self, centre, scale, IsolationTrees.from_row(grown.toArrow()), -1.0)
-        scored = materialize(detector.score(readings), "anomaly-scores")
+        scored = materialize(detector.score(spread_rows(readings)), "anomaly-scores")
         cutoff = exact_quantiles(scored, [], "anomaly_score", {"threshold": self.contamination})
         detector = replace(detector, threshold=cutoff.first().threshold)
         return detector, detector.flag(scored)
@@ -90,8 +90,7 @@ class Detector:
     def score(self, readings: DataFrame) -> DataFrame:
         """Add ``anomaly_score`` to a table or a stream. It is null where an input is missing."""
         require_columns(readings, self.settings.inputs, "anomaly detection")
-        rows = readings if readings.isStreaming else spread_rows(readings)
-        return rows.withColumn("anomaly_score", self._score())
+        return readings.withColumn("anomaly_score", self._score())
 
     def flag(self, scored: DataFrame) -> DataFrame:
         """Add ``is_anomaly`` and ``anomaly_status`` to scored rows."""

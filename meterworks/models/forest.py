@@ -9,13 +9,14 @@ the top and bottom trees of Gieseke and Igel (2018):
 * One shuffle then brings the rows of each cell together, and there every tree grows its own crown
   on its own bootstrap sample.
 
-Every row is used, no task gets more than ``cell_rows`` of them, and the crowns are never collected:
-prediction sends rows to the crowns of their cell.
+Every row is used, and no task gets more than ``cell_rows`` of them. To predict, a small forest is
+broadcast. A large one stays in its table, and the rows are sent to the crowns of their cell.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -26,18 +27,28 @@ from pyspark.sql.types import StructType
 
 from meterworks.domain import SEED
 from meterworks.models.arrays import matrix, one_row
-from meterworks.models.base import LoadModel
+from meterworks.models.base import LoadModel, Scorer
 from meterworks.models.trees import TREES_SCHEMA, Grower, Trees
-from meterworks.models.trunk import cell_of, grow_trunk
+from meterworks.models.trunk import Trunk, cell_of, grow_trunk
 from meterworks.operators.features import INPUTS, TARGET
-from meterworks.plans.spreading import spread_groups
-from meterworks.plans.workspace import checkpoint, materialize
+from meterworks.plans.joins import broadcast_limit
+from meterworks.plans.spreading import SHARD, cogroup_in_shards, spread_groups
+from meterworks.plans.workspace import materialize
 from meterworks.sources.files import Files
 
-CROWNS_SCHEMA = f"cell int, first_tree long, gains array<double>, {TREES_SCHEMA}"
+CROWNS_SCHEMA = f"cell int, first_tree long, n_nodes long, gains array<double>, {TREES_SCHEMA}"
+NODE_BYTES = 14
 
-# At prediction, a cell with more rows than this is shared among several tasks.
-SHARD_ROWS = 50_000
+
+def _predict_cell(
+    x: np.ndarray, cell: int, crowns: pa.Table, trunk: Trees, n_trees: int
+) -> np.ndarray:
+    """The forest's output for rows of one cell, given a table that holds the cell's crowns."""
+    rows = np.flatnonzero(np.asarray(crowns["cell"]) == cell)
+    if not len(rows):
+        return np.full(len(x), trunk.value[cell])
+    in_order = rows[np.argsort(np.asarray(crowns["first_tree"])[rows])]
+    return sum(Trees.from_row(crowns, row).total(x) for row in in_order) / n_trees
 
 
 @dataclass(frozen=True)
@@ -54,26 +65,37 @@ class ForestModel(LoadModel):
     trunk_gains: list[float]
     crowns: DataFrame
 
+    @cached_property
+    def scorer(self) -> Scorer | None:
+        spark, n_nodes = self.crowns.sparkSession, self.crowns.agg(F.sum("n_nodes")).first()[0]
+        if (n_nodes or 0) * NODE_BYTES > broadcast_limit(spark):
+            return None
+        table = self.crowns.select("cell", "first_tree", *Trees._fields).toArrow()
+        shared = spark.sparkContext.broadcast(table)
+        trunk, n_trees = self.trunk, self.n_trees
+
+        def score(x: np.ndarray) -> np.ndarray:
+            cells, predicted = trunk.leaves(x)[:, 0], np.empty(len(x))
+            for cell in np.unique(cells):
+                here = cells == cell
+                predicted[here] = _predict_cell(x[here], cell, shared.value, trunk, n_trees)
+            return predicted
+
+        return score
+
     def _predict(self, rows: DataFrame) -> DataFrame:
-        inputs, n_trees, means = self.inputs, self.n_trees, self.trunk.value
+        if self.scorer:
+            return super()._predict(rows)
+        inputs, trunk, n_trees = self.inputs, self.trunk, self.n_trees
 
         def predict(key: tuple, block: pa.Table, crowns: pa.Table) -> pa.Table:
-            x = matrix(block, inputs)
-            totals = [Trees.from_row(crowns.sort_by("first_tree"), i).total(x) for i in range(len(crowns))]
-            predicted = sum(totals) / n_trees if totals else np.full(len(x), means[key[0].as_py()])
-            return block.drop_columns(["cell", "shard"]).append_column("predicted", pa.array(predicted))
-
-        routed = checkpoint(rows.withColumn("cell", cell_of(self.trunk, inputs)))
-        # One row per leaf of the trunk at most, which its depth bounds.
-        shards = F.broadcast(routed.groupBy("cell").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("n")).withColumnRenamed("n", "n_shards"))
-        shard = F.pmod(F.xxhash64(*rows.columns), F.col("n_shards"))
-        blocks = routed.join(shards, "cell").withColumn("shard", shard).drop("n_shards")
-        crowns = self.crowns.join(shards, "cell").withColumn(
-            "shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-        )
+            predicted = _predict_cell(matrix(block, inputs), key[0].as_py(), crowns, trunk, n_trees)
+            return block.drop_columns(["cell", SHARD]).append_column("predicted", [predicted])
+
+        routed = materialize(rows.withColumn("cell", cell_of(trunk, inputs)), "routed-rows")
         schema = StructType(list(rows.schema)).add("predicted", "double")
-        left, right = (spread_groups(side, "cell", "shard").groupBy("cell", "shard") for side in (blocks, crowns))
-        return left.cogroup(right).applyInArrow(predict, schema)
+        shards = cogroup_in_shards(routed, self.crowns, "cell", rows.columns)
+        return shards.applyInArrow(predict, schema)
 
     def importances(self) -> DataFrame:
         """Each input's share of a tree's reduction in squared error, averaged over the trees."""
@@ -95,15 +117,14 @@ class ForestModel(LoadModel):
 
     def write(self, spark: SparkSession, folder: str) -> None:
         self.crowns.write.parquet(f"{folder}/crowns")
-        nodes = [array.tolist() for array in self.trunk]
-        trunk = {"n_trees": self.n_trees, "gains": self.trunk_gains, "nodes": nodes}
+        trunk = {"n_trees": self.n_trees, "gains": self.trunk_gains, "nodes": self.trunk.as_lists()}
         Files(spark).write_json(f"{folder}/trunk.json", trunk)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, inputs: tuple[str, ...]) -> Self:
         trunk = Files(spark).read_json(f"{folder}/trunk.json")
         crowns = spark.read.schema(CROWNS_SCHEMA).parquet(f"{folder}/crowns")
-        return cls(inputs, trunk["n_trees"], Trees.of(*trunk["nodes"]), trunk["gains"], crowns)
+        return cls(inputs, trunk["n_trees"], Trees.of(**trunk["nodes"]), trunk["gains"], crowns)
 
 
 @dataclass(frozen=True)
@@ -119,27 +140,38 @@ class RandomForest:
     def fit(self, rows: DataFrame, inputs: Sequence[str] = INPUTS) -> ForestModel:
         """Fit on feature rows, which are read once per level of the trunk and should be stored."""
         trunk = grow_trunk(rows, inputs, self.cell_rows, self.max_depth, self.min_leaf)
-        # While there are fewer cells than cores, several tasks share the trees of each cell.
-        tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
-        per_task = min(self.n_trees, math.ceil(self.n_trees * max(len(trunk.small_cells), 1) / tasks))
+        crowns = materialize(self._crowns(rows, inputs, trunk), "crowns")
+        return ForestModel(tuple(inputs), self.n_trees, trunk.tree, trunk.gains, crowns)
+
+    def _crowns(self, rows: DataFrame, inputs: Sequence[str], trunk: Trunk) -> DataFrame:
+        spark, depths = rows.sparkSession, trunk.small_cells
+        # While there are few cells, several tasks share the trees of each.
+        cores = spark.sparkContext.defaultParallelism
+        sharers = min(self.n_trees, math.ceil(2 * cores / max(len(depths), 2)))
+        shares = [part.tolist() for part in np.array_split(np.arange(self.n_trees), sharers)]
 
-        def grow_crowns(key: tuple, block: pa.Table) -> pa.Table:
-            cell, first = (part.as_py() for part in key)
+        def grow(block: pa.Table) -> pa.Table:
             block = block.sort_by([("ts", "ascending"), ("device_id", "ascending")])
-            grower = Grower(matrix(block, inputs), self.max_depth - trunk.small_cells[cell], self.min_leaf)
-            numbers = range(first, min(first + per_task, self.n_trees))
-            trees, gains = grower.bag(np.asarray(block[TARGET]), [(self.seed, cell, t) for t in numbers])
-            return one_row(cell=np.int32(cell), first_tree=first, gains=gains.ravel(), **trees._asdict())
-
-        small_cells = pa.table({"cell": pa.array(list(trunk.small_cells), pa.int32())})
-        work = (
-            rows.select("device_id", "ts", *inputs, TARGET, cell_of(trunk.tree, inputs).alias("cell"))
-            .join(F.broadcast(rows.sparkSession.createDataFrame(small_cells)), "cell", "semi")
-            .withColumn("first_tree", F.explode(F.lit(list(range(0, self.n_trees, per_task)))))
-        )
-        crowns = (
-            spread_groups(work, "cell", "first_tree", tasks_per_core=16)
-            .groupBy("cell", "first_tree")
-            .applyInArrow(grow_crowns, CROWNS_SCHEMA)
+            cell, numbers = block["cell"][0].as_py(), shares[block["task"][0].as_py() % sharers]
+            grower = Grower(matrix(block, inputs), self.max_depth - depths[cell], self.min_leaf)
+            seeds = [(self.seed, cell, number) for number in numbers]
+            trees, gains = grower.bag(np.asarray(block[TARGET]), seeds)
+            return one_row(
+                cell=np.int32(cell),
+                first_tree=numbers[0],
+                n_nodes=len(trees.value),
+                gains=gains.ravel(),
+                **trees._asdict(),
+            )
+
+        # The trunk's depth bounds the number of cells, and so the size of this table.
+        cells = np.repeat(np.array(list(depths), np.int32), sharers)
+        tasks = pa.table({"cell": cells, "task": np.arange(len(cells), dtype=np.int32)})
+        return (
+            rows.select("device_id", "ts", *inputs, TARGET)
+            .withColumn("cell", cell_of(trunk.tree, inputs))
+            .join(F.broadcast(spark.createDataFrame(tasks)), "cell")
+            .repartitionById(max(len(tasks), 1), "task")
+            .groupBy("task")
+            .applyInArrow(grow, CROWNS_SCHEMA)
         )
-        return ForestModel(tuple(inputs), self.n_trees, trunk.tree, trunk.gains, materialize(crowns, "crowns"))

@@ -12,7 +12,7 @@ from meterworks.models.arrays import list_cell
 
 ISOLATION_SCHEMA = "n_trees long, feature array<long>, cut array<double>, path array<double>"
 
-_CHUNK_ROWS = 128
+_CHUNK_ROWS = 48
 
 
 def expected_path(n: np.ndarray | int) -> np.ndarray:
@@ -74,9 +74,10 @@ class IsolationTrees(NamedTuple):
         roots, mean_path = np.arange(self.n_trees, 2 * self.n_trees), np.empty(len(x))
         for start in range(0, len(x), _CHUNK_ROWS):
             rows = x[start : start + _CHUNK_ROWS]
-            cells, offset = rows.ravel(), np.arange(len(rows))[:, None] * x.shape[1]
-            node = np.tile(roots, (len(rows), 1))
+            cells, node = rows.ravel(), np.tile(roots, len(rows))
+            offset = np.repeat(np.arange(len(rows)) * x.shape[1], self.n_trees)
             for _ in range(depth):
-                node += node + (cells.take(offset + self.feature.take(node)) > self.cut.take(node))
-            mean_path[start : start + len(rows)] = self.path.take(node - len(self.path)).mean(axis=1)
+                node += node + (cells[offset + self.feature[node]] > self.cut[node])
+            paths = self.path[node - len(self.path)].reshape(len(rows), -1)
+            mean_path[start : start + len(rows)] = paths.mean(axis=1)
         return -np.exp2(-mean_path)

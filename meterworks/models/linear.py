@@ -6,7 +6,7 @@ three lags depends on the other inputs, and on singular systems MLlib falls back
 that stops short of the solution.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import Self
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.models.arrays import matrix
-from meterworks.models.base import LoadModel, NoTrainingRowsError
+from meterworks.models.base import LoadModel, NoTrainingRowsError, Scorer
 from meterworks.operators.features import INPUTS, TARGET
 from meterworks.sources.files import Files
 
@@ -85,9 +85,9 @@ def fit_groups(rows: DataFrame, group: Column, inputs: Sequence[str] = INPUTS) -
     )
 
 
-def linear_combination(weights: Sequence[float] | Column, inputs: Sequence[Column]) -> Column:
+def linear_combination(weights: Sequence[float] | Column, inputs: Sequence[str]) -> Column:
     """The prediction for an intercept followed by one slope per input."""
-    return sum((value * weights[i] for i, value in enumerate(inputs, 1)), F.lit(weights[0]))
+    return sum((F.col(name) * weights[i] for i, name in enumerate(inputs, 1)), F.lit(weights[0]))
 
 
 @dataclass(frozen=True)
@@ -97,12 +97,13 @@ class LinearModel(LoadModel):
     kind = "linear"
     weights: tuple[float, ...]
 
-    def expression(self, values: Mapping[str, Column]) -> Column:
-        """The prediction as a column expression of the named input expressions."""
-        return linear_combination(self.weights, [values[name] for name in self.inputs])
-
     def _predict(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("predicted", self.expression({n: F.col(n) for n in self.inputs}))
+        return rows.withColumn("predicted", linear_combination(self.weights, self.inputs))
+
+    @property
+    def scorer(self) -> Scorer:
+        intercept, *slopes = self.weights
+        return lambda x: sum(map(np.multiply, x.T, slopes), intercept)
 
     def write(self, spark: SparkSession, folder: str) -> None:
         Files(spark).write_json(f"{folder}/weights.json", {"weights": self.weights})

@@ -17,7 +17,7 @@ from meterworks.models.isolation import ISOLATION_SCHEMA, IsolationTrees
 from meterworks.operators.selection import likely_share
 from meterworks.plans.joins import lookup
 from meterworks.plans.quantiles import exact_quantiles
-from meterworks.plans.spreading import large_groups, spread_groups
+from meterworks.plans.spreading import cogroup_in_shards, large_groups, spread_groups
 from meterworks.plans.workspace import checkpoint, materialize
 
 KEPT = ["device_id", "ts", "active_power"]
@@ -64,21 +64,16 @@ def _label_in_shards(readings: DataFrame, large: DataFrame, forest: IsolationFor
         return shard.select(KEPT).append_column("anomaly_score", pa.array(scores))
 
     rows = lookup(readings, large, "device_id", ["ts"], "inner")
-    n_shards = F.ceil(F.col("n_rows") / forest.pool_rows)
     forests = (
         rows.withColumn("ticket", lot("ts", seed=forest.seed))
         .where(F.col("ticket") * F.col("n_rows") < likely_share(forest.pool_rows, 1))
         .groupBy("device_id")
         .applyInArrow(grow, f"device_id string, {ISOLATION_SCHEMA}")
-        .join(large, "device_id")
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
     )
-    shards, copies = (
-        spread_groups(side, "device_id", "shard").groupBy("device_id", "shard")
-        for side in (rows.withColumn("shard", F.pmod(F.xxhash64("ts"), n_shards)), forests)
-    )
-    scored = materialize(shards.cogroup(copies).applyInArrow(score, SCORED_SCHEMA), "meter-scores")
-    cutoffs = exact_quantiles(scored, ["device_id"], "anomaly_score", {"threshold": forest.contamination})
+    shards = cogroup_in_shards(rows, forests, "device_id", ["ts"], forest.pool_rows)
+    scored = materialize(shards.applyInArrow(score, SCORED_SCHEMA), "meter-scores")
+    share = {"threshold": forest.contamination}
+    cutoffs = exact_quantiles(scored, ["device_id"], "anomaly_score", share)
     return (
         lookup(scored, checkpoint(cutoffs), "device_id", ["ts"], "inner")
         .withColumn("is_anomaly", F.col("anomaly_score") < F.col("threshold"))

@@ -1,6 +1,7 @@
 """Squared-error regression trees on the bounded block of rows that Spark hands to one task."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,9 @@ from meterworks.models.arrays import list_cell
 TREES_SCHEMA = "roots array<int>, feature array<smallint>, value array<double>, left array<int>"
 LEAF = -1
 
+# Where cuts are searched in histograms, each input has this many bins of about equal count.
+BINS = 128
+
 # A sort key packs a node, a value's rank and a row number, the last two in this many bits each.
 _BITS = 20
 MAX_BLOCK_ROWS = 2**_BITS
@@ -49,6 +53,10 @@ class Trees(NamedTuple):
         """The trees in one row of a table with ``TREES_SCHEMA``."""
         return cls(*(list_cell(table, name, row) for name in cls._fields))
 
+    def as_lists(self) -> dict[str, list]:
+        """The arguments of ``of``, fit for JSON."""
+        return {name: array.tolist() for name, array in self._asdict().items()}
+
     def scaled(self, factor: float) -> "Trees":
         """The same trees with their outputs multiplied."""
         return self._replace(value=np.where(self.feature == LEAF, factor, 1.0) * self.value)
@@ -77,7 +85,7 @@ class Grower:
         if len(x) > MAX_BLOCK_ROWS:
             raise ValueError(f"A task grows trees on at most {MAX_BLOCK_ROWS} rows, not {len(x)}.")
         self.x, self.max_depth, self.min_leaf = x, max_depth, min_leaf
-        self._ranks = np.stack([np.unique(c, return_inverse=True)[1] for c in x.T]) << _BITS
+        self._ranks = [np.unique(values, return_inverse=True)[1] << _BITS for values in x.T]
 
     def grow(self, y: np.ndarray, draws: np.ndarray) -> tuple[Trees, np.ndarray]:
         """One tree per row of ``draws``, which says how often each row of ``x`` is drawn for it.
@@ -124,29 +132,83 @@ class Grower:
         """The gain, input and threshold of the best cut of each node on a level."""
         size, mass = np.bincount(node), np.bincount(node, weight)
         first, slot = np.cumsum(size) - size, np.arange(len(node))
-        owner = np.repeat(np.arange(len(size)), size)
-
-        # One line per input, in which the nodes follow each other, each sorted by that input.
-        keys = self._ranks.take(row, axis=1)
-        keys |= (node << 2 * _BITS) | slot
-        keys.sort(axis=1)
-        entry = keys & (MAX_BLOCK_ROWS - 1)
-        keys >>= _BITS
-
-        # Residuals add up to 0 in each node, so their running sum needs no reset between nodes.
-        left_sum = (weight * residual).take(entry).cumsum(axis=1)
-        left_mass = weight.take(entry).cumsum(axis=1) - (np.cumsum(mass) - mass)[owner]
-        score = left_sum**2 / np.maximum(left_mass * (mass[owner] - left_mass), 1)
-        score[:, :-1] *= keys[:, :-1] != keys[:, 1:]
-
-        n_left = slot - first[owner] + 1
-        allowed = np.minimum(n_left, size[owner] - n_left) >= self.min_leaf
-        slot_score = score.max(axis=0) * allowed
+        mass_before, mass_within = np.repeat([np.cumsum(mass) - mass, mass], size, axis=1)
+        tags, pull = (node << 2 * _BITS) | slot, weight * residual
+
+        entries, scores = [], []
+        for ranks in self._ranks:
+            # The nodes follow each other, each sorted by this input. A cut falls after a slot.
+            keys = np.sort(ranks[row] | tags)
+            entry, level = keys & (MAX_BLOCK_ROWS - 1), keys >> _BITS
+            # Residuals add up to 0 in each node, so their running sum needs no reset.
+            left_sum, left_mass = pull[entry].cumsum(), weight[entry].cumsum() - mass_before
+            score = left_sum**2 / np.maximum(left_mass * (mass_within - left_mass), 1.0)
+            score[:-1] *= level[:-1] != level[1:]
+            entries.append(entry.astype(np.int32))
+            scores.append(score.astype(np.float32))
+
+        n_left = slot - np.repeat(first, size) + 1
+        allowed = np.minimum(n_left, np.repeat(size, size) - n_left) >= self.min_leaf
+        slot_score = reduce(np.maximum, scores) * allowed
         node_score = np.maximum.reduceat(slot_score, first)
-        at = np.minimum.reduceat(np.where(slot_score == node_score[owner], slot, len(slot)), first)
-        feature = score[:, at].argmax(axis=0)
+        is_best = slot_score == np.repeat(node_score, size)
+        at = np.minimum.reduceat(np.where(is_best, slot, len(slot)), first)
+        feature = np.argmax([score[at] for score in scores], axis=0)
+
+        def value_at(slots: np.ndarray) -> np.ndarray:
+            entry = np.array([entry[slots] for entry in entries])[feature, np.arange(len(size))]
+            return self.x[row[entry], feature]
 
-        below = self.x[row[entry[feature, at]], feature]
-        above = self.x[row[entry[feature, np.minimum(at + 1, slot[-1])]], feature]
+        below, above = value_at(at), value_at(np.minimum(at + 1, slot[-1]))
         middle = (below + above) / 2
         return node_score * mass, feature, np.where(middle < above, middle, below)
+
+
+class BinnedGrower:
+    """Grows many shallow trees on the same rows ``x``, from histograms."""
+
+    def __init__(self, x: np.ndarray, depth: int):
+        self.depth = depth
+        self._edges = np.quantile(x, np.arange(1, BINS) / BINS, axis=0).T
+        self._bins = np.stack(list(map(np.searchsorted, self._edges, x.T)))
+
+    def grow(
+        self, y: np.ndarray, spared: np.ndarray, inputs: np.ndarray
+    ) -> tuple[Trees, np.ndarray]:
+        """One tree on the ``inputs`` of all rows but the ``spared``, and its output for every row.
+
+        The tree is complete: a node without a useful cut sends all rows to the left.
+        """
+        rows, node = np.arange(len(y)), np.zeros(len(y), int)
+        features, values = [], []
+        for level in range(self.depth):
+            best, last_bin, worth_it = self._best_cuts(y, node, 2**level, spared, inputs)
+            features.append(best)
+            values.append(np.where(worth_it, self._edges[best, last_bin], np.inf))
+            node += node + (self._bins[best[node], rows] > np.where(worth_it, last_bin, BINS)[node])
+
+        n_leaves, used = 2**self.depth, node.copy()
+        used[spared] = n_leaves
+        n, total = (np.bincount(used, weights, n_leaves)[:n_leaves] for weights in (None, y))
+        means = total / np.maximum(n, 1)
+        feature = np.concatenate([*features, np.full(n_leaves, LEAF)])
+        left = 2 * np.arange(len(feature)) + 1
+        return Trees.of([0], feature, np.concatenate([*values, means]), left), means[node]
+
+    def _best_cuts(
+        self, y: np.ndarray, node: np.ndarray, width: int, spared: np.ndarray, inputs: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each node on a level: the input to cut, the last bin to its left, and if it gains."""
+        size, offset = width * BINS, node * BINS
+        offset[spared] = size
+        histograms = np.empty((2, len(inputs), size))
+        for i, feature in enumerate(inputs):
+            slot = offset + self._bins[feature]
+            histograms[0, i] = np.bincount(slot, None, size)[:size]
+            histograms[1, i] = np.bincount(slot, y, size)[:size]
+        n, total = histograms.reshape(2, len(inputs), width, BINS).swapaxes(1, 2).cumsum(axis=3)
+        n_left, n_all = n[..., :-1], n[..., -1:]
+        imbalance = total[..., :-1] * n_all - total[..., -1:] * n_left
+        score = (imbalance**2 / np.maximum(n_left * (n_all - n_left), 1.0)).reshape(width, -1)
+        best, last_bin = divmod(score.argmax(axis=1), BINS - 1)
+        return inputs[best], last_bin, score.max(axis=1) > 0

@@ -58,11 +58,16 @@ def cost_report(meters: DataFrame) -> DataFrame:
     )
 
 
+def _to_cents(amount: Column) -> Column:
+    """Shed the noise of summation first, so that an exact half cent goes the same way every time."""
+    return round_half_even(round_half_even(amount, 8), 2)
+
+
 def tariff_sensitivity(meters: DataFrame, factors: Sequence[float] = TARIFF_FACTORS) -> DataFrame:
     """The monthly and yearly cost of ``priced_meters`` at each distinct multiple of the tariff."""
     rates = F.array(*(F.bround(F.col("tariff_per_kwh") * factor, 2) for factor in factors))
     costs = (
-        round_half_even(F.col("avg_daily_kwh") * DAYS_PRICED[name] * F.col("rate"), 2).alias(name)
+        _to_cents(F.col("avg_daily_kwh") * DAYS_PRICED[name] * F.col("rate")).alias(name)
         for name in ("monthly_cost", "yearly_cost")
     )
     return (

@@ -7,6 +7,7 @@ are measured at the same instant as the load and would give the answer away.
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,34 +128,38 @@ def has_full_history() -> Column:
     return F.size("recent") >= WARM_UP
 
 
-def _mean_and_std(values: Column, n: int) -> tuple[Column, Column]:
-    def total(term=lambda x: x, finish=None) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + term(x), finish)
-
-    def deviation(summed: Column) -> Column:
-        return F.sqrt(total(lambda x: (x - summed / n) * (x - summed / n)) / (n - 1))
-
-    return total() / n, total(finish=deviation)
-
-
-def inputs_at(ts: Column, recent: Column) -> dict[str, Column]:
-    """All inputs of a reading at ``ts`` that follows the loads in ``recent``, newest first."""
-    columns = calendar_inputs(ts) | {f"lag_{k}": recent[k - 1] for k in LAGS}
-    for w in WINDOWS:
-        mean, std = _mean_and_std(F.slice(recent, 1, w), w)
-        columns |= {f"rolling_mean_{w}": mean, f"rolling_std_{w}": std}
-    return columns
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def next_step_features(series_ends: DataFrame) -> DataFrame:
     """Move rows of ``recent_load`` one interval on and add the inputs for that time."""
+
+    def deviation(w: int) -> Column:
+        mean = F.col(f"rolling_mean_{w}")
+        squares = F.transform(F.slice("recent", 1, w), lambda load: (load - mean) * (load - mean))
+        return F.sqrt(_total(squares) / (w - 1))
+
     return (
         series_ends.where(has_full_history())
         .withColumn("ts", steps_after("ts", 1))
-        .withColumns(inputs_at(F.col("ts"), F.col("recent")))
+        .withColumns(
+            calendar_inputs("ts")
+            | {f"lag_{k}": F.col("recent")[k - 1] for k in LAGS}
+            | {f"rolling_mean_{w}": _total(F.slice("recent", 1, w)) / w for w in WINDOWS}
+        )
+        .withColumns({f"rolling_std_{w}": deviation(w) for w in WINDOWS})
+        .select(*series_ends.columns, *INPUTS)
     )
 
 
+def load_inputs(recent: np.ndarray) -> dict[str, np.ndarray]:
+    """The lag and rolling inputs of ``next_step_features`` inside a task, one row per series."""
+    columns = {f"lag_{k}": recent[:, k - 1] for k in LAGS}
+    columns |= {f"rolling_mean_{w}": recent[:, :w].mean(axis=1) for w in WINDOWS}
+    return columns | {f"rolling_std_{w}": recent[:, :w].std(axis=1, ddof=1) for w in WINDOWS}
+
+
 def rolling_leakage(history: DataFrame, window: int = 3) -> DataFrame:
     """The past-only rolling mean beside the one that includes the reading it should predict."""
     loads = history.select("device_id", "ts", TARGET)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES_SETTING = "spark.meterworks.broadcastBytes"
@@ -13,6 +13,11 @@ HOT_SHARE = 0.001
 SALTS = 1024
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table or a model may have to be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -22,10 +27,8 @@ def lookup(
     broadcast. Otherwise both sides are shuffled, and the rows of each hot key are spread over many
     tasks by a hash of ``spread_by``.
     """
-    conf = rows.sparkSession.conf
-    allowed = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= allowed:
+    if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), key, how)
 
     hot_keys = rows.stat.freqItems([key], HOT_SHARE).first()[0]

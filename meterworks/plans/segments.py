@@ -28,6 +28,11 @@ MAX_CUTS = 65_536
 MARKS_PER_SEGMENT = 256
 
 
+def _leap(count: str, array: str, length: int) -> Column:
+    """One step of a bisection: ``length`` more, if that many values of the array are passed."""
+    return F.expr(f"{count} + IF(get({array}, {count} + {length - 1}) <= _order, {length}, 0)")
+
+
 @dataclass(frozen=True)
 class Segments:
     """Where the large groups of a table are cut.
@@ -152,11 +157,7 @@ class Segments:
             | {name: F.when(F.col(array).isNotNull(), 0) for name, array in searches.items()}
         )
         for bit in reversed(range(self.most_cuts.bit_length())):
-            leap = 1 << bit
-            rows = rows.withColumns(
-                {
-                    name: F.expr(f"{name} + IF(get({array}, {name} + {leap - 1}) <= _order, {leap}, 0)")
-                    for name, array in searches.items()
-                }
-            )
-        return rows.select(*df.columns, *searches)
+            rows = rows.withColumns({n: _leap(n, array, 2**bit) for n, array in searches.items()})
+        # Catalyst would push a filter on the result through the steps, doubling it at each one.
+        # It cannot push it through a generator.
+        return rows.select(*df.columns, F.inline_outer(F.array(F.struct(*searches))))

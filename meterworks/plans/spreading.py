@@ -1,15 +1,21 @@
-"""Keeping all cores busy when the work per row is heavy and the input is compact."""
+"""Handing groups to Python functions so that all cores work and no task gets too much."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
+from meterworks.plans.joins import lookup
 from meterworks.plans.workspace import checkpoint
 
+SHARD = "_shard"
+SHARD_ROWS = 50_000
+
 
-def spread_rows(df: DataFrame) -> DataFrame:
+def spread_rows(scan: DataFrame) -> DataFrame:
     """Repartition a scan that has fewer partitions than the cluster has cores. Others stay."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def spread_groups(df: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
@@ -25,6 +31,26 @@ def spread_groups(df: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFra
 
 
 def large_groups(df: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """The keys with more than ``max_rows`` rows, which no single task should get, and ``n_rows``."""
+    """The keys that have more than ``max_rows`` rows, with their ``n_rows``."""
     sizes = df.groupBy(key).agg(F.count("*").alias("n_rows"))
     return checkpoint(sizes.where(F.col("n_rows") > max_rows))
+
+
+def cogroup_in_shards(
+    rows: DataFrame,
+    models: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    shard_rows: int = SHARD_ROWS,
+) -> PandasCogroupedOps:
+    """Pair the rows of each ``key`` with that key's ``models``, about ``shard_rows`` at a time.
+
+    Rows get their ``SHARD`` by a hash of ``spread_by``, and each shard gets a copy of the models.
+    """
+    counts = large_groups(rows, key, 0).select(key, F.ceil(F.col("n_rows") / shard_rows).alias("_n"))
+    shard = F.pmod(F.xxhash64(*spread_by), F.col("_n"))
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
+    left = lookup(rows, counts, key, spread_by, "inner").withColumn(SHARD, shard)
+    right = models.join(counts, key).withColumn(SHARD, every_shard)
+    left, right = (spread_groups(side.drop("_n"), key, SHARD) for side in (left, right))
+    return left.groupBy(key, SHARD).cogroup(right.groupBy(key, SHARD))

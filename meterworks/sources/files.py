@@ -30,7 +30,7 @@ class Files:
     def uri(self, path: str) -> str:
         """The absolute URI of a path."""
         system, location = self._resolve(path)
-        return system.makeQualified(location).toUri().toString()
+        return system.makeQualified(location).toUri().toASCIIString()
 
     def size(self, path: str) -> int:
         """Bytes in a file, or in everything below a folder."""

@@ -60,8 +60,8 @@ def split_archive(archive: DataFrame) -> Exports:
 def read_landing(spark: SparkSession, folder: str) -> Exports:
     """The exports in a landing folder.
 
-    A large file is read in blocks by many tasks. A first scan counts the lines of each block and
-    finds the headers; the lines then get their numbers from that table, without a sort.
+    Each file is opened once, and a large one is read in blocks by many tasks. The lines then get
+    their header and their number from a table with one row per block, without a sort.
     """
     if not Files(spark).exists(folder):
         raise MissingInputError("folder of raw CSV files", folder)
@@ -75,6 +75,7 @@ def read_landing(spark: SparkSession, folder: str) -> Exports:
         .where(F.col("line") != "")
         .withColumn("serial", F.monotonically_increasing_id())
     )
+    text = materialize(text, "export-lines")
     in_file = Window.partitionBy("file_name").orderBy("block")
     blocks = (
         text.groupBy("file_name", "block")

@@ -27,7 +27,11 @@ def subscribe(spark: SparkSession, path: str, files_per_batch: int | None = None
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts a single file only as a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{literal_path(parent)}{slash}{{{literal_path(name)}}}")
+    messages = reader.parquet(f"{literal_path(parent)}{slash}{{{literal_path(name)}}}")
+    # Parsing is the costly part, and a feed of a few compact files would leave most cores idle.
+    cores = spark.sparkContext.defaultParallelism
+    splits = spark.read.schema(MESSAGE_SCHEMA).parquet(path).rdd.getNumPartitions()
+    return messages.repartition(cores, "message_id") if splits < cores else messages
 
 
 class FeedJob(ABC):
@@ -44,15 +48,19 @@ class FeedJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def catch_up(self, messages: DataFrame) -> DataFrame:
-        """Process all messages that have arrived, stop, and return the result."""
-        queries = self.start(messages)
+    def run(self, messages: DataFrame, every: str | None = None) -> None:
+        """Start the job and wait for its end. If one of its queries fails, all are stopped."""
+        queries = self.start(messages, every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(1) for query in queries]):
+                continue
         finally:
             for query in queries:
                 query.stop()
+
+    def catch_up(self, messages: DataFrame) -> DataFrame:
+        """Process all messages that have arrived, stop, and return the result."""
+        self.run(messages)
         return self.read()
 
     def _write(self, stream: DataFrame, sink: Sink, every: str | None) -> StreamingQuery:

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterworks.functions.clock import whole_seconds
 from meterworks.models.detector import Detector
-from meterworks.plans.spreading import spread_rows
 from meterworks.sources.store import ReadingStore
 from meterworks.sources.versions import Table
 from meterworks.streaming.feed import FeedJob
@@ -43,7 +42,7 @@ class Ingest(FeedJob):
         return self.store.read()
 
     def _route(self, messages: DataFrame, number: int, label: str) -> None:
-        inspected = inspect_messages(spread_rows(messages)).persist()
+        inspected = inspect_messages(messages).persist()
         try:
             readings = accepted(inspected)
             stored = self.store.insert(self.detector.label(readings) if self.detector else readings, label)

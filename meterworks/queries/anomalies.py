@@ -11,6 +11,7 @@ from meterworks.models.detector import DETECTOR_INPUTS, IsolationForest, load_de
 from meterworks.models.meter_anomalies import label_per_meter
 from meterworks.operators.overview import anomaly_summary, most_abnormal
 from meterworks.operators.profiling import standardise
+from meterworks.plans.spreading import spread_rows
 from meterworks.plans.workspace import work_folder
 from meterworks.sources.tables import read_table, table_path
 
@@ -24,7 +25,7 @@ def fitted_detector(spark: SparkSession, data_dir: str) -> str:
 
 def _labelled(spark: SparkSession, data_dir: str, detector: str | None) -> DataFrame:
     saved = load_detector(spark, detector or fitted_detector(spark, data_dir))
-    return saved.label(read_table(spark, data_dir, "meter_history"))
+    return saved.label(spread_rows(read_table(spark, data_dir, "meter_history")))
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

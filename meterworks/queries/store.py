@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterworks.domain import READING_COLUMNS
 from meterworks.functions.clock import Moment
 from meterworks.jobs.store import export_csv, merge, upload
-from meterworks.operators import overview, selection
+from meterworks.operators import intake, overview, selection
 from meterworks.plans.workspace import work_folder
 from meterworks.sources.store import ReadingStore
 from meterworks.sources.tables import read_table, table_path
@@ -24,6 +24,11 @@ def store_upload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("upload_id", "batch_id", *READING_COLUMNS, "anomaly_status")
 
 
+def refused_upload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upload batches that the store refuses, with the fields that they lack."""
+    return intake.incomplete_batches(read_table(spark, data_dir, "reading_uploads"))
+
+
 def store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole store in one row."""
     return overview.store_summary(_stored(spark, data_dir))
@@ -63,3 +68,9 @@ def merge_store_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the history that is brought up to date from the store."""
     processed, output = table_path(data_dir, "meter_history"), work_folder(spark, "merge")
     return merge(_stored(spark, data_dir), processed, f"{output}/processed", f"{output}/report")
+
+
+def store_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a merge would do with each meter's stored readings, without writing anything."""
+    stored, history = _stored(spark, data_dir), read_table(spark, data_dir, "meter_history")
+    return intake.merge_report(stored, intake.merge_candidates(history, stored))

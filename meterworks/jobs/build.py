@@ -14,9 +14,8 @@ from meterworks.jobs.forecast import forecast, read_forecast
 from meterworks.jobs.preprocess import preprocess
 from meterworks.jobs.train import train
 from meterworks.models.registry import model_metadata
-from meterworks.models.training import CANDIDATES, Learner
-from meterworks.operators.features import training_features
-from meterworks.operators.splits import TEST, TRAIN, chronological
+from meterworks.models.training import CANDIDATES, Learner, training_split
+from meterworks.operators.splits import TEST, TRAIN
 from meterworks.sources.files import Files
 from meterworks.sources.processed import read_processed
 from meterworks.sources.versions import Versions
@@ -77,7 +76,7 @@ class Build:
         tomorrow = read_forecast(self.spark, self.path("forecast")).groupBy("device_id").agg(
             F.sum("predicted_energy_kwh").alias("next_day_kwh")
         )
-        split = chronological(training_features(history), metadata["split_date"])
+        split = training_split(history, metadata["split_date"], stored=False)
         sides = split.rows.groupBy("device_id").agg(
             *(F.count_if(F.col("side") == side).alias(f"n_{side}") for side in (TRAIN, TEST))
         )

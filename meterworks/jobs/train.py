@@ -57,7 +57,8 @@ def train_one(
     spark: SparkSession, processed: str, model: str, learner: Learner, split_date: Moment = SPLIT_DATE
 ) -> None:
     """Fit one given kind of model on the training period and save it, without a contest."""
-    split = training_split(read_processed(spark, processed), split_date)
+    history = read_processed(spark, processed)
+    split = training_split(history, split_date, stored=not learner.reads_rows_once)
     metadata = {"target": TARGET, "split_date": split_date, "used_fallback": split.used_fallback}
     save_model(spark, learner.fit(split.train), model, metadata)
 

@@ -52,6 +52,7 @@ class BoostedModel(LoadModel):
 class GradientBoosting:
     """The learner of ``BoostedModel``. The default ``task_rows`` are about 30 MB."""
 
+    reads_rows_once = False
     n_trees: int = 300
     max_depth: int = 3
     learning_rate: float = 0.05

@@ -131,6 +131,7 @@ class ForestModel(LoadModel):
 class RandomForest:
     """The learner of ``ForestModel``. Every input is eligible at every cut."""
 
+    reads_rows_once = False
     n_trees: int = 200
     max_depth: int = 18
     min_leaf: int = 2

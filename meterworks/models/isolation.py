@@ -3,16 +3,21 @@
 Random cuts separate an unusual reading from the rest sooner than a usual one.
 """
 
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.random import Generator
 
 from meterworks.models.arrays import list_cell
 
-ISOLATION_SCHEMA = "n_trees long, feature array<long>, cut array<double>, path array<double>"
+ISOLATION_SCHEMA = "tree array<long>, low array<double>, high array<double>, path array<double>"
 
-_CHUNK_ROWS = 48
+# Scoring works on so many rows and trees at once, which keeps its tables in the processor's cache.
+_CHUNK_ROWS = 256
+_CHUNK_TREES = 32
 
 
 def expected_path(n: np.ndarray | int) -> np.ndarray:
@@ -23,61 +28,102 @@ def expected_path(n: np.ndarray | int) -> np.ndarray:
 
 
 class IsolationTrees(NamedTuple):
-    """Complete binary trees in one heap.
+    """The leaves of all trees, in the order of ``tree``.
 
-    The roots are nodes ``n_trees`` to ``2 × n_trees − 1``, and node i leads to 2i and 2i + 1. A
-    node that ends early has an infinite ``cut``, so all rows take equally many steps. ``path``
-    holds each leaf's path length as a multiple of the expected one.
+    A leaf is a box: it holds the rows whose every input is above ``low`` and at most ``high``.
+    These two have one value per leaf and input. ``path`` is the leaf's path length as a multiple
+    of the expected one.
     """
 
-    n_trees: int
-    feature: np.ndarray
-    cut: np.ndarray
+    tree: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
     path: np.ndarray
 
     @classmethod
     def grow(cls, x: np.ndarray, n_trees: int, tree_rows: int, seed: int) -> "IsolationTrees":
         """Grow all trees level by level, each on ``tree_rows`` rows of ``x`` or all, if fewer."""
-        random = np.random.default_rng(seed)
-        size = min(tree_rows, len(x))
-        drawn = np.concatenate([random.choice(len(x), size, replace=False) for _ in range(n_trees)])
-        sample, index = np.ascontiguousarray(x[drawn].T), np.arange(len(drawn))
-        node, cuts_made = np.repeat(np.arange(n_trees), size), np.zeros(n_trees)
-        features, cuts = [np.zeros(n_trees, int)], [np.full(n_trees, np.inf)]
-        for _ in range((size - 1).bit_length()):
-            width = len(cuts_made)
-            low, high = np.full((len(sample), width), np.inf), np.full((len(sample), width), -np.inf)
-            for lowest, highest, values in zip(low, high, sample):
-                np.minimum.at(lowest, node, values)
-                np.maximum.at(highest, node, values)
-            varies = high > low
-            feature = (varies + random.random(varies.shape)).argmax(axis=0)
-            inner = np.flatnonzero(varies.any(axis=0))
-            cut = np.full(width, np.inf)
-            cut[inner] = random.uniform(low[feature[inner], inner], high[feature[inner], inner])
-            features.append(feature)
-            cuts.append(cut)
-            node = 2 * node + (sample[feature[node], index] > cut[node])
-            cuts_made = np.repeat(cuts_made + np.isfinite(cut), 2)
-        length = cuts_made + expected_path(np.bincount(node, minlength=len(cuts_made)))
+        random, size = np.random.default_rng(seed), min(tree_rows, len(x))
+        row = np.concatenate([random.choice(len(x), size, replace=False) for _ in range(n_trees)])
+        tree, leaves = np.arange(n_trees), []
+        node, high = np.repeat(tree, size), np.full((n_trees, x.shape[1]), np.inf)
+        low, max_depth = -high, (size - 1).bit_length()
+        for depth in range(max_depth + 1):
+            sizes = np.bincount(node, minlength=len(tree))
+            feature, cut = _random_cuts(x, row, node, (sizes > 1) & (depth < max_depth), random)
+            ends, inner = np.isnan(cut), np.flatnonzero(~np.isnan(cut))
+            leaves.append((tree[ends], low[ends], high[ends], depth + expected_path(sizes[ends])))
+
+            going_on = ~ends[node]
+            row, node = row[going_on], node[going_on]
+            node = (2 * np.cumsum(~ends) - 2)[node] + (x[row, feature[node]] > cut[node])
+            tree, low, high = (np.repeat(part[inner], 2, axis=0) for part in (tree, low, high))
+            left = 2 * np.arange(len(inner))
+            high[left, feature[inner]] = low[left + 1, feature[inner]] = cut[inner]
+
+        tree, low, high, length = map(np.concatenate, zip(*leaves))
         path = length / expected_path(size) if size > 1 else np.ones(n_trees)
-        return cls(n_trees, np.concatenate(features), np.concatenate(cuts), path)
+        order = np.argsort(tree, kind="stable")
+        return cls(*(part[order].ravel() for part in (tree, low, high, path)))
 
     @classmethod
     def from_row(cls, table: pa.Table) -> "IsolationTrees":
         """The trees in the first row of a table with ``ISOLATION_SCHEMA``."""
-        return cls(table["n_trees"][0].as_py(), *(list_cell(table, name) for name in cls._fields[1:]))
+        return cls(*(list_cell(table, name) for name in cls._fields))
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """A score between −1 and 0 for each row of ``x``. Lower is stranger."""
-        depth = (len(self.path) // self.n_trees).bit_length() - 1
-        roots, mean_path = np.arange(self.n_trees, 2 * self.n_trees), np.empty(len(x))
-        for start in range(0, len(x), _CHUNK_ROWS):
-            rows = x[start : start + _CHUNK_ROWS]
-            cells, node = rows.ravel(), np.tile(roots, len(rows))
-            offset = np.repeat(np.arange(len(rows)) * x.shape[1], self.n_trees)
-            for _ in range(depth):
-                node += node + (cells[offset + self.feature[node]] > self.cut[node])
-            paths = self.path[node - len(self.path)].reshape(len(rows), -1)
-            mean_path[start : start + len(rows)] = paths.mean(axis=1)
-        return -np.exp2(-mean_path)
+        n_trees, total = self.tree[-1] + 1, np.zeros(len(x))
+        low, high = (bound.reshape(len(self.tree), -1) for bound in (self.low, self.high))
+        for first in range(0, n_trees, _CHUNK_TREES):
+            some = slice(*np.searchsorted(self.tree, [first, first + _CHUNK_TREES]))
+            total += _path_sums(x, self.tree[some] - first, low[some], high[some], self.path[some])
+        return -np.exp2(-total / n_trees)
+
+
+def _random_cuts(
+    x: np.ndarray, row: np.ndarray, node: np.ndarray, wanted: np.ndarray, random: Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each wanted node, a random input that varies in it and a cut within its range, or NaN."""
+    feature, cut = np.zeros(len(wanted), int), np.full(len(wanted), np.nan)
+    for choice in random.random((x.shape[1], len(wanted))).argsort(axis=0):
+        undecided = (wanted & np.isnan(cut))[node]
+        row, node = row[undecided], node[undecided]
+        values = x[row, choice[node]]
+        least, most = np.full(len(cut), np.inf), np.full(len(cut), -np.inf)
+        np.minimum.at(least, node, values)
+        np.maximum.at(most, node, values)
+        varies = most > least
+        feature[varies], cut[varies] = choice[varies], random.uniform(least[varies], most[varies])
+    return feature, cut
+
+
+def _path_sums(
+    x: np.ndarray, tree: np.ndarray, low: np.ndarray, high: np.ndarray, path: np.ndarray
+) -> np.ndarray:
+    """For each row, the sum of ``path`` over the leaves that hold it.
+
+    No tree is walked (after Lucchese et al., 2015). Each leaf gets a bit, and each stretch of an
+    input the set of leaves that cover it. Intersecting a row's sets leaves one bit per tree.
+    """
+    bit = (np.arange(len(tree)) - np.searchsorted(tree, tree)) % 64
+    word = np.cumsum(bit == 0) - 1
+    n_words, flag = word[-1] + 1, np.uint64(1) << bit.astype(np.uint64)
+    # Slot 64 stands for a word without a bit.
+    paths = np.zeros(n_words * 65)
+    paths[word * 65 + bit] = path
+
+    lookups = []
+    for values, lows, highs in zip(x.T, low.T, high.T):
+        edges, last = np.unique(highs, return_inverse=True)
+        changes = np.zeros((len(edges) + 1, n_words), np.uint64)
+        np.add.at(changes.ravel(), np.searchsorted(edges, lows, "right") * n_words + word, flag)
+        np.subtract.at(changes.ravel(), (last + 1) * n_words + word, flag)
+        lookups.append((changes.cumsum(axis=0, out=changes), np.searchsorted(edges, values)))
+
+    sums = np.empty(len(x))
+    for start in range(0, len(x), _CHUNK_ROWS):
+        rows = slice(start, start + _CHUNK_ROWS)
+        held = reduce(and_, (covering.take(stretch[rows], axis=0) for covering, stretch in lookups))
+        sums[rows] = paths[np.bitwise_count(held - 1) + np.arange(n_words) * 65].sum(axis=1)
+    return sums

@@ -117,6 +117,8 @@ class LinearModel(LoadModel):
 class LeastSquares:
     """The learner of ``LinearModel``: with an intercept and without a penalty."""
 
+    reads_rows_once = True
+
     def fit(self, rows: DataFrame, inputs: Sequence[str] = INPUTS) -> LinearModel:
         """Fit one model to all rows, in one pass."""
         fitted = fit_groups(rows, F.lit("fleet"), inputs).collect()

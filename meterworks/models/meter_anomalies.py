@@ -16,9 +16,9 @@ from meterworks.models.detector import IsolationForest
 from meterworks.models.isolation import ISOLATION_SCHEMA, IsolationTrees
 from meterworks.operators.selection import likely_share
 from meterworks.plans.joins import lookup
-from meterworks.plans.quantiles import exact_quantiles
+from meterworks.plans.quantiles import with_quantile
 from meterworks.plans.spreading import cogroup_in_shards, large_groups, spread_groups
-from meterworks.plans.workspace import checkpoint, materialize
+from meterworks.plans.workspace import materialize
 
 KEPT = ["device_id", "ts", "active_power"]
 SCORED_SCHEMA = "device_id string, ts timestamp_ntz, active_power double, anomaly_score double"
@@ -72,10 +72,8 @@ def _label_in_shards(readings: DataFrame, large: DataFrame, forest: IsolationFor
     )
     shards = cogroup_in_shards(rows, forests, "device_id", ["ts"], forest.pool_rows)
     scored = materialize(shards.applyInArrow(score, SCORED_SCHEMA), "meter-scores")
-    share = {"threshold": forest.contamination}
-    cutoffs = exact_quantiles(scored, ["device_id"], "anomaly_score", share)
     return (
-        lookup(scored, checkpoint(cutoffs), "device_id", ["ts"], "inner")
+        with_quantile(scored, "device_id", "anomaly_score", "threshold", forest.contamination)
         .withColumn("is_anomaly", F.col("anomaly_score") < F.col("threshold"))
         .drop("threshold")
     )

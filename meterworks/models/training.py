@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple, Protocol
+from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from meterworks.plans.workspace import checkpoint, materialize
 class Learner(Protocol):
     """A kind of model with its settings."""
 
+    reads_rows_once: ClassVar[bool]
+
     def fit(self, rows: DataFrame, inputs: Sequence[str] = INPUTS) -> LoadModel:
         """Fit one model to all feature rows."""
 
@@ -48,15 +50,18 @@ def stored_features(history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return materialize(training_features(history, keep), "features")
 
 
-def training_split(history: DataFrame, split_date: Moment = SPLIT_DATE) -> Split:
-    """The stored feature rows of all meters, split by date."""
-    return chronological(stored_features(history), split_date)
+def training_split(
+    history: DataFrame, split_date: Moment = SPLIT_DATE, stored: bool = True
+) -> Split:
+    """The feature rows of all meters, split by date. For a single pass, storing does not pay."""
+    rows = stored_features(history) if stored else training_features(history)
+    return chronological(rows, history, split_date)
 
 
 def predictions(model: LoadModel, features: DataFrame) -> DataFrame:
     """The ``actual`` and the ``predicted`` load of each feature row."""
-    needed = features.select("device_id", "ts", F.col(TARGET).alias("actual"), *(c for c in features.columns if c in model.inputs))
-    return model.predict(needed).select("device_id", "ts", "actual", "predicted")
+    actual = F.col(TARGET).alias("actual")
+    return model.predict(features).select("device_id", "ts", actual, "predicted")
 
 
 def compare(split: Split, candidates: Mapping[str, Learner] = CANDIDATES, metric: str = "rmse") -> Comparison:

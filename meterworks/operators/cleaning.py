@@ -19,10 +19,12 @@ from meterworks.functions.electrical import (
     out_of_band,
 )
 from meterworks.functions.numeric import clip, known
-from meterworks.plans.segments import Segments
+from meterworks.plans.fences import fence
+from meterworks.plans.segments import SEGMENT, Segments
 from meterworks.plans.series import with_known_neighbours
 
 LOAD_ORDER = ("row_id",)
+SERIES_KEY = ("device_id", "ts")
 
 
 def nan_as_null(readings: DataFrame) -> DataFrame:
@@ -30,18 +32,25 @@ def nan_as_null(readings: DataFrame) -> DataFrame:
     return readings.withColumns({m: known(m) for m in MEASURES})
 
 
-def keep_first(readings: DataFrame, arrival: Sequence[str] = LOAD_ORDER) -> DataFrame:
+def keep_first(
+    readings: DataFrame, arrival: Sequence[str] = LOAD_ORDER, key: Sequence[str] = SERIES_KEY
+) -> DataFrame:
     """One row per meter and time: the first by the ``arrival`` columns, which identify a row.
 
     ``copies`` counts the rows that it stands for. This is an aggregation and not a window, so a
     flood of repeats collapses before the shuffle.
     """
-    order = F.struct(*arrival) if len(arrival) > 1 else F.col(arrival[0])
-    carried = [name for name in readings.columns if name not in ("device_id", "ts")]
+    carried = [name for name in readings.columns if name not in key]
+    if len(arrival) == 1:
+        # Plain values can be aggregated by hash; structs only by sorting.
+        first = F.struct(*(F.min_by(name, *arrival).alias(name) for name in carried))
+    else:
+        first = F.min_by(F.struct(*carried), F.struct(*arrival))
     return (
         readings.where(F.isnotnull("ts"))
-        .groupBy("device_id", "ts")
-        .agg(*(F.min_by(name, order).alias(name) for name in carried), F.count("*").alias("copies"))
+        .groupBy(*key)
+        .agg(first.alias("first"), F.count("*").alias("copies"))
+        .select(*key, "first.*", "copies")
         .select(*readings.columns, "copies")
     )
 
@@ -51,7 +60,9 @@ def _series_with_neighbours(
 ) -> DataFrame:
     require_columns(readings, [*READING_COLUMNS, *arrival], "cleaning")
     segments = Segments.of(readings, ["device_id"], "ts")
-    return with_known_neighbours(keep_first(nan_as_null(readings), arrival), segments, measures)
+    # Segments come first, so that the look across their ends reads the cut meters only.
+    series = keep_first(segments.assign(nan_as_null(readings)), arrival, [*SERIES_KEY, SEGMENT])
+    return with_known_neighbours(series, segments, measures)
 
 
 def _interpolated(measure: str) -> Column:
@@ -115,7 +126,7 @@ def recompute_power(readings: DataFrame) -> DataFrame:
 
 def finish_series(series: DataFrame) -> DataFrame:
     """The steps after ``filled_series``. A meter that never reports some sensed value drops out."""
-    complete = series.drop("copies", "was_missing").dropna(subset=SENSED)
+    complete = fence(series.drop("copies", "was_missing"), SENSED).dropna(subset=SENSED)
     return recompute_power(clip_to_bands(complete))
 
 

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from meterworks.domain import SPLIT_DATE
 from meterworks.functions.clock import Moment, moment
 from meterworks.functions.numeric import is_finite, ties_with
-from meterworks.operators.features import TARGET
+from meterworks.operators.features import TARGET, numbered_features
 from meterworks.operators.profiling import histogram
-from meterworks.plans.joins import lookup
-from meterworks.plans.workspace import checkpoint
 
 METRICS = ("mae", "rmse", "r2", "mape")
 HIGHER_IS_BETTER = ("r2",)
@@ -19,9 +17,6 @@ HIGHER_IS_BETTER = ("r2",)
 # Percentage errors are taken only where the actual load exceeds this many W.
 MAPE_FLOOR_W = 1.0
 
-# Naive forecasts, and the feature columns that hold them.
-BASELINES = {"persistence": "lag_1", "seasonal_naive": "lag_24"}
-
 
 def _usable() -> Column:
     return is_finite("actual") & is_finite("predicted")
@@ -144,17 +139,16 @@ def errors_in_long_form(scores: DataFrame) -> DataFrame:
     )
 
 
-def baseline_errors(features: DataFrame, split_date: Moment = SPLIT_DATE) -> DataFrame:
-    """Per meter, the errors of the naive forecasts and of its training mean from ``split_date`` on.
-
-    ``features`` is read twice.
-    """
+def baseline_errors(history: DataFrame, split_date: Moment = SPLIT_DATE) -> DataFrame:
+    """Per meter, the errors of three naive forecasts on its feature rows from ``split_date`` on."""
     early = F.col("ts") < moment(split_date)
-    means = features.where(early).groupBy("device_id").agg(F.avg(TARGET).alias("train_mean"))
-    errors = {
-        name: F.col(column) - F.col(TARGET)
-        for name, column in (BASELINES | {"train_mean": "train_mean"}).items()
+    totals = {"n_train": early.cast("int"), "train_total": F.when(early, F.col(TARGET))}
+    forecasts = {
+        "persistence": F.col("lag_1"),
+        "seasonal_naive": F.col("lag_24"),
+        "train_mean": F.try_divide("train_total", "n_train"),
     }
+    errors = {name: forecast - F.col(TARGET) for name, forecast in forecasts.items()}
     scores = (
         F.struct(
             F.lit(name).alias("baseline"),
@@ -165,7 +159,8 @@ def baseline_errors(features: DataFrame, split_date: Moment = SPLIT_DATE) -> Dat
         for name, error in errors.items()
     )
     return (
-        lookup(features.where(~early), checkpoint(means), "device_id", ["ts"])
+        numbered_features(history, totals)
+        .where(~early)
         .groupBy("device_id")
         .agg(F.array(*scores).alias("scores"))
         .select("device_id", F.inline("scores"))

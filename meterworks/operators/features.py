@@ -6,6 +6,9 @@ are measured at the same instant as the load and would give the answer away.
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, mul
+from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,10 +16,12 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.clock import is_weekend, steps_after
 from meterworks.plans.segments import SEGMENT, Segments
-from meterworks.plans.series import last_rows
+from meterworks.plans.series import last_rows, numbered
 
 TARGET = "active_power"
 
+Load = TypeVar("Load", Column, np.ndarray)
+
 # Lags and window lengths count rows of a meter's series, whatever time lies between them.
 LAGS = (1, 2, 3, 24)
 WINDOWS = (3, 24)
@@ -56,36 +61,53 @@ def calendar_inputs(ts: Column | str) -> dict[str, Column]:
     }
 
 
-def load_windows(
-    segments: Segments, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
-) -> dict[str, Column]:
-    """Lags and rolling statistics over the rows before each one; null until enough exist."""
-    if min((*lags, *windows)) < 1:
-        raise ValueError("Lags and windows must reach at least one row into the past.")
-
-    def lag(rows: int) -> Column:
-        return F.lag(TARGET, rows).over(segments.window)
+def load_inputs(
+    previous: Sequence[Load], lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
+) -> dict[str, Load]:
+    """The lag and rolling inputs that follow from the previous loads, newest first.
 
-    columns = {f"lag_{k}": lag(k) for k in lags}
+    This is plain arithmetic, so training on columns and forecasting on arrays share it. Sums are
+    taken around the newest load, which keeps the deviation of a steady meter exact.
+    """
+    if min(lags, default=1) < 1 or min(windows, default=2) < 2:
+        raise ValueError("A lag must reach at least one row back, and a window at least two.")
+    inputs = {f"lag_{k}": previous[k - 1] for k in lags}
     for w in windows:
-        past, is_full = segments.window.rowsBetween(-w, -1), lag(w).isNotNull()
-        columns[f"rolling_mean_{w}"] = F.when(is_full, F.avg(TARGET).over(past))
-        columns[f"rolling_std_{w}"] = F.when(is_full, F.stddev_samp(TARGET).over(past))
-    return columns
+        offsets = [load - previous[0] for load in previous[1:w]]
+        total, squares = reduce(add, offsets), reduce(add, map(mul, offsets, offsets))
+        inputs[f"rolling_mean_{w}"] = previous[0] + total / w
+        inputs[f"rolling_std_{w}"] = ((squares - total * total / w) / (w - 1)) ** 0.5
+    return inputs
+
+
+def lagged(
+    history: DataFrame,
+    segments: Segments,
+    lags: Sequence[int] = LAGS,
+    windows: Sequence[int] = WINDOWS,
+) -> DataFrame:
+    """``with_load_history`` for given segments, which the rows keep for a further window.
+
+    Spark aggregates a sliding frame anew for each row. Adding up lags is several times cheaper.
+    """
+    reach = range(1, max((*lags, *windows)) + 1)
+    previous = {f"_back_{k}": F.lag(TARGET, k).over(segments.window) for k in reach}
+    inputs = load_inputs([F.col(name) for name in previous], lags, windows)
+    return segments.look_back(history, previous).withColumns(inputs).drop(*previous)
 
 
 def with_load_history(
     history: DataFrame, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
 ) -> DataFrame:
-    """Add past-only lags and rolling statistics of the load to every reading."""
+    """Add past-only lags and rolling statistics of the load. They are null until enough exist."""
     segments = Segments.of(history, ["device_id"], "ts", lookback=max((*lags, *windows)))
-    return segments.look_back(history, load_windows(segments, lags, windows)).drop(SEGMENT)
+    return lagged(history, segments, lags, windows).drop(SEGMENT)
 
 
-def after_warm_up(lagged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def after_warm_up(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The rows that have all lags, with the target, the inputs in order, and ``keep``."""
     return (
-        lagged.where(F.isnotnull(f"lag_{WARM_UP}"))
+        rows.where(F.isnotnull(f"lag_{WARM_UP}"))
         .withColumns(calendar_inputs("ts"))
         .select("device_id", "ts", TARGET, *INPUTS, *keep)
     )
@@ -96,6 +118,13 @@ def training_features(history: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     return after_warm_up(with_load_history(history.select("device_id", "ts", TARGET, *keep)), keep)
 
 
+def numbered_features(history: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    """Feature rows with their ``position`` in their meter and its ``totals``, in one shuffle."""
+    loads = history.select("device_id", "ts", TARGET)
+    segments = Segments.of(loads, ["device_id"], "ts", lookback=WARM_UP)
+    return numbered(after_warm_up(lagged(loads, segments), keep=[SEGMENT]), segments, totals)
+
+
 def history_coverage(history: DataFrame) -> DataFrame:
     """Per meter, the rows that warm-up costs, and whether the rest suffices for each use."""
     n = F.col("count")
@@ -128,48 +157,22 @@ def has_full_history() -> Column:
     return F.size("recent") >= WARM_UP
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def next_step_features(series_ends: DataFrame) -> DataFrame:
     """Move rows of ``recent_load`` one interval on and add the inputs for that time."""
-
-    def deviation(w: int) -> Column:
-        mean = F.col(f"rolling_mean_{w}")
-        squares = F.transform(F.slice("recent", 1, w), lambda load: (load - mean) * (load - mean))
-        return F.sqrt(_total(squares) / (w - 1))
-
+    previous = [F.col("recent")[k] for k in range(WARM_UP)]
     return (
         series_ends.where(has_full_history())
         .withColumn("ts", steps_after("ts", 1))
-        .withColumns(
-            calendar_inputs("ts")
-            | {f"lag_{k}": F.col("recent")[k - 1] for k in LAGS}
-            | {f"rolling_mean_{w}": _total(F.slice("recent", 1, w)) / w for w in WINDOWS}
-        )
-        .withColumns({f"rolling_std_{w}": deviation(w) for w in WINDOWS})
-        .select(*series_ends.columns, *INPUTS)
+        .withColumns(calendar_inputs("ts") | load_inputs(previous))
     )
 
 
-def load_inputs(recent: np.ndarray) -> dict[str, np.ndarray]:
-    """The lag and rolling inputs of ``next_step_features`` inside a task, one row per series."""
-    columns = {f"lag_{k}": recent[:, k - 1] for k in LAGS}
-    columns |= {f"rolling_mean_{w}": recent[:, :w].mean(axis=1) for w in WINDOWS}
-    return columns | {f"rolling_std_{w}": recent[:, :w].std(axis=1, ddof=1) for w in WINDOWS}
-
-
 def rolling_leakage(history: DataFrame, window: int = 3) -> DataFrame:
     """The past-only rolling mean beside the one that includes the reading it should predict."""
     loads = history.select("device_id", "ts", TARGET)
-    segments = Segments.of(loads, ["device_id"], "ts", lookback=window)
-    means = {
-        "past_mean": load_windows(segments, (), [window])[f"rolling_mean_{window}"],
-        "leaky_mean": F.avg(TARGET).over(segments.window.rowsBetween(1 - window, 0)),
-    }
-    return (
-        segments.look_back(loads, means)
-        .where(F.isnotnull("past_mean"))
-        .select(*loads.columns, *means, (F.col("leaky_mean") - F.col("past_mean")).alias("leak"))
-    )
+    past, leak = F.col(f"rolling_mean_{window}"), (F.col(TARGET) - F.col(f"lag_{window}")) / window
+    lags = range(1, window + 1)
+    leaky = sum((F.col(f"lag_{k}") for k in lags[:-1]), F.col(TARGET)) / window
+    means = {"past_mean": past, "leaky_mean": leaky, "leak": leak}
+    rows = with_load_history(loads, lags, [window]).where(F.isnotnull(f"lag_{window}"))
+    return rows.withColumns(means).select(*loads.columns, *means)

@@ -7,9 +7,7 @@ from meterworks.functions import clock
 from meterworks.functions.numeric import ties_with
 from meterworks.operators.consumption import PERIODS, resample
 from meterworks.operators.profiling import SKETCH_ACCURACY
-from meterworks.plans.joins import lookup
-from meterworks.plans.quantiles import exact_quantiles
-from meterworks.plans.workspace import checkpoint
+from meterworks.plans.quantiles import with_quantile
 
 PEAK_QUANTILE = 0.9
 
@@ -70,10 +68,8 @@ def period_peaks(history: DataFrame) -> DataFrame:
 def peak_readings(history: DataFrame, quantile: float = PEAK_QUANTILE) -> DataFrame:
     """The readings at or above their own meter's exact load quantile, ties included."""
     loads = history.select("device_id", "ts", "active_power")
-    thresholds = exact_quantiles(loads, ["device_id"], "active_power", {"threshold_w": quantile})
-    return lookup(loads, checkpoint(thresholds), "device_id", ["ts"], "inner").where(
-        F.col("active_power") >= F.col("threshold_w")
-    )
+    rows = with_quantile(loads, "device_id", "active_power", "threshold_w", quantile)
+    return rows.where(F.col("active_power") >= F.col("threshold_w"))
 
 
 def monthly_peak_threshold(history: DataFrame, quantile: float = PEAK_QUANTILE) -> DataFrame:

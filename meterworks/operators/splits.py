@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from meterworks.domain import SEED, SPLIT_DATE
 from meterworks.functions.clock import Moment, moment
 from meterworks.functions.numeric import lot
-from meterworks.operators.features import TARGET, WARM_UP, after_warm_up, load_windows
-from meterworks.plans.segments import SEGMENT, Segments
+from meterworks.operators.features import TARGET, WARM_UP, numbered_features
+from meterworks.plans.segments import Segments
 from meterworks.plans.series import numbered
 from meterworks.plans.workspace import checkpoint
 
@@ -63,7 +63,7 @@ def by_position(rows: DataFrame, order: Column | None = None) -> DataFrame:
     ``rows`` is read several times.
     """
     order = F.struct("ts", "device_id") if order is None else order
-    ranked = numbered(rows, Segments.of(rows, [], order), {"n": F.lit(True)})
+    ranked = numbered(rows, Segments.of(rows, [], order), {"n": F.lit(1)})
     return ranked.withColumn("side", _side(_in_leading_share())).drop("n")
 
 
@@ -85,10 +85,18 @@ def shuffled(rows: DataFrame, seed: int = SEED) -> Split:
     return Split(_split_in_order(rows, F.struct(ticket, "ts", "device_id")))
 
 
-def chronological(rows: DataFrame, split_date: Moment = SPLIT_DATE) -> Split:
-    """Rows before ``split_date`` train and the others test. If a side is empty, ``positional``."""
+def chronological(rows: DataFrame, history: DataFrame, split_date: Moment = SPLIT_DATE) -> Split:
+    """Rows before ``split_date`` train and the others test. If a side is empty, ``positional``.
+
+    ``rows`` are the feature rows of ``history``. Counting its readings tells whether both sides
+    have any, without computing them.
+    """
     early = F.col("ts") < moment(split_date)
-    if rows.agg(F.bool_or(early) & F.bool_or(~early)).first()[0]:
+    meters = history.groupBy("device_id").agg(
+        (F.count_if(early) > WARM_UP).alias(TRAIN),
+        ((F.count("*") > WARM_UP) & F.bool_or(~early)).alias(TEST),
+    )
+    if meters.agg(F.bool_or(TRAIN) & F.bool_or(TEST)).first()[0]:
         return Split(rows.withColumn("side", _side(early)))
     log.warning("The split date %s leaves a side empty. Splitting by position.", split_date)
     return Split(positional(rows).rows, used_fallback=True)
@@ -100,13 +108,10 @@ def features_split_per_meter(history: DataFrame, split_date: Moment = SPLIT_DATE
     Adds ``side``, ``used_fallback`` and the meter's number of feature rows ``n``. Meters with
     fewer than two of them have no two sides and are left out.
     """
-    loads = history.select("device_id", "ts", TARGET)
-    segments = Segments.of(loads, ["device_id"], "ts", lookback=WARM_UP)
-    rows = after_warm_up(segments.look_back(loads, load_windows(segments)), keep=[SEGMENT])
     early = F.col("ts") < moment(split_date)
     one_sided = (F.col("n_early") == 0) | (F.col("n_early") == F.col("n"))
     return (
-        numbered(rows, segments, {"n": F.lit(True), "n_early": early})
+        numbered_features(history, {"n": F.lit(1), "n_early": early.cast("int")})
         .where(F.col("n") >= 2)
         .withColumn("used_fallback", one_sided)
         .withColumn("side", _side(F.when(one_sided, _in_leading_share()).otherwise(early)))

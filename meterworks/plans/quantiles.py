@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.plans.segments import SEGMENT, Segments
@@ -17,9 +17,7 @@ def exact_quantiles(
     with all distinct values of a group in memory, so it gets the ordinary groups only. Large
     groups are cut into value ranges, and only the ranges that hold a wanted rank are sorted.
     """
-    if not all(0.0 <= q <= 1.0 for q in fractions.values()):
-        raise ValueError(f"Quantiles must lie between 0 and 1: {fractions}")
-    values = df.select(*keys, column).where(F.col(column).isNotNull())
+    values = df.select(*keys, column).where(F.isnotnull(column))
     segments = Segments.of(values, keys, column)
     ordinary = (
         segments.assign(values)
@@ -35,13 +33,30 @@ def exact_quantiles(
     return ordinary.unionByName(large) if keys else large
 
 
+def with_quantile(df: DataFrame, key: str, column: str, name: str, fraction: float) -> DataFrame:
+    """Add to every row its group's quantile of ``column``, which must not be null.
+
+    Ordinary groups take one shuffle. The rows of large ones are not shuffled at all.
+    """
+    segments = Segments.of(df, [key], column)
+    within_group = F.percentile(column, fraction).over(Window.partitionBy(key))
+    ordinary = segments.assign(df).where(F.isnull(SEGMENT)).drop(SEGMENT).withColumn(name, within_group)
+    if not segments.any_cut:
+        return ordinary
+    large = _from_segments(df.select(key, column), segments, column, {name: fraction})
+    return ordinary.unionByName(df.join(F.broadcast(large), key))
+
+
 def _from_segments(
     values: DataFrame, segments: Segments, column: str, fractions: dict[str, float]
 ) -> DataFrame:
-    before = F.col("_before")
+    """One row per cut group."""
+    if not all(0.0 <= q <= 1.0 for q in fractions.values()):
+        raise ValueError(f"Quantiles must lie between 0 and 1: {fractions}")
+    before, after = F.col("_before"), F.col("_before") + F.col("_rows")
     ranks = {name: (F.col("_total") - 1) * q for name, q in fractions.items()}
     wanted = segments.extents(values).where(
-        F.exists(F.array(*ranks.values()), lambda r: (r > before - 1) & (r < before + F.col("_rows")))
+        F.exists(F.array(*ranks.values()), lambda r: (r > before - 1) & (r < after))
     )
     tally = (
         segments.attach(values, wanted, "inner")

@@ -11,16 +11,18 @@ Ordinary groups are never cut, and if no group is, the plan is the plain window.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterworks.functions.numeric import as_column, lot
+from meterworks.plans.fences import fence
 
 SEGMENT = "_segment"
 
 SEGMENT_ROWS_SETTING = "spark.meterworks.segmentRows"
-DEFAULT_SEGMENT_ROWS = 16_384
+DEFAULT_SEGMENT_ROWS = 32_768
 
 # Segments grow with the table so that there are never more cuts than this. It bounds everything
 # that is collected or broadcast here.
@@ -93,7 +95,7 @@ class Segments:
         """The columns that identify a segment."""
         return [*self.keys, SEGMENT]
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         """The rows of one segment, in order."""
         return Window.partitionBy(*self.parts).orderBy(self.order)
@@ -158,6 +160,4 @@ class Segments:
         )
         for bit in reversed(range(self.most_cuts.bit_length())):
             rows = rows.withColumns({n: _leap(n, array, 2**bit) for n, array in searches.items()})
-        # Catalyst would push a filter on the result through the steps, doubling it at each one.
-        # It cannot push it through a generator.
-        return rows.select(*df.columns, F.inline_outer(F.array(F.struct(*searches))))
+        return fence(rows.select(*df.columns, *searches), list(searches))

@@ -8,34 +8,30 @@ from pyspark.sql import functions as F
 from meterworks.plans.segments import SEGMENT, Segments
 
 
+def _all_of(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def numbered(
-    df: DataFrame, segments: Segments, counts: dict[str, Column] | None = None
+    df: DataFrame, segments: Segments, totals: dict[str, Column] | None = None
 ) -> DataFrame:
-    """Add ``position``, from 1 without gaps in each group.
-
-    Each of ``counts`` adds a column with the number of the group's rows that meet a condition.
-    """
-    counts = counts or {}
-    segment = segments.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    """Add ``position``, from 1 without gaps in each group, and the group's sums of ``totals``."""
+    sums = {name: F.sum(value) for name, value in (totals or {}).items()}
     rows = segments.assign(df).withColumns(
         {"position": F.row_number().over(segments.window).cast("bigint")}
-        | {name: F.count_if(condition).over(segment) for name, condition in counts.items()}
+        | {name: total.over(_all_of(segments.window)) for name, total in sums.items()}
     )
     if not segments.any_cut:
         return rows.drop(SEGMENT)
 
-    group = segments.across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    extents = segments.extents(
-        df, *(F.count_if(condition).alias(name) for name, condition in counts.items())
-    ).select(
-        *segments.parts,
-        F.struct("_before", *(F.sum(name).over(group).alias(name) for name in counts)).alias("_group"),
-    )
+    in_group = (F.sum(name).over(_all_of(segments.across)).alias(name) for name in sums)
+    extents = segments.extents(df, *(total.alias(name) for name, total in sums.items()))
+    groups = extents.select(*segments.parts, F.struct("_before", *in_group).alias("_group"))
     return (
-        segments.attach(rows, extents)
+        segments.attach(rows, groups)
         .withColumns(
             {"position": F.col("position") + F.coalesce("_group._before", F.lit(0))}
-            | {name: F.coalesce(f"_group.{name}", name) for name in counts}
+            | {name: F.coalesce(f"_group.{name}", name) for name in sums}
         )
         .select(*rows.drop(SEGMENT).columns)
     )

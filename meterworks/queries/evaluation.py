@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.jobs.reports import evaluation_report
 from meterworks.operators.evaluation import baseline_errors
-from meterworks.operators.features import training_features
 from meterworks.sources.tables import read_table
 
 
@@ -44,4 +43,4 @@ def model_errors_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the naive forecasts that a model has to beat, per meter."""
-    return baseline_errors(training_features(read_table(spark, data_dir, "meter_history")))
+    return baseline_errors(read_table(spark, data_dir, "meter_history"))

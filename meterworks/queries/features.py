@@ -41,8 +41,8 @@ def rolling_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str, split_date: Moment = SPLIT_DATE) -> DataFrame:
     """The training and the test period that the split date gives."""
-    rows = features.training_features(_loads(spark, data_dir))
-    return splits.chronological(rows, split_date).describe()
+    loads = _loads(spark, data_dir)
+    return splits.chronological(features.training_features(loads), loads, split_date).describe()
 
 
 def positional_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from meterworks.domain import DEFAULT_DEVICE, DERIVED, MEASURES, SENSED, WIRE_NA
 from meterworks.functions.clock import whole_seconds
 from meterworks.functions.electrical import implied_power, interval_energy, out_of_band
 from meterworks.functions.text import parse_decimal, parse_time
+from meterworks.plans.fences import fence
 
 # The order in which messages arrived.
 ARRIVAL = ("received_at", "message_id")
@@ -19,17 +20,29 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 _FIELDS = ", ".join(f"`{name}` string" for name in ("device_id", *WIRE_NAMES.values(), "_seal"))
 
 
-def _sole_value(payload: Column, schema: str, seal_text: str, seal_of=lambda value: value) -> Column:
-    """An array that starts with the payload's value, or null unless it is exactly one JSON value.
+def _seal() -> Column:
+    return F.xxhash64("payload").cast("string")
 
-    ``from_json`` ignores whatever follows the first value. So the payload is parsed inside an
-    array that ends with a hash of it, and that seal must come out as the second of two elements.
+
+def _parse_sealed(element: str, before_seal: str, after_seal: str) -> Column:
+    """The payload and a hash of it, parsed as the elements of one JSON array.
+
+    ``from_json`` ignores whatever follows the first value of a text. Only if the payload is exactly
+    one value does the hash come out as the second of two elements.
     """
-    seal = F.xxhash64(payload).cast("string")
-    before, after = seal_text.split("%s")
-    text = F.concat(F.lit("["), payload, F.lit(f",{before}"), seal, F.lit(f"{after}]"))
-    parsed = F.array(F.from_json(text, f"array<{schema}>", STANDARD_JSON))
-    return F.get(F.filter(parsed, lambda p: (F.size(p) == 2) & (seal_of(F.get(p, 1)) == seal)), 0)
+    pieces = F.lit("["), "payload", F.lit(f",{before_seal}"), _seal(), F.lit(f"{after_seal}]")
+    return F.from_json(F.concat(*pieces), f"array<{element}>", STANDARD_JSON)
+
+
+def _is_json() -> Column:
+    return F.slice(_parse_sealed("string", '"', '"'), 2, 2).eqNullSafe(F.array(_seal()))
+
+
+def _with_fields(messages: DataFrame) -> DataFrame:
+    """Add ``fields``, the texts of the known keys, or null if the payload is no JSON object."""
+    intact = (F.size("parsed") == 2) & (F.get("parsed", 1)["_seal"] == _seal())
+    parsed = messages.withColumn("parsed", _parse_sealed(f"struct<{_FIELDS}>", '{"_seal":"', '"}'))
+    return parsed.withColumn("fields", F.when(intact, F.get("parsed", 0)))
 
 
 def _number(key: str) -> Column:
@@ -42,29 +55,18 @@ def _number(key: str) -> Column:
 
 
 def _first_defect() -> Column:
-    """The ``reason`` and ``field_name`` of the first check that fails, or null."""
-    payload, no_object = F.col("payload"), F.isnull("fields")
+    """The reason and the key of the first check that fails, as an array, or null."""
+    no_object, keys = F.isnull("fields"), F.json_object_keys("payload")
     given = {m: F.col("fields")[WIRE_NAMES[m]].isNotNull() for m in MEASURES}
-    keys = F.json_object_keys(payload)
     checks = [
-        ("invalid_json", None, no_object & F.isnull(_sole_value(payload, "string", '"%s"'))),
+        ("invalid_json", None, no_object & ~_is_json()),
         ("not_object", None, no_object),
         *(("missing_field", m, ~given[m] & ~F.array_contains(keys, WIRE_NAMES[m])) for m in SENSED),
         *(("not_numeric", m, F.isnull(m)) for m in SENSED),
         *(("out_of_range", m, out_of_band(m)) for m in SENSED),
         *(("bad_optional", m, given[m] & F.isnull(m)) for m in DERIVED),
     ]
-
-    def defect(reason: str, measure: str | None) -> Column:
-        field = F.lit(WIRE_NAMES.get(measure)).cast("string")
-        return F.struct(F.lit(reason).alias("reason"), field.alias("field_name"))
-
-    return F.coalesce(*(F.when(fails, defect(reason, m)) for reason, m, fails in checks))
-
-
-def _computed_once(value: Column) -> Column:
-    """Catalyst copies a projection into the filters after it, but it never copies a generator."""
-    return F.explode_outer(F.array(value))
+    return F.coalesce(*(F.when(fails, F.lit([why, WIRE_NAMES.get(m)])) for why, m, fails in checks))
 
 
 def inspect_messages(messages: DataFrame) -> DataFrame:
@@ -72,26 +74,25 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
 
     Keys are top-level and case-sensitive, and of repeated keys the last counts. What a node leaves
     out is filled in; what it sends stays, even a power of 0. An unreadable time becomes null.
+    A sound message is parsed once.
     """
-    sealed = _sole_value(F.col("payload"), f"struct<{_FIELDS}>", '{"_seal":"%s"}', lambda v: v["_seal"])
-    numbers = F.struct(*(_number(WIRE_NAMES[m]).alias(m) for m in MEASURES))
-    sent_time = F.col("fields.timestamp")
-    return (
-        messages.withColumn("fields", _computed_once(F.get(sealed, 0)))
-        .withColumn("numbers", _computed_once(numbers))
-        .select("*", "numbers.*")
-        .withColumn("defect", _computed_once(_first_defect()))
-        .withColumn("active_power", F.coalesce("active_power", implied_power()))
-        .select(
-            *messages.columns,
-            "defect.*",
-            F.coalesce("fields.device_id", F.lit(DEFAULT_DEVICE)).alias("device_id"),
-            F.when(sent_time != "", parse_time(sent_time)).otherwise(whole_seconds("received_at")).alias("ts"),
-            *SENSED,
-            "active_power",
-            F.coalesce("energy", interval_energy("active_power")).alias("energy"),
-        )
+    sent, power = F.col("fields.timestamp"), F.coalesce("active_power", implied_power())
+    results = {
+        "reason": F.col("defect")[0],
+        "field_name": F.col("defect")[1],
+        "device_id": F.coalesce("fields.device_id", F.lit(DEFAULT_DEVICE)),
+        "ts": F.when(sent != "", parse_time(sent)).otherwise(whole_seconds("received_at")),
+        **{m: F.col(m) for m in SENSED},
+        "active_power": power,
+        "energy": F.coalesce("energy", interval_energy(power)),
+    }
+    inspected = (
+        fence(_with_fields(messages), ["fields"])
+        .withColumns({m: _number(WIRE_NAMES[m]) for m in MEASURES})
+        .withColumn("defect", _first_defect())
+        .select(*messages.columns, *(value.alias(name) for name, value in results.items()))
     )
+    return fence(inspected, list(results))
 
 
 def accepted(inspected: DataFrame) -> DataFrame:

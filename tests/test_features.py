@@ -35,39 +35,45 @@ def test_training_and_forecasting_build_the_same_inputs(spark):
     expected = trained.orderBy(F.desc("ts")).limit(1).drop("active_power")
     ends = features.recent_load(history_of(spark, {"a": loads[:-1], "short": loads[:23]}))
     assert_same_table(features.next_step_features(ends).drop("recent"), expected)
-    in_task, row = features.load_inputs(np.array([loads[-2::-1]])), only(expected)
+    in_task, row = features.load_inputs(np.array([loads[-2::-1]]).T), only(expected)
     assert [in_task[n][0] for n in LOAD_INPUTS] == pytest.approx([row[n] for n in LOAD_INPUTS])
 
 
 @pytest.fixture(scope="module")
-def rows(spark):
-    return history_of(spark, dict.fromkeys(["b", "a", "B"], [1.0] * 9))
+def readings(spark):
+    return history_of(spark, dict.fromkeys(["b", "a", "B"], [1.0] * 33))
 
 
-def test_the_split_time_itself_is_tested(rows):
-    split = splits.chronological(rows, hour(4))
+@pytest.fixture(scope="module")
+def rows(readings):
+    return features.training_features(readings)
+
+
+def test_the_split_time_itself_is_tested(rows, readings):
+    split = splits.chronological(rows, readings, hour(25))
     assert not split.used_fallback
-    assert (max(column(split.train, "ts")), min(column(split.test, "ts"))) == (hour(3), hour(4))
+    assert (max(column(split.train, "ts")), min(column(split.test, "ts"))) == (hour(24), hour(25))
 
 
-@pytest.mark.parametrize("split_date", ["2000-01-01", "2099-01-01"])
-def test_a_date_outside_the_data_falls_back_with_a_warning(rows, any_size, caplog, split_date):
-    split = splits.chronological(rows, split_date)
+@pytest.mark.parametrize("split_date", [hour(24), "2099-01-01"])
+def test_a_date_outside_the_feature_rows_falls_back(rows, readings, any_size, caplog, split_date):
+    split = splits.chronological(rows, readings, split_date)
     assert split.used_fallback and "Splitting by position" in caplog.text
     last = records(split.train, "ts", "device_id")[20:]
-    assert [(row["ts"], row["device_id"]) for row in last] == [(hour(6), "b")]
+    assert [(row["ts"], row["device_id"]) for row in last] == [(hour(30), "b")]
     assert split.test.count() == 6
 
 
 def test_a_single_row_is_a_test_row(spark):
-    described = only(splits.chronological(history_of(spark, {"a": [1.0]})).describe())
+    history = history_of(spark, {"a": [1.0] * 25})
+    described = only(splits.chronological(features.training_features(history), history).describe())
     assert (described["side"], described["used_fallback"]) == ("test", True)
 
 
 def test_the_random_test_side_is_a_fifth_rounded_up_whatever_the_layout(rows, any_size):
     test = splits.shuffled(rows).test
     assert test.count() == 6
-    assert min(column(test, "ts")) < hour(7)
+    assert min(column(test, "ts")) < hour(31)
     assert_same_table(test, splits.shuffled(rows.repartition(5)).test)
 
 

@@ -59,10 +59,10 @@ def test_numbering_equals_the_plain_window(skewed, any_size, keys):
     expected = skewed.withColumns(
         {
             "position": F.row_number().over(group.orderBy(order)).cast("bigint"),
-            "zeros": F.count_if(F.col("tied") == 0).over(group),
+            "total": F.sum("sparse").over(group),
         }
     )
-    result = numbered(skewed, Segments.of(skewed, keys, order), {"zeros": F.col("tied") == 0})
+    result = numbered(skewed, Segments.of(skewed, keys, order), {"total": F.col("sparse")})
     assert_same_table(result, expected)
 
 

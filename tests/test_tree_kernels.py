@@ -70,28 +70,35 @@ def test_each_boosting_step_removes_its_share_of_the_residual():
     assert trees.total(x)[0] == pytest.approx(100 * 0.95**10)
 
 
-def walked_score(trees, sample_rows, row):
-    """The score by definition, for trees that were grown on all of ``sample_rows``."""
-    lengths = []
-    for node in range(trees.n_trees, 2 * trees.n_trees):
-        company, steps = sample_rows, 0
-        while node < len(trees.cut) and np.isfinite(trees.cut[node]):
-            values, cut = company[:, trees.feature[node]], trees.cut[node]
-            assert values.min() <= cut < values.max()
-            right = row[trees.feature[node]] > cut
-            company, steps, node = company[(values > cut) == right], steps + 1, 2 * node + right
-        lengths.append(steps + expected_path(len(company)))
-    return -(2 ** -(np.mean(lengths) / expected_path(len(sample_rows))))
+def holding(trees, rows):
+    """Whether each leaf's box holds each row."""
+    low, high = (bound.reshape(len(trees.tree), 1, -1) for bound in (trees.low, trees.high))
+    return ((low < rows) & (rows <= high)).all(axis=2)
 
 
-def test_isolation_scores_follow_their_definition():
+def test_isolation_trees_are_binary_trees_of_bounded_depth():
     x, _, _ = sample(5, n=100)
-    trees, probes = IsolationTrees.grow(x, 20, 256, 42), np.vstack([x[:20], [99, -np.inf, 1, np.inf]])
-    assert len(trees.path) == 20 * 2**7
-    assert trees.score(probes) == pytest.approx([walked_score(trees, x, row) for row in probes])
+    trees = IsolationTrees.grow(x, 20, 256, 42)
+    sizes = holding(trees, x).sum(axis=1)
+    depths = trees.path * expected_path(100) - expected_path(sizes)
+    assert depths == pytest.approx(depths.round()) and depths.round().max() == 7
+    assert sizes.min() >= 1
+    assert np.bincount(trees.tree, 2**-depths) == pytest.approx(np.ones(20))
     assert expected_path(np.array([1, 2, 256])) == pytest.approx([0, 1, 10.24477])
 
 
+def test_isolation_scores_follow_their_definition():
+    x = np.random.default_rng(0).uniform(size=(700, 4))
+    trees = IsolationTrees.grow(x, 40, 256, 42)
+    on_cuts = np.nan_to_num(trees.high.reshape(-1, 4)[::40], posinf=9)
+    probes = np.vstack([x, on_cuts, np.full(4, -9)])
+    held = holding(trees, probes)
+    assert np.bincount(trees.tree).max() > 64 and set(held.sum(axis=0)) == {40}
+    assert trees.score(probes) == pytest.approx(-(2 ** -(trees.path @ held / 40)))
+    extremes = np.array([[9, -9, 9, -9], [np.inf, -np.inf, np.inf, -np.inf]])
+    assert len(set(trees.score(extremes))) == 1
+
+
 def test_a_score_does_not_depend_on_the_rows_scored_with_it():
     x = np.random.default_rng(0).normal(size=(30_000, 4))
     trees = IsolationTrees.grow(x, 200, 256, 42)

@@ -22,6 +22,17 @@ from meterworks.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
+SUMMARY_COLUMNS = (
+    "device_id",
+    "n_rows",
+    "total_energy_kwh",
+    "n_train",
+    "n_test",
+    "n_anomalies",
+    "best_model",
+    "next_day_kwh",
+)
+
 
 @dataclass(frozen=True)
 class Build:
@@ -40,10 +51,11 @@ class Build:
     def stages(self) -> dict[str, Callable[[], DataFrame]]:
         """The stages by name, in order."""
         spark, processed, model = self.spark, self.path("processed"), self.path("model")
+        detector, labelled = self.path("detector"), self.path("labelled")
         return {
             "preprocess": lambda: preprocess(spark, self.landing, processed, self.path("report")),
             "train": lambda: train(spark, processed, model, self.candidates, self.split_date),
-            "detect": lambda: detect(spark, processed, self.path("detector"), self.path("labelled")),
+            "detect": lambda: detect(spark, processed, detector, labelled),
             "forecast": lambda: forecast(spark, processed, model, self.path("forecast")),
         }
 
@@ -68,12 +80,14 @@ class Build:
         """What each stage made of each meter, from the saved outputs."""
         history = read_processed(self.spark, self.path("processed"))
         metadata = model_metadata(self.spark, self.path("model"))
-        readings = read_labelled(self.spark, self.path("labelled")).groupBy("device_id").agg(
+        labelled = read_labelled(self.spark, self.path("labelled"))
+        steps = read_forecast(self.spark, self.path("forecast"))
+        readings = labelled.groupBy("device_id").agg(
             F.count("*").alias("n_rows"),
             F.sum("energy").alias("total_energy_kwh"),
             F.count_if("is_anomaly").alias("n_anomalies"),
         )
-        tomorrow = read_forecast(self.spark, self.path("forecast")).groupBy("device_id").agg(
+        tomorrow = steps.groupBy("device_id").agg(
             F.sum("predicted_energy_kwh").alias("next_day_kwh")
         )
         split = training_split(history, metadata["split_date"], stored=False)
@@ -85,5 +99,5 @@ class Build:
             .join(tomorrow, "device_id", "left")
             .fillna(0, ["n_train", "n_test"])
             .withColumn("best_model", F.lit(metadata["model_name"]))
-            .select("device_id", "n_rows", "total_energy_kwh", "n_train", "n_test", "n_anomalies", "best_model", "next_day_kwh")
+            .select(*SUMMARY_COLUMNS)
         )

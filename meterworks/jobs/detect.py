@@ -24,7 +24,8 @@ def detect(
     fitted, readings = settings.fit_and_label(read_processed(spark, processed))
     save_detector(spark, fitted, detector)
     tally = Observation()
-    counted = readings.observe(tally, F.count("*").alias("rows"), F.count_if("is_anomaly").alias("flagged"))
+    counts = F.count("*").alias("rows"), F.count_if("is_anomaly").alias("flagged")
+    counted = readings.observe(tally, *counts)
     Table(spark, labelled).replace(counted, lambda: tally.get)
     rows, flagged = tally.get["rows"], tally.get["flagged"]
     log.info("Flagged %d of %d readings (%.2f%%).", flagged, rows, 100 * flagged / rows)

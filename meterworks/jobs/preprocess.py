@@ -26,11 +26,12 @@ def preprocess(spark: SparkSession, landing: str, processed: str, report: str) -
     parsed = materialize(parse_lines(exports.lines), "parsed-exports")
     refused = checkpoint(check_structure(exports.files, parsed).where(~F.col("is_valid")))
     refused_ids = refused.select("file_id")
+    refused_lines = lookup(exports.lines, refused_ids, "file_id", ["line_no"], "semi")
     readings = lookup(parsed.drop("non_numeric"), refused_ids, "file_id", ["line_no"], "anti")
     series = materialize(cleaning.filled_series(readings, LANDING_ORDER), "filled-series")
     Report(
         quarantined_files=lambda: refused,
-        quarantined_lines=lambda: lookup(exports.lines, refused_ids, "file_id", ["line_no"], "semi"),
+        quarantined_lines=lambda: refused_lines,
         validation=lambda: validation.validation_report(readings),
         measure_findings=lambda: validation.measure_findings(readings),
         cleaning=lambda: cleaning.cleaning_report(readings, series),

@@ -27,7 +27,9 @@ def range_report(history: DataFrame, first_day: str | date, last_day: str | date
     )
 
 
-def cost_report(history: DataFrame, settings: DataFrame, default_tariff: float = DEFAULT_TARIFF) -> Report:
+def cost_report(
+    history: DataFrame, settings: DataFrame, default_tariff: float = DEFAULT_TARIFF
+) -> Report:
     """Cost estimates per meter, at other tariffs and per day, and the meters that were refused."""
     meters = cost.priced_meters(history, settings, default_tariff)
     return Report(
@@ -47,7 +49,7 @@ def feature_report(history: DataFrame) -> Report:
         next_step=lambda: features.next_step_features(features.recent_load(history)).drop("recent"),
         inputs=lambda: history.sparkSession.range(1).select(names),
         warm_up=lambda: coverage.select("device_id", "warm_up_rows", "feature_rows"),
-        short_histories=lambda: coverage.where(~F.col("can_forecast")).select("device_id", "n_readings"),
+        short_histories=lambda: coverage.where(~F.col("can_forecast")),
     )
 
 
@@ -59,7 +61,7 @@ def evaluation_report(forecast_log: DataFrame) -> Report:
         meters_without_results=lambda: evaluation.meters_without_results(scores),
         metrics=lambda: evaluation.metrics(forecast_log, per_meter),
         backtest=lambda: evaluation.backtest_metrics(forecast_log, per_meter),
-        fleet_errors=lambda: evaluation.errors_in_long_form(evaluation.metrics(forecast_log, ["model_name"])),
+        fleet_errors=lambda: evaluation.fleet_errors(forecast_log),
         error_by_hour=lambda: evaluation.error_by_hour(forecast_log),
         error_histogram=lambda: evaluation.error_histogram(forecast_log),
     )

@@ -54,7 +54,11 @@ def train(
 
 
 def train_one(
-    spark: SparkSession, processed: str, model: str, learner: Learner, split_date: Moment = SPLIT_DATE
+    spark: SparkSession,
+    processed: str,
+    model: str,
+    learner: Learner,
+    split_date: Moment = SPLIT_DATE,
 ) -> None:
     """Fit one given kind of model on the training period and save it, without a contest."""
     history = read_processed(spark, processed)

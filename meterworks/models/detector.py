@@ -64,8 +64,10 @@ class IsolationForest:
             x = matrix(pool.sort_by("ticket").slice(0, self.pool_rows), self.inputs)
             return one_row(**self.grow((x - centre) / scale)._asdict())
 
+        ticket = lot("device_id", "ts", *self.inputs, seed=self.seed)
+        # The one group is the random pool, whose size the settings fix.
         grown = (
-            usable.select(*self.inputs, lot("device_id", "ts", *self.inputs, seed=self.seed).alias("ticket"))
+            usable.select(*self.inputs, ticket.alias("ticket"))
             .where(F.col("ticket") < likely_share(self.pool_rows, n_rows))
             .groupBy()
             .applyInArrow(grow, ISOLATION_SCHEMA)
@@ -138,9 +140,9 @@ def load_detector(spark: SparkSession, path: str) -> Detector:
         raise ModelUnavailableError(f"No fitted detector at {path}. Run the 'detect' job first.")
     try:
         saved = Files(spark).read_json(f"{folder}/detector.json")
-        settings = IsolationForest(**saved["settings"] | {"inputs": tuple(saved["settings"]["inputs"])})
+        settings = IsolationForest(tuple(saved["settings"].pop("inputs")), **saved["settings"])
         trees = spark.read.schema(ISOLATION_SCHEMA).parquet(f"{folder}/trees").toArrow()
         scaling = tuple(saved["centre"]), tuple(saved["scale"])
         return Detector(settings, *scaling, IsolationTrees.from_row(trees), saved["threshold"])
     except Exception as cause:
-        raise ModelUnavailableError(f"The detector at {folder} cannot be read. Fit again.") from cause
+        raise ModelUnavailableError(f"The detector at {folder} cannot be read.") from cause

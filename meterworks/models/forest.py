@@ -32,7 +32,7 @@ from meterworks.models.trees import TREES_SCHEMA, Grower, Trees
 from meterworks.models.trunk import Trunk, cell_of, grow_trunk
 from meterworks.operators.features import INPUTS, TARGET
 from meterworks.plans.joins import broadcast_limit
-from meterworks.plans.spreading import SHARD, cogroup_in_shards, spread_groups
+from meterworks.plans.spreading import SHARD, cogroup_in_shards
 from meterworks.plans.workspace import materialize
 from meterworks.sources.files import Files
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from meterworks.models.arrays import matrix
 from meterworks.models.base import LoadModel, NoTrainingRowsError, Scorer
 from meterworks.operators.features import INPUTS, TARGET
+from meterworks.plans.fences import fence
 from meterworks.sources.files import Files
 
 # Directions in which the inputs vary less than this share of their size are rounding noise.
@@ -98,7 +99,8 @@ class LinearModel(LoadModel):
     weights: tuple[float, ...]
 
     def _predict(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("predicted", linear_combination(self.weights, self.inputs))
+        predicted = linear_combination(self.weights, self.inputs)
+        return fence(rows.withColumn("predicted", predicted), ["predicted"])
 
     @property
     def scorer(self) -> Scorer:

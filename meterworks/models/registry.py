@@ -1,4 +1,4 @@
-"""Saved load models: the parameters, with the name, kind and ordered inputs in ``metadata.json``."""
+"""Saved load models: their parameters, and their name, kind and ordered inputs as JSON."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +48,7 @@ def load_model(spark: SparkSession, path: str) -> LoadModel:
     folder = model_folder(spark, path)
     try:
         metadata = Files(spark).read_json(f"{folder}/metadata.json")
-        return KINDS[metadata["kind"]].read(spark, f"{folder}/parameters", tuple(metadata["inputs"]))
+        kind, inputs = KINDS[metadata["kind"]], tuple(metadata["inputs"])
+        return kind.read(spark, f"{folder}/parameters", inputs)
     except Exception as cause:
-        raise ModelUnavailableError(f"The model at {folder} cannot be read. Train again.") from cause
+        raise ModelUnavailableError(f"The model at {folder} cannot be read.") from cause

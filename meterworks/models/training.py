@@ -64,7 +64,9 @@ def predictions(model: LoadModel, features: DataFrame) -> DataFrame:
     return model.predict(features).select("device_id", "ts", actual, "predicted")
 
 
-def compare(split: Split, candidates: Mapping[str, Learner] = CANDIDATES, metric: str = "rmse") -> Comparison:
+def compare(
+    split: Split, candidates: Mapping[str, Learner] = CANDIDATES, metric: str = "rmse"
+) -> Comparison:
     """Fit each candidate on the training side and pick the best by ``metric`` on the test side."""
     if not candidates:
         raise ValueError("There are no candidate models to compare.")

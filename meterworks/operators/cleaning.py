@@ -92,23 +92,21 @@ def filled_series(
 
 def gap_replacements(readings: DataFrame) -> DataFrame:
     """One row per missing cell of a series, with what each way of filling would put there."""
-    gaps = (
-        F.when(
-            F.isnull(m),
-            F.struct(
-                F.lit(m).alias("measure"),
-                F.col(f"{m}_before.value").alias("forward_value"),
-                F.col(f"{m}_after.value").alias("backward_value"),
-                _interpolated(m).alias("linear_value"),
-            ),
-        )
-        for m in MEASURES
-    )
+    ways = {
+        "forward_value": lambda m: F.col(f"{m}_before.value"),
+        "backward_value": lambda m: F.col(f"{m}_after.value"),
+        "linear_value": _interpolated,
+    }
+
+    def gap(measure: str) -> Column:
+        values = (fill(measure).alias(way) for way, fill in ways.items())
+        return F.when(F.isnull(measure), F.struct(F.lit(measure).alias("measure"), *values))
+
     return (
         _series_with_neighbours(readings, LOAD_ORDER, MEASURES)
-        .select("row_id", "device_id", "ts", F.inline(F.array(*gaps)))
+        .select("row_id", "device_id", "ts", F.inline(F.array(*map(gap, MEASURES))))
         .where(F.isnotnull("measure"))
-        .select("row_id", "measure", "device_id", "ts", "forward_value", "backward_value", "linear_value")
+        .select("row_id", "measure", "device_id", "ts", *ways)
     )
 
 
@@ -171,7 +169,7 @@ def cleaning_report(readings: DataFrame, series: DataFrame | None = None) -> Dat
 
 
 def derive_missing_current(readings: DataFrame) -> DataFrame:
-    """Recover a missing current from power, voltage and power factor, and mark it ``is_derived``."""
+    """Recover a missing current from power, voltage and power factor, and mark it as derived."""
     derived = at_sensor_precision("current_a", implied_current())
     return (
         nan_as_null(readings)

@@ -53,7 +53,8 @@ def weekday_profile(history: DataFrame) -> DataFrame:
     return (
         history.groupBy("device_id", F.weekday("ts").alias("day_of_week"))
         .agg(F.avg("active_power").alias("avg_power_w"))
-        .select("device_id", "day_of_week", clock.day_name("day_of_week").alias("day_name"), "avg_power_w")
+        .withColumn("day_name", clock.day_name("day_of_week"))
+        .select("device_id", "day_of_week", "day_name", "avg_power_w")
     )
 
 

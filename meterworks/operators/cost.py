@@ -23,13 +23,17 @@ def estimate_cost(energy_kwh: Column | str, tariff: Column | str) -> Column:
     return F.when((energy_kwh >= 0) & (tariff >= 0), energy_kwh * tariff)
 
 
-def with_tariff(meters: DataFrame, settings: DataFrame, default: float = DEFAULT_TARIFF) -> DataFrame:
+def with_tariff(
+    meters: DataFrame, settings: DataFrame, default: float = DEFAULT_TARIFF
+) -> DataFrame:
     """Add ``tariff_per_kwh``: the meter's own, or ``default`` if it has none."""
     tariffs = settings.select("device_id", known("tariff_per_kwh").alias("tariff_per_kwh"))
     return meters.join(tariffs, "device_id", "left").fillna(default, "tariff_per_kwh")
 
 
-def priced_meters(history: DataFrame, settings: DataFrame, default: float = DEFAULT_TARIFF) -> DataFrame:
+def priced_meters(
+    history: DataFrame, settings: DataFrame, default: float = DEFAULT_TARIFF
+) -> DataFrame:
     """Each meter's energy totals with its tariff, and a ``refusal`` if it cannot be priced."""
     refusal = F.when(F.col("tariff_per_kwh") < 0, "negative_tariff").when(
         F.col("total_energy_kwh") < 0, "negative_energy"
@@ -46,20 +50,20 @@ def refused_meters(meters: DataFrame) -> DataFrame:
 
 def cost_report(meters: DataFrame) -> DataFrame:
     """The cost of ``priced_meters`` for the recorded period and per day, week, month and year."""
-    daily = F.col("avg_daily_kwh")
+    daily, tariff = F.col("avg_daily_kwh"), F.col("tariff_per_kwh")
     return meters.where(F.isnull("refusal")).select(
         "device_id",
         "tariff_per_kwh",
         "total_energy_kwh",
         "n_days",
         "avg_daily_kwh",
-        estimate_cost("total_energy_kwh", "tariff_per_kwh").alias("total_cost"),
-        *(estimate_cost(daily * n, "tariff_per_kwh").alias(name) for name, n in DAYS_PRICED.items()),
+        estimate_cost("total_energy_kwh", tariff).alias("total_cost"),
+        *(estimate_cost(daily * days, tariff).alias(name) for name, days in DAYS_PRICED.items()),
     )
 
 
 def _to_cents(amount: Column) -> Column:
-    """Shed the noise of summation first, so that an exact half cent goes the same way every time."""
+    """Shed the noise of summation first, so that a half cent goes the same way every time."""
     return round_half_even(round_half_even(amount, 8), 2)
 
 
@@ -77,7 +81,9 @@ def tariff_sensitivity(meters: DataFrame, factors: Sequence[float] = TARIFF_FACT
     )
 
 
-def daily_costs(history: DataFrame, settings: DataFrame, default: float = DEFAULT_TARIFF) -> DataFrame:
+def daily_costs(
+    history: DataFrame, settings: DataFrame, default: float = DEFAULT_TARIFF
+) -> DataFrame:
     """Each meter's days with their cost. The tariff is applied as it is, even if negative."""
     return (
         with_tariff(resample(history, "day"), settings, default)

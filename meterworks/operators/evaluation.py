@@ -64,7 +64,8 @@ def _all_metrics(actual: Column, error: Column) -> list[Column]:
 
 def with_errors(predictions: DataFrame) -> DataFrame:
     """The rows with finite values, plus ``error`` (predicted minus actual) and ``abs_error``."""
-    return predictions.where(_usable()).withColumns({"error": _error(), "abs_error": F.abs(_error())})
+    error = _error()
+    return predictions.where(_usable()).withColumns({"error": error, "abs_error": F.abs(error)})
 
 
 def metrics(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -103,18 +104,22 @@ def best_models(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each group's winning ``model_name`` under each metric. Ties go to the one trained first."""
     contest = [*keys, "metric"]
     value = F.col("value")
+    loss = F.when(F.col("metric").isin(*HIGHER_IS_BETTER), -value).otherwise(value)
     entries = (
         scores.unpivot([*keys, "model_name", "training_order"], list(METRICS), "metric", "value")
         .where(value.isNotNull())
-        .withColumn("loss", F.when(F.col("metric").isin(*HIGHER_IS_BETTER), -value).otherwise(value))
+        .withColumn("loss", loss)
+    )
+    field = entries.groupBy(*contest).agg(
+        F.min("loss").alias("least"), F.count("*").alias("n_models")
     )
-    field = entries.groupBy(*contest).agg(F.min("loss").alias("least"), F.count("*").alias("n_models"))
     return (
         entries.join(field, contest)
         .where(ties_with("loss", F.col("least")))
         .groupBy(*contest, "n_models")
         .agg(F.min(F.struct("training_order", "model_name", "value")).alias("best"))
-        .selectExpr(*contest, "best.model_name AS best_model", "best.value AS best_value", "n_models")
+        .select(*contest, "best.model_name", "best.value", "n_models")
+        .withColumnsRenamed({"model_name": "best_model", "value": "best_value"})
     )
 
 
@@ -132,10 +137,12 @@ def error_histogram(predictions: DataFrame, bins: int = 40) -> DataFrame:
     return histogram(with_errors(predictions), "model_name", "error", bins)
 
 
-def errors_in_long_form(scores: DataFrame) -> DataFrame:
+def fleet_errors(predictions: DataFrame) -> DataFrame:
     """One row per model for its MAE and one for its RMSE, as a grouped bar chart wants them."""
-    return scores.unpivot("model_name", ["mae", "rmse"], "metric", "watts").withColumn(
-        "metric", F.upper("metric")
+    return (
+        metrics(predictions, ["model_name"])
+        .unpivot("model_name", ["mae", "rmse"], "metric", "watts")
+        .withColumn("metric", F.upper("metric"))
     )
 
 

@@ -149,7 +149,9 @@ def recent_load(history: DataFrame) -> DataFrame:
     """
     rows = last_rows(history.select("device_id", "ts", TARGET), ["device_id"], ["ts"], WARM_UP)
     newest_first = F.sort_array(F.collect_list(F.struct("ts", TARGET)), asc=False)
-    return rows.groupBy("device_id").agg(F.max("ts").alias("ts"), newest_first[TARGET].alias("recent"))
+    return rows.groupBy("device_id").agg(
+        F.max("ts").alias("ts"), newest_first[TARGET].alias("recent")
+    )
 
 
 def has_full_history() -> Column:

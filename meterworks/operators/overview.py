@@ -10,7 +10,9 @@ from meterworks.operators.peaks import peak_analysis
 from meterworks.operators.selection import first_rows, round_numeric
 
 
-def meter_overview(history: DataFrame, settings: DataFrame, default: float = DEFAULT_TARIFF) -> DataFrame:
+def meter_overview(
+    history: DataFrame, settings: DataFrame, default: float = DEFAULT_TARIFF
+) -> DataFrame:
     """Each meter's latest reading, consumption, peak figures and estimated monthly cost."""
     latest = [F.max_by(m, "ts").alias(m) for m in MEASURES]
     consumption = (
@@ -25,7 +27,9 @@ def meter_overview(history: DataFrame, settings: DataFrame, default: float = DEF
             F.avg("day_kwh").alias("avg_daily_kwh"),
         )
     )
-    peaks = peak_analysis(history).select("device_id", "max_load_w", "peak_ts", "peak_hour", "load_factor")
+    peaks = peak_analysis(history).select(
+        "device_id", "max_load_w", "peak_ts", "peak_hour", "load_factor"
+    )
     monthly_kwh = F.col("avg_daily_kwh") * DAYS_PRICED["monthly_cost"]
     return (
         with_tariff(consumption.join(peaks, "device_id"), settings, default)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterworks.domain import MEASURES, WIRE_NAMES
 from meterworks.functions.text import csv_cells, parse_decimal, parse_time
+from meterworks.plans.fences import fence
 
 # How exports write "no value".
 MISSING_CELLS = ("", "NaN", "nan", "NA", "N/A", "null", "NULL")
@@ -12,7 +13,8 @@ MISSING_CELLS = ("", "NaN", "nan", "NA", "N/A", "null", "NULL")
 
 def _names_where(conditions: dict[str, Column]) -> Column:
     """The header names of the columns whose condition holds, in the given order."""
-    return F.array_compact(F.array(*(F.when(c, WIRE_NAMES[name]) for name, c in conditions.items())))
+    names = (F.when(holds, WIRE_NAMES[column]) for column, holds in conditions.items())
+    return F.array_compact(F.array(*names))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -42,19 +44,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def check_structure(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """One row per file: the required columns it lacks or, if none, those that are not numeric."""
     flagged = (
-        parsed.where(F.greatest(*(f"non_numeric.{m}" for m in MEASURES)))
+        fence(parsed, ["non_numeric"])
+        .where(F.greatest(*(f"non_numeric.{m}" for m in MEASURES)))
         .groupBy("file_id")
         .agg(_names_where({m: F.bool_or(f"non_numeric.{m}") for m in MEASURES}).alias("flagged"))
     )
     none = F.array().cast("array<string>")
     header = F.coalesce("header", none)
+    absent = {name: ~F.array_contains(header, wire) for name, wire in WIRE_NAMES.items()}
     complete = F.size("missing_columns") == 0
     return (
         files.join(flagged, "file_id", "left")
-        .withColumn(
-            "missing_columns",
-            _names_where({name: ~F.array_contains(header, wire) for name, wire in WIRE_NAMES.items()}),
-        )
+        .withColumn("missing_columns", _names_where(absent))
         .select(
             "file_id",
             "device_id",

@@ -46,8 +46,9 @@ def peak_analysis(history: DataFrame) -> DataFrame:
 def period_peaks(history: DataFrame) -> DataFrame:
     """The day, the week and the month in which each meter used the most energy."""
     labels = (
-        F.struct(F.lit(kind).alias("period"), PERIODS[kind][1]("reading_date").alias("period_label"))
-        for kind in ("day", "week", "month")
+        F.struct(F.lit(kind).alias("period"), label_of("reading_date").alias("period_label"))
+        for kind, (_, label_of) in PERIODS.items()
+        if kind != "hour"
     )
     most = F.max("energy_kwh").over(Window.partitionBy("device_id", "period"))
     return (
@@ -75,8 +76,10 @@ def peak_readings(history: DataFrame, quantile: float = PEAK_QUANTILE) -> DataFr
 def monthly_peak_threshold(history: DataFrame, quantile: float = PEAK_QUANTILE) -> DataFrame:
     """The fleet's estimated load quantile per month, and exactly what is drawn at or above it."""
     loads = history.select(clock.month_start("ts").alias("month_start"), "active_power", "energy")
+    # One task merges a month's sketches, so their number follows the cluster and not the data.
+    sketchers = loads.coalesce(4 * history.sparkSession.sparkContext.defaultParallelism)
     # One row per calendar month, whatever the size of the fleet.
-    months = loads.groupBy("month_start").agg(
+    months = sketchers.groupBy("month_start").agg(
         F.count("*").alias("n"),
         F.percentile_approx("active_power", quantile, SKETCH_ACCURACY).alias("threshold_w"),
     )

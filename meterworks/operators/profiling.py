@@ -17,7 +17,7 @@ from meterworks.plans.workspace import checkpoint
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 # An estimated quantile is off by at most one part in this many, by rank.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2_000
 
 
 def dataset_summary(readings: DataFrame) -> DataFrame:
@@ -44,9 +44,9 @@ def dataset_summary(readings: DataFrame) -> DataFrame:
     )
 
 
-def finite_values(readings: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def finite_values(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row of ``measure`` and ``value`` per finite cell."""
-    return readings.unpivot(list(keep), list(measures), "measure", "value").where(is_finite("value"))
+    return readings.unpivot([], list(measures), "measure", "value").where(is_finite("value"))
 
 
 def describe(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -103,7 +103,7 @@ def _pearson(a: str, b: str) -> Column:
 
 
 def correlation_matrix(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Pearson's coefficient of each ordered pair of measures, over the rows where both are finite."""
+    """Pearson's coefficient of each ordered pair of measures, over rows where both are finite."""
     pairs = list(combinations_with_replacement(measures, 2))
     paired = (
         F.struct(F.lit(i).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b"))

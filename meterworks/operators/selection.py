@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.domain import MEASURES, SEED
@@ -29,7 +29,7 @@ def readings_between(stored: DataFrame, start: Moment, end: Moment) -> DataFrame
     return stored.where(F.col("ts").between(moment(start), moment(end))).orderBy("ts", "reading_id")
 
 
-def _with_position(few: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _with_position(few: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number rows of which each group has only as many as a report shows."""
     in_order = Window.partitionBy(*keys or [F.lit(0)]).orderBy(*order)
     return few.select(F.row_number().over(in_order).alias("position"), "*")
@@ -37,7 +37,8 @@ def _with_position(few: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def first_rows(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     """The first ``n`` rows of the whole table, numbered. Nulls come last."""
-    return _with_position(df.orderBy(*map(F.asc_nulls_last, order)).limit(n), [], list(map(F.asc_nulls_last, order)))
+    ascending = [F.asc_nulls_last(name) for name in order]
+    return _with_position(df.orderBy(*ascending).limit(n), [], ascending)
 
 
 def earliest_readings(readings: DataFrame, n: int = 500) -> DataFrame:
@@ -59,7 +60,8 @@ def latest_per_meter(readings: DataFrame, n: int, order: Sequence[str] = ("ts",)
 def random_sample(history: DataFrame, n: int, seed: int = SEED) -> DataFrame:
     """``n`` readings drawn uniformly without replacement, the same for any row order or layout."""
     ticket = lot("device_id", "ts", seed=seed)
-    return history.where(ticket < likely_share(n, history.count())).orderBy(ticket, "device_id", "ts").limit(n)
+    candidates = history.where(ticket < likely_share(n, history.count()))
+    return candidates.orderBy(ticket, "device_id", "ts").limit(n)
 
 
 def likely_share(wanted: int, n_rows: int) -> float:

@@ -1,11 +1,16 @@
-"""Exact quantiles of groups of any size."""
+"""Exact quantiles of groups of any size, interpolated linearly at zero-based rank q × (n − 1).
+
+Spark's ``percentile`` gathers all distinct values of a group in one task, so it serves only where
+a group is known to be small.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.plans.segments import SEGMENT, Segments
+from meterworks.plans.segments import SEGMENT, Segments, segment_rows
+from meterworks.plans.spreading import large_groups
 
 
 def exact_quantiles(
@@ -13,57 +18,16 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group with a non-null value, and one column per entry of ``fractions``.
 
-    A quantile q is interpolated linearly at zero-based rank q × (n − 1). ``percentile`` does that
-    with all distinct values of a group in memory, so it gets the ordinary groups only. Large
-    groups are cut into value ranges, and only the ranges that hold a wanted rank are sorted.
+    Equal values are counted before the shuffle. A group with many distinct ones is cut into value
+    ranges, and only the ranges that hold a wanted rank are shuffled and sorted.
     """
-    values = df.select(*keys, column).where(F.isnotnull(column))
-    segments = Segments.of(values, keys, column)
-    ordinary = (
-        segments.assign(values)
-        .where(F.col(SEGMENT).isNull())
-        .groupBy(*keys)
-        .agg(F.percentile(column, list(fractions.values())).alias("found"))
-        .where(F.col("found").isNotNull())
-        .select(*keys, *(F.col("found")[i].alias(name) for i, name in enumerate(fractions)))
-    )
-    if not segments.any_cut:
-        return ordinary
-    large = _from_segments(values, segments, column, fractions)
-    return ordinary.unionByName(large) if keys else large
-
-
-def with_quantile(df: DataFrame, key: str, column: str, name: str, fraction: float) -> DataFrame:
-    """Add to every row its group's quantile of ``column``, which must not be null.
-
-    Ordinary groups take one shuffle. The rows of large ones are not shuffled at all.
-    """
-    segments = Segments.of(df, [key], column)
-    within_group = F.percentile(column, fraction).over(Window.partitionBy(key))
-    ordinary = segments.assign(df).where(F.isnull(SEGMENT)).drop(SEGMENT).withColumn(name, within_group)
-    if not segments.any_cut:
-        return ordinary
-    large = _from_segments(df.select(key, column), segments, column, {name: fraction})
-    return ordinary.unionByName(df.join(F.broadcast(large), key))
-
-
-def _from_segments(
-    values: DataFrame, segments: Segments, column: str, fractions: dict[str, float]
-) -> DataFrame:
-    """One row per cut group."""
     if not all(0.0 <= q <= 1.0 for q in fractions.values()):
         raise ValueError(f"Quantiles must lie between 0 and 1: {fractions}")
-    before, after = F.col("_before"), F.col("_before") + F.col("_rows")
+    values = df.select(*keys, column).where(F.isnotnull(column))
+    segments = Segments.of(values, keys, column)
     ranks = {name: (F.col("_total") - 1) * q for name, q in fractions.items()}
-    wanted = segments.extents(values).where(
-        F.exists(F.array(*ranks.values()), lambda r: (r > before - 1) & (r < after))
-    )
-    tally = (
-        segments.attach(values, wanted, "inner")
-        .groupBy(*segments.parts, "_before", "_total", column)
-        .count()
-        .withColumn("_through", before + F.sum("count").over(segments.window))
-    )
+    in_segment = F.sum("count").over(Window.partitionBy(*segments.parts))
+    through = F.coalesce("_before", F.lit(0)) + F.sum("count").over(segments.window)
 
     def value_at(rank: Column) -> Column:
         return F.min(F.when(F.col("_through") > rank, F.col(column)))
@@ -74,7 +38,37 @@ def _from_segments(
         return F.when(low == high, low).otherwise((above - rank) * low + (rank - below) * high)
 
     return (
-        tally.groupBy(*segments.keys, "_total")
+        _in_wanted_ranges(values, segments, list(ranks.values()))
+        .groupBy(*segments.parts, "_before", "_total", column)
+        .count()
+        .withColumns({"_through": through, "_total": F.coalesce("_total", in_segment)})
+        .groupBy(*keys, "_total")
         .agg(*(interpolated(rank).alias(name) for name, rank in ranks.items()))
         .drop("_total")
     )
+
+
+def _in_wanted_ranges(values: DataFrame, segments: Segments, ranks: list[Column]) -> DataFrame:
+    """The values of uncut groups, and those near a rank with their segment's extent."""
+    if not segments.any_cut:
+        unknown = F.lit(None).cast("bigint")
+        return segments.assign(values).withColumns({"_before": unknown, "_total": unknown})
+    before, after = F.col("_before") - 1, F.col("_before") + F.col("_rows")
+    holds_rank = F.exists(F.array(*ranks), lambda rank: (rank > before) & (rank < after))
+    wanted = segments.extents(values).where(holds_rank)
+    return segments.attach(values, wanted).where(F.isnull(SEGMENT) | F.isnotnull("_total"))
+
+
+def with_quantile(df: DataFrame, key: str, column: str, name: str, fraction: float) -> DataFrame:
+    """Add to every row its group's quantile of ``column``, which must not be null.
+
+    Ordinary groups take one shuffle. The rows of large ones stay where they are.
+    """
+    within_group = F.percentile(column, fraction).over(Window.partitionBy(key))
+    # Few groups can be this large, which bounds the broadcasts.
+    large = large_groups(df, key, segment_rows(df.sparkSession, df.count()))
+    if large.isEmpty():
+        return df.withColumn(name, within_group)
+    ordinary, others = (df.join(F.broadcast(large), key, how) for how in ("anti", "semi"))
+    found = exact_quantiles(others, [key], column, {name: fraction})
+    return ordinary.withColumn(name, within_group).unionByName(df.join(F.broadcast(found), key))

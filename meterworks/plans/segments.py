@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterworks.functions.numeric import as_column, lot
@@ -30,6 +30,12 @@ MAX_CUTS = 65_536
 MARKS_PER_SEGMENT = 256
 
 
+def segment_rows(spark: SparkSession, n_rows: int) -> int:
+    """How long a segment of a table of ``n_rows`` should be."""
+    wanted = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+    return max(wanted, n_rows // MAX_CUTS + 1)
+
+
 def _leap(count: str, array: str, length: int) -> Column:
     """One step of a bisection: ``length`` more, if that many values of the array are passed."""
     return F.expr(f"{count} + IF(get({array}, {count} + {length - 1}) <= _order, {length}, 0)")
@@ -53,17 +59,19 @@ class Segments:
     def of(
         cls, df: DataFrame, keys: Sequence[str], order: Column | str, lookback: int = 0
     ) -> "Segments":
-        """Choose the cuts for ``df`` with a count and one scan of its key and order columns."""
+        """Choose the cuts for ``df`` with a count and one scan of its key and order columns.
+
+        Rows with equal ``order`` share a segment, so collapse them before any window.
+        """
         spark, keys, order = df.sparkSession, tuple(keys), as_column(order)
         n_rows = df.count()
-        wanted = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-        segment_rows = max(wanted, n_rows // MAX_CUTS + 1)
-        if n_rows <= segment_rows:
+        length = segment_rows(spark, n_rows)
+        if n_rows <= length:
             return cls(keys, order)
 
-        step = min(MARKS_PER_SEGMENT, segment_rows)
+        step = min(MARKS_PER_SEGMENT, length)
         marks = (
-            df.where(order.isNotNull() & (lot(*keys, order, seed=0) < step / segment_rows))
+            df.where(order.isNotNull() & (lot(*keys, order, seed=0) < step / length))
             .select(*keys, order.alias("start"))
             .distinct()
         )
@@ -114,7 +122,7 @@ class Segments:
         return self._locate(df, {SEGMENT: "_starts"})
 
     def look_back(self, df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-        """Add ``columns``: expressions over ``window`` that reach at most ``lookback`` rows back."""
+        """Add ``columns``: expressions over ``window`` that look back at most ``lookback`` rows."""
         if not self.any_cut:
             return self.assign(df).withColumns(columns)
         return (

@@ -82,7 +82,7 @@ def _known_beyond(rows: DataFrame, segments: Segments, columns: Sequence[str]) -
     return (
         segments.extents(rows, *(end.alias(name) for name, (_, end) in ends.items()))
         .withColumns({name: _moved(F.col(name), offset) for name in ends})
-        .withColumns({name: _nearest(way, name, segments.across) for name, (way, _) in ends.items()})
+        .withColumns({n: _nearest(way, n, segments.across) for n, (way, _) in ends.items()})
         .select(*segments.parts, *(_moved(F.col(name), -offset).alias(name) for name in ends))
     )
 
@@ -102,5 +102,6 @@ def last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int)
         return ranked.where(F.col("_age") <= n).select(*df.columns)
 
     if n >= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        return trimmed(trimmed(df.withColumn("_share", F.spark_partition_id()), *keys, "_share"), *keys)
+        shares = df.withColumn("_share", F.spark_partition_id())
+        return trimmed(trimmed(shares, *keys, "_share"), *keys)
     return trimmed(df, *keys)

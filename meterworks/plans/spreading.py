@@ -47,7 +47,7 @@ def cogroup_in_shards(
 
     Rows get their ``SHARD`` by a hash of ``spread_by``, and each shard gets a copy of the models.
     """
-    counts = large_groups(rows, key, 0).select(key, F.ceil(F.col("n_rows") / shard_rows).alias("_n"))
+    counts = checkpoint(rows.groupBy(key).agg(F.ceil(F.count("*") / shard_rows).alias("_n")))
     shard = F.pmod(F.xxhash64(*spread_by), F.col("_n"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
     left = lookup(rows, counts, key, spread_by, "inner").withColumn(SHARD, shard)

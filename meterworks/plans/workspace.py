@@ -40,7 +40,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Compute ``df`` once into Parquet. For large results whose readers want only some columns."""
+    """Compute ``df`` once into Parquet. For large results whose readers want only some columns.
+
+    The new folder is removed when the application ends.
+    """
     path = work_folder(df.sparkSession, name)
     df.write.parquet(path)
+    Files(df.sparkSession).discard_on_exit(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,7 +21,7 @@ def _with_dependencies(name: str) -> dict[str, str]:
 
 
 def equivalent_sql(name: str) -> str:
-    """The SQL for a query. A line ``-- uses: other`` in its file makes that file available by name."""
+    """The SQL for a query. A line ``-- uses: other`` lets a file select from another by name."""
     *parts, (_, text) = _with_dependencies(name).items()
     if not parts:
         return text

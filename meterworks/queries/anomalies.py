@@ -7,7 +7,12 @@ save a detector on the history.
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.jobs.detect import detect
-from meterworks.models.detector import DETECTOR_INPUTS, IsolationForest, load_detector, save_detector
+from meterworks.models.detector import (
+    DETECTOR_INPUTS,
+    IsolationForest,
+    load_detector,
+    save_detector,
+)
 from meterworks.models.meter_anomalies import label_per_meter
 from meterworks.operators.overview import anomaly_summary, most_abnormal
 from meterworks.operators.profiling import standardise

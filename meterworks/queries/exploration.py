@@ -60,7 +60,8 @@ def sample_operating_points(spark: SparkSession, data_dir: str, n: int = 2000) -
 def recent_load_trend(spark: SparkSession, data_dir: str, n: int = 14 * 24) -> DataFrame:
     """Each meter's latest loads, two weeks of them if it samples hourly."""
     loads = read_table(spark, data_dir, "meter_history").select(*LOAD_CURVE)
-    return selection.latest_per_meter(loads, n).select("device_id", "position", "ts", "active_power")
+    latest = selection.latest_per_meter(loads, n)
+    return latest.select("device_id", "position", "ts", "active_power")
 
 
 def expected_load(spark: SparkSession, data_dir: str) -> DataFrame:

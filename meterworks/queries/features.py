@@ -39,7 +39,9 @@ def rolling_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.rolling_leakage(_loads(spark, data_dir))
 
 
-def chronological_split(spark: SparkSession, data_dir: str, split_date: Moment = SPLIT_DATE) -> DataFrame:
+def chronological_split(
+    spark: SparkSession, data_dir: str, split_date: Moment = SPLIT_DATE
+) -> DataFrame:
     """The training and the test period that the split date gives."""
     loads = _loads(spark, data_dir)
     return splits.chronological(features.training_features(loads), loads, split_date).describe()

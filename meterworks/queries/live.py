@@ -53,7 +53,9 @@ def stream_live_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
     return LiveBuffer(spark, work_folder(spark, "buffer")).catch_up(_feed(spark, data_dir))
 
 
-def stream_score_readings(spark: SparkSession, data_dir: str, detector: str | None = None) -> DataFrame:
+def stream_score_readings(
+    spark: SparkSession, data_dir: str, detector: str | None = None
+) -> DataFrame:
     """Each live reading with the score and status that the saved detector gave it on arrival."""
     saved = load_detector(spark, detector or fitted_detector(spark, data_dir))
     job = Ingest(spark, work_folder(spark, "scored"), detector=saved)
@@ -71,14 +73,18 @@ def stream_score_readings(spark: SparkSession, data_dir: str, detector: str | No
     )
 
 
-def stream_live_monitor(spark: SparkSession, data_dir: str, detector: str | None = None) -> DataFrame:
+def stream_live_monitor(
+    spark: SparkSession, data_dir: str, detector: str | None = None
+) -> DataFrame:
     """The status and totals of each meter's latest 200 readings."""
     saved = load_detector(spark, detector or fitted_detector(spark, data_dir))
     job = LiveMonitor(spark, work_folder(spark, "monitor"), detector=saved)
     return job.catch_up(_feed(spark, data_dir))
 
 
-def stream_next_hour_forecast(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def stream_next_hour_forecast(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> DataFrame:
     """Each live meter's predicted load for the hour after its latest reading."""
     saved = load_model(spark, model or trained_linear_model(spark, data_dir))
     job = NextHourForecast(spark, work_folder(spark, "next-hour"), saved)

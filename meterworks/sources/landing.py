@@ -77,6 +77,7 @@ def read_landing(spark: SparkSession, folder: str) -> Exports:
     )
     text = materialize(text, "export-lines")
     in_file = Window.partitionBy("file_name").orderBy("block")
+    lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
     blocks = (
         text.groupBy("file_name", "block")
         .agg(F.count("*").alias("n_lines"), F.min(F.struct("serial", "line")).alias("top"))
@@ -84,7 +85,7 @@ def read_landing(spark: SparkSession, folder: str) -> Exports:
             "file_name",
             "block",
             "n_lines",
-            (F.sum("n_lines").over(in_file) - F.col("n_lines") - F.col("top.serial")).alias("shift"),
+            (lines_before - F.col("top.serial")).alias("shift"),
             F.first("top.line").over(in_file).alias("header"),
         )
         .withColumn("header", csv_cells(F.col("header")))

@@ -38,7 +38,7 @@ def _row_slot() -> Column:
 
 
 class ReadingStore:
-    """A table of readings in which every insert, and clearing, takes effect wholly or not at all."""
+    """A table of readings in which each insert or clearing takes effect wholly or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
@@ -101,5 +101,5 @@ class ReadingStore:
     @staticmethod
     def _in_store_layout(df: DataFrame, given: dict[str, Column]) -> DataFrame:
         return df.select(
-            *(given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in STORE_TYPES.items())
+            *(given.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in STORE_TYPES.items())
         )

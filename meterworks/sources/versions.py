@@ -121,7 +121,8 @@ class Table:
         folder = _next_folder(self._files, version, "part=", label)
         if self.by_month:
             monthly = df.withColumn(MONTH, _month_of(F.col("ts")))
-            monthly.sortWithinPartitions(MONTH, "device_id", "ts").write.parquet(folder, partitionBy=MONTH)
+            in_order = monthly.sortWithinPartitions(MONTH, "device_id", "ts")
+            in_order.write.parquet(folder, partitionBy=MONTH)
         else:
             df.write.parquet(folder)
         self._files.write_json(f"{folder}/_notes.json", notes() | {"schema": df.schema.jsonValue()})

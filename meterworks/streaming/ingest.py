@@ -45,11 +45,14 @@ class Ingest(FeedJob):
         inspected = inspect_messages(messages).persist()
         try:
             readings = accepted(inspected)
-            stored = self.store.insert(self.detector.label(readings) if self.detector else readings, label)
+            if self.detector:
+                readings = self.detector.label(readings)
+            n_good = self.store.insert(readings, label)
             set_aside = Observation()
             bad = rejected(inspected).observe(set_aside, F.count("*").alias("rows"))
             if self.dead_letters.append(bad, label):
-                log.info("Batch %d: %d accepted, %d rejected.", number, stored, set_aside.get["rows"])
+                n_bad = set_aside.get["rows"]
+                log.info("Batch %d: %d readings stored, %d rejected.", number, n_good, n_bad)
         finally:
             inspected.unpersist()
 

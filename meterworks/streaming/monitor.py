@@ -91,12 +91,15 @@ class NextHourForecast(FoldingJob):
             .select("device_id", "ts", *ARRIVAL, "active_power")
             .withColumns({name: to_micros(name) for name in ("ts", "received_at")})
         )
-        return running_tail(rows, ["ts", *ARRIVAL], WARM_UP, distinct_on="ts").select(
-            "device_id", from_micros(_last("ts")).alias("ts"), F.reverse("active_power").alias("recent")
+        return running_tail(rows, ["ts", *ARRIVAL], WARM_UP, distinct=True).select(
+            "device_id",
+            from_micros(_last("ts")).alias("ts"),
+            F.reverse("active_power").alias("recent"),
         )
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        return continue_series(self.model, batch, horizon=1).drop("step").withColumnRenamed("ts", "next_ts")
+        coming = continue_series(self.model, batch, horizon=1)
+        return coming.drop("step").withColumnRenamed("ts", "next_ts")
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return newest_version(rows, ["device_id"])

@@ -1,55 +1,59 @@
 """Keeping each meter's last few rows in Spark's state store."""
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
+Batches = Iterator[pd.DataFrame]
 
-def running_tail(rows: DataFrame, order: Sequence[str], size: int, distinct_on: str | None = None) -> DataFrame:
+
+def running_tail(
+    rows: DataFrame, order: Sequence[str], size: int, distinct: bool = False
+) -> DataFrame:
     """For each meter that a batch touches, its last ``size`` rows so far, one array per column.
 
-    Rows are sorted by ``order`` wherever they arrive. With ``distinct_on``, which must lead the
-    order, only the first of the rows that agree in it counts. The columns besides ``device_id``
-    must be numbers and not null.
+    Rows take their place by ``order`` whenever they arrive. With ``distinct``, only the first of
+    the rows that agree in the leading column of ``order`` counts. The columns besides
+    ``device_id`` must be numbers and not null.
 
     A meter's state never exceeds ``size`` rows. A busy meter is trimmed to that in every input
     task before the shuffle, so the task that holds its state is not flooded.
     """
-    order = list(order)
-    fields = [field for field in rows.schema if field.name != "device_id"]
-    names = [field.name for field in fields]
-
-    def tail(frames: list[pd.DataFrame]) -> pd.DataFrame:
-        frame = pd.concat(frames, ignore_index=True).sort_values(order)
-        if distinct_on:
-            frame = frame.drop_duplicates(["device_id", distinct_on])
-        return frame.groupby("device_id", sort=False).tail(size)
+    names = [name for name in dict.fromkeys([*order, *rows.columns]) if name != "device_id"]
 
-    def trim(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def trim(batches: Batches) -> Batches:
         held = []
         for batch in batches:
-            kept = tail([*held, batch])
-            busy = kept.groupby("device_id", sort=False)["device_id"].transform("size") == size
-            busy &= kept["device_id"].isin(batch["device_id"])
+            seen = pd.concat([*held, batch], ignore_index=True).sort_values(list(order))
+            if distinct:
+                seen = seen.drop_duplicates(["device_id", order[0]])
+            counts = seen["device_id"].value_counts()
+            kept = seen.groupby("device_id", sort=False).tail(size)
+            busy = kept["device_id"].isin(counts.index[counts > size])
             held = [kept[busy]]
             yield kept[~busy]
         yield from held
 
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = [pd.DataFrame(dict(zip(names, state.get), device_id=key[0]))] if state.exists else []
+    def update(key: tuple, batches: Batches, state: GroupState) -> Batches:
+        tail = list(zip(*state.get)) if state.exists else []
         for batch in batches:
-            held = [tail([*held, batch])]
-        arrays = tuple(held[0][name].tolist() for name in names)
+            tail = sorted([*tail, *zip(*(batch[name].tolist() for name in names))])
+            if distinct:
+                tail = [next(alike) for _, alike in groupby(tail, itemgetter(0))]
+            tail = tail[-size:]
+        arrays = tuple(map(list, zip(*tail)))
         state.update(arrays)
         yield pd.DataFrame([(*key, *arrays)], columns=["device_id", *names])
 
-    state_schema = StructType([StructField(f.name, ArrayType(f.dataType)) for f in fields])
-    output_schema = StructType([StructField("device_id", StringType()), *state_schema])
+    stored = StructType([StructField(c, ArrayType(rows.schema[c].dataType)) for c in names])
+    emitted = StructType([rows.schema["device_id"], *stored])
     return (
         rows.mapInPandas(trim, rows.schema)
         .groupBy("device_id")
-        .applyInPandasWithState(update, output_schema, state_schema, "update", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(update, emitted, stored, "update", GroupStateTimeout.NoTimeout)
     )

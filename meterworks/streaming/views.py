@@ -25,7 +25,8 @@ class DistinctReadings(FoldingJob):
         return accepted(inspect_messages(messages))
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        return keep_first(rows.select("device_id", "ts", *ARRIVAL, *MEASURES), ARRIVAL).drop("copies")
+        readings = rows.select("device_id", "ts", *ARRIVAL, *MEASURES)
+        return keep_first(readings, ARRIVAL).drop("copies")
 
     def present(self, folded: DataFrame) -> DataFrame:
         return folded.drop("received_at")
@@ -58,7 +59,9 @@ class HourlyEnergy(FoldingJob):
 
     def present(self, folded: DataFrame) -> DataFrame:
         mean = (F.col("sum_power_w") / F.col("samples")).alias("avg_power_w")
-        return folded.select("device_id", "hour_start", "energy_kwh", mean, "max_power_w", "samples")
+        return folded.select(
+            "device_id", "hour_start", "energy_kwh", mean, "max_power_w", "samples"
+        )
 
 
 class LiveBuffer(FoldingJob):

@@ -28,7 +28,8 @@ def least_squares(x: np.ndarray, y: np.ndarray) -> Callable[[np.ndarray], np.nda
 
 def forecast(model: Callable, series: pd.DataFrame, horizon: int) -> dict[pd.Timestamp, float]:
     """The recursive forecast from the end of one meter's rows, which are in time order."""
-    loads, times = list(series.active_power), [series.ts.iloc[-1] + HOUR * (i + 1) for i in range(horizon)]
+    loads = list(series.active_power)
+    times = [series.ts.iloc[-1] + HOUR * step for step in range(1, horizon + 1)]
     for ts in times:
         loads.append(model(inputs(ts, loads)))
     return dict(zip(times, loads[-horizon:]))

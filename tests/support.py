@@ -21,7 +21,7 @@ START = datetime(2025, 8, 25)
 NAN, INF = math.nan, math.inf
 
 # Made-up meter ids that are easy to mix up or to mangle.
-AWKWARD_IDS = ["EM-1", "em-1", "EM-1 ", 'EM-2, "annex"', "Zähler/Küche №3", "back\\slash", "a\nb", ""]
+AWKWARD_IDS = ["EM-1", "em-1", "EM-1 ", 'EM-2, "annex"', "Zähler/Küche №3", "a\\b", "a\nb", ""]
 
 
 def hour(n: float) -> datetime:
@@ -36,7 +36,9 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def reading(device: str, ts: datetime | None, power: float = 460.0, **changed: float | None) -> tuple:
+def reading(
+    device: str, ts: datetime | None, power: float = 460.0, **changed: float | None
+) -> tuple:
     """A physically consistent reading at the given power, with some measures ``changed``."""
     measures = {
         "voltage": 230.0,

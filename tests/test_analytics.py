@@ -5,7 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterworks.domain import MEASURES
-from meterworks.operators import consumption, cost, expectation, overview, peaks, profiling, selection
+from meterworks.operators import (
+    consumption,
+    cost,
+    expectation,
+    overview,
+    peaks,
+    profiling,
+    selection,
+)
 from meterworks.queries import exploration, usage
 from meterworks.sources.tables import read_table
 from tests.support import (
@@ -28,7 +36,7 @@ SETTINGS = "device_id string, tariff_per_kwh double, base_load_w double"
 @pytest.mark.parametrize("period", consumption.PERIODS)
 def test_resampling_conserves_energy_and_readings(history, period):
     totals = consumption.resample(history, period).agg(F.sum("energy_kwh"), F.sum("samples"))
-    assert tuple(totals.first()) == pytest.approx(history.agg(F.sum("energy"), F.count("*")).first())
+    assert totals.first() == pytest.approx(history.agg(F.sum("energy"), F.count("*")).first())
 
 
 def test_an_hour_needs_a_power_reading_but_no_energy(spark):
@@ -65,7 +73,7 @@ def test_the_earliest_of_equal_peaks_wins(spark):
 def test_readings_at_the_threshold_are_peaks(spark, any_size):
     history = history_of(spark, {"one": [5.0], "stuck": [0.1] * 40, "ramp": range(11)})
     found = peaks.peak_readings(history).groupBy("device_id", "threshold_w").count()
-    assert {tuple(row) for row in found.collect()} == {("one", 5, 1), ("stuck", 0.1, 40), ("ramp", 9, 2)}
+    assert set(found.collect()) == {("one", 5, 1), ("stuck", 0.1, 40), ("ramp", 9, 2)}
 
 
 def _within_rank_error(values, estimate, q):
@@ -81,7 +89,8 @@ def test_monthly_thresholds_are_close_and_their_totals_exact(spark, larger_data_
         month = readings[readings.ts.dt.month == row["month_start"].month]
         high = month[month.active_power >= row["threshold_w"]]
         assert _within_rank_error(month.active_power, row["threshold_w"], 0.9)
-        assert (row["n_peak"], row["peak_energy_kwh"]) == pytest.approx((len(high), high.energy.sum()))
+        assert row["n_peak"] == len(high)
+        assert row["peak_energy_kwh"] == pytest.approx(high.energy.sum())
 
 
 def test_estimated_quartiles_are_close_by_rank(spark, larger_data_dir):
@@ -91,7 +100,8 @@ def test_estimated_quartiles_are_close_by_rank(spark, larger_data_dir):
     assert len(rows) == groups.ngroups
     for row in rows:
         values = groups.get_group((row["device_id"], row["measure"]))
-        assert (row["n"], row["min_value"], row["max_value"]) == (len(values), min(values), max(values))
+        assert row["n"] == len(values)
+        assert (row["min_value"], row["max_value"]) == (min(values), max(values))
         assert all(_within_rank_error(values, row[n], q) for n, q in profiling.QUARTILES.items())
 
 
@@ -100,7 +110,7 @@ def test_statistics_of_constant_absent_and_infinite_measures(spark):
     described = {row["measure"]: row for row in records(profiling.describe(raw))}
     assert (described["active_power"]["n"], described["active_power"]["p25"]) == (2, 150.0)
     assert set(described["energy"].values()) == {"energy", 0, None}
-    matrix = {tuple(r.values())[:2]: tuple(r.values())[2:] for r in records(profiling.correlation_matrix(raw))}
+    matrix = {row[:2]: row[2:] for row in profiling.correlation_matrix(raw).collect()}
     assert matrix["current_a", "active_power"] == pytest.approx((2, 1.0))
     assert matrix["voltage", "active_power"] == (2, None)
     assert matrix["energy", "energy"] == (0, None)
@@ -164,7 +174,8 @@ def test_the_three_kinds_of_range_treat_their_end_differently(spark):
 
 
 def test_a_reading_without_time_is_the_oldest(spark):
-    stored = frame(spark, "reading_id long, ts timestamp_ntz", [(1, hour(1)), (2, None), (3, hour(1))])
+    rows = [(1, hour(1)), (2, None), (3, hour(1))]
+    stored = frame(spark, "reading_id long, ts timestamp_ntz", rows)
     assert column(selection.recent_readings(stored, 2), "reading_id", "position") == [1, 3]
     assert column(selection.recent_readings(stored, 9), "reading_id", "position") == [2, 1, 3]
 

@@ -61,9 +61,10 @@ def test_the_reports_agree_with_the_labels(spark, data_dir, labelled, saved):
     for row in records(anomalies.anomaly_report(spark, data_dir, saved)):
         own = rows[rows.device_id == row["device_id"]]
         assert (row["total_samples"], row["anomaly_count"]) == (len(own), own.is_anomaly.sum())
-        total = sum(row[f"{kind}_count"] * row[f"mean_power_{kind}"] for kind in ("normal", "anomaly"))
+        total = sum(row[f"{c}_count"] * row[f"mean_power_{c}"] for c in ("normal", "anomaly"))
         assert total == pytest.approx(own.active_power.sum())
-    lowest = rows[rows.is_anomaly].sort_values(["anomaly_score", "ts", "device_id"]).head(50).round(3)
+    flagged = rows[rows.is_anomaly]
+    lowest = flagged.sort_values(["anomaly_score", "ts", "device_id"]).head(50).round(3)
     top = anomalies.top_anomalies(spark, data_dir, saved).orderBy("position").drop("position")
     assert records(top) == lowest[top.columns].to_dict("records")
 
@@ -78,7 +79,9 @@ def test_missing_pieces_are_clear_errors(spark, history, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "forest", [IsolationForest(), IsolationForest(n_trees=10, tree_rows=100)], ids=["whole", "in shards"]
+    "forest",
+    [IsolationForest(), IsolationForest(n_trees=10, tree_rows=100)],
+    ids=["whole", "in shards"],
 )
 def test_each_meter_is_judged_against_itself(spark, larger_data_dir, forest):
     history = spark.read.parquet(table_path(larger_data_dir, "meter_history"))
@@ -86,7 +89,8 @@ def test_each_meter_is_judged_against_itself(spark, larger_data_dir, forest):
     rows = history.join(result.drop("active_power"), ["device_id", "ts"]).toArrow().to_pandas()
     meters = rows.groupby("device_id")
     assert len(rows) == history.count()
-    assert rows.is_anomaly.equals(rows.anomaly_score < meters.anomaly_score.transform("quantile", 0.02))
+    thresholds = meters.anomaly_score.transform("quantile", 0.02)
+    assert rows.is_anomaly.equals(rows.anomaly_score < thresholds)
     scale = meters[INPUTS].transform("std").replace(0, 1)
     assert distance_ratio(rows, meters[INPUTS].transform("mean"), scale) > 2
 

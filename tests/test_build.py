@@ -1,5 +1,6 @@
 import pytest
 
+from meterworks.domain import WIRE_NAMES
 from meterworks.errors import MissingInputError
 from meterworks.jobs import build as build_module
 from meterworks.jobs.build import Build
@@ -18,7 +19,7 @@ CANDIDATES = {"linear": LeastSquares(), "forest": RandomForest(10), "boosted": G
 
 def export(n: int) -> str:
     lines = (f"{hour(i)},230,{load / 230},1,50,," for i, load in enumerate(daily_load(n, n)))
-    return "\n".join(["timestamp,voltage,current,power_factor,frequency,active_power,energy", *lines])
+    return "\n".join([",".join(WIRE_NAMES.values()), *lines])
 
 
 def stop(*arguments):
@@ -27,7 +28,8 @@ def stop(*arguments):
 
 def test_a_stopped_build_goes_on_at_its_unfinished_stage(spark, tmp_path, monkeypatch):
     files = ((i, device, export(n)) for i, (device, n) in enumerate(LENGTHS.items()))
-    unpack_archive(frame(spark, "file_id long, device_id string, file_text string", files), f"{tmp_path}/in")
+    archive = frame(spark, "file_id long, device_id string, file_text string", files)
+    unpack_archive(archive, f"{tmp_path}/in")
     build = Build(spark, f"{tmp_path}/in", f"{tmp_path}/out", CANDIDATES)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
@@ -42,14 +44,16 @@ def test_a_stopped_build_goes_on_at_its_unfinished_stage(spark, tmp_path, monkey
     metadata = model_metadata(spark, build.path("model"))
     assert {row["device_id"]: row["n_rows"] for row in meters} == LENGTHS
     assert sum(row["n_anomalies"] for row in meters) == 11
+    usual_day_kwh = pytest.approx(19.2, rel=0.05)
     for row in meters:
         assert row["n_train"] + row["n_test"] == max(row["n_rows"] - 24, 0)
-        assert row["next_day_kwh"] == (None if row["n_rows"] < 24 else pytest.approx(19.2, rel=0.05))
-        assert row["best_model"] == min(CANDIDATES, key=lambda name: metadata["metrics"][name]["rmse"])
+        assert row["next_day_kwh"] == (None if row["n_rows"] < 24 else usual_day_kwh)
+        assert row["best_model"] == min(CANDIDATES, key=lambda n: metadata["metrics"][n]["rmse"])
     assert metadata["inputs"] == list(INPUTS)
     assert metadata["sides"]["train"]["n_rows"] == sum(row["n_train"] for row in meters)
     assert metadata["sides"]["test"]["first_ts"] == "2025-09-01 00:00:00"
-    assert column(read_report(spark, build.path("forecast"), "short_histories"), "device_id") == ["short"]
+    too_short = read_report(spark, build.path("forecast"), "short_histories")
+    assert column(too_short, "device_id") == ["short"]
 
     # A finished build starts again from the first stage.
     with pytest.raises(OSError, match="stopped"):

@@ -101,7 +101,8 @@ def test_cleaning_agrees_with_pandas_on_random_damage(spark, any_size):
     series = raw.toArrow().to_pandas().sort_values(["device_id", "ts", "row_id"])
     expected = series.drop_duplicates(["device_id", "ts"]).set_index("row_id")
     for m in SENSED:
-        filled = expected.groupby("device_id")[m].transform(pd.Series.interpolate, limit_direction="both")
+        by_meter = expected.groupby("device_id")[m]
+        filled = by_meter.transform(pd.Series.interpolate, limit_direction="both")
         expected[m] = filled.clip(*BANDS[m])
     expected["active_power"] = expected.eval("voltage * current_a * power_factor").round(2)
     expected["energy"] = (expected.active_power / 1000).round(5)

@@ -4,7 +4,8 @@ from meterworks.jobs.reports import evaluation_report
 from meterworks.operators import evaluation
 from tests.support import INF, NAN, column, frame, hour, only, records
 
-LOG = "entry_id long, device_id string, model_name string, ts timestamp_ntz, actual double, predicted double"
+PAIRS = "actual double, predicted double"
+LOG = f"entry_id long, device_id string, model_name string, ts timestamp_ntz, {PAIRS}"
 
 
 @pytest.mark.parametrize(
@@ -18,7 +19,7 @@ LOG = "entry_id long, device_id string, model_name string, ts timestamp_ntz, act
     ids=["ordinary", "one usable row", "constant and hit", "constant and missed"],
 )
 def test_metrics(spark, pairs, expected):
-    scores = only(evaluation.metrics(frame(spark, "actual double, predicted double", pairs)))
+    scores = only(evaluation.metrics(frame(spark, PAIRS, pairs)))
     assert tuple(scores.values()) == pytest.approx(expected)
 
 
@@ -41,5 +42,6 @@ def test_each_metric_has_its_own_winner_and_ties_go_to_the_first_trained(spark):
 
 
 def test_a_model_that_predicts_too_much_has_a_positive_bias(spark):
-    pairs = frame(spark, "actual double, predicted double", [(10, 15), (10, 9)])
-    assert only(evaluation.backtest_metrics(pairs)) == {"n": 2, "mae": 3, "max_abs_error": 5, "bias": 2}
+    pairs = frame(spark, PAIRS, [(10, 15), (10, 9)])
+    expected = {"n": 2, "mae": 3, "max_abs_error": 5, "bias": 2}
+    assert only(evaluation.backtest_metrics(pairs)) == expected

@@ -53,7 +53,9 @@ class TestEveryKindOfModel:
     def test_beats_the_naive_forecasts_on_held_out_rows(self, split, models, name):
         assert only(against_baselines(models[name].predict(split.test)))["beats_baselines"]
 
-    def test_is_the_same_for_any_row_order_and_after_saving(self, spark, split, models, name, tmp_path):
+    def test_is_the_same_for_any_row_order_and_after_saving(
+        self, spark, split, models, name, tmp_path
+    ):
         save_model(spark, LEARNERS[name].fit(split.train.repartition(3)), str(tmp_path))
         reordered = split.test.select(*reversed(split.test.columns))
         again = predictions(load_model(spark, str(tmp_path)), reordered)
@@ -70,7 +72,8 @@ class TestEveryKindOfModel:
 
 def test_least_squares_takes_the_smallest_of_equally_good_fits(split):
     august = split.train.where("month = 8").repartition(5)
-    train, test = august.toArrow().to_pandas(), LeastSquares().fit(august).predict(split.test).toArrow().to_pandas()
+    train = august.toArrow().to_pandas()
+    test = LeastSquares().fit(august).predict(split.test).toArrow().to_pandas()
     expected = brute_force.least_squares(train[list(INPUTS)], train.active_power)
     np.testing.assert_allclose(test.predicted, expected(test[list(INPUTS)]), atol=1e-6)
 
@@ -88,19 +91,22 @@ def test_a_flood_of_identical_inputs_becomes_one_leaf(spark):
     assert only(model.importances()) == {"feature": "x", "importance": 1}
 
 
-def test_a_forest_too_large_to_broadcast_predicts_and_forecasts_the_same(request, history, split, models):
+def test_a_forest_too_large_to_broadcast_predicts_and_forecasts_the_same(
+    request, history, split, models
+):
     small = models["forest"]
     assert small.scorer is not None
     request.getfixturevalue("as_if_huge")
     large = replace(small)
     assert large.scorer is None
     assert_same_table(predictions(large, split.test), predictions(small, split.test))
-    assert_same_table(forecasting.forecast(large, history, 2), forecasting.forecast(small, history, 2))
+    assert_same_table(*(forecasting.forecast(model, history, 2) for model in (large, small)))
 
 
 def test_mllib_learns_at_the_stated_rate(spark):
     rows = history_of(spark, {"a": [0.0, 100.0, 1000.0, 1100.0] * 5})
-    rows = rows.withColumns({"coarse": F.expr("int(active_power >= 1000)"), "fine": F.expr("active_power % 1000")})
+    coarse, fine = F.expr("int(active_power >= 1000)"), F.expr("active_power % 1000")
+    rows = rows.withColumns({"coarse": coarse, "fine": fine})
     model = GradientBoosting(3, 1, 0.05, row_share=1.0, task_rows=0).fit(rows, ["coarse", "fine"])
     assert min(column(model.predict(rows), "predicted")) == pytest.approx(50 * 0.95**2)
 
@@ -153,9 +159,11 @@ def test_a_backtest_predicts_from_measured_loads(history, models, plain_linear,
     for device, series in meters.items():
         times, loads = list(series.ts)[-60:], list(series.active_power)[-60:]
         for i in range(24, len(loads)):
-            expected[device, times[i]] = plain_linear(brute_force.inputs(times[i], loads[:i])) - loads[i]
+            predicted = plain_linear(brute_force.inputs(times[i], loads[:i]))
+            expected[device, times[i]] = predicted - loads[i]
     rows = records(forecasting.backtest(models["linear"], history, readings=60))
-    assert {(r["device_id"], r["ts"]): r["error"] for r in rows} == pytest.approx(expected, abs=1e-6)
+    errors = {(row["device_id"], row["ts"]): row["error"] for row in rows}
+    assert errors == pytest.approx(expected, abs=1e-6)
 
 
 def test_errors_by_horizon_replay_every_day(history, models, plain_linear, meters, any_size):

@@ -28,7 +28,7 @@ REJECTED = {
     payload() + ",": ("invalid_json", None),
     payload() + "," + payload(): ("invalid_json", None),
     payload() + ',{"_seal":"0"}]': ("invalid_json", None),
-    "﻿" + payload(): ("invalid_json", None),
+    "\N{BYTE ORDER MARK}" + payload(): ("invalid_json", None),
     payload().replace('"', "'"): ("invalid_json", None),
     payload('"x": NaN'): ("invalid_json", None),
     payload('"x": -Infinity'): ("invalid_json", None),
@@ -72,7 +72,8 @@ ACCEPTED = {
     payload('"device_id": null, "timestamp": "", "active_power": null'): {},
     payload('"diag": {"voltage": 1, "voltage": 2}, "_seal": 5, "Device_id": "x"'): {},
     payload(f'"log": "{"long ] " * 9000}"'): {},
-    payload('"volt\\u0061ge": " +1.8e2 ", "power_factor": true'): {"active_power": 360, "energy": 0.36},
+    payload('"volt\\u0061ge": " +1.8e2 "'): {"active_power": 180, "energy": 0.18},
+    payload('"power_factor": true'): {"active_power": 400, "energy": 0.4},
     payload('"active_power": 0'): {"active_power": 0, "energy": 0},
     payload('"active_power": -5, "energy": "7"'): {"active_power": -5, "energy": 7},
     payload('"device_id": " Zähler "'): {"device_id": " Zähler "},

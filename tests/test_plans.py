@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterworks.plans import segments as segments_module
 from meterworks.plans.joins import lookup
-from meterworks.plans.quantiles import exact_quantiles
+from meterworks.plans.quantiles import exact_quantiles, with_quantile
 from meterworks.plans.segments import SEGMENT, SEGMENT_ROWS_SETTING, Segments
 from meterworks.plans.series import last_rows, numbered, with_known_neighbours
 from meterworks.plans.workspace import checkpoint_root, materialize
@@ -43,7 +43,8 @@ def test_the_number_of_cuts_is_bounded(skewed, as_if_huge, monkeypatch):
 @pytest.mark.parametrize("segment_rows", [3, 400, 10_000])
 def test_looking_back_equals_the_plain_window_with_one_shuffle(spark, skewed, segment_rows):
     def columns(window):
-        return {"lag": F.lag("t", 24).over(window), "sum": F.sum("t").over(window.rowsBetween(-24, 0))}
+        last_day = window.rowsBetween(-24, 0)
+        return {"lag": F.lag("t", 24).over(window), "sum": F.sum("t").over(last_day)}
 
     with settings(spark, {SEGMENT_ROWS_SETTING: segment_rows}):
         segments = Segments.of(skewed, ["key"], "t", lookback=24)
@@ -92,6 +93,13 @@ def test_quantiles_are_exact_despite_a_flood_of_equal_values(skewed, any_size, k
         assert [row[name] for name in fractions] == pytest.approx(expected)
 
 
+def test_a_hot_key_with_few_distinct_values_is_not_gathered_for_its_quantile(spark):
+    rows = spark.range(0, 120_000, 1, 4).selectExpr("IF(id < 100000, -1, id) AS key", "7D AS x")
+    result = with_quantile(rows, "key", "x", "median", 0.5)
+    tasks = result.groupBy("median", F.spark_partition_id().alias("task")).count()
+    assert set(column(tasks, "median")) == {7} and max(column(tasks, "count")) == 30_000
+
+
 def test_nothing_has_no_quantile(skewed):
     assert exact_quantiles(skewed.limit(0), [], "tied", {"median": 0.5}).isEmpty()
 
@@ -115,7 +123,10 @@ def test_lookup_equals_the_plain_join(skewed, any_size, how):
 
 
 def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark, skewed, as_if_huge):
-    plain_shuffle = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    plain_shuffle = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.enabled": False,
+    }
     with settings(spark, plain_shuffle):
         joined = lookup(skewed, skewed.groupBy("key").count(), "key", ["t"])
         tasks = joined.select("key", F.spark_partition_id().alias("task")).where("key = 'hot'")

@@ -22,12 +22,17 @@ def archive(spark, files):
     return frame(spark, "file_id long, device_id string, file_text string", rows)
 
 
-# Made-up files, damaged on purpose: (text, lines, missing columns, non-numeric columns).
+# Made-up files, damaged on purpose.
+UNTIDY = (
+    f"\N{BYTE ORDER MARK}\r\n{HEADER}\r\n\r\n{line(0, ' 2.31e2 ')}\r\n\n"
+    f"{line(1, 'N/A')},surplus\n2025-08"
+)
+# Each with its number of lines, its missing columns and its non-numeric columns.
 FILES = [
     (None, 0, REQUIRED, []),
     ("", 0, REQUIRED, []),
     (HEADER, 0, [], []),
-    (f"﻿\r\n{HEADER}\r\n\r\n{line(0, ' 2.31e2 ')}\r\n\n{line(1, 'N/A')},surplus\n2025-08", 3, [], []),
+    (UNTIDY, 3, [], []),
     (f'note,voltage,{HEADER}\n"x, ""y""","232",{line(2, "ignored")}\n', 1, [], []),
     (f"{HEADER}\n{line(3, '230 V')}\n--:--,233,2,1,50,460,ovf", 2, [], ["voltage", "energy"]),
     (f"{HEADER.capitalize()}\n{line(4, 'ERR')}", 1, ["timestamp"], []),
@@ -68,12 +73,14 @@ def test_cells_are_found_by_name_and_no_line_is_lost(exports):
 
 
 def test_a_large_file_is_read_by_many_tasks_and_needs_no_manifest(spark, tmp_path):
-    (tmp_path / "b large+ü.csv").write_text("\n\n".join([HEADER, *(line(i, i) for i in range(1, 2001))]))
+    lines = [HEADER, *(line(i, i) for i in range(1, 2001))]
+    (tmp_path / "b large+ü.csv").write_text("\n\n".join(lines))
     (tmp_path / "a 100%.csv").write_text(f"{HEADER}\n{line(1, 1)}")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
         rows = records(parse_lines(read_landing(spark, str(tmp_path)).lines), "file_id", "line_no")
     assert [row["file_id"] for row in rows] == [1] + [2] * 2000
-    assert all(row["line_no"] == row["voltage"] and row["device_id"] == DEFAULT_DEVICE for row in rows)
+    assert all(row["line_no"] == row["voltage"] for row in rows)
+    assert {row["device_id"] for row in rows} == {DEFAULT_DEVICE}
 
 
 def test_a_file_that_the_manifest_lacks_is_an_error(spark, tmp_path):

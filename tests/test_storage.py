@@ -73,7 +73,7 @@ def test_the_store_gives_rising_ids_and_survives_clearing(spark, tmp_path):
     store, rows = ReadingStore(spark, str(tmp_path)), history_of(spark, {"a": [1.0] * 9})
     schema = store.create().read().schema
     assert store.clear() == 0
-    assert [store.insert(rows, "first"), store.insert(rows, "first"), store.insert(rows)] == [9, 0, 9]
+    assert [store.insert(rows, label) for label in ("first", "first", None)] == [9, 0, 9]
     before = store.create().read()
     store.compact()
     assert_same_table(store.read(), before)
@@ -121,9 +121,11 @@ def test_merging_adds_what_is_missing_and_only_once(spark, tmp_path):
     processed, report = f"{tmp_path}/processed", f"{tmp_path}/report"
     write_processed(history_of(spark, {"a": [1.0]}), processed)
     late = reading("a", hour(-900), voltage=999.0)
-    live = stored(spark, [reading("a", hour(0)), late, reading("a", hour(-900)), reading("a", None)])
+    others = [reading("a", ts) for ts in (hour(0), hour(-900), None)]
+    live = stored(spark, [late, *others])
     once = merge(live, processed, processed, report)
-    assert [(r["active_power"], r["origin"]) for r in records(once, "ts")] == [(540, "store"), (1, "history")]
+    assert column(once, "active_power", "ts") == [540, 1]
+    assert column(once, "origin", "ts") == ["store", "history"]
     assert tuple(only(read_report(spark, report, "merge")).values()) == ("a", 4, 1, 1, 1, 1)
     assert_same_table(merge(live, processed, processed, report), once)
     assert only(read_report(spark, report, "merge"))["added"] == 0

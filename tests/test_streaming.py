@@ -141,7 +141,8 @@ def test_a_running_job_picks_up_messages_as_they_arrive(spark, pieces, feed, tmp
             pq.write_table(pieces[number], tmp_path / "arriving")
             (tmp_path / "arriving").rename(f"{feed}/{number}.parquet")
             query.processAllAvailable()
-            assert job.read().selectExpr("sum(messages_received + messages_rejected)").first()[0] == total
+            seen = job.read().selectExpr("sum(messages_received + messages_rejected)")
+            assert seen.first()[0] == total
     finally:
         query.stop()
 

@@ -99,6 +99,14 @@ def _forecast(
     forecast.forecast(spark, processed, model, output, horizon)
 
 
+@command("forecast-per-meter")
+def _forecast_per_meter(
+    spark: SparkSession, processed: str, models: str, output: str, horizon: int = DAY_AHEAD
+) -> None:
+    """Forecast every meter with its own saved model."""
+    forecast.forecast_per_meter(spark, processed, models, output, horizon)
+
+
 @command("build")
 def _build(
     spark: SparkSession, landing: str, output: str, split_date: str = SPLIT_DATE
@@ -139,9 +147,9 @@ def _sample(spark: SparkSession, raw: str, output: str, rows: int = 500) -> None
 
 
 @command("merge")
-def _merge(spark: SparkSession, store: str, processed: str, output: str, report: str) -> None:
+def _merge(spark: SparkSession, store: str, processed: str, report: str) -> None:
     """Bring the processed dataset up to date from the live store."""
-    store_jobs.merge(ReadingStore(spark, store).read(), processed, output, report)
+    store_jobs.merge(ReadingStore(spark, store).read(), processed, report)
 
 
 @command("report-range")
@@ -175,18 +183,19 @@ def _report_evaluation(spark: SparkSession, forecast_log: str, report: str) -> N
     reports.evaluation_report(logged).save(spark, report)
 
 
-def _follow(job: FeedJob, feed: str, every: str) -> None:
+def _follow(job: FeedJob, feed: str, every: str) -> DataFrame:
     """Run with a batch ``every`` so often until stopped, or else until caught up."""
     job.run(subscribe(job.spark, feed), every or None)
+    return job.read()
 
 
 @command("ingest")
 def _ingest(
     spark: SparkSession, feed: str, store: str, folder: str, detector: str = "", every: str = ""
-) -> None:
+) -> DataFrame:
     """Stream good readings into the live store, scored if a detector is named."""
     saved = load_detector(spark, detector) if detector else None
-    _follow(Ingest(spark, folder, ReadingStore(spark, store), saved), feed, every)
+    return _follow(Ingest(spark, folder, ReadingStore(spark, store), saved), feed, every)
 
 
 @command("monitor")
@@ -198,18 +207,21 @@ def _monitor(
     detector: str = "",
     tariff: float = DEFAULT_TARIFF,
     every: str = "",
-) -> None:
+) -> DataFrame:
     """Ingest the feed and keep the status and totals of each meter's latest readings."""
     saved = load_detector(spark, detector) if detector and has_detector(spark, detector) else None
     if saved is None:
         log.warning("There is no detector, so readings pass unscored.")
-    _follow(LiveMonitor(spark, folder, ReadingStore(spark, store), saved, tariff), feed, every)
+    job = LiveMonitor(spark, folder, ReadingStore(spark, store), saved, tariff)
+    return _follow(job, feed, every)
 
 
 @command("next-hour")
-def _next_hour(spark: SparkSession, feed: str, model: str, folder: str, every: str = "") -> None:
+def _next_hour(
+    spark: SparkSession, feed: str, model: str, folder: str, every: str = ""
+) -> DataFrame:
     """Keep each live meter's next-hour prediction current."""
-    _follow(NextHourForecast(spark, folder, load_model(spark, model)), feed, every)
+    return _follow(NextHourForecast(spark, folder, load_model(spark, model)), feed, every)
 
 
 @command("follow")
@@ -219,7 +231,7 @@ def _follow_table(
     feed: str,
     folder: str,
     every: str = "",
-) -> None:
+) -> DataFrame:
     """Keep the feed's counters, distinct readings, hourly energy or live buffers current."""
     jobs = {
         "status": FeedStatus,
@@ -227,7 +239,7 @@ def _follow_table(
         "hourly": HourlyEnergy,
         "buffer": LiveBuffer,
     }
-    _follow(jobs[table](spark, folder), feed, every)
+    return _follow(jobs[table](spark, folder), feed, every)
 
 
 @command("query")

@@ -31,7 +31,9 @@ class Report(Mapping[str, DataFrame]):
         """Write each table as Parquet into a new folder of its name, and log its size."""
         for name, table in self.items():
             size = Observation()
-            table.observe(size, F.count("*").alias("rows")).write.parquet(f"{folder}/{name}")
+            writer = table.observe(size, F.count("*").alias("rows")).write
+            # A row may hold a whole forest, so Parquet must not buffer 100 before it looks.
+            writer.option("parquet.page.size.row.check.min", 1).parquet(f"{folder}/{name}")
             log.info("%s: %d rows in %s", name, size.get["rows"], folder)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -40,9 +42,11 @@ class Report(Mapping[str, DataFrame]):
             self.write(folder)
 
 
-def read_report(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One table of the report that was last saved at ``path``."""
+def read_report(
+    spark: SparkSession, path: str, table: str, made_by: str | None = None
+) -> DataFrame:
+    """One table of the report that was last saved at ``path``, by the job ``made_by``."""
     folder = Versions(spark, path).latest()
     if folder is None:
-        raise MissingInputError("report", path)
+        raise MissingInputError(f"saved {table}", path, made_by)
     return spark.read.parquet(f"{folder}/{table}")

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterworks.domain import READING_COLUMNS
 from meterworks.jobs.reporting import Report
@@ -11,7 +12,7 @@ from meterworks.operators.cleaning import nan_as_null
 from meterworks.plans.joins import lookup
 from meterworks.plans.workspace import checkpoint, materialize
 from meterworks.sources.csv_datasets import read_csv_dataset, write_csv_dataset
-from meterworks.sources.processed import read_processed, write_processed
+from meterworks.sources.processed import append_processed, read_processed
 from meterworks.sources.store import ReadingStore
 from meterworks.sources.tables import READING_SCHEMA
 
@@ -53,13 +54,13 @@ def save_sample(raw: DataFrame, path: str, n: int = 500) -> DataFrame:
     return read_csv_dataset(raw.sparkSession, path, SAMPLE_SCHEMA)
 
 
-def merge(stored: DataFrame, processed: str, output: str, report: str) -> DataFrame:
-    """Save and return the processed dataset with the stored readings that it lacks.
+def merge(stored: DataFrame, processed: str, report: str) -> DataFrame:
+    """Append the stored readings that the processed dataset lacks, and return it with ``origin``.
 
-    ``output`` may be ``processed`` itself. The old dataset stands until the new one is complete.
+    Only the months that the store spans are read, and no existing row is rewritten.
     """
     spark = stored.sparkSession
-    history = read_processed(spark, processed)
+    history = read_processed(spark, processed, *stored.agg(F.min("ts"), F.max("ts")).first())
     candidates = materialize(intake.merge_candidates(history, stored), "merge-candidates")
     Report(merge=lambda: intake.merge_report(stored, candidates)).save(spark, report)
-    return write_processed(intake.merged(history, candidates), output)
+    return append_processed(intake.additions(candidates), processed).fillna("history", "origin")

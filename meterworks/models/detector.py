@@ -4,6 +4,8 @@ A flag says that a reading looks unlike the others. It is no proof of a fault.
 """
 
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -54,7 +56,7 @@ class IsolationForest:
     def fit_and_label(self, readings: DataFrame) -> tuple["Detector", DataFrame]:
         """Fit a detector and label the readings with the scores that its threshold came from."""
         require_columns(readings, self.inputs, "anomaly detection")
-        usable = readings.where(F.forall(F.array(*self.inputs), is_finite))
+        usable = readings.where(reduce(and_, map(is_finite, self.inputs)))
         n_rows, *scaling = usable.agg(F.count("*"), *map(centre_and_scale, self.inputs)).first()
         if n_rows == 0:
             raise ValueError("There are no complete readings to fit the detector on.")

@@ -46,14 +46,10 @@ def merge_candidates(history: DataFrame, stored: DataFrame) -> DataFrame:
     return first.join(present, ["device_id", "ts"], "left").fillna(False, "is_present")
 
 
-def merged(history: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The history as it is, plus the cleaned candidates that it lacks, each with its ``origin``."""
-    if "origin" not in history.columns:
-        history = history.withColumn("origin", F.lit("history"))
-    added = recompute_power(clip_to_bands(candidates.where(~F.col("is_present"))))
-    return history.unionByName(
-        added.select(*READING_COLUMNS, F.lit("store").alias("origin")), allowMissingColumns=True
-    )
+def additions(candidates: DataFrame) -> DataFrame:
+    """The candidates that the history lacks, cleaned, and marked with their ``origin``."""
+    cleaned = recompute_power(clip_to_bands(candidates.where(~F.col("is_present"))))
+    return cleaned.select(*READING_COLUMNS, F.lit("store").alias("origin"))
 
 
 def merge_report(stored: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def readings_between(stored: DataFrame, start: Moment, end: Moment) -> DataFrame
 
 def _with_position(few: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number rows of which each group has only as many as a report shows."""
-    in_order = Window.partitionBy(*keys or [F.lit(0)]).orderBy(*order)
+    in_order = Window.partitionBy(*keys).orderBy(*order)
     return few.select(F.row_number().over(in_order).alias("position"), "*")
 
 

@@ -76,7 +76,7 @@ class Segments:
             .distinct()
         )
         # Each mark is a row, so going back n marks goes back at least n rows.
-        in_order = Window.partitionBy(*keys or [F.lit(0)]).orderBy("start")
+        in_order = Window.partitionBy(*keys).orderBy("start")
         earlier = F.col("earlier")
         cuts = (
             marks.withColumn("earlier", F.row_number().over(in_order) - 1)
@@ -111,7 +111,7 @@ class Segments:
     @property
     def across(self) -> WindowSpec:
         """The segments of one group, in order, for tables with one row per segment."""
-        return Window.partitionBy(*self.keys or [F.lit(0)]).orderBy(SEGMENT)
+        return Window.partitionBy(*self.keys).orderBy(SEGMENT)
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add each row's segment number, which is null in groups that are not cut."""

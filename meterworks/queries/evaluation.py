@@ -17,7 +17,10 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each meter's winning model under each metric."""
+    """Each meter's winning model under each metric.
+
+    The ``report-evaluation`` command saves them with the meters that have no usable result.
+    """
     return _logged(spark, data_dir, "best_models")
 
 

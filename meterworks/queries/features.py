@@ -15,12 +15,18 @@ def _loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table: the load with its 17 calendar, lag and rolling inputs."""
+    """The training table: the load with its 17 calendar, lag and rolling inputs.
+
+    The ``report-features`` command saves it with the inputs' names and the warm-up rows dropped.
+    """
     return feature_report(_loads(spark, data_dir))["training"]
 
 
 def next_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each meter's 17 inputs for the hour after its latest reading."""
+    """Each meter's 17 inputs for the hour after its latest reading.
+
+    The ``report-features`` command saves them with the meters that have too little history.
+    """
     return feature_report(_loads(spark, data_dir))["next_step"]
 
 

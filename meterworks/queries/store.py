@@ -8,8 +8,9 @@ from meterworks.functions.clock import Moment
 from meterworks.jobs.store import export_csv, merge, upload
 from meterworks.operators import intake, overview, selection
 from meterworks.plans.workspace import work_folder
+from meterworks.sources.processed import write_processed
 from meterworks.sources.store import ReadingStore
-from meterworks.sources.tables import read_table, table_path
+from meterworks.sources.tables import read_table
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +67,9 @@ def export_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_store_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the history that is brought up to date from the store."""
-    processed, output = table_path(data_dir, "meter_history"), work_folder(spark, "merge")
-    return merge(_stored(spark, data_dir), processed, f"{output}/processed", f"{output}/report")
+    output = work_folder(spark, "merge")
+    write_processed(read_table(spark, data_dir, "meter_history"), f"{output}/processed")
+    return merge(_stored(spark, data_dir), f"{output}/processed", f"{output}/report")
 
 
 def store_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,10 @@ def peak_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each meter's estimated cost so far and per day, week, month and year."""
+    """Each meter's estimated cost so far and per day, week, month and year.
+
+    ``cost_refusals`` lists the meters that are left out. The ``report-cost`` command saves both.
+    """
     return _costs(spark, data_dir)["costs"]
 
 

@@ -1,37 +1,32 @@
 """The Spark session that the command line uses. The library itself runs on any session."""
 
-from pyspark import SparkConf
+import os
+
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.app.name": "meterworks",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-    "spark.checkpoint.compress": "true",
-    # A job compiles more classes than the default cache holds, and per-session class loaders
-    # would compile each of them again.
+HEADLESS = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+
+# On one machine, much of a job's time goes into planning and compiling. These settings keep
+# compiled classes for the whole job and stop recording a Python stack for every column.
+QUICK_PLANNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def open_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. What ``spark-submit`` or ``settings`` say wins over the defaults."""
-    conf = SparkConf()
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
-
-
 def local_session(cores: int, memory: str = "8g", **settings: str) -> SparkSession:
     """A session on this machine alone, with one shuffle partition per core."""
-    return open_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
-            "spark.sql.shuffle.partitions": str(cores),
-            **settings,
-        }
-    )
+    sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
+    builder = SparkSession.builder.appName("meterworks").master(f"local[{cores}]")
+    return builder.config(map=HEADLESS | QUICK_PLANNING | sizes | settings).getOrCreate()
+
+
+def open_session() -> SparkSession:
+    """The running session, or the one that ``spark-submit`` describes, or else a local one."""
+    if running := SparkSession.getActiveSession():
+        return running
+    # spark-submit starts the JVM first and tells Python about it through this variable.
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.config(map=HEADLESS).getOrCreate()
+    return local_session(os.cpu_count() or 1)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def literal_path(path: str) -> str:
     """A glob pattern that matches exactly ``path``."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+    return re.sub(r"([*?\[\]{},\\])", r"\\\1", path)
 
 
 class Files:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.errors import MissingInputError
 from meterworks.functions.clock import Moment
-from meterworks.sources.files import Files
 from meterworks.sources.tables import read_parquet
 from meterworks.sources.versions import Table
 
@@ -16,6 +15,15 @@ def write_processed(readings: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def append_processed(readings: DataFrame, path: str) -> DataFrame:
+    """Add readings to what ``write_processed`` saved, and return the whole dataset."""
+    table = Table(readings.sparkSession, path, by_month=True)
+    if not table.exists():
+        raise MissingInputError("processed dataset to add to", path, "preprocess")
+    table.append(readings)
+    return table.read()
+
+
 def read_processed(
     spark: SparkSession, path: str, start: Moment | None = None, end: Moment | None = None
 ) -> DataFrame:
@@ -23,9 +31,4 @@ def read_processed(
 
     ``start`` and ``end`` let the scan skip whole months. They do not filter single rows.
     """
-    table, files = Table(spark, path, by_month=True), Files(spark)
-    if table.exists():
-        return table.read(start, end)
-    if not files.exists(path) or files.find(path, "run-*"):
-        raise MissingInputError("processed dataset", path, "preprocess")
-    return read_parquet(spark, path, like="meter_history")
+    return read_parquet(spark, path, "meter_history", start, end)

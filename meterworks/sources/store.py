@@ -1,7 +1,5 @@
 """The live store: every reading that was uploaded or streamed in, as it came."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +78,7 @@ class ReadingStore:
             F.count("*").alias("rows"),
             F.coalesce(F.max("reading_id") + 1, F.lit(first_id)).alias("next_id"),
         )
-        added = self._table.append(rows, label or uuid.uuid4().hex, lambda: written.get)
+        added = self._table.append(rows, label, lambda: written.get)
         return written.get["rows"] if added else 0
 
     def clear(self) -> int:

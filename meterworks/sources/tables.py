@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.domain import MEASURES, READING_COLUMNS
 from meterworks.errors import MissingInputError, require_columns
+from meterworks.functions.clock import Moment
 from meterworks.sources.files import Files
+from meterworks.sources.versions import Table
 
 COLUMNS = {
     "meter_history": READING_COLUMNS,
@@ -18,8 +20,11 @@ COLUMNS = {
     "hour_factors": ("hour_of_day", "factor"),
 }
 
-# The jobs whose output these tables hold.
-MADE_BY = {"meter_history": "preprocess", "stored_readings": "upload"}
+# The tables that a job makes: what they are, and the job.
+JOB_OUTPUTS = {
+    "meter_history": ("processed dataset", "preprocess"),
+    "stored_readings": ("readings table", "upload"),
+}
 
 READING_SCHEMA = "device_id string, ts timestamp_ntz, " + ", ".join(f"{m} double" for m in MEASURES)
 
@@ -29,13 +34,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, like: str) -> DataFrame:
-    """Read Parquet data that must exist and have the columns of the input table ``like``."""
-    if not Files(spark).exists(path):
-        raise MissingInputError(f"{like} table", path, MADE_BY.get(like))
-    df = spark.read.parquet(path)
+def read_parquet(
+    spark: SparkSession,
+    path: str,
+    like: str,
+    start: Moment | None = None,
+    end: Moment | None = None,
+) -> DataFrame:
+    """Read plain Parquet, or a job's output, that has the columns of the input table ``like``.
+
+    In a job's output, months outside ``start`` to ``end`` are skipped. Times that were saved with
+    a zone are taken as the session's wall-clock time.
+    """
+    files, saved = Files(spark), Table(spark, path, by_month=True)
+    if saved.exists():
+        df = saved.read(start, end)
+    elif files.exists(path) and not saved.was_begun():
+        df = spark.read.parquet(path)
+    else:
+        what, job = JOB_OUTPUTS.get(like, (f"{like} table", None))
+        raise MissingInputError(what, path, job)
     require_columns(df, COLUMNS[like], f"the {like} table")
-    return df
+    zoned = [name for name, kind in df.dtypes if kind == "timestamp"]
+    return df.withColumns({name: df[name].cast("timestamp_ntz") for name in zoned})
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -22,7 +22,7 @@ MARKER = "_COMPLETE"
 MONTH = "reading_month"
 
 
-def _next_folder(files: Files, parent: str, prefix: str, label: str = "") -> str:
+def _next_folder(files: Files, parent: str, prefix: str, label: str | None = None) -> str:
     """A new folder name that sorts after all earlier ones, finished or not."""
     names = [path.rpartition("/")[2] for path in files.find(parent, f"{prefix}[0-9]*-*")]
     number = max((int(name.removeprefix(prefix).partition("-")[0]) for name in names), default=0)
@@ -70,14 +70,23 @@ class Table:
         """Whether a write has ever finished."""
         return self._versions.latest() is not None
 
+    def was_begun(self) -> bool:
+        """Whether a write has ever started."""
+        return bool(self._files.find(self.root, "run-*"))
+
     def replace(self, df: DataFrame, notes: Callable[[], dict] = dict) -> None:
         """Make ``df`` the table's whole content. ``notes`` is called after the rows are written."""
         with self._versions.publish() as version:
-            self._write(df, version, "base", notes)
+            self._write(df, version, None, notes)
+
+    def append(
+        self, df: DataFrame, label: str | None = None, notes: Callable[[], dict] = dict
+    ) -> bool:
+        """Add ``df``, unless rows with this label went in before. Returns whether it was added.
 
-    def append(self, df: DataFrame, label: str, notes: Callable[[], dict] = dict) -> bool:
-        """Add ``df``, unless rows with this label went in before. Returns whether it was added."""
-        if self.has(label):
+        The table takes on the columns of ``df``. In older rows, new columns are null.
+        """
+        if label and self.has(label):
             return False
         if version := self._versions.latest():
             self._write(df, version, label, notes)
@@ -117,7 +126,9 @@ class Table:
             rows = rows.where(F.col(MONTH) <= _month_of(moment(end)))
         return rows.select(*columns)
 
-    def _write(self, df: DataFrame, version: str, label: str, notes: Callable[[], dict]) -> None:
+    def _write(
+        self, df: DataFrame, version: str, label: str | None, notes: Callable[[], dict]
+    ) -> None:
         folder = _next_folder(self._files, version, "part=", label)
         if self.by_month:
             monthly = df.withColumn(MONTH, _month_of(F.col("ts")))

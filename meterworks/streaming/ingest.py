@@ -42,7 +42,8 @@ class Ingest(FeedJob):
         return self.store.read()
 
     def _route(self, messages: DataFrame, number: int, label: str) -> None:
-        inspected = inspect_messages(messages).persist()
+        bad_payload = F.when(F.isnotnull("reason"), F.col("payload"))
+        inspected = inspect_messages(messages).withColumn("payload", bad_payload).persist()
         try:
             readings = accepted(inspected)
             if self.detector:

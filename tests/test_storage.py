@@ -123,9 +123,9 @@ def test_merging_adds_what_is_missing_and_only_once(spark, tmp_path):
     late = reading("a", hour(-900), voltage=999.0)
     others = [reading("a", ts) for ts in (hour(0), hour(-900), None)]
     live = stored(spark, [late, *others])
-    once = merge(live, processed, processed, report)
+    once = merge(live, processed, report)
     assert column(once, "active_power", "ts") == [540, 1]
     assert column(once, "origin", "ts") == ["store", "history"]
     assert tuple(only(read_report(spark, report, "merge")).values()) == ("a", 4, 1, 1, 1, 1)
-    assert_same_table(merge(live, processed, processed, report), once)
+    assert_same_table(merge(live, processed, report), once)
     assert only(read_report(spark, report, "merge"))["added"] == 0

@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from meterworks.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
+TABLES_AT_ONCE = 4
+
 
 class Report(Mapping[str, DataFrame]):
     """Tables by name. Each is planned only when it is asked for."""
@@ -27,19 +31,26 @@ class Report(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
-    def write(self, folder: str) -> None:
-        """Write each table as Parquet into a new folder of its name, and log its size."""
-        for name, table in self.items():
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Write each table as Parquet into a new folder of its name, several at a time."""
+
+        def write_table(name: str) -> None:
             size = Observation()
-            writer = table.observe(size, F.count("*").alias("rows")).write
+            writer = self[name].observe(size, F.count("*").alias("rows")).write
             # A row may hold a whole forest, so Parquet must not buffer 100 before it looks.
             writer.option("parquet.page.size.row.check.min", 1).parquet(f"{folder}/{name}")
             log.info("%s: %d rows in %s", name, size.get["rows"], folder)
 
+        with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+            # Each table gets a copy of the caller's job group and scheduler pool.
+            writes = [pool.submit(inheritable_thread_target(spark)(write_table), n) for n in self]
+        for write in writes:
+            write.result()
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the report at ``path``, all tables at once."""
         with Versions(spark, path).publish() as folder:
-            self.write(folder)
+            self.write(spark, folder)
 
 
 def read_report(

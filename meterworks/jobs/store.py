@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterworks.domain import READING_COLUMNS
 from meterworks.jobs.reporting import Report
 from meterworks.operators import intake, selection
-from meterworks.operators.cleaning import nan_as_null
+from meterworks.operators.cleaning import with_nulls
 from meterworks.plans.joins import lookup
 from meterworks.plans.workspace import checkpoint, materialize
 from meterworks.sources.csv_datasets import read_csv_dataset, write_csv_dataset
@@ -50,7 +50,7 @@ def export_csv(stored: DataFrame, path: str) -> DataFrame:
 def save_sample(raw: DataFrame, path: str, n: int = 500) -> DataFrame:
     """Save the ``n`` earliest raw readings as a small CSV file and return them as read back."""
     earliest = selection.earliest_readings(raw.select("row_id", *READING_COLUMNS), n)
-    write_csv_dataset(nan_as_null(earliest), path)
+    write_csv_dataset(with_nulls(earliest), path)
     return read_csv_dataset(raw.sparkSession, path, SAMPLE_SCHEMA)
 
 

@@ -96,5 +96,5 @@ def choose_per_meter(
         Report(
             models=lambda: choice.fit(history, f"{folder}/large_meters", split_date),
             short_histories=lambda: _too_short(history),
-        ).write(folder)
+        ).write(spark, folder)
     return read_report(spark, models, "models")

@@ -19,6 +19,7 @@ from meterworks.functions.electrical import (
     out_of_band,
 )
 from meterworks.functions.numeric import clip, known
+from meterworks.functions.text import parse_decimal, parse_time
 from meterworks.plans.fences import fence
 from meterworks.plans.segments import SEGMENT, Segments
 from meterworks.plans.series import with_known_neighbours
@@ -27,9 +28,13 @@ LOAD_ORDER = ("row_id",)
 SERIES_KEY = ("device_id", "ts")
 
 
-def nan_as_null(readings: DataFrame) -> DataFrame:
-    """Leave only one way for a measure to be missing."""
-    return readings.withColumns({m: known(m) for m in MEASURES})
+def with_nulls(readings: DataFrame) -> DataFrame:
+    """Leave null as the only way to be missing: NaN becomes null, and so does unreadable text."""
+    texts = {name for name, kind in readings.dtypes if kind == "string"}
+    typed = {m: parse_decimal(F.col(m)) if m in texts else known(m) for m in MEASURES}
+    if "ts" in texts:
+        typed["ts"] = parse_time(F.trim("ts"))
+    return readings.withColumns(typed)
 
 
 def keep_first(
@@ -59,9 +64,10 @@ def _series_with_neighbours(
     readings: DataFrame, arrival: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
     require_columns(readings, [*READING_COLUMNS, *arrival], "cleaning")
-    segments = Segments.of(readings, ["device_id"], "ts")
+    typed = with_nulls(readings)
+    segments = Segments.of(typed, ["device_id"], "ts")
     # Segments come first, so that the look across their ends reads the cut meters only.
-    series = keep_first(segments.assign(nan_as_null(readings)), arrival, [*SERIES_KEY, SEGMENT])
+    series = keep_first(segments.assign(typed), arrival, [*SERIES_KEY, SEGMENT])
     return with_known_neighbours(series, segments, measures)
 
 
@@ -172,7 +178,7 @@ def derive_missing_current(readings: DataFrame) -> DataFrame:
     """Recover a missing current from power, voltage and power factor, and mark it as derived."""
     derived = at_sensor_precision("current_a", implied_current())
     return (
-        nan_as_null(readings)
+        with_nulls(readings)
         .withColumn("is_derived", F.isnull("current_a") & derived.isNotNull())
         .withColumn("current_a", F.coalesce("current_a", derived))
     )

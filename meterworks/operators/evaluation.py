@@ -139,11 +139,8 @@ def error_histogram(predictions: DataFrame, bins: int = 40) -> DataFrame:
 
 def fleet_errors(predictions: DataFrame) -> DataFrame:
     """One row per model for its MAE and one for its RMSE, as a grouped bar chart wants them."""
-    return (
-        metrics(predictions, ["model_name"])
-        .unpivot("model_name", ["mae", "rmse"], "metric", "watts")
-        .withColumn("metric", F.upper("metric"))
-    )
+    shown = [F.col(name).alias(name.upper()) for name in ("mae", "rmse")]
+    return metrics(predictions, ["model_name"]).unpivot("model_name", shown, "metric", "watts")
 
 
 def baseline_errors(history: DataFrame, split_date: Moment = SPLIT_DATE) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterworks.domain import DEFAULT_DEVICE, READING_COLUMNS, SENSED
 from meterworks.functions.clock import whole_seconds
 from meterworks.functions.electrical import implied_power, interval_energy
-from meterworks.operators.cleaning import clip_to_bands, keep_first, nan_as_null, recompute_power
+from meterworks.operators.cleaning import clip_to_bands, keep_first, recompute_power, with_nulls
 
 
 def incomplete_batches(uploads: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def incomplete_batches(uploads: DataFrame) -> DataFrame:
     missing = {m: F.isnull(m) for m in SENSED}
     fields = F.array(*(F.when(F.bool_or(lacks), m) for m, lacks in missing.items()))
     return (
-        nan_as_null(uploads)
+        with_nulls(uploads)
         .where(F.greatest(*missing.values()))
         .groupBy("batch_id")
         .agg(F.count("*").alias("incomplete_rows"), F.array_compact(fields).alias("missing_fields"))
@@ -27,7 +27,7 @@ def with_upload_defaults(uploads: DataFrame) -> DataFrame:
     Uploaders write a power of 0 when they have none, so that is replaced too. An energy of 0 stays.
     """
     return (
-        nan_as_null(uploads)
+        with_nulls(uploads)
         .withColumns(
             {
                 "device_id": F.coalesce("device_id", F.lit(DEFAULT_DEVICE)),

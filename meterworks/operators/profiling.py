@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterworks.domain import MEASURES
 from meterworks.functions.clock import seconds_between
 from meterworks.functions.numeric import clip, finite, is_finite
-from meterworks.operators.cleaning import nan_as_null
+from meterworks.operators.cleaning import with_nulls
 from meterworks.plans.joins import lookup
 from meterworks.plans.quantiles import exact_quantiles
 from meterworks.plans.workspace import checkpoint
@@ -26,7 +26,7 @@ def dataset_summary(readings: DataFrame) -> DataFrame:
     distinct_times = F.count_distinct("ts") + F.max(F.isnull("ts").cast("int"))
     whole_days = F.floor(seconds_between(F.min("ts"), F.max("ts")) / 86_400)
     return (
-        nan_as_null(readings)
+        with_nulls(readings)
         .groupBy("device_id")
         .agg(
             n_rows.alias("n_rows"),

@@ -8,13 +8,14 @@ from meterworks.errors import require_columns
 from meterworks.functions.clock import seconds_between
 from meterworks.functions.electrical import implied_power, out_of_band
 from meterworks.functions.numeric import finite, known
+from meterworks.operators.cleaning import with_nulls
 from meterworks.plans.segments import Segments
 
 POWER_TOLERANCE = 0.02
 
 
 def _missing(measure: str) -> Column:
-    return F.count_if(F.isnull(known(measure)))
+    return F.count_if(F.isnull(measure))
 
 
 def _implausible(measure: str) -> Column:
@@ -30,7 +31,7 @@ def validation_report(readings: DataFrame, tolerance: float = POWER_TOLERANCE) -
     require_columns(readings, READING_COLUMNS, "validation")
     gap = F.abs(F.col("active_power") - implied_power())
     mismatch = known(gap / F.greatest(F.abs(implied_power()), F.lit(1.0))) > tolerance
-    per_time = readings.groupBy("device_id", "ts").agg(
+    per_time = with_nulls(readings).groupBy("device_id", "ts").agg(
         F.count("*").alias("copies"),
         sum(_missing(m) for m in MEASURES).alias("missing_values"),
         sum(_implausible(m) for m in MEASURES).alias("out_of_range"),
@@ -56,7 +57,8 @@ def measure_findings(readings: DataFrame) -> DataFrame:
         for m in MEASURES
     )
     return (
-        readings.groupBy("device_id")
+        with_nulls(readings)
+        .groupBy("device_id")
         .agg(F.array(*findings).alias("findings"))
         .select("device_id", F.inline("findings"))
         .where(F.col("n_missing") + F.col("n_out_of_range") > 0)

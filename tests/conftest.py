@@ -13,8 +13,12 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A session in a zone with daylight saving, so that any dependence on the zone shows.
+
+    As on a cluster, a task that fails is run again.
+    """
     conf = {
+        "spark.master": "local[4,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.session.timeZone": "America/New_York",
     }

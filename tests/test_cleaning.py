@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from meterworks.domain import BANDS, SENSED
 from meterworks.errors import MissingColumnsError
@@ -77,6 +78,13 @@ def test_validation_counts_each_kind_of_defect(dirty):
     ]
 
 
+def test_columns_of_text_are_read_and_their_words_count_as_missing(dirty):
+    as_text = {name: F.col(name).cast("string") for name in ("ts", "voltage")}
+    wordy = dirty.withColumns(as_text).fillna("unknown", list(as_text))
+    assert_same_table(cleaning.clean(wordy), cleaning.clean(dirty))
+    assert_same_table(validation.validation_report(wordy), validation.validation_report(dirty))
+
+
 def test_recomputed_power_may_exceed_its_band(spark):
     raw = raw_of(spark, [reading("a", hour(0), voltage=999.0, current_a=99.0)])
     row = only(cleaning.clean(raw))

@@ -2,13 +2,14 @@
 
 import inspect
 import pkgutil
+import re
 from importlib import import_module
 from importlib.resources import files
 
 import pytest
 
 from meterworks import queries
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, plan_of, run_sql
 
 QUERIES = {
     name: function
@@ -35,11 +36,35 @@ SIZE_DEPENDENT = [
 ]
 
 
+def check(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_same_table(result, run_sql(name, data_dir))
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(name, data_dir))
+    check(spark, data_dir, name)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_plan_for_huge_meters_gives_the_same_rows(spark, data_dir, as_if_huge, name):
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(name, data_dir))
+    check(spark, data_dir, name)
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [
+        ("week_slice", 0),
+        ("expected_load", 0),
+        ("daily_consumption", 1),
+        ("training_features", 1),
+        ("next_step_features", 1),
+        ("peak_periods", 1),
+        ("period_peaks", 2),
+    ],
+)
+def test_a_query_shuffles_and_reads_no_more_than_it_must(spark, data_dir, name, shuffles):
+    plan = plan_of(QUERIES[name](spark, data_dir))
+    assert len(re.findall(r"\bExchange ", plan)) == shuffles
+    assert "voltage" not in plan

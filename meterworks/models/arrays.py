@@ -20,3 +20,8 @@ def one_row(**values: object) -> pa.Table:
 def list_cell(table: pa.Table, column: str, row: int = 0) -> np.ndarray:
     """One list cell as a NumPy array."""
     return np.asarray(pc.list_flatten(table[column].slice(row, 1)))
+
+
+def cells(x: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """``x[rows, columns]``, several times faster."""
+    return x.ravel()[rows * x.shape[1] + columns]

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from meterworks.models.arrays import list_cell
+from meterworks.models.arrays import cells, list_cell
 
 TREES_SCHEMA = "roots array<int>, feature array<smallint>, value array<double>, left array<int>"
 LEAF = -1
@@ -63,12 +63,13 @@ class Trees(NamedTuple):
 
     def leaves(self, x: np.ndarray) -> np.ndarray:
         """The leaf that each row of ``x`` reaches in each tree."""
-        node = np.repeat(self.roots, len(x))
+        x, node = np.ascontiguousarray(x), np.repeat(self.roots.astype(int), len(x))
         row = np.tile(np.arange(len(x)), len(self.roots))
         moving = np.flatnonzero(self.feature[node] != LEAF)
         while moving.size:
             at = node[moving]
-            node[moving] = at = self.left[at] + (x[row[moving], self.feature[at]] > self.value[at])
+            goes_right = cells(x, row[moving], self.feature[at]) > self.value[at]
+            node[moving] = at = self.left[at] + goes_right
             moving = moving[self.feature[at] != LEAF]
         return np.ascontiguousarray(node.reshape(len(self.roots), len(x)).T)
 
@@ -112,7 +113,7 @@ class Grower:
 
             going_on = inner[node]
             node, row, weight = node[going_on], row[going_on], weight[going_on]
-            node = child[node] + (self.x[row, feature[node]] > value[node])
+            node = child[node] + (cells(self.x, row, feature[node]) > value[node])
             tree = np.repeat(tree[inner], 2)
         return Trees.of(np.arange(len(draws)), *map(np.concatenate, zip(*levels))), gains
 
@@ -185,7 +186,8 @@ class BinnedGrower:
             best, last_bin, worth_it = self._best_cuts(y, node, 2**level, spared, inputs)
             features.append(best)
             values.append(np.where(worth_it, self._edges[best, last_bin], np.inf))
-            node += node + (self._bins[best[node], rows] > np.where(worth_it, last_bin, BINS)[node])
+            limit = np.where(worth_it, last_bin, BINS)
+            node += node + (cells(self._bins, best[node], rows) > limit[node])
 
         n_leaves, used = 2**self.depth, node.copy()
         used[spared] = n_leaves

@@ -12,6 +12,7 @@ from meterworks.functions.numeric import clip, finite, is_finite
 from meterworks.operators.cleaning import with_nulls
 from meterworks.plans.joins import lookup
 from meterworks.plans.quantiles import exact_quantiles
+from meterworks.plans.spreading import by_group_size, limit_fan_in, spread_groups
 from meterworks.plans.workspace import checkpoint
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -75,7 +76,7 @@ def describe(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFra
 def approximate_quartiles(readings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Quartiles per meter and measure, from sketches whose size does not depend on the meter's."""
     fractions = list(QUARTILES.values())
-    sketches = (
+    sketches = [
         F.struct(
             F.lit(m).alias("measure"),
             F.count(m).alias("n"),
@@ -84,13 +85,20 @@ def approximate_quartiles(readings: DataFrame, measures: Sequence[str] = MEASURE
             F.max(m).alias("max_value"),
         )
         for m in measures
-    )
+    ]
+
+    def sketched(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("device_id").agg(F.array(*sketches).alias("sketches"))
+
+    values = readings.select("device_id", *(finite(m).alias(m) for m in measures))
+    ordinary, large = by_group_size(values, "device_id")
+    # An ordinary meter's rows are smaller than its sketches. Only large ones are sketched first.
+    meters = sketched(spread_groups(ordinary, "device_id"))
+    if large is not None:
+        meters = meters.union(sketched(limit_fan_in(large)))
     quartiles = (F.col("found")[i].alias(name) for i, name in enumerate(QUARTILES))
     return (
-        readings.select("device_id", *(finite(m).alias(m) for m in measures))
-        .groupBy("device_id")
-        .agg(F.array(*sketches).alias("sketches"))
-        .select("device_id", F.inline("sketches"))
+        meters.select("device_id", F.inline("sketches"))
         .where(F.col("n") > 0)
         .select("device_id", "measure", "n", "min_value", *quartiles, "max_value")
     )

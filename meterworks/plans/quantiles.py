@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.plans.segments import SEGMENT, Segments, segment_rows
-from meterworks.plans.spreading import large_groups
+from meterworks.plans.segments import SEGMENT, Segments
+from meterworks.plans.spreading import by_group_size
 
 
 def exact_quantiles(
@@ -62,13 +62,11 @@ def _in_wanted_ranges(values: DataFrame, segments: Segments, ranks: list[Column]
 def with_quantile(df: DataFrame, key: str, column: str, name: str, fraction: float) -> DataFrame:
     """Add to every row its group's quantile of ``column``, which must not be null.
 
-    Ordinary groups take one shuffle. The rows of large ones stay where they are.
+    Ordinary groups take one shuffle. The few large ones get their quantile by broadcast.
     """
     within_group = F.percentile(column, fraction).over(Window.partitionBy(key))
-    # Few groups can be this large, which bounds the broadcasts.
-    large = large_groups(df, key, segment_rows(df.sparkSession, df.count()))
-    if large.isEmpty():
+    ordinary, large = by_group_size(df, key)
+    if large is None:
         return df.withColumn(name, within_group)
-    ordinary, others = (df.join(F.broadcast(large), key, how) for how in ("anti", "semi"))
-    found = exact_quantiles(others, [key], column, {name: fraction})
+    found = exact_quantiles(large, [key], column, {name: fraction})
     return ordinary.withColumn(name, within_group).unionByName(df.join(F.broadcast(found), key))

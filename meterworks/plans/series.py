@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterworks.plans.segments import SEGMENT, Segments
+from meterworks.plans.spreading import limit_fan_in
 
 
 def _all_of(window: WindowSpec) -> WindowSpec:
@@ -101,6 +102,7 @@ def last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int)
         ranked = rows.withColumn("_age", F.row_number().over(newest_first))
         return ranked.where(F.col("_age") <= n).select(*df.columns)
 
+    df = limit_fan_in(df)
     if n >= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         shares = df.withColumn("_share", F.spark_partition_id())
         return trimmed(trimmed(shares, *keys, "_share"), *keys)

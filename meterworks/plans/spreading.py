@@ -1,17 +1,23 @@
-"""Handing groups to Python functions so that all cores work and no task gets too much."""
+"""Dividing rows among tasks so that all cores work and no task gets too much."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.plans.joins import lookup
+from meterworks.plans.segments import segment_rows
 from meterworks.plans.workspace import checkpoint
 
 SHARD = "_shard"
 SHARD_ROWS = 50_000
 
 
+def _tasks(spark: SparkSession, tasks_per_core: int) -> int:
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism * tasks_per_core)
+
+
 def spread_rows(scan: DataFrame) -> DataFrame:
     """Repartition a scan that has fewer partitions than the cluster has cores. Others stay."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -24,10 +30,15 @@ def spread_groups(df: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFra
     Adaptive execution sizes partitions by bytes and would merge small but expensive groups into
     a few tasks. It leaves an explicit number of partitions alone.
     """
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(configured, spark.sparkContext.defaultParallelism * tasks_per_core)
-    return df.repartition(tasks, *keys)
+    return df.repartition(_tasks(df.sparkSession, tasks_per_core), *keys)
+
+
+def limit_fan_in(df: DataFrame) -> DataFrame:
+    """Join partitions, without a shuffle, ahead of a step in which each sends a part to one task.
+
+    The number of partial top-k lists or sketches then follows the cluster and not the data.
+    """
+    return df.coalesce(_tasks(df.sparkSession, tasks_per_core=4))
 
 
 def large_groups(df: DataFrame, key: str, max_rows: int) -> DataFrame:
@@ -36,6 +47,15 @@ def large_groups(df: DataFrame, key: str, max_rows: int) -> DataFrame:
     return checkpoint(sizes.where(F.col("n_rows") > max_rows))
 
 
+def by_group_size(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit into a segment, and those of the others if there are any."""
+    # Segments grow with the table, so only a bounded number of keys can be larger than one.
+    large = large_groups(df, key, segment_rows(df.sparkSession, df.count()))
+    if large.isEmpty():
+        return df, None
+    return df.join(F.broadcast(large), key, "anti"), df.join(F.broadcast(large), key, "semi")
+
+
 def cogroup_in_shards(
     rows: DataFrame,
     models: DataFrame,
@@ -49,8 +69,14 @@ def cogroup_in_shards(
     """
     counts = checkpoint(rows.groupBy(key).agg(F.ceil(F.count("*") / shard_rows).alias("_n")))
     shard = F.pmod(F.xxhash64(*spread_by), F.col("_n"))
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
     left = lookup(rows, counts, key, spread_by, "inner").withColumn(SHARD, shard)
-    right = models.join(counts, key).withColumn(SHARD, every_shard)
+    # The copies are made in two steps, so that no task makes all those of a hot key.
+    stride, last = F.ceil(F.sqrt("_n")), F.col("_n") - 1
+    right = models.join(counts, key).withColumn(SHARD, F.explode(F.sequence(F.lit(0), stride - 1)))
+    right = spread_groups(right, SHARD, key).withColumn(
+        SHARD, F.explode(F.sequence(SHARD, last, stride))
+    )
+    # Renaming gives the columns new identities, in case the models were derived from the rows.
+    right = right.toDF(*right.columns)
     left, right = (spread_groups(side.drop("_n"), key, SHARD) for side in (left, right))
     return left.groupBy(key, SHARD).cogroup(right.groupBy(key, SHARD))

@@ -93,7 +93,7 @@ def test_monthly_thresholds_are_close_and_their_totals_exact(spark, larger_data_
         assert row["peak_energy_kwh"] == pytest.approx(high.energy.sum())
 
 
-def test_estimated_quartiles_are_close_by_rank(spark, larger_data_dir):
+def test_estimated_quartiles_are_close_by_rank(spark, larger_data_dir, any_size):
     raw = read_table(spark, larger_data_dir, "raw_readings").toArrow().to_pandas()
     groups = raw.melt("device_id", list(MEASURES)).dropna().groupby(["device_id", "variable"]).value
     rows = records(exploration.describe_quartiles_approx(spark, larger_data_dir))

@@ -2,6 +2,7 @@ import re
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from meterworks.plans.joins import lookup
 from meterworks.plans.quantiles import exact_quantiles, with_quantile
 from meterworks.plans.segments import SEGMENT, SEGMENT_ROWS_SETTING, Segments
 from meterworks.plans.series import last_rows, numbered, with_known_neighbours
+from meterworks.plans.spreading import cogroup_in_shards
 from meterworks.plans.workspace import checkpoint_root, materialize
 from tests.support import assert_same_table, column, only, plan_of, records, settings
 
@@ -133,6 +135,16 @@ def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark, skewed, as_if_
         assert only(tasks.agg(F.count_distinct("task").alias("n")))["n"] == 4
 
 
+def test_every_shard_of_a_hot_key_is_small_and_has_one_copy_of_its_model(skewed):
+    def sizes(rows, models):
+        return pa.table({"rows": [len(rows)], "models": [len(models)]})
+
+    shards = cogroup_in_shards(skewed, skewed.groupBy("key").count(), "key", ["t"], shard_rows=45)
+    result = shards.applyInArrow(sizes, "rows long, models long").toArrow().to_pandas()
+    assert result.rows.sum() == 3000 and result.rows.max() < 90
+    assert set(result.models) == {1}
+
+
 def test_intermediate_tables_go_below_the_checkpoint_folder(spark, skewed):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in path for path in materialize(skewed, "rows").inputFiles())

@@ -61,3 +61,10 @@ def read_report(
     if folder is None:
         raise MissingInputError(f"saved {table}", path, made_by)
     return spark.read.parquet(f"{folder}/{table}")
+
+
+def warn_of(meters: DataFrame, problem: str) -> None:
+    """Log how many meters a result leaves out, if any, and name one of them."""
+    n, example = meters.agg(F.count("*"), F.min("device_id")).first()
+    if n:
+        log.warning("Meters left out for %s: %d, among them %r.", problem, n, example)

@@ -9,6 +9,7 @@ from meterworks.domain import DEFAULT_TARIFF
 from meterworks.jobs.reporting import Report
 from meterworks.operators import consumption, cost, evaluation, features, peaks
 from meterworks.operators.selection import date_range
+from meterworks.plans.workspace import checkpoint
 
 
 def range_report(history: DataFrame, first_day: str | date, last_day: str | date) -> Report:
@@ -31,7 +32,7 @@ def cost_report(
     history: DataFrame, settings: DataFrame, default_tariff: float = DEFAULT_TARIFF
 ) -> Report:
     """Cost estimates per meter, at other tariffs and per day, and the meters that were refused."""
-    meters = cost.priced_meters(history, settings, default_tariff)
+    meters = checkpoint(cost.priced_meters(history, settings, default_tariff))
     return Report(
         costs=lambda: cost.cost_report(meters),
         refused_meters=lambda: cost.refused_meters(meters),
@@ -55,12 +56,12 @@ def feature_report(history: DataFrame) -> Report:
 
 def evaluation_report(forecast_log: DataFrame) -> Report:
     """How the logged models did: the winners per meter, and the errors behind the choice."""
-    scores, per_meter = evaluation.score_logged_models(forecast_log), ["device_id", "model_name"]
+    scores = checkpoint(evaluation.score_logged_models(forecast_log))
     return Report(
         best_models=lambda: evaluation.best_models(scores, ["device_id"]),
         meters_without_results=lambda: evaluation.meters_without_results(scores),
-        metrics=lambda: evaluation.metrics(forecast_log, per_meter),
-        backtest=lambda: evaluation.backtest_metrics(forecast_log, per_meter),
+        metrics=lambda: evaluation.metrics(forecast_log, evaluation.PER_METER),
+        backtest=lambda: evaluation.backtest_metrics(forecast_log, evaluation.PER_METER),
         fleet_errors=lambda: evaluation.fleet_errors(forecast_log),
         error_by_hour=lambda: evaluation.error_by_hour(forecast_log),
         error_histogram=lambda: evaluation.error_histogram(forecast_log),

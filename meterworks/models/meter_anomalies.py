@@ -48,7 +48,7 @@ def _label_whole(readings: DataFrame, forest: IsolationForest) -> DataFrame:
         return scored.append_column("is_anomaly", pa.array(flags))
 
     return (
-        spread_groups(readings, "device_id", tasks_per_core=2)
+        spread_groups(readings, "device_id", tasks_per_core=4)
         .groupBy("device_id")
         .applyInArrow(label, f"{SCORED_SCHEMA}, is_anomaly boolean")
     )

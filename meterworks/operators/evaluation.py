@@ -13,6 +13,7 @@ from meterworks.operators.profiling import histogram
 
 METRICS = ("mae", "rmse", "r2", "mape")
 HIGHER_IS_BETTER = ("r2",)
+PER_METER = ("device_id", "model_name")
 
 # Percentage errors are taken only where the actual load exceeds this many W.
 MAPE_FLOOR_W = 1.0
@@ -90,7 +91,7 @@ def backtest_metrics(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFr
 def score_logged_models(forecast_log: DataFrame) -> DataFrame:
     """The metrics of every model logged for a meter, usable or not, and its ``training_order``."""
     actual, error = (F.when(_usable(), value) for value in (F.col("actual"), _error()))
-    return forecast_log.groupBy("device_id", "model_name").agg(
+    return forecast_log.groupBy(*PER_METER).agg(
         F.min("entry_id").alias("training_order"), *_all_metrics(actual, error)
     )
 

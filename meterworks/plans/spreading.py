@@ -24,13 +24,14 @@ def spread_rows(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def spread_groups(df: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
+def spread_groups(df: DataFrame, *keys: str, tasks_per_core: int = 2) -> DataFrame:
     """Shuffle by ``keys`` ahead of a grouped function, which then needs no shuffle of its own.
 
     Adaptive execution sizes partitions by bytes and would merge small but expensive groups into
-    a few tasks. It leaves an explicit number of partitions alone.
+    a few tasks. It leaves an explicit number of partitions alone, provided that this differs from
+    the default: Spark drops a shuffle that repeats the one before it.
     """
-    return df.repartition(_tasks(df.sparkSession, tasks_per_core), *keys)
+    return df.repartition(_tasks(df.sparkSession, tasks_per_core) + 1, *keys)
 
 
 def limit_fan_in(df: DataFrame) -> DataFrame:

@@ -2,48 +2,48 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterworks.jobs.reporting import warn_of
 from meterworks.jobs.reports import evaluation_report
-from meterworks.operators.evaluation import baseline_errors
+from meterworks.operators import evaluation
 from meterworks.sources.tables import read_table
 
 
-def _logged(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return evaluation_report(read_table(spark, data_dir, "forecast_log"))[table]
+def _logged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "forecast_log")
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE, R² and MAPE of every logged model on every meter."""
-    return _logged(spark, data_dir, "metrics")
+    return evaluation.metrics(_logged(spark, data_dir), evaluation.PER_METER)
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each meter's winning model under each metric.
-
-    The ``report-evaluation`` command saves them with the meters that have no usable result.
-    """
-    return _logged(spark, data_dir, "best_models")
+    """Each meter's winning model under each metric. Warns of meters without any result."""
+    report = evaluation_report(_logged(spark, data_dir))
+    warn_of(report["meters_without_results"], "having no usable prediction")
+    return report["best_models"]
 
 
 def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean error size, worst miss and bias of every logged model on every meter."""
-    return _logged(spark, data_dir, "backtest")
+    return evaluation.backtest_metrics(_logged(spark, data_dir), evaluation.PER_METER)
 
 
 def error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged model's error by hour of day."""
-    return _logged(spark, data_dir, "error_by_hour")
+    return evaluation.error_by_hour(_logged(spark, data_dir))
 
 
 def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each logged model's errors."""
-    return _logged(spark, data_dir, "error_histogram")
+    return evaluation.error_histogram(_logged(spark, data_dir))
 
 
 def model_errors_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged model's MAE and RMSE over the fleet, one row per figure."""
-    return _logged(spark, data_dir, "fleet_errors")
+    return evaluation.fleet_errors(_logged(spark, data_dir))
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the naive forecasts that a model has to beat, per meter."""
-    return baseline_errors(read_table(spark, data_dir, "meter_history"))
+    return evaluation.baseline_errors(read_table(spark, data_dir, "meter_history"))

@@ -42,7 +42,7 @@ def week_slice(
     spark: SparkSession, data_dir: str, start: Moment = "2025-03-03", end: Moment = "2025-03-10"
 ) -> DataFrame:
     """Every meter's load curve from ``start`` up to ``end``."""
-    history = read_table(spark, data_dir, "meter_history")
+    history = read_table(spark, data_dir, "meter_history", start, end)
     return selection.time_slice(history, start, end).select(*LOAD_CURVE)
 
 

@@ -1,33 +1,38 @@
 """Model inputs and the splits into training and test rows."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterworks.domain import SPLIT_DATE
 from meterworks.functions.clock import Moment
+from meterworks.jobs.reporting import warn_of
 from meterworks.jobs.reports import feature_report
 from meterworks.operators import features, splits
 from meterworks.plans.workspace import checkpoint
 from meterworks.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "meter_history").select("device_id", "ts", features.TARGET)
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table: the load with its 17 calendar, lag and rolling inputs.
-
-    The ``report-features`` command saves it with the inputs' names and the warm-up rows dropped.
-    """
-    return feature_report(_loads(spark, data_dir))["training"]
+    """The training table: the load with its 17 inputs. Logs their names and the rows dropped."""
+    report = feature_report(_loads(spark, data_dir))
+    dropped = report["warm_up"].agg(F.sum("warm_up_rows")).first()[0] or 0
+    log.info("Dropped %d warm-up rows. Inputs: %s.", dropped, ", ".join(features.INPUTS))
+    return report["training"]
 
 
 def next_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each meter's 17 inputs for the hour after its latest reading.
-
-    The ``report-features`` command saves them with the meters that have too little history.
-    """
-    return feature_report(_loads(spark, data_dir))["next_step"]
+    """Each meter's 17 inputs for the hour after its latest reading. Warns of short histories."""
+    report = feature_report(_loads(spark, data_dir))
+    warn_of(report["short_histories"], "too little history")
+    return report["next_step"]
 
 
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

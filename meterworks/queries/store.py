@@ -49,7 +49,8 @@ def readings_between(
     spark: SparkSession, data_dir: str, start: Moment = "2025-09-20", end: Moment = "2025-10-04"
 ) -> DataFrame:
     """The stored readings from ``start`` to ``end``, both included, in time order."""
-    return selection.readings_between(_stored(spark, data_dir), start, end)
+    stored = read_table(spark, data_dir, "stored_readings", start, end)
+    return selection.readings_between(stored, start, end)
 
 
 def clear_readings(spark: SparkSession, data_dir: str) -> DataFrame:

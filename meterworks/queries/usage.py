@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.jobs import reports
-from meterworks.jobs.reporting import Report
-from meterworks.operators import consumption, overview, peaks
+from meterworks.jobs.reporting import read_report, warn_of
+from meterworks.operators import consumption, cost, overview, peaks
+from meterworks.plans.workspace import work_folder
 from meterworks.sources.tables import read_table
 
 
@@ -14,15 +15,17 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "meter_history")
 
 
-def _costs(spark: SparkSession, data_dir: str) -> Report:
-    settings = read_table(spark, data_dir, "meter_settings")
-    return reports.cost_report(_history(spark, data_dir), settings)
+def _settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "meter_settings")
+
+
+def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cost.priced_meters(_history(spark, data_dir), _settings(spark, data_dir))
 
 
 def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's latest reading, consumption, peak figures and monthly cost."""
-    history = _history(spark, data_dir)
-    return overview.meter_overview(history, read_table(spark, data_dir, "meter_settings"))
+    return overview.meter_overview(_history(spark, data_dir), _settings(spark, data_dir))
 
 
 def history_range_report(
@@ -30,9 +33,16 @@ def history_range_report(
     data_dir: str,
     first_day: str | date = "2025-06-01",
     last_day: str | date = "2025-09-15",
+    output: str | None = None,
 ) -> DataFrame:
-    """Each meter's energy, load and trend in a range of days: the headline of ``range_report``."""
-    return reports.range_report(_history(spark, data_dir), first_day, last_day)["summary"]
+    """Each meter's energy, load and trend in a range of days.
+
+    Its supporting tables (periods, profiles and peaks) are saved with it at ``output``.
+    """
+    output = output or work_folder(spark, "range-report")
+    history = read_table(spark, data_dir, "meter_history", first_day, last_day)
+    reports.range_report(history, first_day, last_day).save(spark, output)
+    return read_report(spark, output, "summary")
 
 
 def hourly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,23 +101,22 @@ def peak_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each meter's estimated cost so far and per day, week, month and year.
-
-    ``cost_refusals`` lists the meters that are left out. The ``report-cost`` command saves both.
-    """
-    return _costs(spark, data_dir)["costs"]
+    """Each meter's cost so far and per day, week, month and year. Warns of refused meters."""
+    report = reports.cost_report(_history(spark, data_dir), _settings(spark, data_dir))
+    warn_of(report["refused_meters"], "a negative tariff or energy")
+    return report["costs"]
 
 
 def cost_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters that get no cost estimate, and why."""
-    return _costs(spark, data_dir)["refused_meters"]
+    return cost.refused_meters(_priced(spark, data_dir))
 
 
 def daily_cost_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's energy and cost, day by day."""
-    return _costs(spark, data_dir)["daily"]
+    return cost.daily_costs(_history(spark, data_dir), _settings(spark, data_dir))
 
 
 def tariff_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's cost at half to one and a half times its tariff."""
-    return _costs(spark, data_dir)["sensitivity"]
+    return cost.tariff_sensitivity(_priced(spark, data_dir))

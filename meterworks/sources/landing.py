@@ -123,7 +123,10 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Restore archived exports as a new landing folder, so that they can be processed again."""
+    """Restore archived exports as a new landing folder, so that they can be processed again.
+
+    Spark's writers cannot name files, so the tasks write them through Arrow's file systems.
+    """
     files = Files(archive.sparkSession)
     if files.exists(folder):
         raise FileExistsError(f"{folder} exists already. Unpack into a new folder.")

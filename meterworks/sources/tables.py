@@ -46,7 +46,7 @@ def read_parquet(
     In a job's output, months outside ``start`` to ``end`` are skipped. Times that were saved with
     a zone are taken as the session's wall-clock time.
     """
-    files, saved = Files(spark), Table(spark, path, by_month=True)
+    files, saved = Files(spark), Table(spark, path)
     if saved.exists():
         df = saved.read(start, end)
     elif files.exists(path) and not saved.was_begun():
@@ -59,6 +59,12 @@ def read_parquet(
     return df.withColumns({name: df[name].cast("timestamp_ntz") for name in zoned})
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder."""
-    return read_parquet(spark, table_path(data_dir, name), name)
+def read_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    start: Moment | None = None,
+    end: Moment | None = None,
+) -> DataFrame:
+    """Read one table of a data folder. ``start`` and ``end`` may let the scan skip months."""
+    return read_parquet(spark, table_path(data_dir, name), name, start, end)

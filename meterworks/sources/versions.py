@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 
 from meterworks.errors import MissingInputError
 from meterworks.functions.clock import Moment, moment
-from meterworks.sources.files import Files
+from meterworks.sources.files import Files, literal_path
 
 MARKER = "_COMPLETE"
+NOTES = "_notes.json"
 MONTH = "reading_month"
 
 
@@ -109,22 +110,21 @@ class Table:
 
     def notes(self) -> dict:
         """What the latest write noted down."""
-        return self._files.read_json(f"{self.parts()[-1]}/_notes.json")
+        return self._files.read_json(f"{self.parts()[-1]}/{NOTES}")
 
     def read(self, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
         """The rows. In a table kept by month, months outside ``start`` to ``end`` are skipped."""
         parts = self.parts()
-        schema = StructType.fromJson(self._files.read_json(f"{parts[-1]}/_notes.json")["schema"])
-        columns = schema.fieldNames()
-        if self.by_month:
-            schema.add(MONTH, "integer")
+        schema = StructType.fromJson(self._files.read_json(f"{parts[-1]}/{NOTES}")["schema"])
         reader = self.spark.read.schema(schema).option("basePath", parts[0].rpartition("/")[0])
-        rows = reader.parquet(*parts)
-        if start is not None:
-            rows = rows.where(F.col(MONTH) >= _month_of(moment(start)))
-        if end is not None:
-            rows = rows.where(F.col(MONTH) <= _month_of(moment(end)))
-        return rows.select(*columns)
+        rows = reader.parquet(*map(literal_path, parts))
+        if MONTH in rows.columns:
+            month = F.col(MONTH).cast("int")
+            if start is not None:
+                rows = rows.where(month >= _month_of(moment(start)))
+            if end is not None:
+                rows = rows.where(month <= _month_of(moment(end)))
+        return rows.select(*schema.names)
 
     def _write(
         self, df: DataFrame, version: str, label: str | None, notes: Callable[[], dict]
@@ -136,5 +136,5 @@ class Table:
             in_order.write.parquet(folder, partitionBy=MONTH)
         else:
             df.write.parquet(folder)
-        self._files.write_json(f"{folder}/_notes.json", notes() | {"schema": df.schema.jsonValue()})
+        self._files.write_json(f"{folder}/{NOTES}", notes() | {"schema": df.schema.jsonValue()})
         self._files.write_json(f"{folder}/{MARKER}", {})

@@ -1,7 +1,7 @@
 """Upserts on plain Parquet, for results that can be merged from partial results."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,6 @@ from meterworks.sources.files import Files
 from meterworks.sources.versions import Table
 from meterworks.streaming.feed import FeedJob
 
-BATCH = "_batch"
-
 # After every so many appends, the table is checked for whether rewriting it pays.
 APPENDS_PER_CHECK = 16
 
@@ -32,17 +30,17 @@ class FoldingJob(FeedJob):
     def updates(self, messages: DataFrame) -> DataFrame:
         """The stream of rows to be folded."""
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        """Work on a batch of ``updates`` that a streaming plan cannot express."""
-        return batch
-
     @abstractmethod
     def fold(self, rows: DataFrame) -> DataFrame:
         """Merge rows into fewer rows with the same columns. Folding parts first changes nothing."""
 
+    def partial(self, batch: DataFrame, number: int) -> DataFrame:
+        """What a micro-batch of ``updates`` appends to the table."""
+        return self.fold(batch)
+
     def present(self, folded: DataFrame) -> DataFrame:
         """The result as readers see it."""
-        return folded.drop(BATCH)
+        return folded
 
     def start(self, messages: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         return [self._write(self.updates(messages), self._absorb, every)]
@@ -52,8 +50,7 @@ class FoldingJob(FeedJob):
         return self.present(self.fold(rows) if len(self.table.parts()) > 1 else rows)
 
     def _absorb(self, batch: DataFrame, number: int, label: str) -> None:
-        rows = self.fold(self.prepare(batch).withColumn(BATCH, F.lit(number).cast("bigint")))
-        if not self.table.append(rows, label):
+        if not self.table.append(self.partial(batch, number), label):
             # A replayed batch must still be computed, or Spark cannot commit its state.
             batch.write.format("noop").mode("append").save()
         first, *later = self.table.parts()
@@ -63,6 +60,17 @@ class FoldingJob(FeedJob):
                 self.table.replace(self.fold(self.table.read()))
 
 
-def newest_version(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The fold for a stream that emits whole new values: each key's row from its last batch."""
-    return rows.groupBy(*keys).agg(F.max_by(F.struct("*"), BATCH).alias("row")).select("row.*")
+class ReplacingJob(FoldingJob):
+    """A job whose stream emits one whole new row for each ``key`` that a batch touches."""
+
+    key: ClassVar[str]
+
+    def partial(self, batch: DataFrame, number: int) -> DataFrame:
+        return batch.withColumn("_batch", F.lit(number).cast("bigint"))
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct("*"), "_batch").alias("row")
+        return rows.groupBy(self.key).agg(newest).select("row.*")
+
+    def present(self, folded: DataFrame) -> DataFrame:
+        return folded.drop("_batch")

@@ -11,7 +11,7 @@ from meterworks.models.detector import Detector
 from meterworks.sources.store import ReadingStore
 from meterworks.sources.versions import Table
 from meterworks.streaming.feed import FeedJob
-from meterworks.streaming.folding import FoldingJob, newest_version
+from meterworks.streaming.folding import ReplacingJob
 from meterworks.streaming.messages import ARRIVAL, accepted, inspect_messages, rejected
 
 log = logging.getLogger(__name__)
@@ -58,9 +58,11 @@ class Ingest(FeedJob):
             inspected.unpersist()
 
 
-class FeedStatus(FoldingJob):
+class FeedStatus(ReplacingJob):
     """Per topic: messages accepted and rejected, the last good message and the last error."""
 
+    key = "topic"
+
     def updates(self, messages: DataFrame) -> DataFrame:
         good = F.isnull("reason")
         last_reject = F.max(F.when(~good, F.struct(*ARRIVAL, "reason")))
@@ -74,6 +76,3 @@ class FeedStatus(FoldingJob):
                 F.coalesce(last_reject["reason"], F.lit("")).alias("last_error"),
             )
         )
-
-    def fold(self, rows: DataFrame) -> DataFrame:
-        return newest_version(rows, ["topic"])

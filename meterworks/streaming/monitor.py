@@ -12,7 +12,7 @@ from meterworks.models.forecasting import continue_series
 from meterworks.operators.cost import estimate_cost
 from meterworks.operators.features import WARM_UP
 from meterworks.sources.store import ReadingStore
-from meterworks.streaming.folding import FoldingJob, newest_version
+from meterworks.streaming.folding import ReplacingJob
 from meterworks.streaming.ingest import Ingest
 from meterworks.streaming.messages import ARRIVAL, accepted, inspect_messages
 from meterworks.streaming.tails import running_tail
@@ -26,12 +26,14 @@ def _last(array: str) -> Column:
     return F.element_at(array, -1)
 
 
-class LiveMonitor(FoldingJob):
+class LiveMonitor(ReplacingJob):
     """Store each reading with its status, and keep the totals of each meter's latest readings.
 
     Without a ``detector``, readings pass unscored.
     """
 
+    key = "device_id"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -73,13 +75,12 @@ class LiveMonitor(FoldingJob):
             F.get(F.lit(STATUSES), _last("status")).alias("latest_status"),
         )
 
-    def fold(self, rows: DataFrame) -> DataFrame:
-        return newest_version(rows, ["device_id"])
-
 
-class NextHourForecast(FoldingJob):
+class NextHourForecast(ReplacingJob):
     """Each live meter's load in the coming hour. A late reading takes its place by its time."""
 
+    key = "device_id"
+
     def __init__(self, spark: SparkSession, folder: str, model: LoadModel):
         super().__init__(spark, folder)
         self.model = model
@@ -97,9 +98,6 @@ class NextHourForecast(FoldingJob):
             F.reverse("active_power").alias("recent"),
         )
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
+    def partial(self, batch: DataFrame, number: int) -> DataFrame:
         coming = continue_series(self.model, batch, horizon=1)
-        return coming.drop("step").withColumnRenamed("ts", "next_ts")
-
-    def fold(self, rows: DataFrame) -> DataFrame:
-        return newest_version(rows, ["device_id"])
+        return super().partial(coming.drop("step").withColumnRenamed("ts", "next_ts"), number)

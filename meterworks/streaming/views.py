@@ -12,7 +12,7 @@ from meterworks.functions.clock import hour_start
 from meterworks.operators.cleaning import keep_first
 from meterworks.operators.selection import latest_per_meter
 from meterworks.plans.series import last_rows
-from meterworks.streaming.folding import BATCH, FoldingJob
+from meterworks.streaming.folding import FoldingJob
 from meterworks.streaming.messages import ARRIVAL, accepted, inspect_messages
 
 BUFFER_READINGS = 200
@@ -76,7 +76,7 @@ class LiveBuffer(FoldingJob):
         return readings.select("device_id", *ARRIVAL, "ts", "active_power", "energy")
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        return last_rows(rows.drop(BATCH), ["device_id"], ARRIVAL, self.size)
+        return last_rows(rows, ["device_id"], ARRIVAL, self.size)
 
     def present(self, folded: DataFrame) -> DataFrame:
         return latest_per_meter(folded, self.size, ARRIVAL).select(

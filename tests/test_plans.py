@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from meterworks.plans.joins import lookup
 from meterworks.plans.quantiles import exact_quantiles, with_quantile
 from meterworks.plans.segments import SEGMENT, SEGMENT_ROWS_SETTING, Segments
 from meterworks.plans.series import last_rows, numbered, with_known_neighbours
-from meterworks.plans.spreading import cogroup_in_shards
+from meterworks.plans.spreading import cogroup_in_shards, spread_groups
 from meterworks.plans.workspace import checkpoint_root, materialize
 from tests.support import assert_same_table, column, only, plan_of, records, settings
 
@@ -145,6 +146,16 @@ def test_every_shard_of_a_hot_key_is_small_and_has_one_copy_of_its_model(skewed)
     assert set(result.models) == {1}
 
 
+def test_small_groups_stay_spread_after_a_window_on_the_same_key(spark, skewed):
+    def task(rows):
+        return pa.table({"task": [TaskContext.get().partitionId()]})
+
+    with settings(spark, {"spark.sql.shuffle.partitions": 16}):
+        sized = skewed.withColumn("n", F.count("*").over(Window.partitionBy("key")))
+        tasks = spread_groups(sized, "key").groupBy("key").applyInArrow(task, "task long")
+        assert len(set(column(tasks, "task"))) > 8
+
+
 def test_intermediate_tables_go_below_the_checkpoint_folder(spark, skewed):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in path for path in materialize(skewed, "rows").inputFiles())

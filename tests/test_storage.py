@@ -21,6 +21,7 @@ from tests.support import (
     history_of,
     hour,
     only,
+    plan_of,
     raw_of,
     reading,
     records,
@@ -57,6 +58,12 @@ def test_the_processed_dataset_is_in_time_order_and_skips_months(spark, history,
         assert rows == rows.sort_by([("device_id", "ascending"), ("ts", "ascending")])
     september = read_processed(spark, str(tmp_path), "2025-09-10", "2025-09-11")
     assert september.count() == history.where("month(ts) = 9").count()
+    assert "PartitionFilters: []" not in plan_of(september)
+
+
+def test_a_table_that_is_not_kept_by_month_is_read_whole(spark, history, tmp_path):
+    Table(spark, str(tmp_path)).replace(history)
+    assert_same_table(read_processed(spark, str(tmp_path), "2025-09-10", "2025-09-11"), history)
 
 
 def test_a_missing_dataset_names_the_job_that_makes_it(spark, history, tmp_path):

@@ -6,7 +6,7 @@ the plausible bands, drop what is still incomplete, and recompute power and ener
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.domain import BANDS, MEASURES, READING_COLUMNS, SENSED
@@ -21,8 +21,9 @@ from meterworks.functions.electrical import (
 from meterworks.functions.numeric import clip, known
 from meterworks.functions.text import parse_decimal, parse_time
 from meterworks.plans.fences import fence
-from meterworks.plans.segments import SEGMENT, Segments
+from meterworks.plans.segments import Segments
 from meterworks.plans.series import with_known_neighbours
+from meterworks.plans.spreading import by_group_size
 
 LOAD_ORDER = ("row_id",)
 SERIES_KEY = ("device_id", "ts")
@@ -37,15 +38,13 @@ def with_nulls(readings: DataFrame) -> DataFrame:
     return readings.withColumns(typed)
 
 
-def keep_first(
-    readings: DataFrame, arrival: Sequence[str] = LOAD_ORDER, key: Sequence[str] = SERIES_KEY
-) -> DataFrame:
+def keep_first(readings: DataFrame, arrival: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """One row per meter and time: the first by the ``arrival`` columns, which identify a row.
 
     ``copies`` counts the rows that it stands for. This is an aggregation and not a window, so a
     flood of repeats collapses before the shuffle.
     """
-    carried = [name for name in readings.columns if name not in key]
+    carried = [name for name in readings.columns if name not in SERIES_KEY]
     if len(arrival) == 1:
         # Plain values can be aggregated by hash; structs only by sorting.
         first = F.struct(*(F.min_by(name, *arrival).alias(name) for name in carried))
@@ -53,9 +52,9 @@ def keep_first(
         first = F.min_by(F.struct(*carried), F.struct(*arrival))
     return (
         readings.where(F.isnotnull("ts"))
-        .groupBy(*key)
+        .groupBy(*SERIES_KEY)
         .agg(first.alias("first"), F.count("*").alias("copies"))
-        .select(*key, "first.*", "copies")
+        .select(*SERIES_KEY, "first.*", "copies")
         .select(*readings.columns, "copies")
     )
 
@@ -64,21 +63,32 @@ def _series_with_neighbours(
     readings: DataFrame, arrival: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
     require_columns(readings, [*READING_COLUMNS, *arrival], "cleaning")
-    typed = with_nulls(readings)
-    segments = Segments.of(typed, ["device_id"], "ts")
-    # Segments come first, so that the look across their ends reads the cut meters only.
-    series = keep_first(segments.assign(typed), arrival, [*SERIES_KEY, SEGMENT])
-    return with_known_neighbours(series, segments, measures)
+    timed = with_nulls(readings).where(F.isnotnull("ts"))
+    ordinary, large = by_group_size(timed, "device_id")
+
+    # An ordinary meter loses its repeats and finds its neighbours in one shuffle and one sort.
+    copy = F.row_number().over(Window.partitionBy(*SERIES_KEY).orderBy(*arrival))
+    series = ordinary.repartition("device_id").withColumn("_copy", copy).where("_copy = 1")
+    uncut = Segments.uncut(["device_id"], "ts")
+    found = with_known_neighbours(series.drop("_copy"), uncut, measures)
+    if large is None:
+        return found
+    series = keep_first(large, arrival).drop("copies")
+    segments = Segments.of(large, ["device_id"], "ts")
+    return found.unionByName(with_known_neighbours(series, segments, measures))
 
 
 def _interpolated(measure: str) -> Column:
-    """The value on the line between the known neighbours, by row position, or the only one."""
+    """The row's own value, else that on the line between its known neighbours, else the only one.
+
+    The line runs by row position, not by elapsed time.
+    """
     before, after = F.col(f"{measure}_before"), F.col(f"{measure}_after")
     slope = (after["value"] - before["value"]) / (after["position"] - before["position"])
     between = slope * (F.col("_position") - before["position"]) + before["value"]
     # An infinite neighbour makes the line NaN, though all its points are that infinity.
     between = F.nanvl(between, known(before["value"] + after["value"]))
-    return F.coalesce(between, before["value"], after["value"])
+    return F.coalesce(measure, between, before["value"], after["value"])
 
 
 def filled_series(
@@ -88,12 +98,13 @@ def filled_series(
 
     The struct ``was_missing`` tells for each measure whether the row lacked it.
     """
-    return (
+    filled = (
         _series_with_neighbours(readings, arrival, measures)
         .withColumn("was_missing", F.struct(*(F.isnull(m).alias(m) for m in measures)))
-        .withColumns({m: F.coalesce(m, _interpolated(m)) for m in measures})
-        .select(*readings.columns, "copies", "was_missing")
+        .withColumns({m: _interpolated(m) for m in measures})
+        .select(*readings.columns, "was_missing")
     )
+    return fence(filled, measures)
 
 
 def gap_replacements(readings: DataFrame) -> DataFrame:
@@ -130,7 +141,7 @@ def recompute_power(readings: DataFrame) -> DataFrame:
 
 def finish_series(series: DataFrame) -> DataFrame:
     """The steps after ``filled_series``. A meter that never reports some sensed value drops out."""
-    complete = fence(series.drop("copies", "was_missing"), SENSED).dropna(subset=SENSED)
+    complete = series.drop("was_missing").dropna(subset=SENSED)
     return recompute_power(clip_to_bands(complete))
 
 

@@ -24,16 +24,16 @@ SEGMENT = "_segment"
 SEGMENT_ROWS_SETTING = "spark.meterworks.segmentRows"
 DEFAULT_SEGMENT_ROWS = 32_768
 
-# Segments grow with the table so that there are never more cuts than this. It bounds everything
-# that is collected or broadcast here.
-MAX_CUTS = 65_536
+# This bounds everything that is collected or broadcast here. Segments grow with the table so that
+# at most half as many cuts are expected, and at that size chance varies their number by under 1%.
+MAX_CUTS = 131_072
 MARKS_PER_SEGMENT = 256
 
 
 def segment_rows(spark: SparkSession, n_rows: int) -> int:
     """How long a segment of a table of ``n_rows`` should be."""
     wanted = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-    return max(wanted, n_rows // MAX_CUTS + 1)
+    return max(wanted, 2 * n_rows // MAX_CUTS + 1)
 
 
 def _leap(count: str, array: str, length: int) -> Column:
@@ -55,6 +55,11 @@ class Segments:
     cuts: DataFrame | None = None
     most_cuts: int = 0
 
+    @classmethod
+    def uncut(cls, keys: Sequence[str], order: Column | str) -> "Segments":
+        """For a table whose groups are known to be small."""
+        return cls(tuple(keys), as_column(order))
+
     @classmethod
     def of(
         cls, df: DataFrame, keys: Sequence[str], order: Column | str, lookback: int = 0
@@ -152,9 +157,9 @@ class Segments:
             )
         )
 
-    def attach(self, df: DataFrame, extents: DataFrame, how: str = "left") -> DataFrame:
+    def attach(self, df: DataFrame, extents: DataFrame) -> DataFrame:
         """Join a table made from ``extents`` back to the rows, without a shuffle."""
-        return self.assign(df).join(F.broadcast(extents), self.parts, how)
+        return self.assign(df).join(F.broadcast(extents), self.parts, "left")
 
     def _locate(self, df: DataFrame, searches: dict[str, str]) -> DataFrame:
         """For each ``name: array``, count the array's values at or before the row, by bisection."""

@@ -24,25 +24,32 @@ def _seal() -> Column:
     return F.xxhash64("payload").cast("string")
 
 
-def _parse_sealed(element: str, before_seal: str, after_seal: str) -> Column:
-    """The payload and a hash of it, parsed as the elements of one JSON array.
+def _sealed(opening: str, before_seal: str, closing: str) -> Column:
+    """JSON text in which the payload and a hash of it are the elements of an array.
 
     ``from_json`` ignores whatever follows the first value of a text. Only if the payload is exactly
     one value does the hash come out as the second of two elements.
     """
-    pieces = F.lit("["), "payload", F.lit(f",{before_seal}"), _seal(), F.lit(f"{after_seal}]")
-    return F.from_json(F.concat(*pieces), f"array<{element}>", STANDARD_JSON)
+    return F.concat(F.lit(opening), "payload", F.lit(before_seal), _seal(), F.lit(closing))
 
 
 def _is_json() -> Column:
-    return F.slice(_parse_sealed("string", '"', '"'), 2, 2).eqNullSafe(F.array(_seal()))
+    elements = F.from_json(_sealed("[", ',"', '"]'), "array<string>", STANDARD_JSON)
+    return F.slice(elements, 2, 2).eqNullSafe(F.array(_seal()))
 
 
 def _with_fields(messages: DataFrame) -> DataFrame:
     """Add ``fields``, the texts of the known keys, or null if the payload is no JSON object."""
-    intact = (F.size("parsed") == 2) & (F.get("parsed", 1)["_seal"] == _seal())
-    parsed = messages.withColumn("parsed", _parse_sealed(f"struct<{_FIELDS}>", '{"_seal":"', '"}'))
-    return parsed.withColumn("fields", F.when(intact, F.get("parsed", 0)))
+    # Spark reads on after a syntax error inside a field, and tells of it only in ``_damaged``.
+    parsed = F.from_json(
+        _sealed('{"_pair":[', ',{"_seal":"', '"}]}'),
+        f"_pair array<struct<{_FIELDS}>>, _damaged string",
+        STANDARD_JSON | {"columnNameOfCorruptRecord": "_damaged"},
+    )
+    pair = F.col("parsed._pair")
+    is_sealed = (F.size(pair) == 2) & (F.get(pair, 1)["_seal"] == _seal())
+    fields = F.when(F.isnull("parsed._damaged") & is_sealed, F.get(pair, 0))
+    return messages.withColumn("parsed", parsed).withColumn("fields", fields)
 
 
 def _number(key: str) -> Column:

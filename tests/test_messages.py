@@ -1,8 +1,11 @@
+import json
+import random
+import re
 from datetime import datetime
 
 import pytest
 
-from meterworks.domain import DEFAULT_DEVICE
+from meterworks.domain import BANDS, DEFAULT_DEVICE, SENSED, WIRE_NAMES
 from meterworks.streaming.feed import MESSAGE_SCHEMA
 from meterworks.streaming.messages import inspect_messages
 from tests.support import frame, records
@@ -99,3 +102,47 @@ def test_a_bad_message_is_rejected_for_its_first_fault(inspected, text):
 @pytest.mark.parametrize("text", ACCEPTED, ids=lambda text: text[-50:])
 def test_a_good_message_keeps_what_it_sends_and_gets_the_rest(inspected, text):
     assert {name: inspected[text][name] for name in DEFAULTS} == DEFAULTS | ACCEPTED[text]
+
+
+def verdict_of_the_json_module(text: str) -> tuple[str | None, float | None]:
+    """The reason for rejecting a payload, or else the power that it implies."""
+    decimal = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
+
+    def number(value):
+        if isinstance(value, str) and re.fullmatch(decimal, value):
+            return float(value)
+        return float(value) if isinstance(value, int | float) else None
+
+    try:
+        body = json.loads(text, parse_constant=int)
+    except ValueError:
+        return "invalid_json", None
+    if not isinstance(body, dict):
+        return "not_object", None
+    if any(WIRE_NAMES[m] not in body for m in SENSED):
+        return "missing_field", None
+    values = {m: number(body[WIRE_NAMES[m]]) for m in SENSED}
+    if None in values.values():
+        return "not_numeric", None
+    if not all(BANDS[m][0] <= values[m] <= BANDS[m][1] for m in SENSED):
+        return "out_of_range", None
+    if body.get("energy") is not None and number(body["energy"]) is None:
+        return "bad_optional", None
+    return None, values["voltage"] * values["current_a"] * values["power_factor"]
+
+
+def test_randomly_damaged_payloads_are_judged_as_by_the_json_module(spark):
+    chance = random.Random(0)
+    pieces = [*'{}[]",:\\ \t\n\0\x0c.-+eE019ü', "", "true", "null", "NaN", "INF", "\\u00e9", '"x":']
+
+    def damaged():
+        text = payload('"energy": "0.2", "diag": [{"a": null}, 1.5e3]')
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randint(0, len(text))
+            text = text[:at] + chance.choice(pieces) + text[at + chance.choice([0, 0, 1, 3]) :]
+        return text
+
+    rows = ((i, "site", RECEIVED, damaged()) for i in range(20_000))
+    for row in records(inspect_messages(frame(spark, MESSAGE_SCHEMA, rows).repartition(4))):
+        verdict = row["reason"], None if row["reason"] else row["active_power"]
+        assert verdict == verdict_of_the_json_module(row["payload"]), row["payload"]

@@ -58,6 +58,7 @@ def test_plan_for_huge_meters_gives_the_same_rows(spark, data_dir, as_if_huge, n
         ("week_slice", 0),
         ("expected_load", 0),
         ("daily_consumption", 1),
+        ("clean_readings", 1),
         ("training_features", 1),
         ("next_step_features", 1),
         ("peak_periods", 1),
@@ -67,4 +68,4 @@ def test_plan_for_huge_meters_gives_the_same_rows(spark, data_dir, as_if_huge, n
 def test_a_query_shuffles_and_reads_no_more_than_it_must(spark, data_dir, name, shuffles):
     plan = plan_of(QUERIES[name](spark, data_dir))
     assert len(re.findall(r"\bExchange ", plan)) == shuffles
-    assert "voltage" not in plan
+    assert ("voltage" in plan) == (name == "clean_readings")

@@ -1,3 +1,7 @@
+import csv
+import random
+import re
+
 import pytest
 
 from meterworks.domain import DEFAULT_DEVICE
@@ -72,6 +76,30 @@ def test_cells_are_found_by_name_and_no_line_is_lost(exports):
     ]
 
 
+def voltages_by_the_csv_module(text: str) -> list[float | None]:
+    rows = [next(csv.reader([line])) for line in re.split("\r?\n", text) if line]
+    at = rows[0].index("voltage") if "voltage" in rows[0] else len(text)
+    cells = ["".join(row[at : at + 1]).strip(" ") for row in rows[1:]]
+    decimal = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+    return [float(cell) if re.fullmatch(decimal, cell) else None for cell in cells]
+
+
+def test_randomly_damaged_files_are_read_as_by_the_csv_module(spark, tmp_path):
+    chance, pieces = random.Random(0), [*'",,\\ \t\n.-e1ü$', '""', "\r\n"]
+
+    def damaged(text):
+        return "".join(chance.choice(pieces) if chance.random() < 0.02 else c for c in text)
+
+    # Made-up files, damaged on purpose.
+    sound = "\n".join([HEADER, *[line(0, 230.5), line(1, '"2.3e2"')] * 100])
+    texts = [damaged(sound) for _ in range(60)]
+    expected = [voltage for text in texts for voltage in voltages_by_the_csv_module(text)]
+    table = archive(spark, (("a", text) for text in texts))
+    unpack_archive(table, f"{tmp_path}/landing")
+    for exports in (split_archive(table), read_landing(spark, f"{tmp_path}/landing")):
+        assert column(parse_lines(exports.lines), "voltage", "file_id", "line_no") == expected
+
+
 def test_a_large_file_is_read_by_many_tasks_and_needs_no_manifest(spark, tmp_path):
     lines = [HEADER, *(line(i, i) for i in range(1, 2001))]
     (tmp_path / "b large+ü.csv").write_text("\n\n".join(lines))

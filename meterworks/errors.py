@@ -17,6 +17,10 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that the operation needs."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Two jobs wrote to one table at the same time, and this one's rows were not added."""
+
+
 class ModelUnavailableError(RuntimeError):
     """A saved model or detector is absent or cannot be read."""
 

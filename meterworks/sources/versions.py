@@ -3,7 +3,8 @@
 Every write goes to a folder of its own and ends with a marker file. Readers look only at marked
 folders, so a job that stops half way changes nothing, and a rerun takes effect the moment it
 finishes. Nothing is ever deleted here: superseded folders are left to the storage's retention
-rules. An output has one writer at a time.
+rules. An output has one writer at a time. There is no lock, but a table write that sees it was
+overtaken gives up.
 """
 
 import uuid
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterworks.errors import MissingInputError
+from meterworks.errors import ConcurrentWriteError, MissingInputError
 from meterworks.functions.clock import Moment, moment
 from meterworks.sources.files import Files, literal_path
 
@@ -126,10 +127,13 @@ class Table:
                 rows = rows.where(month <= _month_of(moment(end)))
         return rows.select(*schema.names)
 
+    def _newest_part(self) -> str | None:
+        return self.parts()[-1] if self.exists() else None
+
     def _write(
         self, df: DataFrame, version: str, label: str | None, notes: Callable[[], dict]
     ) -> None:
-        folder = _next_folder(self._files, version, "part=", label)
+        folder, found = _next_folder(self._files, version, "part=", label), self._newest_part()
         if self.by_month:
             monthly = df.withColumn(MONTH, _month_of(F.col("ts")))
             in_order = monthly.sortWithinPartitions(MONTH, "device_id", "ts")
@@ -137,4 +141,6 @@ class Table:
         else:
             df.write.parquet(folder)
         self._files.write_json(f"{folder}/{NOTES}", notes() | {"schema": df.schema.jsonValue()})
+        if self._newest_part() != found:
+            raise ConcurrentWriteError(f"Another job wrote to {self.root} meanwhile. Run again.")
         self._files.write_json(f"{folder}/{MARKER}", {})

@@ -78,6 +78,14 @@ def test_least_squares_takes_the_smallest_of_equally_good_fits(split):
     np.testing.assert_allclose(test.predicted, expected(test[list(INPUTS)]), atol=1e-6)
 
 
+@pytest.mark.parametrize("name", ["linear", "forest", "boosted in a task"])
+def test_held_out_loads_never_reach_a_fit(history, split, models, name):
+    doubled = F.expr("IF(ts >= '2025-09-01', 2, 1) * active_power")
+    refitted = LEARNERS[name].fit(training_split(history.withColumn("active_power", doubled)).train)
+    expected = predictions(models[name], split.test)
+    assert_same_table(predictions(refitted, split.test), expected, absolute=1e-6)
+
+
 def test_no_task_of_the_forest_gets_more_than_a_cell_of_rows(split, models):
     sizes = column(split.train.groupBy(cell_of(models["forest"].trunk, INPUTS)).count(), "count")
     assert len(sizes) > 2 and max(sizes) <= 400

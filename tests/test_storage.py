@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterworks.domain import DEFAULT_DEVICE
-from meterworks.errors import MissingInputError
+from meterworks.errors import ConcurrentWriteError, MissingInputError
 from meterworks.jobs.reporting import read_report
 from meterworks.jobs.store import export_csv, merge, upload
 from meterworks.sources.processed import read_processed, write_processed
@@ -51,6 +51,19 @@ def test_a_stopped_write_changes_nothing_and_a_replayed_one_counts_once(spark, t
     assert column(table.read(), "id") == [0, 1, 5, 5, 5]
 
 
+def test_a_write_that_was_overtaken_gives_up(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(1))
+
+    def another_job_appends():
+        Table(spark, str(tmp_path)).append(spark.range(1, 2))
+        return {}
+
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(table.read(), notes=another_job_appends)
+    assert column(table.read(), "id") == [0, 1]
+
+
 def test_the_processed_dataset_is_in_time_order_and_skips_months(spark, history, tmp_path):
     assert_same_table(write_processed(history.orderBy(F.rand(1)), str(tmp_path)), history)
     for path in tmp_path.rglob("*.parquet"):

@@ -63,8 +63,8 @@ class Vocabulary:
         return cls(scores, any(map(model.is_byte, ids)))
 
 
-class _Counter:
-    """What a task needs to count with. Spaces stand for themselves in its pieces."""
+class TokenCounter:
+    """Counts the tokens of blocks of texts in which spaces stand for themselves."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._scores = {p.replace(SPACE_MARK, " "): s for p, s in vocabulary.scores.items()}
@@ -107,8 +107,8 @@ class _Counter:
                 shortest = length
                 end, (length, score) = next(matches, none_left)
             if shortest != 1 and (total := scores[-1] + self._unknown_score) > best:
-                opens_run = last_unknown != position - 1
-                added = len(character.encode()) if self._byte_fallback else opens_run
+                n_bytes = len(character.replace(" ", SPACE_MARK).encode())
+                added = n_bytes if self._byte_fallback else last_unknown != position - 1
                 best, count, last_unknown = total, counts[-1] + added, position
             scores.append(best)
             counts.append(count)
@@ -141,4 +141,4 @@ def count_tokens(text: Column | str, vocabulary: Vocabulary) -> Column:
     """
     spaced = F.concat(F.lit(" "), F.replace(text, F.lit(SPACE_MARK), F.lit(" ")))
     prepared = F.when(F.octet_length(text) > 0, spaced)
-    return map_texts(prepared, _Counter(vocabulary), "long", BLOCK_BYTES)
+    return map_texts(prepared, TokenCounter(vocabulary), "long", BLOCK_BYTES)

@@ -8,12 +8,21 @@ A data folder holds these Parquet tables: ``documents`` (doc_id, text, lang, sou
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.llm.decontamination import contamination
 from meterworks.llm.examples import held_out
 from meterworks.llm.language import LanguageIdentifier
+from meterworks.llm.minmax_hash import MinMaxHash
+from meterworks.llm.mixing import plan_mix, repeating
+from meterworks.llm.near_duplicates import near_duplicates
+from meterworks.llm.phrase_index import PhraseIndex
 from meterworks.llm.quality import QualityClassifier
+from meterworks.llm.sharding import ShardSet, row_size
+from meterworks.llm.site_templates import main_text
 from meterworks.llm.token_counts import Vocabulary, count_tokens
 from meterworks.llm.toxicity import ToxicityModel
+from meterworks.llm.vector_join import similar_vectors
 from meterworks.plans.spreading import spread_rows
+from meterworks.plans.workspace import work_folder
 from meterworks.sources.tables import table_path
 
 DECISION_SCORE = 0.7
@@ -23,6 +32,13 @@ TOXICITY_FOLD = (3, 1)
 QUALITY_FOLD = (4, 2)
 LANGUAGE_FOLD = (4, 2)
 
+# The mix is 1.5 times the corpus, and takes no source more than twice.
+SOURCE_WEIGHTS = repeating((5, 2, 1))
+MIX_EPOCHS = 1.5
+MAX_EPOCHS = 2
+
+N_SHARDS = 40
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
@@ -84,3 +100,62 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("found.lang").alias("lang_pred"),
         "found.score",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linked by 80% overlap of word pairs, and whether it is the first."""
+    docs = spread_rows(read(spark, data_dir, "documents"))
+    return near_duplicates(docs, MinMaxHash(shingle_words=2))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text and its length, and how much text its site's template held."""
+    return main_text(spread_rows(read(spark, data_dir, "pages"))).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_chars"
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the training mix takes from each document, and its source's target."""
+    docs = spread_rows(read(spark, data_dir, "documents"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan_mix(docs, SOURCE_WEIGHTS, MIX_EPOCHS, MAX_EPOCHS).select(
+        "doc_id", "size", "source_size", "target", taken, "source", "copies"
+    )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its group, and whether it is the first."""
+    return similar_vectors(read(spark, data_dir, "embeddings"))
+
+
+def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot, as read back from 40 shards of near-equal bytes."""
+    docs = read(spark, data_dir, "documents")
+    return (
+        ShardSet.write(docs, work_folder(spark, "shards"), N_SHARDS)
+        .read()
+        .select(
+            "doc_id",
+            row_size("text").alias("size"),
+            F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+            F.lit("bytes").alias("law"),
+            "shard",
+            "slot",
+            F.lit(None).cast("int").alias("grown_shard"),
+        )
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word quotes, and of which benchmark items."""
+    index = PhraseIndex.build(spread_rows(read(spark, data_dir, "documents")))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return contamination(index, read(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -49,7 +49,8 @@ class Texts:
         apart = ~(before & after)
         apart[self.offsets] = True
         starts, ends = np.flatnonzero(after & apart), np.flatnonzero(before & apart)
-        return Words(self.data.lower(), starts, ends - starts, np.searchsorted(starts, self.offsets))
+        per_text = np.searchsorted(starts, self.offsets)
+        return Words(self.data.lower(), starts, ends - starts, per_text)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Jobs on the live store: bulk inserts, CSV exports, and merging into the processed dataset."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +30,16 @@ def upload(uploads: DataFrame, store_path: str, report: str) -> int:
     """
     spark = uploads.sparkSession
     store = ReadingStore(spark, store_path).create()
-    if uploads.isEmpty():
+    lowest, highest = uploads.agg(F.min("upload_id"), F.max("upload_id")).first()
+    if lowest is None:
         return 0
     refused = checkpoint(intake.incomplete_batches(uploads))
     Report(refused_batches=lambda: refused).save(spark, report)
     complete = lookup(uploads, refused.select("batch_id"), "batch_id", ["upload_id"], "anti")
-    new = complete.join(store.read().select("upload_id"), "upload_id", "anti")
-    written = store.insert(intake.with_upload_defaults(new))
+    # Parquet's statistics let this skip every file that holds only other uploads.
+    stored = store.read().where(F.col("upload_id").between(lowest, highest)).select("upload_id")
+    new = complete if stored.isEmpty() else checkpoint(complete.join(stored, "upload_id", "anti"))
+    written = store.insert(intake.with_upload_defaults(new), arrival=["upload_id"])
     log.info("Inserted %d readings into %s.", written, store_path)
     return written
 
@@ -54,13 +58,16 @@ def save_sample(raw: DataFrame, path: str, n: int = 500) -> DataFrame:
     return read_csv_dataset(raw.sparkSession, path, SAMPLE_SCHEMA)
 
 
-def merge(stored: DataFrame, processed: str, report: str) -> DataFrame:
+def merge(
+    stored: DataFrame, processed: str, report: str, precedence: Sequence[str] = ("reading_id",)
+) -> DataFrame:
     """Append the stored readings that the processed dataset lacks, and return it with ``origin``.
 
-    Only the months that the store spans are read, and no existing row is rewritten.
+    Of repeated readings, the first by ``precedence`` counts. Only the months that the store spans
+    are read, and no existing row is rewritten.
     """
     spark = stored.sparkSession
     history = read_processed(spark, processed, *stored.agg(F.min("ts"), F.max("ts")).first())
-    candidates = materialize(intake.merge_candidates(history, stored), "merge-candidates")
+    candidates = materialize(intake.merge_candidates(history, stored, precedence), "candidates")
     Report(merge=lambda: intake.merge_report(stored, candidates)).save(spark, report)
     return append_processed(intake.additions(candidates), processed).fillna("history", "origin")

@@ -1,5 +1,7 @@
 """Rules for letting readings into the live store, and from there into the processed dataset."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,17 +41,25 @@ def with_upload_defaults(uploads: DataFrame) -> DataFrame:
     )
 
 
-def merge_candidates(history: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first stored reading of each meter and time, with its ``copies`` and ``is_present``."""
+def merge_candidates(
+    history: DataFrame, stored: DataFrame, precedence: Sequence[str] = ("reading_id",)
+) -> DataFrame:
+    """The first stored reading of each meter and time, with its ``copies`` and ``is_present``.
+
+    Its ``origin`` is ``feed`` if a message brought it, and otherwise ``store``.
+    """
     present = history.select("device_id", "ts", F.lit(True).alias("is_present"))
-    first = keep_first(stored.select("reading_id", *READING_COLUMNS), ["reading_id"])
+    streamed = F.isnotnull("message_id") if "message_id" in stored.columns else F.lit(False)
+    rows = stored.select(*precedence, *READING_COLUMNS, streamed.alias("streamed"))
+    origin = F.when(F.col("streamed"), "feed").otherwise("store")
+    first = keep_first(rows, precedence).withColumn("origin", origin)
     return first.join(present, ["device_id", "ts"], "left").fillna(False, "is_present")
 
 
 def additions(candidates: DataFrame) -> DataFrame:
-    """The candidates that the history lacks, cleaned, and marked with their ``origin``."""
+    """The candidates that the history lacks, cleaned, with their ``origin``."""
     cleaned = recompute_power(clip_to_bands(candidates.where(~F.col("is_present"))))
-    return cleaned.select(*READING_COLUMNS, F.lit("store").alias("origin"))
+    return cleaned.select(*READING_COLUMNS, "origin")
 
 
 def merge_report(stored: DataFrame, candidates: DataFrame) -> DataFrame:

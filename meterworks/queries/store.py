@@ -56,7 +56,7 @@ def readings_between(
 def clear_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows clearing a copy of the store removes, and how many are left."""
     store = ReadingStore(spark, work_folder(spark, "store"))
-    store.insert(_stored(spark, data_dir))
+    store.insert(_stored(spark, data_dir), arrival=["reading_id"])
     removed = F.lit(store.clear()).cast("bigint")
     return store.read().agg(removed.alias("rows_removed"), F.count("*").alias("rows_left"))
 

@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,12 @@ class Files:
         finally:
             stream.close()
 
+    def publish_json(self, path: str, content: dict) -> bool:
+        """Let a JSON file appear whole, unless there is one already. Returns whether it did."""
+        (system, location), draft = self._resolve(path), f"{path}.{uuid.uuid4().hex}.draft"
+        self.write_json(draft, content)
+        return not system.exists(location) and system.rename(self._path(draft), location)
+
     def read_json(self, path: str) -> dict:
         """The content of a small JSON file."""
         system, location = self._resolve(path)

@@ -1,12 +1,16 @@
 """The live store: every reading that was uploaded or streamed in, as it came."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.domain import MEASURES, READING_COLUMNS
 from meterworks.errors import MissingInputError, require_columns
 from meterworks.functions.clock import Moment
-from meterworks.sources.versions import Table
+from meterworks.plans.segments import Segments
+from meterworks.plans.series import numbered
+from meterworks.sources.versions import Batch, Table
 
 STORE_TYPES = {
     "reading_id": "bigint",
@@ -25,16 +29,6 @@ STORE_TYPES = {
 }
 
 
-def _row_slot() -> Column:
-    """A number that is unique within one write, without a shuffle.
-
-    It is ``monotonically_increasing_id`` with the partition in the low bits. That keeps the
-    numbers of a small write small, so that frequent inserts do not use up the ids.
-    """
-    row_in_partition = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return row_in_partition * 2**22 + F.spark_partition_id()
-
-
 class ReadingStore:
     """A table of readings in which each insert or clearing takes effect wholly or not at all."""
 
@@ -62,23 +56,31 @@ class ReadingStore:
         """The number of stored rows."""
         return self.read().count()
 
-    def insert(self, readings: DataFrame, label: str | None = None) -> int:
+    def insert(
+        self,
+        readings: DataFrame,
+        batch: Batch | None = None,
+        arrival: Sequence[str] = READING_COLUMNS,
+    ) -> int:
         """Append readings and return how many were written.
 
-        Each gets the insert time, and an id above those of all earlier inserts. An insert under
-        a ``label`` that was used before is a replay and writes nothing.
+        Each gets the insert time and the next id, in the order of the ``arrival`` columns.
+        A ``batch`` that went in before is a replay and writes nothing.
         """
         require_columns(readings, READING_COLUMNS, "the readings table")
+        if batch and self._table.has(batch):
+            return 0
         first_id = self._table.notes()["next_id"] if self.exists() else 1
         given = {name: F.col(name) for name in readings.columns}
-        given |= {"reading_id": first_id + _row_slot(), "created_at": F.localtimestamp()}
+        given |= {"reading_id": first_id - 1 + F.col("position"), "created_at": F.localtimestamp()}
+        in_order = numbered(readings, Segments.of(readings, [], F.struct(*arrival)))
         written = Observation()
-        rows = self._in_store_layout(readings, given).observe(
+        rows = self._in_store_layout(in_order, given).observe(
             written,
             F.count("*").alias("rows"),
             F.coalesce(F.max("reading_id") + 1, F.lit(first_id)).alias("next_id"),
         )
-        added = self._table.append(rows, label, lambda: written.get)
+        added = self._table.append(rows, batch, lambda: written.get)
         return written.get["rows"] if added else 0
 
     def clear(self) -> int:

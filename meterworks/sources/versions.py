@@ -1,15 +1,17 @@
 """Outputs that appear wholly or not at all.
 
-Every write goes to a folder of its own and ends with a marker file. Readers look only at marked
-folders, so a job that stops half way changes nothing, and a rerun takes effect the moment it
-finishes. Nothing is ever deleted here: superseded folders are left to the storage's retention
-rules. An output has one writer at a time. There is no lock, but a table write that sees it was
-overtaken gives up.
+Every write goes to a folder of its own and ends with a small file that commits it. Readers look
+only at committed folders, so a job that stops half way changes nothing, and a rerun takes effect
+the moment it finishes. Nothing is ever deleted here: ``superseded`` lists what may go. An output
+has one writer at a time. There is no lock, but a table write that was overtaken gives up.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +22,23 @@ from meterworks.functions.clock import Moment, moment
 from meterworks.sources.files import Files, literal_path
 
 MARKER = "_COMPLETE"
-NOTES = "_notes.json"
+LOG = "_log"
 MONTH = "reading_month"
 
 
-def _next_folder(files: Files, parent: str, prefix: str, label: str | None = None) -> str:
-    """A new folder name that sorts after all earlier ones, finished or not."""
-    names = [path.rpartition("/")[2] for path in files.find(parent, f"{prefix}[0-9]*-*")]
-    number = max((int(name.removeprefix(prefix).partition("-")[0]) for name in names), default=0)
-    pieces = [f"{prefix}{number + 1:08d}", label, uuid.uuid4().hex[:8]]
-    return f"{parent}/{'-'.join(filter(None, pieces))}"
+class Batch(NamedTuple):
+    """A micro-batch: the stream that it belongs to, and its rising number in that stream."""
+
+    stream: str
+    number: int
+
+
+def _name(prefix: str, number: int) -> str:
+    return f"{prefix}{number:08d}-{uuid.uuid4().hex[:8]}"
+
+
+def _number(folder: str) -> int:
+    return int(re.search(r"(\d+)-\w+$", folder)[1])
 
 
 class Versions:
@@ -47,7 +56,8 @@ class Versions:
     @contextmanager
     def publish(self) -> Iterator[str]:
         """A new folder to write into. It becomes the output if the block ends without an error."""
-        folder = _next_folder(self._files, self.root, "run-")
+        earlier = map(_number, self._files.find(self.root, "run-[0-9]*-*"))
+        folder = f"{self.root}/{_name('run-', max(earlier, default=0) + 1)}"
         yield folder
         self._files.write_json(f"{folder}/{MARKER}", {})
 
@@ -59,18 +69,18 @@ def _month_of(ts: Column) -> Column:
 class Table:
     """Parquet rows below ``root``: the newest full write, and what has been appended to it.
 
-    With ``by_month``, readings are kept in one folder per month of ``ts``, and each file is in
-    time order per meter.
+    Each write is committed by the next numbered entry of a log. The newest entry says all that
+    a writer needs, so an append costs the same however many came before it. With ``by_month``,
+    readings are kept in one folder per month of ``ts``, and each file is in time order per meter.
     """
 
     def __init__(self, spark: SparkSession, root: str, by_month: bool = False):
         self.spark, self.root, self.by_month = spark, root, by_month
-        self._files = Files(spark)
-        self._versions = Versions(spark, root)
+        self._files, self._seen = Files(spark), 0
 
     def exists(self) -> bool:
         """Whether a write has ever finished."""
-        return self._versions.latest() is not None
+        return self._newest() > 0
 
     def was_begun(self) -> bool:
         """Whether a write has ever started."""
@@ -78,69 +88,118 @@ class Table:
 
     def replace(self, df: DataFrame, notes: Callable[[], dict] = dict) -> None:
         """Make ``df`` the table's whole content. ``notes`` is called after the rows are written."""
-        with self._versions.publish() as version:
-            self._write(df, version, None, notes)
+        self._write(df, None, notes, afresh=True)
 
     def append(
-        self, df: DataFrame, label: str | None = None, notes: Callable[[], dict] = dict
+        self, df: DataFrame, batch: Batch | None = None, notes: Callable[[], dict] = dict
     ) -> bool:
-        """Add ``df``, unless rows with this label went in before. Returns whether it was added.
+        """Add ``df``, unless it is a ``batch`` that went in before. Returns whether it was added.
 
         The table takes on the columns of ``df``. In older rows, new columns are null.
         """
-        if label and self.has(label):
+        if batch and self.has(batch):
             return False
-        if version := self._versions.latest():
-            self._write(df, version, label, notes)
-        else:
-            with self._versions.publish() as version:
-                self._write(df, version, label, notes)
+        self._write(df, batch, notes, afresh=not self.exists())
         return True
 
-    def has(self, label: str) -> bool:
-        """Whether an append with this label has finished, also before the last ``replace``."""
-        markers = self._files.find(self.root, f"run-*/part=????????-{label}-????????/{MARKER}")
-        return any(self._files.exists(f"{m.rsplit('/', 2)[0]}/{MARKER}") for m in markers)
+    def has(self, batch: Batch) -> bool:
+        """Whether this batch has been appended, also before the last ``replace``."""
+        return self.exists() and self._head()["batches"].get(batch.stream, -1) >= batch.number
+
+    def n_parts(self) -> int:
+        """The last full write and the appends since, counted."""
+        return self._head()["n_parts"]
 
     def parts(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        version = self._versions.latest()
-        if version is None:
-            raise MissingInputError("table", self.root)
-        return [m.rpartition("/")[0] for m in self._files.find(version, f"part=*/{MARKER}")]
+        head, parts = self._head(), []
+        found = self._files.find(f"{self.root}/{head['run']}", "part=*")
+        for number, attempts in groupby(found, _number):
+            if number <= head["number"]:
+                first, *retries = attempts
+                run = first.rpartition("/")[0]
+                parts.append(f"{run}/{self._entry(number)['part']}" if retries else first)
+        return parts
 
     def notes(self) -> dict:
         """What the latest write noted down."""
-        return self._files.read_json(f"{self.parts()[-1]}/{NOTES}")
+        return self._head()["notes"]
 
     def read(self, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
         """The rows. In a table kept by month, months outside ``start`` to ``end`` are skipped."""
+        month, wanted = F.col(MONTH).cast("int"), F.lit(True)
+        if start is not None:
+            wanted &= month >= _month_of(moment(start))
+        if end is not None:
+            wanted &= month <= _month_of(moment(end))
+        return self._scan(self.parts(), wanted)
+
+    def read_by_change(self) -> tuple[DataFrame | None, DataFrame]:
+        """The rows of the months that no append has touched, if kept by month, and all others."""
         parts = self.parts()
-        schema = StructType.fromJson(self._files.read_json(f"{parts[-1]}/{NOTES}")["schema"])
+        folders = self._files.find(parts[0].rpartition("/")[0], f"part=*/{MONTH}=*")
+        if not folders:
+            return None, self._scan(parts, F.lit(True))
+        months = {path.rpartition("=")[2] for path in folders if not path.startswith(parts[0])}
+        touched = F.col(MONTH).cast("string").isin(*months) | F.isnull(MONTH)
+        return self._scan(parts[:1], ~touched), self._scan(parts, touched)
+
+    def _scan(self, parts: list[str], months: Column) -> DataFrame:
+        schema = StructType.fromJson(self._head()["schema"])
         reader = self.spark.read.schema(schema).option("basePath", parts[0].rpartition("/")[0])
         rows = reader.parquet(*map(literal_path, parts))
-        if MONTH in rows.columns:
-            month = F.col(MONTH).cast("int")
-            if start is not None:
-                rows = rows.where(month >= _month_of(moment(start)))
-            if end is not None:
-                rows = rows.where(month <= _month_of(moment(end)))
-        return rows.select(*schema.names)
+        return (rows.where(months) if MONTH in rows.columns else rows).select(*schema.names)
 
-    def _newest_part(self) -> str | None:
-        return self.parts()[-1] if self.exists() else None
+    def _entry_path(self, number: int) -> str:
+        return f"{self.root}/{LOG}/{number:08d}.json"
+
+    def _entry(self, number: int) -> dict:
+        return self._files.read_json(self._entry_path(number))
+
+    def _newest(self) -> int:
+        """The number of the newest entry, found by probing on from the last one seen."""
+        leap = 1
+        while leap:
+            found = self._files.exists(self._entry_path(self._seen + leap))
+            self._seen, leap = (self._seen + leap, leap * 2) if found else (self._seen, leap // 2)
+        return self._seen
+
+    def _head(self) -> dict:
+        if not self.exists():
+            raise MissingInputError("table", self.root)
+        return self._entry(self._seen)
 
     def _write(
-        self, df: DataFrame, version: str, label: str | None, notes: Callable[[], dict]
+        self, df: DataFrame, batch: Batch | None, notes: Callable[[], dict], afresh: bool
     ) -> None:
-        folder, found = _next_folder(self._files, version, "part=", label), self._newest_part()
+        head = self._head() if self.exists() else {"number": 0, "batches": {}}
+        number = head["number"] + 1
+        run, part = _name("run-", number) if afresh else head["run"], _name("part=", number)
         if self.by_month:
             monthly = df.withColumn(MONTH, _month_of(F.col("ts")))
             in_order = monthly.sortWithinPartitions(MONTH, "device_id", "ts")
-            in_order.write.parquet(folder, partitionBy=MONTH)
+            in_order.write.parquet(f"{self.root}/{run}/{part}", partitionBy=MONTH)
         else:
-            df.write.parquet(folder)
-        self._files.write_json(f"{folder}/{NOTES}", notes() | {"schema": df.schema.jsonValue()})
-        if self._newest_part() != found:
+            df.write.parquet(f"{self.root}/{run}/{part}")
+        entry = {
+            "number": number,
+            "run": run,
+            "part": part,
+            "n_parts": 1 if afresh else head["n_parts"] + 1,
+            "batches": head["batches"] | dict([batch] if batch else []),
+            "notes": notes(),
+            "schema": df.schema.jsonValue(),
+        }
+        if not self._files.publish_json(self._entry_path(number), entry):
             raise ConcurrentWriteError(f"Another job wrote to {self.root} meanwhile. Run again.")
-        self._files.write_json(f"{folder}/{MARKER}", {})
+
+
+def superseded(spark: SparkSession, root: str) -> list[str]:
+    """The folders of an output that a later write has replaced.
+
+    Once no job is reading them, they can be deleted. A table still knows a replayed batch then.
+    """
+    table = Table(spark, root)
+    current = table.parts()[0] if table.exists() else Versions(spark, root).latest()
+    runs = Files(spark).find(root, "run-[0-9]*-*")
+    return [run for run in runs if current and _number(run) < _number(current)]

@@ -8,23 +8,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterworks.errors import MissingInputError
 from meterworks.sources.files import Files, literal_path
+from meterworks.sources.versions import Batch
 
 MESSAGE_SCHEMA = "message_id bigint, topic string, received_at timestamp_ntz, payload string"
 
-# A sink gets a micro-batch, its number, and a label that is the same if the batch is replayed.
-Sink = Callable[[DataFrame, int, str], None]
+BATCH_BYTES = 1 << 30
 
+# A sink gets the rows of a micro-batch and its identity, which is the same if it is replayed.
+Sink = Callable[[DataFrame, Batch], None]
 
-def subscribe(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+
+def subscribe(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The messages that the broker's receiver drops at ``path`` as Parquet, as a stream.
 
+    A backlog is cut into batches of at most ``batch_bytes``, or of one file if that is larger.
     The jobs take any stream with ``MESSAGE_SCHEMA``, so a Kafka topic can stand in for this.
     """
     if not Files(spark).exists(path):
         raise MissingInputError("message feed", path)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limits = {"maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes}
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**limits)
     # The file source accepts a single file only as a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     messages = reader.parquet(f"{literal_path(parent)}{slash}{{{literal_path(name)}}}")
@@ -41,22 +44,20 @@ class FeedJob(ABC):
         self.spark, self.folder = spark, folder
 
     @abstractmethod
-    def start(self, messages: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start the job's queries: with a batch ``every`` so often, or else until caught up."""
+    def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start the job's query: with a batch ``every`` so often, or else until caught up."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
     def run(self, messages: DataFrame, every: str | None = None) -> None:
-        """Start the job and wait for its end. If one of its queries fails, all are stopped."""
-        queries = self.start(messages, every)
+        """Start the job and wait for its end."""
+        query = self.start(messages, every)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                continue
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
         """Process all messages that have arrived, stop, and return the result."""
@@ -66,9 +67,9 @@ class FeedJob(ABC):
     def _write(self, stream: DataFrame, sink: Sink, every: str | None) -> StreamingQuery:
         checkpoint = f"{self.folder}/checkpoint"
 
-        def write_batch(batch: DataFrame, number: int) -> None:
+        def write_batch(rows: DataFrame, number: int) -> None:
             query_id = Files(self.spark).read_json(f"{checkpoint}/metadata")["id"]
-            sink(batch, number, f"{query_id}-{number}")
+            sink(rows, Batch(query_id, number))
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

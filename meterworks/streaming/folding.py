@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterworks.sources.files import Files
-from meterworks.sources.versions import Table
+from meterworks.sources.versions import Batch, Table
 from meterworks.streaming.feed import FeedJob
 
-# After every so many appends, the table is checked for whether rewriting it pays.
-APPENDS_PER_CHECK = 16
+# After so many appends, and whenever they double, the table is checked for whether rewriting pays.
+FIRST_CHECK = 16
 
 
 class FoldingJob(FeedJob):
@@ -20,11 +20,14 @@ class FoldingJob(FeedJob):
 
     A batch costs only as much as its own rows. The table is rewritten in folded form when the
     appends have outgrown it, so that each row is rewritten a bounded number of times on average.
+    If rows of different months of ``ts`` never merge, only months with appends are folded.
     """
 
+    by_month: ClassVar[bool] = False
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = Table(spark, f"{folder}/table")
+        self.table = Table(spark, f"{folder}/table", self.by_month)
 
     @abstractmethod
     def updates(self, messages: DataFrame) -> DataFrame:
@@ -42,22 +45,25 @@ class FoldingJob(FeedJob):
         """The result as readers see it."""
         return folded
 
-    def start(self, messages: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        return [self._write(self.updates(messages), self._absorb, every)]
+    def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        return self._write(self.updates(messages), self._absorb, every)
 
     def read(self) -> DataFrame:
-        rows = self.table.read()
-        return self.present(self.fold(rows) if len(self.table.parts()) > 1 else rows)
+        return self.present(self._folded() if self.table.n_parts() > 1 else self.table.read())
+
+    def _folded(self) -> DataFrame:
+        settled, changed = self.table.read_by_change()
+        return self.fold(changed) if settled is None else self.fold(changed).unionByName(settled)
 
-    def _absorb(self, batch: DataFrame, number: int, label: str) -> None:
-        if not self.table.append(self.partial(batch, number), label):
+    def _absorb(self, rows: DataFrame, batch: Batch) -> None:
+        if not self.table.append(self.partial(rows, batch.number), batch):
             # A replayed batch must still be computed, or Spark cannot commit its state.
-            batch.write.format("noop").mode("append").save()
-        first, *later = self.table.parts()
-        if later and len(later) % APPENDS_PER_CHECK == 0:
-            files = Files(self.spark)
+            rows.write.format("noop").mode("append").save()
+        n_appends = self.table.n_parts() - 1
+        if n_appends >= FIRST_CHECK and n_appends.bit_count() == 1:
+            files, first = Files(self.spark), self.table.parts()[0]
             if files.size(first.rpartition("/")[0]) >= 2 * files.size(first):
-                self.table.replace(self.fold(self.table.read()))
+                self.table.replace(self._folded())
 
 
 class ReplacingJob(FoldingJob):

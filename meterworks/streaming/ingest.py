@@ -1,6 +1,7 @@
 """Storing the feed: good readings in the live store, bad messages in a dead-letter table."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterworks.functions.clock import whole_seconds
 from meterworks.models.detector import Detector
 from meterworks.sources.store import ReadingStore
-from meterworks.sources.versions import Table
+from meterworks.sources.versions import Batch, Table
 from meterworks.streaming.feed import FeedJob
 from meterworks.streaming.folding import ReplacingJob
 from meterworks.streaming.messages import ARRIVAL, accepted, inspect_messages, rejected
@@ -35,26 +36,32 @@ class Ingest(FeedJob):
         self.dead_letters = Table(spark, f"{folder}/rejects")
         self.detector = detector
 
-    def start(self, messages: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        return [self._write(messages, self._route, every)]
+    def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        return self._write(messages, self.route, every)
 
     def read(self) -> DataFrame:
         return self.store.read()
 
-    def _route(self, messages: DataFrame, number: int, label: str) -> None:
+    def route(
+        self, messages: DataFrame, batch: Batch, then: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Store one micro-batch. ``then`` gets its readings without parsing or scoring again."""
         bad_payload = F.when(F.isnotnull("reason"), F.col("payload"))
         inspected = inspect_messages(messages).withColumn("payload", bad_payload).persist()
+        readings = accepted(inspected)
+        if self.detector:
+            readings = self.detector.label(readings).persist()
         try:
-            readings = accepted(inspected)
-            if self.detector:
-                readings = self.detector.label(readings)
-            n_good = self.store.insert(readings, label)
+            n_good = self.store.insert(readings, batch, ARRIVAL)
             set_aside = Observation()
             bad = rejected(inspected).observe(set_aside, F.count("*").alias("rows"))
-            if self.dead_letters.append(bad, label):
+            if self.dead_letters.append(bad, batch):
                 n_bad = set_aside.get["rows"]
-                log.info("Batch %d: %d readings stored, %d rejected.", number, n_good, n_bad)
+                log.info("Batch %d: %d readings stored, %d rejected.", batch.number, n_good, n_bad)
+            if then:
+                then(readings)
         finally:
+            readings.unpersist()
             inspected.unpersist()
 
 

@@ -1,39 +1,35 @@
-"""Per-meter figures that the models keep current as readings arrive. The streams never train."""
+"""Per-meter figures that the models keep current as readings arrive. The streams never train.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Each job's table holds the last few readings of every meter, and its figures follow from those.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from meterworks.domain import ANOMALY, DEFAULT_TARIFF, NORMAL, NOT_SCORED
-from meterworks.functions.clock import from_micros, to_micros
+from meterworks.domain import ANOMALY, DEFAULT_TARIFF, NOT_SCORED
 from meterworks.models.base import LoadModel
 from meterworks.models.detector import Detector
-from meterworks.models.forecasting import continue_series
+from meterworks.models.forecasting import forecast
+from meterworks.operators.cleaning import keep_first
 from meterworks.operators.cost import estimate_cost
 from meterworks.operators.features import WARM_UP
+from meterworks.plans.series import last_rows
 from meterworks.sources.store import ReadingStore
-from meterworks.streaming.folding import ReplacingJob
+from meterworks.sources.versions import Batch
+from meterworks.streaming.folding import FoldingJob
 from meterworks.streaming.ingest import Ingest
 from meterworks.streaming.messages import ARRIVAL, accepted, inspect_messages
-from meterworks.streaming.tails import running_tail
 from meterworks.streaming.views import BUFFER_READINGS
 
-# The state holds a status as its index in here.
-STATUSES = [NORMAL, ANOMALY, NOT_SCORED]
-
-
-def _last(array: str) -> Column:
-    return F.element_at(array, -1)
 
-
-class LiveMonitor(ReplacingJob):
+class LiveMonitor(FoldingJob):
     """Store each reading with its status, and keep the totals of each meter's latest readings.
 
     Without a ``detector``, readings pass unscored.
     """
 
-    key = "device_id"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -47,57 +43,48 @@ class LiveMonitor(ReplacingJob):
         self.ingest = Ingest(spark, f"{folder}/ingest", store, detector)
         self.detector, self.tariff, self.size = detector, tariff, size
 
-    def start(self, messages: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        return super().start(messages, every) + self.ingest.start(messages, every)
-
     def updates(self, messages: DataFrame) -> DataFrame:
-        readings, status = accepted(inspect_messages(messages)), F.lit(STATUSES.index(NOT_SCORED))
-        if self.detector:
-            readings, status = self.detector.label(readings), F.col("is_anomaly").cast("int")
-        rows = readings.select(
-            "device_id",
-            to_micros("received_at").alias("received_at"),
-            "message_id",
-            "active_power",
-            "energy",
-            status.alias("status"),
+        return messages
+
+    def partial(self, batch: DataFrame, number: int) -> DataFrame:
+        status = F.col("anomaly_status") if self.detector else F.lit(NOT_SCORED)
+        return self.fold(
+            batch.select("device_id", *ARRIVAL, "active_power", "energy", status.alias("status"))
         )
-        energy = F.aggregate("energy", F.lit(0.0), lambda total, kwh: total + kwh)
-        abnormal = F.filter("status", lambda index: index == STATUSES.index(ANOMALY))
-        return running_tail(rows, ARRIVAL, self.size).select(
-            "device_id",
-            F.size("energy").cast("bigint").alias("n_readings"),
-            energy.alias("energy_kwh"),
-            estimate_cost(energy, F.lit(self.tariff)).alias("estimated_cost"),
-            F.size(abnormal).cast("bigint").alias("abnormal_count"),
-            _last("message_id").alias("latest_message_id"),
-            _last("active_power").alias("latest_power_w"),
-            F.get(F.lit(STATUSES), _last("status")).alias("latest_status"),
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return last_rows(rows, ["device_id"], ARRIVAL, self.size)
+
+    def present(self, folded: DataFrame) -> DataFrame:
+        latest = F.max(F.struct(*ARRIVAL, "active_power", "status"))
+        return folded.groupBy("device_id").agg(
+            F.count("*").alias("n_readings"),
+            F.sum("energy").alias("energy_kwh"),
+            estimate_cost(F.sum("energy"), F.lit(self.tariff)).alias("estimated_cost"),
+            F.count_if(F.col("status") == ANOMALY).alias("abnormal_count"),
+            latest["message_id"].alias("latest_message_id"),
+            latest["active_power"].alias("latest_power_w"),
+            latest["status"].alias("latest_status"),
         )
 
+    def _absorb(self, rows: DataFrame, batch: Batch) -> None:
+        self.ingest.route(rows, batch, then=partial(super()._absorb, batch=batch))
 
-class NextHourForecast(ReplacingJob):
-    """Each live meter's load in the coming hour. A late reading takes its place by its time."""
 
-    key = "device_id"
+class NextHourForecast(FoldingJob):
+    """Each live meter's load in the coming hour. A late reading takes its place by its time."""
 
     def __init__(self, spark: SparkSession, folder: str, model: LoadModel):
         super().__init__(spark, folder)
         self.model = model
 
     def updates(self, messages: DataFrame) -> DataFrame:
-        rows = (
-            accepted(inspect_messages(messages))
-            .where(F.isnotnull("ts"))
-            .select("device_id", "ts", *ARRIVAL, "active_power")
-            .withColumns({name: to_micros(name) for name in ("ts", "received_at")})
-        )
-        return running_tail(rows, ["ts", *ARRIVAL], WARM_UP, distinct=True).select(
-            "device_id",
-            from_micros(_last("ts")).alias("ts"),
-            F.reverse("active_power").alias("recent"),
-        )
+        readings = accepted(inspect_messages(messages))
+        return readings.select("device_id", "ts", *ARRIVAL, "active_power")
 
-    def partial(self, batch: DataFrame, number: int) -> DataFrame:
-        coming = continue_series(self.model, batch, horizon=1)
-        return super().partial(coming.drop("step").withColumnRenamed("ts", "next_ts"), number)
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return last_rows(keep_first(rows, ARRIVAL).drop("copies"), ["device_id"], ["ts"], WARM_UP)
+
+    def present(self, folded: DataFrame) -> DataFrame:
+        coming = forecast(self.model, folded, horizon=1)
+        return coming.drop("step").withColumnRenamed("ts", "next_ts")

@@ -21,6 +21,8 @@ BUFFER_READINGS = 200
 class DistinctReadings(FoldingJob):
     """One reading per meter and time: the first to arrive, however late it or its repeats are."""
 
+    by_month = True
+
     def updates(self, messages: DataFrame) -> DataFrame:
         return accepted(inspect_messages(messages))
 
@@ -35,13 +37,15 @@ class DistinctReadings(FoldingJob):
 class HourlyEnergy(FoldingJob):
     """Energy and power per meter and clock hour. Every reading counts in its own hour."""
 
+    by_month = True
+
     def updates(self, messages: DataFrame) -> DataFrame:
         return (
             accepted(inspect_messages(messages))
             .where(F.isnotnull("ts"))
             .select(
                 "device_id",
-                hour_start("ts").alias("hour_start"),
+                hour_start("ts").alias("ts"),
                 F.col("energy").alias("energy_kwh"),
                 F.col("active_power").alias("sum_power_w"),
                 F.col("active_power").alias("max_power_w"),
@@ -50,7 +54,7 @@ class HourlyEnergy(FoldingJob):
         )
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("device_id", "hour_start").agg(
+        return rows.groupBy("device_id", "ts").agg(
             F.sum("energy_kwh").alias("energy_kwh"),
             F.sum("sum_power_w").alias("sum_power_w"),
             F.max("max_power_w").alias("max_power_w"),
@@ -60,8 +64,8 @@ class HourlyEnergy(FoldingJob):
     def present(self, folded: DataFrame) -> DataFrame:
         mean = (F.col("sum_power_w") / F.col("samples")).alias("avg_power_w")
         return folded.select(
-            "device_id", "hour_start", "energy_kwh", mean, "max_power_w", "samples"
-        )
+            "device_id", "ts", "energy_kwh", mean, "max_power_w", "samples"
+        ).withColumnRenamed("ts", "hour_start")
 
 
 class LiveBuffer(FoldingJob):

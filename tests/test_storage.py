@@ -1,17 +1,21 @@
+import shutil
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from meterworks.domain import DEFAULT_DEVICE
 from meterworks.errors import ConcurrentWriteError, MissingInputError
 from meterworks.jobs.reporting import read_report
 from meterworks.jobs.store import export_csv, merge, upload
+from meterworks.sources.files import Files
 from meterworks.sources.processed import read_processed, write_processed
 from meterworks.sources.store import ReadingStore
 from meterworks.sources.tables import READING_SCHEMA, read_table
-from meterworks.sources.versions import Table
+from meterworks.sources.versions import Batch, Table, superseded
 from tests.support import (
     AWKWARD_IDS,
     NAN,
@@ -40,17 +44,54 @@ def stored(spark, readings):
 def test_a_stopped_write_changes_nothing_and_a_replayed_one_counts_once(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/table")
     table.replace(spark.range(2))
-    for write in (table.replace, lambda df: table.append(df, "x-1")):
+    for write in (table.replace, lambda df: table.append(df, Batch("x", 1))):
         with pytest.raises(Exception, match="stopped"):
             write(failing(spark.range(9)))
         assert column(table.read(), "id") == [0, 1]
-    added = [table.append(spark.range(5, 6), label) for label in ("x-1", "x-1", "x", "x-11")]
+    batches = [Batch("x", 1), Batch("x", 1), Batch("y", 0), Batch("x", 11)]
+    added = [table.append(spark.range(5, 6), batch) for batch in batches]
     assert added == [True, False, True, True]
     table.replace(table.read())
-    assert not table.append(spark.range(9), "x-1")
+    assert not table.append(spark.range(9), Batch("x", 1))
     assert column(table.read(), "id") == [0, 1, 5, 5, 5]
 
 
+def test_an_append_lists_nothing_and_costs_the_same_however_many_came_before(
+    spark, tmp_path, monkeypatch
+):
+    table, exists, probes = Table(spark, str(tmp_path)), Files.exists, []
+    with monkeypatch.context() as patch:
+        patch.delattr(Files, "find")
+        patch.setattr(Files, "exists", lambda *given: probes.append(number) or exists(*given))
+        patch.setattr(DataFrameWriter, "parquet", lambda *_: None)
+        for number in range(100):
+            table.append(spark.range(1), Batch("feed", number))
+    assert probes.count(99) == probes.count(2)
+    assert Table(spark, str(tmp_path)).n_parts() == 100
+
+
+def test_superseded_folders_can_go_without_breaking_a_replay(spark, tmp_path):
+    store, rows = ReadingStore(spark, f"{tmp_path}/store"), history_of(spark, {"a": [1.0] * 9})
+    store.insert(rows, Batch("feed", 0))
+    assert superseded(spark, store.path) == []
+    store.compact()
+    (old,) = superseded(spark, store.path)
+    shutil.copytree(store.path, tmp_path / "copy", ignore=shutil.ignore_patterns(Path(old).name))
+    without_old = ReadingStore(spark, f"{tmp_path}/copy")
+    assert (without_old.insert(rows, Batch("feed", 0)), without_old.count()) == (0, 9)
+
+
+def test_ids_follow_arrival_so_that_a_merge_keeps_the_first_repeat(spark, tmp_path, any_size):
+    repeats = raw_of(spark, (reading("a", hour(i % 20), 1000 - i) for i in range(100)))
+    for n in (2, 7):
+        store, processed = ReadingStore(spark, f"{tmp_path}/store-{n}"), f"{tmp_path}/dataset-{n}"
+        store.insert(repeats.repartition(n, "active_power"), arrival=["row_id"])
+        assert column(store.read(), "reading_id", "active_power") == list(range(100, 0, -1))
+        write_processed(history_of(spark, {}), processed)
+        merged = merge(store.read(), processed, f"{tmp_path}/report")
+        assert column(merged, "active_power", "ts") == list(range(1000, 980, -1))
+
+
 def test_a_write_that_was_overtaken_gives_up(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(1))
@@ -93,7 +134,8 @@ def test_the_store_gives_rising_ids_and_survives_clearing(spark, tmp_path):
     store, rows = ReadingStore(spark, str(tmp_path)), history_of(spark, {"a": [1.0] * 9})
     schema = store.create().read().schema
     assert store.clear() == 0
-    assert [store.insert(rows, label) for label in ("first", "first", None)] == [9, 0, 9]
+    first = Batch("feed", 0)
+    assert [store.insert(rows, batch) for batch in (first, first, None)] == [9, 0, 9]
     before = store.create().read()
     store.compact()
     assert_same_table(store.read(), before)

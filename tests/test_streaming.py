@@ -57,7 +57,7 @@ def with_mishaps(spark, pieces, feed, tmp_path, monkeypatch):
     def run(make_job):
         for number, piece in enumerate(pieces):
             pq.write_table(piece, f"{feed}/{number}.parquet")
-            job, messages = make_job(spark, f"{tmp_path}/job"), subscribe(spark, feed, 1)
+            job, messages = make_job(spark, f"{tmp_path}/job"), subscribe(spark, feed, batch_bytes=1)
             if number == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                     patch.setattr(Table, "append", append_and_die)
@@ -92,7 +92,7 @@ def test_batches_and_restarts_change_no_result(with_mishaps, data_dir, kind, sql
 
 
 def test_rewriting_the_table_changes_no_result(with_mishaps, data_dir, monkeypatch):
-    monkeypatch.setattr(folding, "APPENDS_PER_CHECK", 1)
+    monkeypatch.setattr(folding, "FIRST_CHECK", 1)
     job = with_mishaps(HourlyEnergy)
     assert len(job.table.parts()) < 3
     assert_same_table(job.read(), run_sql("stream_hourly_energy", data_dir))
@@ -135,7 +135,7 @@ def test_the_live_forecast_equals_the_batch_forecast(spark, with_mishaps, histor
 
 def test_a_running_job_picks_up_messages_as_they_arrive(spark, pieces, feed, tmp_path):
     job = FeedStatus(spark, f"{tmp_path}/job")
-    (query,) = job.start(subscribe(spark, feed), every="100 milliseconds")
+    query = job.start(subscribe(spark, feed), every="100 milliseconds")
     try:
         for number, total in enumerate([100, 400]):
             pq.write_table(pieces[number], tmp_path / "arriving")
@@ -147,6 +147,15 @@ def test_a_running_job_picks_up_messages_as_they_arrive(spark, pieces, feed, tmp
         query.stop()
 
 
+def test_a_backlog_is_cut_into_bounded_batches(spark, pieces, feed, tmp_path):
+    for number in range(4):
+        pq.write_table(pieces[0], f"{feed}/{number}.parquet")
+    job, size = FeedStatus(spark, f"{tmp_path}/job"), (tmp_path / "feed/0.parquet").stat().st_size
+    seen = job.catch_up(subscribe(spark, feed, batch_bytes=2 * size))
+    assert seen.selectExpr("sum(messages_received + messages_rejected)").first()[0] == 400
+    assert job.table.n_parts() == 2
+
+
 def test_a_missing_feed_is_a_clear_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="message feed"):
         subscribe(spark, f"{tmp_path}/absent")

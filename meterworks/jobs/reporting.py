@@ -2,19 +2,18 @@
 
 import logging
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.errors import MissingInputError
+from meterworks.plans.spreading import side_by_side
+from meterworks.plans.workspace import LARGE_ROWS, work_folder
 from meterworks.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
-TABLES_AT_ONCE = 4
-
 
 class Report(Mapping[str, DataFrame]):
     """Tables by name. Each is planned only when it is asked for."""
@@ -37,15 +36,10 @@ class Report(Mapping[str, DataFrame]):
         def write_table(name: str) -> None:
             size = Observation()
             writer = self[name].observe(size, F.count("*").alias("rows")).write
-            # A row may hold a whole forest, so Parquet must not buffer 100 before it looks.
-            writer.option("parquet.page.size.row.check.min", 1).parquet(f"{folder}/{name}")
+            writer.options(**LARGE_ROWS).parquet(f"{folder}/{name}")
             log.info("%s: %d rows in %s", name, size.get["rows"], folder)
 
-        with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
-            # Each table gets a copy of the caller's job group and scheduler pool.
-            writes = [pool.submit(inheritable_thread_target(spark)(write_table), n) for n in self]
-        for write in writes:
-            write.result()
+        side_by_side(spark, (partial(write_table, name) for name in self))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the report at ``path``, all tables at once."""
@@ -63,8 +57,10 @@ def read_report(
     return spark.read.parquet(f"{folder}/{table}")
 
 
-def warn_of(meters: DataFrame, problem: str) -> None:
-    """Log how many meters a result leaves out, if any, and name one of them."""
-    n, example = meters.agg(F.count("*"), F.min("device_id")).first()
-    if n:
-        log.warning("Meters left out for %s: %d, among them %r.", problem, n, example)
+def report_left_out(meters: DataFrame, problem: str, output: str | None = None) -> None:
+    """Save the meters that a result leaves out as the report ``left_out``, and warn of any."""
+    spark = meters.sparkSession
+    output = output or work_folder(spark, "left-out")
+    Report(left_out=lambda: meters).save(spark, output)
+    if n := read_report(spark, output, "left_out").count():
+        log.warning("Meters left out for %s: %d, listed at %s.", problem, n, output)

@@ -8,7 +8,7 @@ from meterworks.functions.numeric import ties_with
 from meterworks.operators.consumption import PERIODS, resample
 from meterworks.operators.profiling import SKETCH_ACCURACY
 from meterworks.plans.quantiles import with_quantile
-from meterworks.plans.spreading import limit_fan_in
+from meterworks.plans.spreading import fewer_sketches
 
 PEAK_QUANTILE = 0.9
 
@@ -78,7 +78,7 @@ def monthly_peak_threshold(history: DataFrame, quantile: float = PEAK_QUANTILE)
     """The fleet's estimated load quantile per month, and exactly what is drawn at or above it."""
     loads = history.select(clock.month_start("ts").alias("month_start"), "active_power", "energy")
     # One row per calendar month, whatever the size of the fleet.
-    months = limit_fan_in(loads).groupBy("month_start").agg(
+    months = fewer_sketches(loads).groupBy("month_start").agg(
         F.count("*").alias("n"),
         F.percentile_approx("active_power", quantile, SKETCH_ACCURACY).alias("threshold_w"),
     )

@@ -12,7 +12,7 @@ from meterworks.functions.numeric import clip, finite, is_finite
 from meterworks.operators.cleaning import with_nulls
 from meterworks.plans.joins import lookup
 from meterworks.plans.quantiles import exact_quantiles
-from meterworks.plans.spreading import by_group_size, limit_fan_in, spread_groups
+from meterworks.plans.spreading import by_group_size, fewer_sketches, spread_groups
 from meterworks.plans.workspace import checkpoint
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -95,7 +95,7 @@ def approximate_quartiles(readings: DataFrame, measures: Sequence[str] = MEASURE
     # An ordinary meter's rows are smaller than its sketches. Only large ones are sketched first.
     meters = sketched(spread_groups(ordinary, "device_id"))
     if large is not None:
-        meters = meters.union(sketched(limit_fan_in(large)))
+        meters = meters.union(sketched(fewer_sketches(large)))
     quartiles = (F.col("found")[i].alias(name) for i, name in enumerate(QUARTILES))
     return (
         meters.select("device_id", F.inline("sketches"))

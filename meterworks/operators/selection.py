@@ -10,8 +10,7 @@ from meterworks.domain import MEASURES, SEED
 from meterworks.functions.clock import Moment, moment
 from meterworks.functions.electrical import at_sensor_precision
 from meterworks.functions.numeric import lot, round_half_even
-from meterworks.plans.series import last_rows
-from meterworks.plans.spreading import limit_fan_in
+from meterworks.plans.series import last_rows, leading_rows
 
 
 def time_slice(readings: DataFrame, start: Moment, end: Moment) -> DataFrame:
@@ -39,7 +38,7 @@ def _with_position(few: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def first_rows(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     """The first ``n`` rows of the whole table, numbered. Nulls come last."""
     ascending = [F.asc_nulls_last(name) for name in order]
-    return _with_position(limit_fan_in(df).orderBy(*ascending).limit(n), [], ascending)
+    return _with_position(leading_rows(df, [], ascending, n), [], ascending)
 
 
 def earliest_readings(readings: DataFrame, n: int = 500) -> DataFrame:
@@ -49,7 +48,7 @@ def earliest_readings(readings: DataFrame, n: int = 500) -> DataFrame:
 
 def recent_readings(stored: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most recent stored readings, oldest first. A null time counts as the oldest."""
-    newest = limit_fan_in(stored).orderBy(F.desc("ts"), F.desc("reading_id")).limit(n)
+    newest = last_rows(stored, [], ["ts", "reading_id"], n)
     return _with_position(newest, [], ["ts", "reading_id"])
 
 

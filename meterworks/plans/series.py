@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterworks.plans.segments import SEGMENT, Segments
-from meterworks.plans.spreading import limit_fan_in
+from meterworks.plans.spreading import FAN_IN, scan_partitions
 
 
 def _all_of(window: WindowSpec) -> WindowSpec:
@@ -88,22 +88,27 @@ def _known_beyond(rows: DataFrame, segments: Segments, columns: Sequence[str]) -
     )
 
 
-def last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
-    """The last ``n`` rows of each group.
+def leading_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of each group, with the input's partitions left as they are.
 
-    Up to ``windowGroupLimitThreshold``, Spark trims every group before the shuffle by itself.
-    For a larger ``n``, each input partition's share of a group is trimmed in a step of its own.
+    Each partition trims its share of a group, which up to ``windowGroupLimitThreshold`` Spark does
+    by itself. If there are more shares than one task should merge, they are trimmed in two steps.
     """
     if n < 1:
         raise ValueError(f"At least one row must be kept, not {n}.")
 
-    def trimmed(rows: DataFrame, *group: str) -> DataFrame:
-        newest_first = Window.partitionBy(*group).orderBy(*(F.desc(name) for name in order))
-        ranked = rows.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") <= n).select(*df.columns)
+    def trimmed(rows: DataFrame, *group: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys, *group).orderBy(*order))
+        return rows.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
 
-    df = limit_fan_in(df)
+    shares = df.withColumn("_share", F.spark_partition_id())
     if n >= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        shares = df.withColumn("_share", F.spark_partition_id())
-        return trimmed(trimmed(shares, *keys, "_share"), *keys)
-    return trimmed(df, *keys)
+        shares = trimmed(shares, "_share")
+    if scan_partitions(df) > FAN_IN:
+        shares = trimmed(shares, F.col("_share") % FAN_IN)
+    return trimmed(shares.drop("_share"))
+
+
+def last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
+    """The last ``n`` rows of each group."""
+    return leading_rows(df, keys, [F.desc(name) for name in order], n)

@@ -1,7 +1,11 @@
 """Dividing rows among tasks so that all cores work and no task gets too much."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,20 @@ from meterworks.plans.workspace import checkpoint
 SHARD = "_shard"
 SHARD_ROWS = 50_000
 
+# One task merges the partial results of about this many others.
+FAN_IN = 1024
+JOBS_AT_ONCE = 4
+
+Result = TypeVar("Result")
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run several actions at a time, so that one's tasks fill the cores that another leaves."""
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        # Each action gets a copy of the caller's job group and scheduler pool.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
 
 def _tasks(spark: SparkSession, tasks_per_core: int) -> int:
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -34,12 +52,21 @@ def spread_groups(df: DataFrame, *keys: str, tasks_per_core: int = 2) -> DataFra
     return df.repartition(_tasks(df.sparkSession, tasks_per_core) + 1, *keys)
 
 
-def limit_fan_in(df: DataFrame) -> DataFrame:
-    """Join partitions, without a shuffle, ahead of a step in which each sends a part to one task.
+def scan_partitions(df: DataFrame) -> int:
+    """About how many partitions the inputs of ``df`` fill, or very many if their size is unknown."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    return size // df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def fewer_sketches(scan: DataFrame) -> DataFrame:
+    """Join the partitions of a huge scan ahead of a streaming aggregate whose state is large.
 
-    The number of partial top-k lists or sketches then follows the cluster and not the data.
+    Each partition sends its sketch of a group to one task. Both their number and the partitions
+    per task then grow only with the root of the table's size.
     """
-    return df.coalesce(_tasks(df.sparkSession, tasks_per_core=4))
+    n_partitions = scan_partitions(scan)
+    return scan.coalesce(math.isqrt(FAN_IN * n_partitions)) if n_partitions > FAN_IN else scan
 
 
 def large_groups(df: DataFrame, key: str, max_rows: int) -> DataFrame:

@@ -9,6 +9,9 @@ from meterworks.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A row may hold a whole forest or book, so Parquet must not buffer 100 before it looks at sizes.
+LARGE_ROWS = {"parquet.page.size.row.check.min": 1}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -45,6 +48,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     The new folder is removed when the application ends.
     """
     path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**LARGE_ROWS).parquet(path)
     Files(df.sparkSession).discard_on_exit(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

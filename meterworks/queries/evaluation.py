@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterworks.jobs.reporting import warn_of
+from meterworks.jobs.reporting import report_left_out
 from meterworks.jobs.reports import evaluation_report
 from meterworks.operators import evaluation
 from meterworks.sources.tables import read_table
@@ -17,10 +17,10 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.metrics(_logged(spark, data_dir), evaluation.PER_METER)
 
 
-def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each meter's winning model under each metric. Warns of meters without any result."""
+def select_best_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each meter's winner under each metric. Meters without a result are listed at ``output``."""
     report = evaluation_report(_logged(spark, data_dir))
-    warn_of(report["meters_without_results"], "having no usable prediction")
+    report_left_out(report["meters_without_results"], "having no usable prediction", output)
     return report["best_models"]
 
 

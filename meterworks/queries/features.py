@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterworks.domain import SPLIT_DATE
 from meterworks.functions.clock import Moment
-from meterworks.jobs.reporting import warn_of
+from meterworks.jobs.reporting import report_left_out
 from meterworks.jobs.reports import feature_report
 from meterworks.operators import features, splits
 from meterworks.plans.workspace import checkpoint
@@ -28,10 +28,10 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return report["training"]
 
 
-def next_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each meter's 17 inputs for the hour after its latest reading. Warns of short histories."""
+def next_step_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each meter's 17 inputs for its next hour. Short histories are listed at ``output``."""
     report = feature_report(_loads(spark, data_dir))
-    warn_of(report["short_histories"], "too little history")
+    report_left_out(report["short_histories"], "too little history", output)
     return report["next_step"]
 
 

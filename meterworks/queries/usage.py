@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.jobs import reports
-from meterworks.jobs.reporting import read_report, warn_of
+from meterworks.jobs.reporting import read_report, report_left_out
 from meterworks.operators import consumption, cost, overview, peaks
 from meterworks.plans.workspace import work_folder
 from meterworks.sources.tables import read_table
@@ -100,10 +100,10 @@ def peak_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.monthly_peak_threshold(_history(spark, data_dir))
 
 
-def cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each meter's cost so far and per day, week, month and year. Warns of refused meters."""
+def cost_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each meter's cost so far and per period. Refused meters are listed at ``output``."""
     report = reports.cost_report(_history(spark, data_dir), _settings(spark, data_dir))
-    warn_of(report["refused_meters"], "a negative tariff or energy")
+    report_left_out(report["refused_meters"], "a negative tariff or energy", output)
     return report["costs"]
 
 

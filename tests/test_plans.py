@@ -119,6 +119,19 @@ def test_groups_are_trimmed_before_the_shuffle(skewed):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_a_huge_scan_is_trimmed_in_two_steps_and_never_coalesced(spark, skewed, keys):
+    in_one_step = last_rows(skewed, keys, ["t"], 60)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1}):
+        in_two_steps = last_rows(skewed, keys, ["t"], 60)
+    assert [plan_of(df).count("Exchange hash") for df in (in_one_step, in_two_steps)] == [
+        len(keys),
+        len(keys) + 1,
+    ]
+    assert "Coalesce" not in plan_of(in_one_step) + plan_of(in_two_steps)
+    assert_same_table(in_two_steps, in_one_step)
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_lookup_equals_the_plain_join(skewed, any_size, how):
     table = skewed.where("key < 'k4'").groupBy("key").count()

@@ -1,16 +1,20 @@
 """From a folder of raw CSV exports to the processed dataset."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.domain import READING_COLUMNS
+from meterworks.domain import DERIVED, READING_COLUMNS
 from meterworks.jobs.reporting import Report
 from meterworks.operators import cleaning, validation
 from meterworks.operators.parsing import check_structure, parse_lines
 from meterworks.plans.joins import lookup
 from meterworks.plans.workspace import checkpoint, materialize
-from meterworks.sources.landing import read_landing
+from meterworks.sources.files import Files
+from meterworks.sources.landing import Landing
 from meterworks.sources.processed import write_processed
+from meterworks.sources.versions import Versions
 
 LANDING_ORDER = ("file_id", "line_no")
 
@@ -20,20 +24,57 @@ def preprocess(spark: SparkSession, landing: str, processed: str, report: str) -
 
     A file that lacks a column or has words where numbers belong is refused whole. Nothing goes
     silently: ``report`` gets the refused files with their findings and lines, every defect of the
-    others, and every cleaning action. The dataset is written last.
+    others, and every cleaning action, and all their counts as one ``summary``. The dataset is
+    written last.
     """
-    exports = read_landing(spark, landing)
+    landed = Landing(spark, landing)
+    exports = landed.exports()
     parsed = materialize(parse_lines(exports.lines), "parsed-exports")
     refused = checkpoint(check_structure(exports.files, parsed).where(~F.col("is_valid")))
     refused_ids = refused.select("file_id")
-    refused_lines = lookup(exports.lines, refused_ids, "file_id", ["line_no"], "semi")
     readings = lookup(parsed.drop("non_numeric"), refused_ids, "file_id", ["line_no"], "anti")
     series = materialize(cleaning.filled_series(readings, LANDING_ORDER), "filled-series")
-    Report(
+    details = Report(
         quarantined_files=lambda: refused,
-        quarantined_lines=lambda: refused_lines,
+        quarantined_lines=lambda: landed.exports(refused_ids).lines,
         validation=lambda: validation.validation_report(readings),
         measure_findings=lambda: validation.measure_findings(readings),
         cleaning=lambda: cleaning.cleaning_report(readings, series),
-    ).save(spark, report)
+    )
+    with Versions(spark, report).publish() as folder:
+        details.write(spark, folder)
+        Report(summary=lambda: _summary(landed.listed, refused, folder)).write(spark, folder)
+        Files(spark).write_json(f"{folder}/recomputed.json", {"recomputed": DERIVED})
     return write_processed(cleaning.finish_series(series).select(*READING_COLUMNS), processed)
+
+
+def _summary(files: DataFrame, refused: DataFrame, folder: str) -> DataFrame:
+    """The count ``n`` of each meter, ``item`` and ``subject`` in the tables saved at ``folder``."""
+    found, by_measure, actions = (
+        files.sparkSession.read.parquet(f"{folder}/{name}")
+        for name in ("validation", "measure_findings", "cleaning")
+    )
+    of_rows = ["invalid_timestamps", "duplicate_timestamps", "power_mismatches"]
+    of_values = [
+        F.col("n_missing").alias("missing_values"),
+        F.col("n_out_of_range").alias("out_of_range"),
+    ]
+    counts = [
+        files.selectExpr("device_id", "'files_in' AS item"),
+        files.selectExpr("device_id", "'rows_out' AS item", "0L AS n"),
+        refused.selectExpr("device_id", "'files_refused' AS item"),
+        *(
+            refused.selectExpr("device_id", f"'{item}' AS item", f"explode({item}) AS subject")
+            for item in ("missing_columns", "non_numeric_columns")
+        ),
+        found.unpivot("device_id", of_rows, "item", "n"),
+        by_measure.unpivot(["device_id", F.col("measure").alias("subject")], of_values, "item", "n"),
+        actions.withColumnsRenamed({"action": "item", "measure": "subject"}),
+    ]
+    return (
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+        .fillna({"subject": "all", "n": 1})
+        .groupBy("device_id", "item", "subject")
+        .agg(F.sum("n").alias("n"))
+        .where((F.col("n") > 0) | (F.col("item") == "rows_out"))
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.jobs.build import Build
 from meterworks.jobs.preprocess import preprocess
+from meterworks.jobs.reporting import read_report
 from meterworks.operators import cleaning, parsing, validation
 from meterworks.plans.spreading import spread_rows
 from meterworks.plans.workspace import work_folder
@@ -23,6 +24,13 @@ def preprocess_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocess(spark, _landing(spark, data_dir), f"{output}/processed", f"{output}/report")
 
 
+def preprocess_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What preprocessing into ``output`` found and did, counted per meter, as it was saved."""
+    output = output or work_folder(spark, "preprocess")
+    preprocess(spark, _landing(spark, data_dir), f"{output}/processed", f"{output}/report")
+    return read_report(spark, f"{output}/report", "summary")
+
+
 def build_all_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a full build from the raw exports makes of each meter."""
     return Build(spark, _landing(spark, data_dir), work_folder(spark, "build")).run()

@@ -20,15 +20,23 @@ from pyspark.sql import functions as F
 from meterworks.domain import DEFAULT_DEVICE
 from meterworks.errors import MissingInputError
 from meterworks.functions.text import csv_cells
+from meterworks.plans.joins import lookup
 from meterworks.plans.segments import Segments
 from meterworks.plans.series import numbered
-from meterworks.plans.workspace import materialize
+from meterworks.plans.workspace import checkpoint, materialize
 from meterworks.sources.csv_datasets import read_csv_files, write_csv_files
 from meterworks.sources.files import Files
 
 MANIFEST = "manifest"
 MANIFEST_SCHEMA = "file_name string, file_id bigint, device_id string"
 
+WHOLE_FILE_BYTES = 32 << 20
+
+# A choice of up to so many files is read without opening the others.
+NAMED_FILES = 10_000
+
+_URL_NAME = "_metadata.file_name"
+
 
 class Exports(NamedTuple):
     """Raw exports, split into lines. Empty lines and byte-order marks are gone.
@@ -57,66 +65,94 @@ def split_archive(archive: DataFrame) -> Exports:
     return Exports(split.select(*known, n_rows.alias("n_rows")), lines)
 
 
-def read_landing(spark: SparkSession, folder: str) -> Exports:
-    """The exports in a landing folder.
+class Landing:
+    """The files of a landing folder, matched with its manifest.
 
-    Each file is opened once, and a large one is read in blocks by many tasks. The lines then get
-    their header and their number from a table with one row per block, without a sort.
+    A file of up to ``whole_bytes`` is read by one task, which needs nothing else to number its
+    lines. A larger one is read in blocks by many. The lines come out the same.
     """
-    if not Files(spark).exists(folder):
-        raise MissingInputError("folder of raw CSV files", folder)
-    text = (
-        spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
-        .select(
-            _file_name().alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+
+    def __init__(self, spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_BYTES):
+        if not Files(spark).exists(folder):
+            raise MissingInputError("folder of raw CSV files", folder)
+        self.spark, self.folder, self.whole_bytes = spark, folder, whole_bytes
+        self._found = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv")
+        sizes = self._found.select(_file_name(), "length", F.col(_URL_NAME).alias("url_name"))
+        unlisted = F.raise_error(F.concat(F.lit("Not in the manifest: "), "file_name"))
+        self.listed = checkpoint(
+            _manifest(folder, sizes.select("file_name"))
+            .join(sizes, "file_name", "full")
+            .withColumn("file_id", F.coalesce("file_id", unlisted))
         )
-        .where(F.col("line") != "")
-        .withColumn("serial", F.monotonically_increasing_id())
-    )
-    text = materialize(text, "export-lines")
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
-    blocks = (
-        text.groupBy("file_name", "block")
-        .agg(F.count("*").alias("n_lines"), F.min(F.struct("serial", "line")).alias("top"))
-        .select(
-            "file_name",
-            "block",
-            "n_lines",
-            (lines_before - F.col("top.serial")).alias("shift"),
-            F.first("top.line").over(in_file).alias("header"),
+        self._any_large = not self.listed.where(F.col("length") > whole_bytes).isEmpty()
+
+    def exports(self, file_ids: DataFrame | None = None) -> Exports:
+        """All exports, or those whose ``file_id`` is in a table."""
+        listed, wanted = self.listed, F.lit(True)
+        if file_ids is not None:
+            listed = checkpoint(listed.join(file_ids, "file_id", "semi"))
+            names = listed.select("url_name").dropna().limit(NAMED_FILES + 1).collect()
+            if len(names) <= NAMED_FILES:
+                wanted = F.col(_URL_NAME).isin([name for (name,) in names])
+        owners = listed.select("file_name", "file_id", "device_id")
+
+        texts = self._found.where(wanted & (F.col("length") <= self.whole_bytes)).select(
+            _file_name(), F.col("content").cast("string").alias("file_text")
         )
-        .withColumn("header", csv_cells(F.col("header")))
-    )
-    unlisted = F.raise_error(F.concat(F.lit("Not in the manifest: "), "file_name"))
-    blocks = materialize(
-        _manifest(spark, folder)
-        .join(blocks, "file_name", "full")
-        .withColumn("file_id", F.coalesce("file_id", unlisted)),
-        "export-blocks",
-    )
-    known = ["file_id", "device_id", "header"]
-    files = blocks.groupBy(*known).agg(F.coalesce(F.sum("n_lines") - 1, F.lit(0)).alias("n_rows"))
-    lines = (
-        text.join(blocks, ["file_name", "block"])
-        .select(*known, (F.col("serial") + F.col("shift")).alias("line_no"), "line")
-        .where(F.col("line_no") > 0)
-    )
-    return Exports(files, lines)
+        whole = split_archive(lookup(texts, owners, "file_name", ["file_name"], "inner"))
+        empty = listed.where(F.isnull("length")).withColumn("file_text", F.lit(""))
+        exports = whole._replace(files=whole.files.union(split_archive(empty).files))
+        if not self._any_large:
+            return exports
+        return Exports(*map(DataFrame.unionByName, exports, self._in_blocks(wanted, owners)))
+
+    def _in_blocks(self, wanted: Column, owners: DataFrame) -> Exports:
+        """Lines get their header and number from a table with one row per block, without a sort."""
+        text = materialize(
+            self.spark.read.text(self.folder, lineSep="\n", pathGlobFilter="*.csv")
+            .where(wanted & (F.col("_metadata.file_size") > self.whole_bytes))
+            .select(
+                _file_name(),
+                F.col("_metadata.file_block_start").alias("start"),
+                F.regexp_replace("value", r"\r\z", "").alias("line"),
+            )
+            .where(F.col("line") != "")
+            .withColumn("serial", F.monotonically_increasing_id()),
+            "export-lines",
+        )
+        block, known = F.concat_ws("@", "file_name", "start"), ["file_id", "device_id", "header"]
+        in_file = Window.partitionBy("file_name").orderBy("start")
+        lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
+        blocks = checkpoint(
+            text.groupBy("file_name", "start")
+            .agg(F.count("*").alias("n_lines"), F.min(F.struct("serial", "line")).alias("top"))
+            .withColumn("shift", lines_before - F.col("top.serial"))
+            .withColumn("header", F.first("top.line").over(in_file))
+            .withColumn("header", csv_cells(F.col("header")))
+            .join(owners, "file_name")
+            .select(block.alias("block"), *known, "n_lines", "shift")
+        )
+        lines = (
+            lookup(text.withColumn("block", block), blocks, "block", ["serial"], "inner")
+            .select(*known, (F.col("serial") + F.col("shift")).alias("line_no"), "line")
+            .where(F.col("line_no") > 0)
+        )
+        return Exports(blocks.groupBy(*known).agg((F.sum("n_lines") - 1).alias("n_rows")), lines)
+
+
+def read_landing(spark: SparkSession, folder: str) -> Exports:
+    """The exports in a landing folder."""
+    return Landing(spark, folder).exports()
 
 
 def _file_name() -> Column:
     """The name of the file that a row was read from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(_URL_NAME, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _manifest(spark: SparkSession, folder: str) -> DataFrame:
-    if Files(spark).exists(f"{folder}/{MANIFEST}"):
-        return read_csv_files(spark, f"{folder}/{MANIFEST}", MANIFEST_SCHEMA)
-    listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv")
-    names = listing.select(_file_name().alias("file_name"))
+def _manifest(folder: str, names: DataFrame) -> DataFrame:
+    if Files(names.sparkSession).exists(f"{folder}/{MANIFEST}"):
+        return read_csv_files(names.sparkSession, f"{folder}/{MANIFEST}", MANIFEST_SCHEMA)
     return numbered(names, Segments.of(names, [], "file_name")).select(
         "file_name", F.col("position").alias("file_id"), F.lit(DEFAULT_DEVICE).alias("device_id")
     )

@@ -9,9 +9,9 @@ from meterworks.errors import MissingInputError
 from meterworks.jobs.preprocess import preprocess
 from meterworks.jobs.reporting import read_report
 from meterworks.operators.parsing import check_structure, parse_lines
-from meterworks.sources.landing import read_landing, split_archive, unpack_archive
+from meterworks.sources.landing import Landing, read_landing, split_archive, unpack_archive
 from meterworks.sources.processed import read_processed
-from tests.support import AWKWARD_IDS, column, frame, hour, records, settings
+from tests.support import AWKWARD_IDS, column, frame, hour, plan_of, records, settings
 
 HEADER = "timestamp,voltage,current,power_factor,frequency,active_power,energy"
 REQUIRED = HEADER.split(",")
@@ -44,14 +44,14 @@ FILES = [
 ]
 
 
-@pytest.fixture(scope="module", params=["table", "folder"])
+@pytest.fixture(scope="module", params=["table", "whole files", "in blocks"])
 def exports(request, spark, tmp_path_factory):
     table = archive(spark, ((device, file[0]) for device, file in zip(AWKWARD_IDS, FILES)))
     if request.param == "table":
         return split_archive(table)
     folder = str(tmp_path_factory.mktemp("exports") / "landing ü")
     unpack_archive(table, folder)
-    return read_landing(spark, folder)
+    return Landing(spark, folder, 80 if request.param == "in blocks" else 10_000).exports()
 
 
 def test_each_file_gets_its_verdict(exports):
@@ -96,7 +96,8 @@ def test_randomly_damaged_files_are_read_as_by_the_csv_module(spark, tmp_path):
     expected = [voltage for text in texts for voltage in voltages_by_the_csv_module(text)]
     table = archive(spark, (("a", text) for text in texts))
     unpack_archive(table, f"{tmp_path}/landing")
-    for exports in (split_archive(table), read_landing(spark, f"{tmp_path}/landing")):
+    landed = (Landing(spark, f"{tmp_path}/landing", size).exports() for size in (0, 10**6))
+    for exports in (split_archive(table), *landed):
         assert column(parse_lines(exports.lines), "voltage", "file_id", "line_no") == expected
 
 
@@ -105,12 +106,21 @@ def test_a_large_file_is_read_by_many_tasks_and_needs_no_manifest(spark, tmp_pat
     (tmp_path / "b large+ü.csv").write_text("\n\n".join(lines))
     (tmp_path / "a 100%.csv").write_text(f"{HEADER}\n{line(1, 1)}")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
-        rows = records(parse_lines(read_landing(spark, str(tmp_path)).lines), "file_id", "line_no")
+        lines = Landing(spark, str(tmp_path), whole_bytes=10_000).exports().lines
+        rows = records(parse_lines(lines), "file_id", "line_no")
     assert [row["file_id"] for row in rows] == [1] + [2] * 2000
     assert all(row["line_no"] == row["voltage"] for row in rows)
     assert {row["device_id"] for row in rows} == {DEFAULT_DEVICE}
 
 
+def test_the_text_of_ordinary_files_is_never_shuffled(spark, tmp_path):
+    for name in ("a b", "c%20"):
+        (tmp_path / f"{name}.csv").write_text(f"{HEADER}\n{line(1)}")
+    landed = Landing(spark, str(tmp_path))
+    assert not re.search(r"\bExchange ", plan_of(parse_lines(landed.exports().lines)))
+    assert column(landed.exports(frame(spark, "file_id long", [(2,)])).lines, "file_id") == [2]
+
+
 def test_a_file_that_the_manifest_lacks_is_an_error(spark, tmp_path):
     unpack_archive(archive(spark, [("a", HEADER)]), f"{tmp_path}/landing")
     (tmp_path / "landing" / "stray.csv").write_text(HEADER)
@@ -138,3 +148,36 @@ def test_preprocessing_quarantines_keeps_the_first_and_replaces_its_output(spark
     assert read_report(spark, report, "quarantined_lines").count() == 4
     actions = {row["action"]: row["n"] for row in records(read_report(spark, report, "cleaning"))}
     assert actions == {"rows_in": 10, "dropped_duplicate": 7, "filled": 1, "rows_out": 3}
+
+
+def test_the_summary_counts_every_file_row_and_value(spark, tmp_path):
+    files = [
+        ("a", f"{HEADER}\n{line(0, 300)}\n{line(0)}\n{line(1, '')}\nnoon,230,2,1,50,460,0.46"),
+        ("a", f"{HEADER}\n{line(5, 'ERR')}"),
+        ("b", HEADER.replace(",current", "")),
+        ("c", HEADER),
+    ]
+    unpack_archive(archive(spark, files), f"{tmp_path}/landing")
+    preprocess(spark, f"{tmp_path}/landing", f"{tmp_path}/processed", f"{tmp_path}/report")
+    assert sorted(read_report(spark, f"{tmp_path}/report", "summary").collect()) == [
+        ("a", "clipped", "voltage", 2),
+        ("a", "dropped_bad_time", "all", 1),
+        ("a", "dropped_duplicate", "all", 1),
+        ("a", "duplicate_timestamps", "all", 1),
+        ("a", "files_in", "all", 2),
+        ("a", "files_refused", "all", 1),
+        ("a", "filled", "voltage", 1),
+        ("a", "invalid_timestamps", "all", 1),
+        ("a", "missing_values", "voltage", 1),
+        ("a", "non_numeric_columns", "voltage", 1),
+        ("a", "out_of_range", "voltage", 1),
+        ("a", "power_mismatches", "all", 1),
+        ("a", "rows_in", "all", 4),
+        ("a", "rows_out", "all", 2),
+        ("b", "files_in", "all", 1),
+        ("b", "files_refused", "all", 1),
+        ("b", "missing_columns", "current", 1),
+        ("b", "rows_out", "all", 0),
+        ("c", "files_in", "all", 1),
+        ("c", "rows_out", "all", 0),
+    ]

@@ -2,6 +2,7 @@
 
 An ordinary meter is fitted, scored and flagged in one group. A meter with more readings than its
 trees can draw is fitted on a random pool, scored in shards, and gets its threshold from Spark.
+The pool is the same either way: the meter's readings with the lowest tickets, in their order.
 """
 
 import numpy as np
@@ -17,32 +18,39 @@ from meterworks.models.isolation import ISOLATION_SCHEMA, IsolationTrees
 from meterworks.operators.selection import likely_share
 from meterworks.plans.joins import lookup
 from meterworks.plans.quantiles import with_quantile
-from meterworks.plans.spreading import cogroup_in_shards, large_groups, spread_groups
+from meterworks.plans.spreading import SHARD_ROWS, cogroup_in_shards, large_groups, spread_groups
 from meterworks.plans.workspace import materialize
 
 KEPT = ["device_id", "ts", "active_power"]
 SCORED_SCHEMA = "device_id string, ts timestamp_ntz, active_power double, anomaly_score double"
 
 
-def label_per_meter(history: DataFrame, forest: IsolationForest = IsolationForest()) -> DataFrame:
+def label_per_meter(
+    history: DataFrame, forest: IsolationForest = IsolationForest(), task_rows: int = SHARD_ROWS
+) -> DataFrame:
     """Score every reading with its own meter's forest, and flag that meter's lowest scores.
 
     The cuts are drawn between each input's extremes, so scaling the inputs would change nothing.
+    ``task_rows`` is the most readings that one task scores. It changes no result.
     """
     require_columns(history, forest.inputs, "anomaly detection")
-    readings = history.select(*dict.fromkeys([*KEPT, *forest.inputs]))
-    large = large_groups(readings, "device_id", forest.pool_rows)
+    ticket = lot("ts", seed=forest.seed).alias("ticket")
+    readings = history.select(*dict.fromkeys([*KEPT, *forest.inputs]), ticket)
+    large = large_groups(readings, "device_id", task_rows)
     if large.isEmpty():
         return _label_whole(readings, forest)
     ordinary = _label_whole(lookup(readings, large, "device_id", ["ts"], "anti"), forest)
-    return ordinary.unionByName(_label_in_shards(readings, large, forest))
+    return ordinary.unionByName(_label_in_shards(readings, large, forest, task_rows))
+
+
+def _grow(candidates: pa.Table, forest: IsolationForest) -> IsolationTrees:
+    pool = candidates.sort_by([("ticket", "ascending"), ("ts", "ascending")])[: forest.pool_rows]
+    return forest.grow(matrix(pool, forest.inputs))
 
 
 def _label_whole(readings: DataFrame, forest: IsolationForest) -> DataFrame:
     def label(meter: pa.Table) -> pa.Table:
-        meter = meter.sort_by("ts")
-        x = matrix(meter, forest.inputs)
-        scores = forest.grow(x).score(x)
+        scores = _grow(meter, forest).score(matrix(meter, forest.inputs))
         flags = scores < np.quantile(scores, forest.contamination)
         scored = meter.select(KEPT).append_column("anomaly_score", pa.array(scores))
         return scored.append_column("is_anomaly", pa.array(flags))
@@ -54,10 +62,11 @@ def _label_whole(readings: DataFrame, forest: IsolationForest) -> DataFrame:
     )
 
 
-def _label_in_shards(readings: DataFrame, large: DataFrame, forest: IsolationForest) -> DataFrame:
+def _label_in_shards(
+    readings: DataFrame, large: DataFrame, forest: IsolationForest, shard_rows: int
+) -> DataFrame:
     def grow(key: tuple, pool: pa.Table) -> pa.Table:
-        x = matrix(pool.sort_by("ticket").slice(0, forest.pool_rows), forest.inputs)
-        return one_row(device_id=key[0].as_py(), **forest.grow(x)._asdict())
+        return one_row(device_id=key[0].as_py(), **_grow(pool, forest)._asdict())
 
     def score(shard: pa.Table, trees: pa.Table) -> pa.Table:
         scores = IsolationTrees.from_row(trees).score(matrix(shard, forest.inputs))
@@ -65,12 +74,11 @@ def _label_in_shards(readings: DataFrame, large: DataFrame, forest: IsolationFor
 
     rows = lookup(readings, large, "device_id", ["ts"], "inner")
     forests = (
-        rows.withColumn("ticket", lot("ts", seed=forest.seed))
-        .where(F.col("ticket") * F.col("n_rows") < likely_share(forest.pool_rows, 1))
+        rows.where(F.col("ticket") * F.col("n_rows") < likely_share(forest.pool_rows, 1))
         .groupBy("device_id")
         .applyInArrow(grow, f"device_id string, {ISOLATION_SCHEMA}")
     )
-    shards = cogroup_in_shards(rows, forests, "device_id", ["ts"], forest.pool_rows)
+    shards = cogroup_in_shards(rows, forests, "device_id", ["ts"], shard_rows)
     scored = materialize(shards.applyInArrow(score, SCORED_SCHEMA), "meter-scores")
     return (
         with_quantile(scored, "device_id", "anomaly_score", "threshold", forest.contamination)

@@ -81,7 +81,7 @@ def test_missing_pieces_are_clear_errors(spark, history, tmp_path):
 @pytest.mark.parametrize(
     "forest",
     [IsolationForest(), IsolationForest(n_trees=10, tree_rows=100)],
-    ids=["whole", "in shards"],
+    ids=["all readings", "a pool"],
 )
 def test_each_meter_is_judged_against_itself(spark, larger_data_dir, forest):
     history = spark.read.parquet(table_path(larger_data_dir, "meter_history"))
@@ -95,7 +95,7 @@ def test_each_meter_is_judged_against_itself(spark, larger_data_dir, forest):
     assert distance_ratio(rows, meters[INPUTS].transform("mean"), scale) > 2
 
     largest = F.col("device_id") == meters.size().idxmax()
-    alone = label_per_meter(history.where(largest).repartition(3), forest)
+    alone = label_per_meter(history.where(largest).repartition(3), forest, task_rows=700)
     assert_same_table(alone, result.where(largest))
 
 

@@ -14,11 +14,12 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterworks.domain import DEFAULT_TARIFF, SPLIT_DATE
+from meterworks.domain import DEFAULT_TARIFF, SAMPLING_SECONDS, SPLIT_DATE
 from meterworks.errors import ModelUnavailableError
-from meterworks.jobs import detect, forecast, preprocess, reports, train
+from meterworks.jobs import detect, forecast, inspect_model, preprocess, reports, train
 from meterworks.jobs import store as store_jobs
 from meterworks.jobs.build import Build
+from meterworks.jobs.refresh import Refresh
 from meterworks.models.detector import has_detector, load_detector
 from meterworks.models.forecasting import DAY_AHEAD
 from meterworks.models.registry import load_model
@@ -28,6 +29,7 @@ from meterworks.sources.landing import unpack_archive
 from meterworks.sources.processed import read_processed
 from meterworks.sources.store import ReadingStore
 from meterworks.sources.tables import read_parquet
+from meterworks.sources.versions import superseded
 from meterworks.streaming.feed import FeedJob, subscribe
 from meterworks.streaming.ingest import FeedStatus, Ingest
 from meterworks.streaming.monitor import LiveMonitor, NextHourForecast
@@ -63,13 +65,31 @@ def _train(
     candidates: str = ",".join(CANDIDATES),
     split_date: str = SPLIT_DATE,
     metric: Literal["mae", "rmse", "r2", "mape"] = "rmse",
+    sampling_minutes: int = SAMPLING_SECONDS // 60,
 ) -> DataFrame:
     """Compare the candidate load models and save the winner."""
     names = candidates.split(",")
     if not set(names) <= set(LEARNERS):
         raise ValueError(f"Candidates must be among {', '.join(LEARNERS)}: {candidates}")
     chosen = {name: LEARNERS[name] for name in names}
-    return train.train(spark, processed, model, chosen, split_date, metric)
+    return train.train(spark, processed, model, chosen, split_date, metric, 60 * sampling_minutes)
+
+
+@command("describe-model")
+def _describe_model(
+    spark: SparkSession, model: str, table: Literal["winner", "candidates"] = "winner"
+) -> DataFrame:
+    """Show the saved winner, or every candidate's metrics and the time of training."""
+    show = inspect_model.describe_model if table == "winner" else inspect_model.candidate_metrics
+    return show(spark, model)
+
+
+@command("diagnose")
+def _diagnose(
+    spark: SparkSession, processed: str, model: str, report: str, readings: int = 0
+) -> DataFrame:
+    """Save the model's errors on the held-out period, or on each meter's latest readings."""
+    return inspect_model.diagnose(spark, processed, model, report, readings or None)
 
 
 @command("train-per-meter")
@@ -93,9 +113,9 @@ def _detect(spark: SparkSession, processed: str, detector: str, labelled: str) -
 
 @command("forecast")
 def _forecast(
-    spark: SparkSession, processed: str, model: str, output: str, horizon: int = DAY_AHEAD
+    spark: SparkSession, processed: str, model: str, output: str, horizon: int | None = None
 ) -> None:
-    """Forecast every meter with the saved model."""
+    """Forecast every meter with the saved model, by default for a day."""
     forecast.forecast(spark, processed, model, output, horizon)
 
 
@@ -134,6 +154,12 @@ def _compact(spark: SparkSession, store: str) -> None:
     ReadingStore(spark, store).compact()
 
 
+@command("superseded")
+def _superseded(spark: SparkSession, output: str) -> str:
+    """List the folders of an output that later writes have replaced, and that can be deleted."""
+    return "\n".join(superseded(spark, output))
+
+
 @command("export")
 def _export(spark: SparkSession, store: str, output: str) -> None:
     """Export the live store as CSV."""
@@ -224,6 +250,20 @@ def _next_hour(
     return _follow(NextHourForecast(spark, folder, load_model(spark, model)), feed, every)
 
 
+@command("refresh")
+def _refresh(
+    spark: SparkSession,
+    feed: str,
+    store: str,
+    processed: str,
+    model: str,
+    detector: str,
+    output: str,
+) -> DataFrame:
+    """Ingest the feed, merge the store, flag the new readings and forecast the next day."""
+    return Refresh(spark, store, processed, model, detector, output).run(subscribe(spark, feed))
+
+
 @command("follow")
 def _follow_table(
     spark: SparkSession,
@@ -262,7 +302,8 @@ def _parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
             hint, default = parameter.annotation, parameter.default
-            kind = {"choices": get_args(hint)} if get_origin(hint) is Literal else {"type": hint}
+            options = get_args(hint) or [hint]
+            kind = {"choices": options} if get_origin(hint) is Literal else {"type": options[0]}
             if default is parameter.empty:
                 arguments.add_argument(parameter.name, **kind)
             else:

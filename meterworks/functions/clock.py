@@ -14,7 +14,7 @@ from meterworks.functions.numeric import as_column
 
 Moment = str | date | datetime
 
-EPOCH = "1970-01-01"
+DAY_SECONDS = 86_400
 DAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 
@@ -68,17 +68,13 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (as_column(later) - as_column(earlier)).cast("bigint")
 
 
-def steps_after(ts: Column | str, steps: Column | int) -> Column:
-    """The time so many sampling intervals later."""
-    return as_column(ts) + F.expr(f"INTERVAL {SAMPLING_SECONDS} SECONDS") * steps
+def steps_after(ts: Column | str, steps: Column | int, seconds: int = SAMPLING_SECONDS) -> Column:
+    """The time so many sampling intervals of ``seconds`` later."""
+    return as_column(ts) + F.expr(f"INTERVAL {seconds} SECONDS") * steps
 
 
-def to_micros(ts: Column | str) -> Column:
-    """A time as a plain number: microseconds since 1970 on the same clock."""
-    seconds = (as_column(ts) - moment(EPOCH)).cast("decimal(19, 6)")
-    return (seconds * 1_000_000).cast("bigint")
-
-
-def from_micros(micros: Column) -> Column:
-    """The time that ``to_micros`` gave this number for."""
-    return moment(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+def steps_per_day(seconds: int = SAMPLING_SECONDS) -> int:
+    """How many sampling intervals make up 24 hours."""
+    if seconds < 1 or DAY_SECONDS % seconds:
+        raise ValueError(f"The sampling interval must divide a day, unlike {seconds} seconds.")
+    return DAY_SECONDS // seconds

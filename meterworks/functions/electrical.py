@@ -17,9 +17,9 @@ def implied_current() -> Column:
     return known(F.try_divide("active_power", F.col("voltage") * F.col("power_factor")))
 
 
-def interval_energy(power: Column | str) -> Column:
-    """The kWh drawn over one sampling interval at the given power."""
-    return as_column(power) * (SAMPLING_SECONDS / 3600) / 1000.0
+def interval_energy(power: Column | str, seconds: int = SAMPLING_SECONDS) -> Column:
+    """The kWh drawn over one sampling interval of ``seconds`` at the given power."""
+    return as_column(power) * (seconds / 3600) / 1000.0
 
 
 def out_of_band(measure: str) -> Column:

@@ -62,18 +62,21 @@ class Build:
     def run(self) -> DataFrame:
         """Run the stages and return the ``summary``.
 
-        A build that was stopped goes on at its unfinished stage. A finished one starts afresh.
+        A build that was stopped goes on at its unfinished stage, or at an earlier one whose
+        settings have changed since. A finished one starts afresh.
         """
         stages, files = self.stages(), Files(self.spark)
         names, progress = list(stages), Versions(self.spark, self.path("progress"))
+        settings = {"preprocess": self.landing, "train": f"{self.split_date} {self.candidates}"}
         if last := progress.latest():
-            finished = files.read_json(f"{last}/stage.json")["finished"]
-            names = names[names.index(finished) + 1 :] or names
+            saved = files.read_json(f"{last}/stage.json")
+            changed = [names.index(n) for n in settings if saved["settings"][n] != settings[n]]
+            names = names[min([(names.index(saved["finished"]) + 1) % len(names), *changed]) :]
         for name in names:
             log.info("Running the %s stage.", name)
             stages[name]()
             with progress.publish() as folder:
-                files.write_json(f"{folder}/stage.json", {"finished": name})
+                files.write_json(f"{folder}/stage.json", {"finished": name, "settings": settings})
         return self.summary()
 
     def summary(self) -> DataFrame:

@@ -12,12 +12,12 @@ from meterworks.functions.clock import Moment
 from meterworks.jobs.reporting import Report, read_report
 from meterworks.models.meter_models import ModelChoice, fit_linear_per_meter
 from meterworks.models.registry import model_folder, save_model
-from meterworks.models.training import CANDIDATES, Learner, compare, training_split
+from meterworks.models.training import CANDIDATES, Learner, compare, stored_features, training_split
 from meterworks.operators.evaluation import METRICS
-from meterworks.operators.features import TARGET, history_coverage
+from meterworks.operators.features import INPUTS, TARGET, all_finite, extra_inputs, history_coverage
+from meterworks.operators.splits import chronological
 from meterworks.sources.csv_datasets import read_csv_files
 from meterworks.sources.processed import read_processed
-from meterworks.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
@@ -34,15 +34,25 @@ def train(
     candidates: Mapping[str, Learner] = CANDIDATES,
     split_date: Moment = SPLIT_DATE,
     metric: str = "rmse",
+    sampling_seconds: int = SAMPLING_SECONDS,
 ) -> DataFrame:
-    """Compare the candidates, save the winner with its metadata, and return the comparison."""
-    split = training_split(read_processed(spark, processed), split_date)
-    result = compare(split, candidates, metric)
+    """Compare the candidates, save the winner with its metadata, and return the comparison.
+
+    Every further numeric column of the dataset is an input too. Rows without a real number there
+    are dropped and counted, but still feed the lags of later rows.
+    """
+    history = read_processed(spark, processed)
+    extra = extra_inputs(history)
+    rows = stored_features(history, keep=extra)
+    usable = rows.where(all_finite(extra))
+    split = chronological(usable, split_date=split_date)
+    result = compare(split, candidates, metric, extra + INPUTS)
     metadata = {
         "model_name": result.best,
         "selection_metric": metric,
         "target": TARGET,
-        "sampling_seconds": SAMPLING_SECONDS,
+        "sampling_seconds": sampling_seconds,
+        "n_dropped": rows.count() - usable.count(),
         "split_date": split_date,
         "sides": {row.side: row.asDict() for row in split.describe().collect()},
         "metrics": {row.model_name: {m: row[m] for m in METRICS} for row in result.table.collect()},
@@ -59,11 +69,17 @@ def train_one(
     model: str,
     learner: Learner,
     split_date: Moment = SPLIT_DATE,
+    sampling_seconds: int = SAMPLING_SECONDS,
 ) -> None:
     """Fit one given kind of model on the training period and save it, without a contest."""
     history = read_processed(spark, processed)
     split = training_split(history, split_date, stored=not learner.reads_rows_once)
-    metadata = {"target": TARGET, "split_date": split_date, "used_fallback": split.used_fallback}
+    metadata = {
+        "target": TARGET,
+        "sampling_seconds": sampling_seconds,
+        "split_date": split_date,
+        "used_fallback": split.used_fallback,
+    }
     save_model(spark, learner.fit(split.train), model, metadata)
 
 
@@ -92,9 +108,8 @@ def choose_per_meter(
 ) -> DataFrame:
     """Save and return each meter's own winner, and list the meters too short for a contest."""
     history = read_processed(spark, processed)
-    with Versions(spark, models).publish() as folder:
-        Report(
-            models=lambda: choice.fit(history, f"{folder}/large_meters", split_date),
-            short_histories=lambda: _too_short(history),
-        ).write(spark, folder)
+    Report(
+        models=lambda: choice.fit(history, split_date),
+        short_histories=lambda: _too_short(history),
+    ).save(spark, models)
     return read_report(spark, models, "models")

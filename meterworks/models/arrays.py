@@ -1,6 +1,6 @@
 """Moving numbers between Arrow batches and NumPy inside a task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,3 +25,10 @@ def list_cell(table: pa.Table, column: str, row: int = 0) -> np.ndarray:
 def cells(x: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """``x[rows, columns]``, several times faster."""
     return x.ravel()[rows * x.shape[1] + columns]
+
+
+def runs(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key with the numbers of the rows that have it."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))

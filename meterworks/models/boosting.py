@@ -1,32 +1,39 @@
 """Gradient-boosted regression trees on squared error.
 
-MLlib trains them, with one Spark job for every level of every tree. On a small training set those
-hundreds of jobs are all scheduling and no work, so below a checked size one task does the same.
+The binned rows stay in their partitions. Spark adds up histograms of the residuals, and the cuts
+follow from those. Rows are drawn by hash and sums are exact, so the model depends on the rows and
+the settings alone. Several groups can share all passes.
+
+Trees grow in a pipeline: each pass begins one, adds a level to those in progress, and finishes one.
+That takes one pass per tree instead of one per level. A tree's last cuts and its outputs fit the
+current residuals. Its upper cuts were chosen a few small steps earlier.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
-from itertools import groupby
+from functools import reduce
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterworks.domain import SEED
-from meterworks.models.arrays import matrix, one_row
-from meterworks.models.base import LoadModel, NoTrainingRowsError, Scorer
-from meterworks.models.trees import BINS, LEAF, TREES_SCHEMA, BinnedGrower, Trees
-from meterworks.operators.features import INPUTS, TARGET
-from meterworks.plans.workspace import checkpoint, work_folder
+from meterworks.functions.hashing import lots
+from meterworks.models.arrays import cells
+from meterworks.models.base import LoadModel, Scorer
+from meterworks.models.binning import BINS, FLEET, GROUP, BinnedRows, Grid, row_type
+from meterworks.models.cuts import cuts_from_histograms, histograms
+from meterworks.models.trees import LEAF, Trees
+from meterworks.operators.features import INPUTS
 from meterworks.sources.files import Files
 
-# MLlib's partitions should be few, because there are many passes, but must fit into memory.
-MIN_PARTITION_ROWS = 25_000
-MAX_PARTITION_ROWS = 2_000_000
+# The cached residuals are brought up to date after so many trees. Passes apply the newer ones.
+TREES_PER_REFRESH = 16
+FAN_IN = 64
 
 
 @dataclass(frozen=True)
@@ -48,9 +55,90 @@ class BoostedModel(LoadModel):
         return cls(inputs, Trees.of(**Files(spark).read_json(f"{folder}/trees.json")))
 
 
+# A complete tree is its levels, each with the input and last left bin of every node, and the
+# outputs of its leaves. A block is the bins by input, the residuals and the tickets of some rows.
+Levels = list[tuple[np.ndarray, np.ndarray]]
+Stage = tuple[Levels, np.ndarray]
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# By group: the finished trees. By group and tree number: the levels of a tree in progress, and its
+# draw as (seed, number, share of the rows, inputs).
+Finished = dict[int, list[Stage]]
+Growing = dict[tuple[int, int], tuple[Levels, tuple]]
+Sums = dict[tuple[int, int], np.ndarray]
+Measure = Callable[[Finished, Growing], Sums]
+
+
+def _as_block(rows: np.ndarray) -> Block:
+    return rows["bins"].T.copy(), rows["target"].copy(), rows["ticket"].copy()
+
+
+def _nodes(bins: np.ndarray, levels: Levels) -> np.ndarray:
+    rows, node = np.arange(bins.shape[1]), np.zeros(bins.shape[1], int)
+    for feature, last_bin in levels:
+        node += node + (cells(bins, feature[node], rows) > last_bin[node])
+    return node
+
+
+def _after(block: Block, stages: Sequence[Stage]) -> Block:
+    bins, residuals, tickets = block
+    fitted = sum(outputs[_nodes(bins, levels)] for levels, outputs in stages)
+    return bins, residuals - fitted, tickets
+
+
+def _histograms(block: Block, levels: Levels, draw: tuple) -> np.ndarray:
+    (bins, residuals, tickets), (seed, number, row_share, inputs) = block, draw
+    n_nodes = 2 ** len(levels)
+    node = np.where(lots(tickets, seed, number) < row_share, _nodes(bins, levels), n_nodes)
+    return histograms((bins[i] for i in inputs), node, n_nodes, residuals.astype(float))
+
+
+def _added(sums: Sums, more: Sums) -> Sums:
+    return sums | {key: sums.get(key, 0) + part for key, part in more.items()}
+
+
+class _SpreadResiduals:
+    """Measures residuals in cached partitions. A lost one is rebuilt from the stored blocks.
+
+    This is an RDD, because planning a query for each of hundreds of passes would take longer
+    than many of the passes.
+    """
+
+    def __init__(self, binned: BinnedRows, n_inputs: int):
+        record = row_type(n_inputs)
+        self._stored = binned.blocks.rdd.mapValues(lambda b: _as_block(np.frombuffer(b, record)))
+        self._cached, self._applied = self._stored.map(tuple).cache(), 0
+        self._depth = max(1, math.ceil(math.log(self._stored.getNumPartitions(), FAN_IN)))
+
+    def __call__(self, finished: Finished, growing: Growing) -> Sums:
+        stages = {group: trees.copy() for group, trees in finished.items()}
+        n_stages = max(map(len, stages.values()))
+        if n_stages >= self._applied + TREES_PER_REFRESH:
+            self.close()
+            fresh = self._stored.map(lambda pair: (pair[0], _after(pair[1], stages[pair[0]])))
+            self._cached, self._applied = fresh.cache(), n_stages
+        newer = {group: trees[self._applied :] for group, trees in stages.items()}
+
+        def of_partition(blocks: Iterable[tuple[int, Block]]) -> list[Sums]:
+            sums = defaultdict(int)
+            for group, cached in blocks:
+                block = _after(cached, newer[group])
+                for key in (key for key in growing if key[0] == group):
+                    sums[key] += _histograms(block, *growing[key])
+            return [sums]
+
+        parts = self._cached.mapPartitions(of_partition)
+        if self._depth > 1:
+            return parts.treeReduce(_added, self._depth)
+        return reduce(_added, parts.collect())
+
+    def close(self) -> None:
+        self._cached.unpersist()
+
+
 @dataclass(frozen=True)
 class GradientBoosting:
-    """The learner of ``BoostedModel``. The default ``task_rows`` are about 30 MB."""
+    """The learner of ``BoostedModel``. It starts from the mean, and draws inputs once per tree."""
 
     reads_rows_once = False
     n_trees: int = 300
@@ -59,80 +147,67 @@ class GradientBoosting:
     row_share: float = 0.9
     input_share: float = 1.0
     seed: int = SEED
-    task_rows: int = 200_000
 
     def fit(self, rows: DataFrame, inputs: Sequence[str] = INPUTS) -> BoostedModel:
-        """Fit on all feature rows."""
-        n_rows = rows.count()
-        if n_rows == 0:
-            raise NoTrainingRowsError
-        rows = rows.select("device_id", "ts", *inputs, TARGET)
-        if n_rows > self.task_rows:
-            trees = _as_trees(rows.sparkSession, self._fit_mllib(rows, inputs, n_rows))
-            return BoostedModel(tuple(inputs), trees)
-
-        def grow(block: pa.Table) -> pa.Table:
-            block = block.sort_by([("ts", "ascending"), ("device_id", "ascending")])
-            return one_row(**self.grow(matrix(block, inputs), np.asarray(block[TARGET]))._asdict())
-
-        grown = rows.groupBy().applyInArrow(grow, TREES_SCHEMA)
-        return BoostedModel(tuple(inputs), Trees.from_row(grown.toArrow()))
-
-    def grow(self, x: np.ndarray, y: np.ndarray) -> Trees:
-        """Boost on the rows of one task. The first tree is a single leaf with the mean."""
-        grower, random = BinnedGrower(x, self.max_depth), np.random.default_rng(self.seed)
-        n_inputs = max(1, int(self.input_share * x.shape[1]))
-        n_spared = len(y) - max(1, int(self.row_share * len(y)))
-        residual, stages = y - y.mean(), []
-        for _ in range(self.n_trees):
-            spared = random.choice(len(y), n_spared, replace=False)
-            inputs = np.sort(random.choice(x.shape[1], n_inputs, replace=False))
-            tree, fitted = grower.grow(residual, spared, inputs)
-            residual -= self.learning_rate * fitted
-            stages.append(tree.scaled(self.learning_rate))
-        return Trees.joined([Trees.of([0], [LEAF], [y.mean()], [0]), *stages])
-
-    def _fit_mllib(self, rows: DataFrame, inputs: Sequence[str], n_rows: int) -> GBTRegressionModel:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        fewest = math.ceil(n_rows / MAX_PARTITION_ROWS)
-        partitions = max(fewest, min(cores, n_rows // MIN_PARTITION_ROWS))
-        # MLlib draws rows by partition and position, so a fixed layout is what makes reruns agree.
-        key = ("device_id", "ts")
-        laid_out = rows.repartition(partitions, *key).sortWithinPartitions(*key)
-        vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(laid_out)
-        learner = GBTRegressor(
-            labelCol=TARGET,
-            maxIter=self.n_trees,
-            maxDepth=self.max_depth,
-            # MLlib fits each tree to the gradient of the squared error, twice the residual.
-            stepSize=self.learning_rate / 2,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.input_share)),
-            maxBins=BINS,
-            seed=self.seed,
-        )
-        return learner.fit(checkpoint(vectors.select("features", TARGET)))
+        """Fit on all feature rows, which are read several times and should be stored."""
+        binned = BinnedRows.of(rows.withColumn(GROUP, F.lit(FLEET)), inputs)
+        return BoostedModel(tuple(inputs), self.fit_groups(binned)[FLEET])
+
+    def fit_groups(self, binned: BinnedRows) -> dict[int, Trees]:
+        """One model for each group, all in the same passes."""
+        n_inputs = len(next(iter(binned.grids.values())).edges)
+        with closing(_SpreadResiduals(binned, n_inputs)) as measure:
+            return self._boost(binned.grids, n_inputs, measure)
+
+    def fit_in_task(self, grid: Grid, rows: np.ndarray) -> Trees:
+        """The same model as from ``fit_groups``, for a group that one task holds."""
+        block, applied = _as_block(rows), 0
+
+        def measure(finished: Finished, growing: Growing) -> Sums:
+            nonlocal block, applied
+            block, applied = _after(block, finished[FLEET][applied:]), len(finished[FLEET])
+            return {key: _histograms(block, *tree) for key, tree in growing.items()}
+
+        return self._boost({FLEET: grid}, len(grid.edges), measure)[FLEET]
+
+    def _boost(self, grids: dict[int, Grid], n_inputs: int, measure: Measure) -> dict[int, Trees]:
+        finished, growing = {group: [] for group in grids}, {}
+        whole = {(group, 0): ([], (self.seed, 0, 1.0, [0])) for group in grids}
+        for (group, _), (n, total) in measure(finished, whole).items():
+            finished[group].append(([], np.rint([total.sum() / n.sum()]).astype(np.int32)))
+
+        random, n_drawn = np.random.default_rng(self.seed), max(1, int(self.input_share * n_inputs))
+        for number in range(self.n_trees + self.max_depth - 1):
+            if number < self.n_trees:
+                inputs = np.sort(random.choice(n_inputs, n_drawn, replace=False))
+                draw = (self.seed, number, self.row_share, inputs)
+                growing |= {(group, number): ([], draw) for group in grids}
+            for key, sums in measure(finished, growing).items():
+                levels, (*_, inputs) = growing[key]
+                cuts = cuts_from_histograms(sums[0], *sums, min_leaf=1)
+                # A node without a useful cut sends all rows to the left.
+                last_bin = np.where(cuts.worth_it, cuts.last_bin, BINS)
+                levels.append((inputs[cuts.feature], last_bin))
+                if len(levels) == self.max_depth:
+                    by_bin = sums[:, np.arange(len(last_bin)), cuts.feature]
+                    finished[key[0]].append((growing.pop(key)[0], self._outputs(by_bin, last_bin)))
+        return {group: _as_trees(stages, grids[group]) for group, stages in finished.items()}
+
+    def _outputs(self, by_bin: np.ndarray, last_bin: np.ndarray) -> np.ndarray:
+        """A step towards the mean residual on each side of the last cuts."""
+        left = (by_bin * (np.arange(BINS) <= last_bin[:, None])).sum(axis=2)
+        n, total = np.stack([left, by_bin.sum(axis=2) - left], axis=2).reshape(2, -1)
+        return np.rint(self.learning_rate * total / np.maximum(n, 1)).astype(np.int32)
 
 
 DEEP_BOOSTING = GradientBoosting(n_trees=400, max_depth=5, input_share=0.9)
 
 
-def _as_trees(spark: SparkSession, model: GBTRegressionModel) -> Trees:
-    """MLlib's trees with their weights applied. It shows their nodes only in a saved model."""
-    folder = work_folder(spark, "boosted-trees")
-    model.save(folder)
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
-    by_tree = groupby(sorted(saved, key=lambda node: node[:2]), key=lambda node: node.treeID)
+def _as_trees(stages: Sequence[Stage], grid: Grid) -> Trees:
     trees = []
-    for weight, (_, nodes) in zip(model.treeWeights, by_tree):
-        by_id = {node.id: node for node in nodes}
-        queue, table = [by_id[0]], []
-        for node in queue:
-            if node.leftChild < 0:
-                table.append((LEAF, weight * node.prediction, 0))
-            else:
-                (threshold,) = node.split.leftCategoriesOrThreshold
-                table.append((node.split.featureIndex, threshold, len(queue)))
-                queue += [by_id[node.leftChild], by_id[node.rightChild]]
-        trees.append(Trees.of([0], *zip(*table)))
-    return Trees.joined(trees)
+    for levels, outputs in stages:
+        feature, value = map(np.concatenate, zip(*levels, (np.full(len(outputs), LEAF), outputs)))
+        trees.append(Trees.of([0], feature, value, 2 * np.arange(len(feature)) + 1))
+    open_ended = grid._replace(edges=np.pad(grid.edges, ((0, 0), (0, 1)), constant_values=np.inf))
+    lowest = Trees.of([0], [LEAF], [grid.low], [0])
+    return Trees.joined([lowest, open_ended.decode(Trees.joined(trees))])

@@ -1,21 +1,16 @@
 """A deep random forest whose trees live in a table.
 
 MLlib keeps a whole forest in one process and ships it to the tasks on every pass, which 200 trees
-of depth 18 do not allow. This forest is grown in two parts, after PLANET (Panda et al., 2009) and
-the top and bottom trees of Gieseke and Igel (2018):
+of depth 18 do not allow. Here, as in PLANET (Panda et al., 2009), Spark grows each tree's trunk from
+histograms until its cells fit a task, and tasks then grow a crown on each cell. Both use the same
+bootstrap weights and the same rule for cuts, so the point of hand-over does not change the forest.
 
-* On large nodes, bootstrapping hardly changes the best cut. So all trees share one trunk, which
-  Spark grows from histograms of all rows until each of its cells fits a task.
-* One shuffle then brings the rows of each cell together, and there every tree grows its own crown
-  on its own bootstrap sample.
-
-Every row is used, and no task gets more than ``cell_rows`` of them. To predict, a small forest is
-broadcast. A large one stays in its table, and the rows are sent to the crowns of their cell.
+To predict, a small forest is broadcast. A large one stays in its table, and meets the rows a few
+trees at a time.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Self
 
@@ -23,156 +18,161 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from meterworks.domain import SEED
-from meterworks.models.arrays import matrix, one_row
+from meterworks.models import bagging
+from meterworks.models.arrays import list_cell, matrix, one_row
 from meterworks.models.base import LoadModel, Scorer
-from meterworks.models.trees import TREES_SCHEMA, Grower, Trees
-from meterworks.models.trunk import Trunk, cell_of, grow_trunk
-from meterworks.operators.features import INPUTS, TARGET
+from meterworks.models.binning import FLEET, GROUP, BinnedRows, Grid
+from meterworks.models.trees import TREES_SCHEMA, Trees
+from meterworks.models.trunk import NODE, NODE_SCHEMA, TrunkGrower
+from meterworks.operators.features import INPUTS
 from meterworks.plans.joins import broadcast_limit
-from meterworks.plans.spreading import SHARD, cogroup_in_shards
-from meterworks.plans.workspace import materialize
-from meterworks.sources.files import Files
+from meterworks.plans.spreading import cogroup_in_shards, spread_groups
+from meterworks.plans.workspace import LARGE_ROWS, materialize
 
-CROWNS_SCHEMA = f"cell int, first_tree long, n_nodes long, gains array<double>, {TREES_SCHEMA}"
+FOREST_SCHEMA = f"{GROUP} long, tree long, n_nodes long, gains array<double>, {TREES_SCHEMA}"
 NODE_BYTES = 14
 
+# At depth 18, this many trees have at most 60 MB.
+TREES_AT_ONCE = 8
+
+# Small samples are grown several at once, in arrays of about this length.
+STRIDE = 16_384
+
 
-def _predict_cell(
-    x: np.ndarray, cell: int, crowns: pa.Table, trunk: Trees, n_trees: int
-) -> np.ndarray:
-    """The forest's output for rows of one cell, given a table that holds the cell's crowns."""
-    rows = np.flatnonzero(np.asarray(crowns["cell"]) == cell)
-    if not len(rows):
-        return np.full(len(x), trunk.value[cell])
-    in_order = rows[np.argsort(np.asarray(crowns["first_tree"])[rows])]
-    return sum(Trees.from_row(crowns, row).total(x) for row in in_order) / n_trees
+def with_tree_sums(rows: DataFrame, trees: DataFrame, key: str, inputs: Sequence[str]) -> DataFrame:
+    """Add ``predicted``: the summed outputs of the numbered ``trees`` that have the row's ``key``."""
+    last_batch = (trees.agg(F.max("tree")).first()[0] or 0) // TREES_AT_ONCE
+    stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "rows-to-score")
+    copies = stored.withColumn("_batch", F.explode(F.sequence(F.lit(0), F.lit(last_batch))))
+    batched = trees.withColumn("_batch", F.floor(F.col("tree") / TREES_AT_ONCE))
+    meeting = F.concat_ws(":", "_batch", key).alias("_meeting")
+
+    def partial_sums(shard: pa.Table, batch: pa.Table) -> pa.Table:
+        sums = Trees.from_table(batch.sort_by("tree")).total(matrix(shard, inputs))
+        return pa.table({"_row": shard["_row"], "part": sums})
+
+    in_fixed_order = F.sort_array(F.collect_list("part"))
+    sums = (
+        cogroup_in_shards(
+            copies.select(meeting, "_row", *inputs),
+            batched.select(meeting, "tree", *Trees._fields),
+            "_meeting",
+            ["_row"],
+        )
+        .applyInArrow(partial_sums, "_row long, part double")
+        .groupBy("_row")
+        .agg(F.aggregate(in_fixed_order, F.lit(0.0), lambda a, b: a + b).alias("predicted"))
+    )
+    return stored.join(sums, "_row").drop("_row")
 
 
 @dataclass(frozen=True)
 class ForestModel(LoadModel):
-    """The shared trunk, and a table of crowns with one row per cell and batch of trees.
-
-    A cell that was still large at full depth, or could not be cut, has no crowns. All trees
-    predict its mean.
-    """
+    """A table with one row per tree. Outputs are divided by the number of trees already."""
 
     kind = "forest"
-    n_trees: int
-    trunk: Trees
-    trunk_gains: list[float]
-    crowns: DataFrame
+    trees: DataFrame
 
     @cached_property
     def scorer(self) -> Scorer | None:
-        spark, n_nodes = self.crowns.sparkSession, self.crowns.agg(F.sum("n_nodes")).first()[0]
-        if (n_nodes or 0) * NODE_BYTES > broadcast_limit(spark):
+        spark, n_nodes = self.trees.sparkSession, self.trees.agg(F.sum("n_nodes")).first()[0]
+        if n_nodes * NODE_BYTES > broadcast_limit(spark):
             return None
-        table = self.crowns.select("cell", "first_tree", *Trees._fields).toArrow()
-        shared = spark.sparkContext.broadcast(table)
-        trunk, n_trees = self.trunk, self.n_trees
-
-        def score(x: np.ndarray) -> np.ndarray:
-            cells, predicted = trunk.leaves(x)[:, 0], np.empty(len(x))
-            for cell in np.unique(cells):
-                here = cells == cell
-                predicted[here] = _predict_cell(x[here], cell, shared.value, trunk, n_trees)
-            return predicted
-
-        return score
+        table = self.trees.select("tree", *Trees._fields).toArrow().sort_by("tree")
+        shared = spark.sparkContext.broadcast(tuple(Trees.from_table(table)))
+        return lambda x: Trees(*shared.value).total(x)
 
     def _predict(self, rows: DataFrame) -> DataFrame:
         if self.scorer:
             return super()._predict(rows)
-        inputs, trunk, n_trees = self.inputs, self.trunk, self.n_trees
-
-        def predict(key: tuple, block: pa.Table, crowns: pa.Table) -> pa.Table:
-            predicted = _predict_cell(matrix(block, inputs), key[0].as_py(), crowns, trunk, n_trees)
-            return block.drop_columns(["cell", SHARD]).append_column("predicted", [predicted])
-
-        routed = materialize(rows.withColumn("cell", cell_of(trunk, inputs)), "routed-rows")
-        schema = StructType(list(rows.schema)).add("predicted", "double")
-        shards = cogroup_in_shards(routed, self.crowns, "cell", rows.columns)
-        return shards.applyInArrow(predict, schema)
+        fleet = rows.withColumn(GROUP, F.lit(FLEET))
+        return with_tree_sums(fleet, self.trees, GROUP, self.inputs).drop(GROUP)
 
     def importances(self) -> DataFrame:
         """Each input's share of a tree's reduction in squared error, averaged over the trees."""
-        width, spark = len(self.inputs), self.crowns.sparkSession
-        in_crowns = self.crowns.select("first_tree", F.posexplode("gains")).select(
-            (F.col("first_tree") + F.floor(F.col("pos") / width)), F.col("pos") % width, "col"
-        )
-        in_trunk = spark.range(self.n_trees).select("id", F.posexplode(F.lit(self.trunk_gains)))
         share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree")))
         return (
-            in_trunk.union(in_crowns)
-            .toDF("tree", "input", "gain")
-            .groupBy("tree", "input")
-            .agg(F.sum("gain").alias("gain"))
+            self.trees.select("tree", F.posexplode("gains").alias("input", "gain"))
             .withColumn("share", share)
             .groupBy(F.get(F.lit(list(self.inputs)), "input").alias("feature"))
             .agg(F.coalesce(F.avg("share"), F.lit(0.0)).alias("importance"))
         )
 
     def write(self, spark: SparkSession, folder: str) -> None:
-        self.crowns.write.parquet(f"{folder}/crowns")
-        trunk = {"n_trees": self.n_trees, "gains": self.trunk_gains, "nodes": self.trunk.as_lists()}
-        Files(spark).write_json(f"{folder}/trunk.json", trunk)
+        self.trees.write.options(**LARGE_ROWS).parquet(f"{folder}/trees")
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, inputs: tuple[str, ...]) -> Self:
-        trunk = Files(spark).read_json(f"{folder}/trunk.json")
-        crowns = spark.read.schema(CROWNS_SCHEMA).parquet(f"{folder}/crowns")
-        return cls(inputs, trunk["n_trees"], Trees.of(**trunk["nodes"]), trunk["gains"], crowns)
+        return cls(inputs, spark.read.schema(FOREST_SCHEMA).parquet(f"{folder}/trees"))
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """The learner of ``ForestModel``. Every input is eligible at every cut."""
+    """The learner of ``ForestModel``. Every input is eligible at every cut.
+
+    No task gets more than ``cell_rows`` rows of a tree. That changes the plan, not the model.
+    """
 
     reads_rows_once = False
     n_trees: int = 200
     max_depth: int = 18
     min_leaf: int = 2
     seed: int = SEED
-    cell_rows: int = 32_768
+    cell_rows: int = 65_536
 
     def fit(self, rows: DataFrame, inputs: Sequence[str] = INPUTS) -> ForestModel:
-        """Fit on feature rows, which are read once per level of the trunk and should be stored."""
-        trunk = grow_trunk(rows, inputs, self.cell_rows, self.max_depth, self.min_leaf)
-        crowns = materialize(self._crowns(rows, inputs, trunk), "crowns")
-        return ForestModel(tuple(inputs), self.n_trees, trunk.tree, trunk.gains, crowns)
-
-    def _crowns(self, rows: DataFrame, inputs: Sequence[str], trunk: Trunk) -> DataFrame:
-        spark, depths = rows.sparkSession, trunk.small_cells
-        # While there are few cells, several tasks share the trees of each.
-        cores = spark.sparkContext.defaultParallelism
-        sharers = min(self.n_trees, math.ceil(2 * cores / max(len(depths), 2)))
-        shares = [part.tolist() for part in np.array_split(np.arange(self.n_trees), sharers)]
-
-        def grow(block: pa.Table) -> pa.Table:
-            block = block.sort_by([("ts", "ascending"), ("device_id", "ascending")])
-            cell, numbers = block["cell"][0].as_py(), shares[block["task"][0].as_py() % sharers]
-            grower = Grower(matrix(block, inputs), self.max_depth - depths[cell], self.min_leaf)
-            seeds = [(self.seed, cell, number) for number in numbers]
-            trees, gains = grower.bag(np.asarray(block[TARGET]), seeds)
+        """Fit on all feature rows, which are read several times and should be stored."""
+        binned = BinnedRows.of(rows.withColumn(GROUP, F.lit(FLEET)), inputs)
+        return ForestModel(tuple(inputs), self.fit_groups(binned))
+
+    def fit_groups(self, binned: BinnedRows) -> DataFrame:
+        """One forest for each group, all in the same passes, as a table of ``FOREST_SCHEMA``."""
+        grids = binned.grids
+        grower = TrunkGrower(n_inputs=len(next(iter(grids.values())).edges), **asdict(self))
+        trunks = grower.grow(binned)
+
+        def crown(pieces: pa.Table) -> pa.Table:
+            cell, rows = pieces.select(NODE)[:1].to_pylist()[0], grower.rows_in(pieces)
+            depth = trunks[cell[GROUP], cell["tree"]].cells[cell["node"]]
+            trees, (gains,) = self._grow(rows, [cell["tree"]], depth)
+            return one_row(**cell, gains=gains, **trees._asdict())
+
+        def whole_tree(key: tuple, _: pa.Table, crowns: pa.Table) -> pa.Table:
+            group, number = (part.as_py() for part in key)
+            trunk, crowns = trunks[group, number], crowns.sort_by("node")
+            tree = trunk.tree.grafted(np.asarray(crowns["node"]), Trees.from_table(crowns))
             return one_row(
-                cell=np.int32(cell),
-                first_tree=numbers[0],
-                n_nodes=len(trees.value),
-                gains=gains.ravel(),
-                **trees._asdict(),
+                **{GROUP: group, "tree": number, "n_nodes": len(tree.value)},
+                gains=sum((list_cell(crowns, "gains", i) for i in range(len(crowns))), trunk.gains),
+                **self._decoded(tree, grids[group])._asdict(),
             )
 
-        # The trunk's depth bounds the number of cells, and so the size of this table.
-        cells = np.repeat(np.array(list(depths), np.int32), sharers)
-        tasks = pa.table({"cell": cells, "task": np.arange(len(cells), dtype=np.int32)})
-        return (
-            rows.select("device_id", "ts", *inputs, TARGET)
-            .withColumn("cell", cell_of(trunk.tree, inputs))
-            .join(F.broadcast(spark.createDataFrame(tasks)), "cell")
-            .repartitionById(max(len(tasks), 1), "task")
-            .groupBy("task")
-            .applyInArrow(grow, CROWNS_SCHEMA)
+        crowns = (
+            spread_groups(grower.cell_rows_of(binned, trunks), *NODE, tasks_per_core=4)
+            .groupBy(*NODE)
+            .applyInArrow(crown, f"{NODE_SCHEMA}, gains array<double>, {TREES_SCHEMA}")
+        )
+        # A trunk that reached the full depth has no crown, so the trees are listed as well.
+        keys = pa.table(list(np.array(list(trunks)).T), [GROUP, "tree"])
+        listed, grown = (
+            spread_groups(side, GROUP, "tree", tasks_per_core=1).groupBy(GROUP, "tree")
+            for side in (crowns.sparkSession.createDataFrame(keys), crowns)
         )
+        return materialize(listed.cogroup(grown).applyInArrow(whole_tree, FOREST_SCHEMA), "forest")
+
+    def fit_in_task(self, grid: Grid, rows: np.ndarray) -> Trees:
+        """The same forest as from ``fit_groups``, for a group that one task holds."""
+        numbers, at_once = range(self.n_trees), max(1, STRIDE // len(rows))
+        batches = [self._grow(rows, numbers[i : i + at_once], 0)[0] for i in numbers[::at_once]]
+        return self._decoded(Trees.joined(batches), grid)
+
+    def _grow(
+        self, rows: np.ndarray, numbers: Sequence[int], depth: int
+    ) -> tuple[Trees, np.ndarray]:
+        draws = np.stack([bagging.bootstrap(rows, self.seed, tree) for tree in numbers])
+        return bagging.grow(rows, draws, self.max_depth - depth, self.min_leaf)
+
+    def _decoded(self, trees: Trees, grid: Grid) -> Trees:
+        return grid.decode(trees).with_outputs(lambda output: (grid.low + output) / self.n_trees)

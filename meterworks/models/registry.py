@@ -1,7 +1,11 @@
 """Saved load models: their parameters, and their name, kind and ordered inputs as JSON."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from meterworks.domain import SAMPLING_SECONDS
 from meterworks.errors import ModelUnavailableError
 from meterworks.models.base import LoadModel
 from meterworks.models.boosting import BoostedModel
@@ -38,17 +42,30 @@ def model_folder(spark: SparkSession, path: str) -> str:
     return folder
 
 
+@contextmanager
+def reading_model(spark: SparkSession, path: str) -> Iterator[tuple[str, dict]]:
+    """The saved model's folder and metadata. Any failure to use them is one clear error."""
+    folder = model_folder(spark, path)
+    try:
+        yield folder, Files(spark).read_json(f"{folder}/metadata.json")
+    except Exception as cause:
+        problem = f"The model at {folder} cannot be read. Run the 'train' job again."
+        raise ModelUnavailableError(problem) from cause
+
+
 def model_metadata(spark: SparkSession, path: str) -> dict:
     """What was recorded about the saved model and its training."""
-    return Files(spark).read_json(f"{model_folder(spark, path)}/metadata.json")
+    with reading_model(spark, path) as (_, metadata):
+        return metadata
+
+
+def sampling_seconds(spark: SparkSession, path: str) -> int:
+    """The sampling interval of the readings that the saved model was trained on."""
+    return model_metadata(spark, path).get("sampling_seconds", SAMPLING_SECONDS)
 
 
 def load_model(spark: SparkSession, path: str) -> LoadModel:
     """The saved model, whatever its kind."""
-    folder = model_folder(spark, path)
-    try:
-        metadata = Files(spark).read_json(f"{folder}/metadata.json")
+    with reading_model(spark, path) as (folder, metadata):
         kind, inputs = KINDS[metadata["kind"]], tuple(metadata["inputs"])
         return kind.read(spark, f"{folder}/parameters", inputs)
-    except Exception as cause:
-        raise ModelUnavailableError(f"The model at {folder} cannot be read.") from cause

@@ -55,7 +55,7 @@ def training_split(
 ) -> Split:
     """The feature rows of all meters, split by date. For a single pass, storing does not pay."""
     rows = stored_features(history) if stored else training_features(history)
-    return chronological(rows, history, split_date)
+    return chronological(rows, None if stored else history, split_date)
 
 
 def predictions(model: LoadModel, features: DataFrame) -> DataFrame:
@@ -65,14 +65,17 @@ def predictions(model: LoadModel, features: DataFrame) -> DataFrame:
 
 
 def compare(
-    split: Split, candidates: Mapping[str, Learner] = CANDIDATES, metric: str = "rmse"
+    split: Split,
+    candidates: Mapping[str, Learner] = CANDIDATES,
+    metric: str = "rmse",
+    inputs: Sequence[str] = INPUTS,
 ) -> Comparison:
     """Fit each candidate on the training side and pick the best by ``metric`` on the test side."""
     if not candidates:
         raise ValueError("There are no candidate models to compare.")
     if metric not in evaluation.METRICS:
         raise ValueError(f"The metric must be one of {', '.join(evaluation.METRICS)}: {metric!r}")
-    models = {name: learner.fit(split.train) for name, learner in candidates.items()}
+    models = {name: learner.fit(split.train, inputs) for name, learner in candidates.items()}
     rows = (
         evaluation.metrics(predictions(model, split.test)).withColumns(
             {"model_name": F.lit(name), "training_order": F.lit(order)}

@@ -1,7 +1,6 @@
-"""Squared-error regression trees on the bounded block of rows that Spark hands to one task."""
+"""Regression trees as arrays of nodes."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,16 +11,6 @@ from meterworks.models.arrays import cells, list_cell
 TREES_SCHEMA = "roots array<int>, feature array<smallint>, value array<double>, left array<int>"
 LEAF = -1
 
-# Where cuts are searched in histograms, each input has this many bins of about equal count.
-BINS = 128
-
-# A sort key packs a node, a value's rank and a row number, the last two in this many bits each.
-_BITS = 20
-MAX_BLOCK_ROWS = 2**_BITS
-
-# Arrays of about this length stay in the processor's cache.
-_STRIDE = 8192
-
 
 class Trees(NamedTuple):
     """Several trees in one node table.
@@ -44,6 +33,7 @@ class Trees(NamedTuple):
     @classmethod
     def joined(cls, parts: Sequence["Trees"]) -> "Trees":
         """All trees of ``parts`` in one table."""
+        parts = parts or [cls.of([], [], [], [])]
         starts = np.cumsum([0] + [len(part.value) for part in parts])
         moved = [p._replace(roots=p.roots + at, left=p.left + at) for p, at in zip(parts, starts)]
         return cls.of(*map(np.concatenate, zip(*moved)))
@@ -53,13 +43,25 @@ class Trees(NamedTuple):
         """The trees in one row of a table with ``TREES_SCHEMA``."""
         return cls(*(list_cell(table, name, row) for name in cls._fields))
 
+    @classmethod
+    def from_table(cls, table: pa.Table) -> "Trees":
+        """The trees in all rows of such a table."""
+        return cls.joined([cls.from_row(table, row) for row in range(len(table))])
+
     def as_lists(self) -> dict[str, list]:
         """The arguments of ``of``, fit for JSON."""
         return {name: array.tolist() for name, array in self._asdict().items()}
 
-    def scaled(self, factor: float) -> "Trees":
-        """The same trees with their outputs multiplied."""
-        return self._replace(value=np.where(self.feature == LEAF, factor, 1.0) * self.value)
+    def with_outputs(self, change: Callable[[np.ndarray], np.ndarray]) -> "Trees":
+        """The same trees with their outputs changed."""
+        return self._replace(value=np.where(self.feature == LEAF, change(self.value), self.value))
+
+    def grafted(self, leaves: np.ndarray, crowns: "Trees") -> "Trees":
+        """These trees with each of ``leaves`` replaced by the corresponding tree of ``crowns``."""
+        whole = Trees.joined([self, crowns])
+        for column in (whole.feature, whole.value, whole.left):
+            column[leaves] = column[whole.roots[len(self.roots) :]]
+        return whole._replace(roots=self.roots)
 
     def leaves(self, x: np.ndarray) -> np.ndarray:
         """The leaf that each row of ``x`` reaches in each tree."""
@@ -77,140 +79,3 @@ class Trees(NamedTuple):
         """The sum of the trees' outputs for each row of ``x``."""
         chunks = np.array_split(x, len(x) // 1024 + 1)
         return np.concatenate([self.value[self.leaves(chunk)].sum(axis=1) for chunk in chunks])
-
-
-class Grower:
-    """Grows trees on the rows ``x``, level by level, trying every cut of every input."""
-
-    def __init__(self, x: np.ndarray, max_depth: int, min_leaf: int = 1):
-        if len(x) > MAX_BLOCK_ROWS:
-            raise ValueError(f"A task grows trees on at most {MAX_BLOCK_ROWS} rows, not {len(x)}.")
-        self.x, self.max_depth, self.min_leaf = x, max_depth, min_leaf
-        self._ranks = [np.unique(values, return_inverse=True)[1] << _BITS for values in x.T]
-
-    def grow(self, y: np.ndarray, draws: np.ndarray) -> tuple[Trees, np.ndarray]:
-        """One tree per row of ``draws``, which says how often each row of ``x`` is drawn for it.
-
-        Also returns, per tree and input, the reduction in squared error that its cuts achieve.
-        """
-        tree = np.arange(len(draws))
-        node, row = np.nonzero(draws)
-        weight = draws[node, row].astype(float)
-        gains = np.zeros((len(draws), self.x.shape[1]))
-        levels, n_nodes = [], 0
-        while len(tree):
-            value = np.bincount(node, weight * y[row]) / np.bincount(node, weight)
-            feature = np.full(len(tree), LEAF)
-            if len(levels) < self.max_depth:
-                gain, best, cut = self._best_cuts(node, row, weight, y[row] - value[node])
-                worth_it = gain > 1e-18 * (1 + value**2)
-                feature, value = np.where(worth_it, best, LEAF), np.where(worth_it, cut, value)
-                np.add.at(gains, (tree[worth_it], best[worth_it]), gain[worth_it])
-            inner = feature != LEAF
-            child = 2 * np.cumsum(inner) - 2
-            n_nodes += len(tree)
-            levels.append((feature, value, np.where(inner, n_nodes + child, 0)))
-
-            going_on = inner[node]
-            node, row, weight = node[going_on], row[going_on], weight[going_on]
-            node = child[node] + (cells(self.x, row, feature[node]) > value[node])
-            tree = np.repeat(tree[inner], 2)
-        return Trees.of(np.arange(len(draws)), *map(np.concatenate, zip(*levels))), gains
-
-    def bag(self, y: np.ndarray, seeds: Sequence[Sequence[int]]) -> tuple[Trees, np.ndarray]:
-        """Like ``grow``, with one bootstrap sample per seed."""
-        n, grown = len(y), []
-        at_once = max(1, _STRIDE // n)
-        for i in range(0, len(seeds), at_once):
-            picks = (np.random.default_rng(s).integers(n, size=n) for s in seeds[i : i + at_once])
-            grown.append(self.grow(y, np.stack([np.bincount(p, minlength=n) for p in picks])))
-        trees, gains = zip(*grown)
-        return Trees.joined(trees), np.concatenate(gains)
-
-    def _best_cuts(
-        self, node: np.ndarray, row: np.ndarray, weight: np.ndarray, residual: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The gain, input and threshold of the best cut of each node on a level."""
-        size, mass = np.bincount(node), np.bincount(node, weight)
-        first, slot = np.cumsum(size) - size, np.arange(len(node))
-        mass_before, mass_within = np.repeat([np.cumsum(mass) - mass, mass], size, axis=1)
-        tags, pull = (node << 2 * _BITS) | slot, weight * residual
-
-        entries, scores = [], []
-        for ranks in self._ranks:
-            # The nodes follow each other, each sorted by this input. A cut falls after a slot.
-            keys = np.sort(ranks[row] | tags)
-            entry, level = keys & (MAX_BLOCK_ROWS - 1), keys >> _BITS
-            # Residuals add up to 0 in each node, so their running sum needs no reset.
-            left_sum, left_mass = pull[entry].cumsum(), weight[entry].cumsum() - mass_before
-            score = left_sum**2 / np.maximum(left_mass * (mass_within - left_mass), 1.0)
-            score[:-1] *= level[:-1] != level[1:]
-            entries.append(entry.astype(np.int32))
-            scores.append(score.astype(np.float32))
-
-        n_left = slot - np.repeat(first, size) + 1
-        allowed = np.minimum(n_left, np.repeat(size, size) - n_left) >= self.min_leaf
-        slot_score = reduce(np.maximum, scores) * allowed
-        node_score = np.maximum.reduceat(slot_score, first)
-        is_best = slot_score == np.repeat(node_score, size)
-        at = np.minimum.reduceat(np.where(is_best, slot, len(slot)), first)
-        feature = np.argmax([score[at] for score in scores], axis=0)
-
-        def value_at(slots: np.ndarray) -> np.ndarray:
-            entry = np.array([entry[slots] for entry in entries])[feature, np.arange(len(size))]
-            return self.x[row[entry], feature]
-
-        below, above = value_at(at), value_at(np.minimum(at + 1, slot[-1]))
-        middle = (below + above) / 2
-        return node_score * mass, feature, np.where(middle < above, middle, below)
-
-
-class BinnedGrower:
-    """Grows many shallow trees on the same rows ``x``, from histograms."""
-
-    def __init__(self, x: np.ndarray, depth: int):
-        self.depth = depth
-        self._edges = np.quantile(x, np.arange(1, BINS) / BINS, axis=0).T
-        self._bins = np.stack(list(map(np.searchsorted, self._edges, x.T)))
-
-    def grow(
-        self, y: np.ndarray, spared: np.ndarray, inputs: np.ndarray
-    ) -> tuple[Trees, np.ndarray]:
-        """One tree on the ``inputs`` of all rows but the ``spared``, and its output for every row.
-
-        The tree is complete: a node without a useful cut sends all rows to the left.
-        """
-        rows, node = np.arange(len(y)), np.zeros(len(y), int)
-        features, values = [], []
-        for level in range(self.depth):
-            best, last_bin, worth_it = self._best_cuts(y, node, 2**level, spared, inputs)
-            features.append(best)
-            values.append(np.where(worth_it, self._edges[best, last_bin], np.inf))
-            limit = np.where(worth_it, last_bin, BINS)
-            node += node + (cells(self._bins, best[node], rows) > limit[node])
-
-        n_leaves, used = 2**self.depth, node.copy()
-        used[spared] = n_leaves
-        n, total = (np.bincount(used, weights, n_leaves)[:n_leaves] for weights in (None, y))
-        means = total / np.maximum(n, 1)
-        feature = np.concatenate([*features, np.full(n_leaves, LEAF)])
-        left = 2 * np.arange(len(feature)) + 1
-        return Trees.of([0], feature, np.concatenate([*values, means]), left), means[node]
-
-    def _best_cuts(
-        self, y: np.ndarray, node: np.ndarray, width: int, spared: np.ndarray, inputs: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each node on a level: the input to cut, the last bin to its left, and if it gains."""
-        size, offset = width * BINS, node * BINS
-        offset[spared] = size
-        histograms = np.empty((2, len(inputs), size))
-        for i, feature in enumerate(inputs):
-            slot = offset + self._bins[feature]
-            histograms[0, i] = np.bincount(slot, None, size)[:size]
-            histograms[1, i] = np.bincount(slot, y, size)[:size]
-        n, total = histograms.reshape(2, len(inputs), width, BINS).swapaxes(1, 2).cumsum(axis=3)
-        n_left, n_all = n[..., :-1], n[..., -1:]
-        imbalance = total[..., :-1] * n_all - total[..., -1:] * n_left
-        score = (imbalance**2 / np.maximum(n_left * (n_all - n_left), 1.0)).reshape(width, -1)
-        best, last_bin = divmod(score.argmax(axis=1), BINS - 1)
-        return inputs[best], last_bin, score.max(axis=1) > 0

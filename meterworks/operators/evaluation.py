@@ -138,6 +138,38 @@ def error_histogram(predictions: DataFrame, bins: int = 40) -> DataFrame:
     return histogram(with_errors(predictions), "model_name", "error", bins)
 
 
+def error_breakdowns(scored: DataFrame, bins: int = 40) -> DataFrame:
+    """The errors of stored ``with_errors`` rows: overall, by hour, and in equal-width bins.
+
+    Empty bins are listed too. A constant error is given a range of 1 around it.
+    """
+    low, high = (edge or 0.0 for edge in scored.agg(F.min("error"), F.max("error")).first())
+    low, high = (low - 0.5, high + 0.5) if low == high else (low, high)
+    in_bin = F.least(F.floor((F.col("error") - low) * bins / (high - low)), F.lit(bins - 1))
+    buckets = {"overall": F.lit(0), "hour": F.hour("ts"), "histogram": in_bin.cast("int")}
+    every_bin = scored.sparkSession.range(bins, numPartitions=1).select(
+        F.lit("histogram").alias("breakdown"), F.col("id").cast("int").alias("bucket")
+    )
+
+    def edge(number: Column) -> Column:
+        return F.when(F.col("breakdown") == "histogram", low + number * (high - low) / bins)
+
+    return (
+        scored.withColumns(buckets)
+        .unpivot("error", list(buckets), "breakdown", "bucket")
+        .unionByName(every_bin, allowMissingColumns=True)
+        .groupBy("breakdown", "bucket")
+        .agg(
+            edge(F.col("bucket")).alias("bin_start"),
+            edge(F.col("bucket") + 1).alias("bin_end"),
+            F.count("error").alias("n"),
+            F.avg("error").alias("bias"),
+            mae(F.col("error")).alias("mae"),
+            F.max(F.abs("error")).alias("max_abs_error"),
+        )
+    )
+
+
 def fleet_errors(predictions: DataFrame) -> DataFrame:
     """One row per model for its MAE and one for its RMSE, as a grouped bar chart wants them."""
     shown = [F.col(name).alias(name.upper()) for name in ("mae", "rmse")]

@@ -7,14 +7,17 @@ are measured at the same instant as the load and would give the answer away.
 import math
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, mul
+from operator import add, and_, mul
 from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from meterworks.domain import READING_COLUMNS, SAMPLING_SECONDS
 from meterworks.functions.clock import is_weekend, steps_after
+from meterworks.functions.numeric import is_finite
 from meterworks.plans.segments import SEGMENT, Segments
 from meterworks.plans.series import last_rows, numbered
 
@@ -45,6 +48,17 @@ LOAD_INPUTS = (
 INPUTS = CALENDAR_INPUTS + LOAD_INPUTS
 
 
+def extra_inputs(history: DataFrame) -> tuple[str, ...]:
+    """The further numeric columns of a dataset, in its order. Each becomes an input too."""
+    numeric = (field.name for field in history.schema if isinstance(field.dataType, NumericType))
+    return tuple(name for name in numeric if name not in READING_COLUMNS + INPUTS)
+
+
+def all_finite(names: Sequence[str]) -> Column:
+    """Whether a row has a real number in each of these columns."""
+    return reduce(and_, map(is_finite, names), F.lit(True))
+
+
 def calendar_inputs(ts: Column | str) -> dict[str, Column]:
     """The calendar inputs of a time. Sine and cosine put 23:00 next to 00:00."""
     hour, month = F.hour(ts), F.month(ts)
@@ -159,12 +173,12 @@ def has_full_history() -> Column:
     return F.size("recent") >= WARM_UP
 
 
-def next_step_features(series_ends: DataFrame) -> DataFrame:
+def next_step_features(series_ends: DataFrame, seconds: int = SAMPLING_SECONDS) -> DataFrame:
     """Move rows of ``recent_load`` one interval on and add the inputs for that time."""
     previous = [F.col("recent")[k] for k in range(WARM_UP)]
     return (
         series_ends.where(has_full_history())
-        .withColumn("ts", steps_after("ts", 1))
+        .withColumn("ts", steps_after("ts", 1, seconds))
         .withColumns(calendar_inputs("ts") | load_inputs(previous))
     )
 

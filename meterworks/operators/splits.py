@@ -85,18 +85,23 @@ def shuffled(rows: DataFrame, seed: int = SEED) -> Split:
     return Split(_split_in_order(rows, F.struct(ticket, "ts", "device_id")))
 
 
-def chronological(rows: DataFrame, history: DataFrame, split_date: Moment = SPLIT_DATE) -> Split:
+def chronological(
+    rows: DataFrame, history: DataFrame | None = None, split_date: Moment = SPLIT_DATE
+) -> Split:
     """Rows before ``split_date`` train and the others test. If a side is empty, ``positional``.
 
-    ``rows`` are the feature rows of ``history``. Counting its readings tells whether both sides
+    If ``rows`` are all feature rows of ``history``, counting its readings tells whether both sides
     have any, without computing them.
     """
     early = F.col("ts") < moment(split_date)
-    meters = history.groupBy("device_id").agg(
-        (F.count_if(early) > WARM_UP).alias(TRAIN),
-        ((F.count("*") > WARM_UP) & F.bool_or(~early)).alias(TEST),
-    )
-    if meters.agg(F.bool_or(TRAIN) & F.bool_or(TEST)).first()[0]:
+    if history is None:
+        sides = rows.select(early.alias(TRAIN), (~early).alias(TEST))
+    else:
+        sides = history.groupBy("device_id").agg(
+            (F.count_if(early) > WARM_UP).alias(TRAIN),
+            ((F.count("*") > WARM_UP) & F.bool_or(~early)).alias(TEST),
+        )
+    if sides.agg(F.bool_or(TRAIN) & F.bool_or(TEST)).first()[0]:
         return Split(rows.withColumn("side", _side(early)))
     log.warning("The split date %s leaves a side empty. Splitting by position.", split_date)
     return Split(positional(rows).rows, used_fallback=True)

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.domain import ANOMALY, READING_COLUMNS
+from meterworks.jobs.refresh import Refresh
 from meterworks.models.detector import load_detector
 from meterworks.models.registry import load_model
 from meterworks.plans.workspace import work_folder
 from meterworks.queries.anomalies import fitted_detector
 from meterworks.queries.forecasts import trained_linear_model
-from meterworks.sources.tables import table_path
+from meterworks.sources.processed import write_processed
+from meterworks.sources.store import ReadingStore
+from meterworks.sources.tables import read_table, table_path
 from meterworks.streaming.feed import subscribe
 from meterworks.streaming.ingest import FeedStatus, Ingest
 from meterworks.streaming.monitor import LiveMonitor, NextHourForecast
@@ -89,3 +92,17 @@ def stream_next_hour_forecast(
     saved = load_model(spark, model or trained_linear_model(spark, data_dir))
     job = NextHourForecast(spark, work_folder(spark, "next-hour"), saved)
     return job.catch_up(_feed(spark, data_dir))
+
+
+def refresh_from_feed(
+    spark: SparkSession, data_dir: str, model: str | None = None, detector: str | None = None
+) -> DataFrame:
+    """What carrying the feed through copies of the store and the history does for each meter."""
+    model = model or trained_linear_model(spark, data_dir)
+    detector = detector or fitted_detector(spark, data_dir)
+    output = work_folder(spark, "refresh")
+    store, processed = f"{output}/store", f"{output}/processed"
+    stored = read_table(spark, data_dir, "stored_readings")
+    ReadingStore(spark, store).insert(stored, arrival=["reading_id"])
+    write_processed(read_table(spark, data_dir, "meter_history"), processed)
+    return Refresh(spark, store, processed, model, detector, output).run(_feed(spark, data_dir))

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 
 from meterworks.domain import WIRE_NAMES
@@ -14,7 +16,7 @@ from meterworks.sources.landing import unpack_archive
 from tests.support import column, daily_load, frame, hour, records
 
 LENGTHS = {"long": 300, "medium": 200, "just enough": 24, "short": 23}
-CANDIDATES = {"linear": LeastSquares(), "forest": RandomForest(10), "boosted": GradientBoosting(60)}
+CANDIDATES = {"linear": LeastSquares(), "forest": RandomForest(10), "boosted": GradientBoosting(5)}
 
 
 def export(n: int) -> str:
@@ -58,3 +60,21 @@ def test_a_stopped_build_goes_on_at_its_unfinished_stage(spark, tmp_path, monkey
     # A finished build starts again from the first stage.
     with pytest.raises(OSError, match="stopped"):
         build.run()
+
+
+@pytest.mark.parametrize(
+    ("changed", "first_stage"),
+    [({}, "forecast"), ({"split_date": "2025-08-30"}, "train"), ({"landing": "b"}, "preprocess")],
+)
+def test_changed_settings_rerun_their_stages(spark, tmp_path, monkeypatch, changed, first_stage):
+    def stage_called(name):
+        return lambda *_: ran.append(name) or name == "forecast" and stop()
+
+    build = Build(spark, "a", str(tmp_path))
+    for name in build.stages():
+        monkeypatch.setattr(build_module, name, stage_called(name))
+    for attempt in (build, replace(build, **changed)):
+        ran = []
+        with pytest.raises(OSError, match="stopped"):
+            attempt.run()
+    assert ran[0] == first_stage

@@ -80,10 +80,10 @@ def test_a_week_ends_on_sunday_also_across_the_year(evaluate):
     assert evaluate(clock.week_end, "timestamp_ntz", times) == sundays
 
 
-def test_any_time_survives_being_a_number(evaluate):
-    times = [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 1), datetime.max]
-    back = evaluate(lambda ts: clock.from_micros(clock.to_micros(ts)), "timestamp_ntz", times)
-    assert back == times
+def test_a_day_has_a_whole_number_of_sampling_intervals():
+    assert (clock.steps_per_day(), clock.steps_per_day(900)) == (24, 96)
+    with pytest.raises(ValueError, match="divide a day"):
+        clock.steps_per_day(7 * 60)
 
 
 def test_an_unreadable_literal_time_is_refused_at_once(spark):

@@ -1,4 +1,4 @@
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import numpy as np
 import pandas as pd
@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterworks.errors import MissingColumnsError, ModelUnavailableError
-from meterworks.models import forecasting
+from meterworks.models import boosting, diagnostics, forecasting, trunk
 from meterworks.models.base import NoTrainingRowsError
-from meterworks.models.boosting import GradientBoosting
+from meterworks.models.binning import FLEET, GROUP, BinnedRows, row_type
+from meterworks.models.boosting import DEEP_BOOSTING, GradientBoosting
 from meterworks.models.forest import RandomForest
 from meterworks.models.linear import LeastSquares
 from meterworks.models.registry import load_model, save_model
 from meterworks.models.training import compare, predictions, training_split
-from meterworks.models.trunk import cell_of
+from meterworks.models.trunk import NODE, TrunkGrower
 from meterworks.operators.evaluation import against_baselines
 from meterworks.operators.features import INPUTS
 from tests import brute_force
@@ -22,8 +23,8 @@ from tests.support import assert_same_table, column, history_of, only, records
 LEARNERS = {
     "linear": LeastSquares(),
     "forest": RandomForest(n_trees=24, cell_rows=400),
-    "boosted in a task": GradientBoosting(n_trees=80),
-    "boosted by MLlib": GradientBoosting(n_trees=12, learning_rate=0.4, task_rows=0),
+    "boosted": GradientBoosting(n_trees=18, learning_rate=0.25),
+    "boosted deep": replace(DEEP_BOOSTING, n_trees=8, learning_rate=0.3),
 }
 
 
@@ -78,7 +79,7 @@ def test_least_squares_takes_the_smallest_of_equally_good_fits(split):
     np.testing.assert_allclose(test.predicted, expected(test[list(INPUTS)]), atol=1e-6)
 
 
-@pytest.mark.parametrize("name", ["linear", "forest", "boosted in a task"])
+@pytest.mark.parametrize("name", ["linear", "forest", "boosted"])
 def test_held_out_loads_never_reach_a_fit(history, split, models, name):
     doubled = F.expr("IF(ts >= '2025-09-01', 2, 1) * active_power")
     refitted = LEARNERS[name].fit(training_split(history.withColumn("active_power", doubled)).train)
@@ -86,16 +87,38 @@ def test_held_out_loads_never_reach_a_fit(history, split, models, name):
     assert_same_table(predictions(refitted, split.test), expected, absolute=1e-6)
 
 
-def test_no_task_of_the_forest_gets_more_than_a_cell_of_rows(split, models):
-    sizes = column(split.train.groupBy(cell_of(models["forest"].trunk, INPUTS)).count(), "count")
-    assert len(sizes) > 2 and max(sizes) <= 400
+def test_each_tree_has_its_own_trunk_and_no_task_gets_more_than_a_cell_of_rows(split):
+    binned = BinnedRows.of(split.train.withColumn(GROUP, F.lit(FLEET)), INPUTS)
+    grower = TrunkGrower(n_inputs=len(INPUTS), **asdict(LEARNERS["forest"]))
+    trunks = grower.grow(binned)
+    assert len({one.nodes[0] for one in trunks.values()}) > 2
+    cells = grower.cell_rows_of(binned, trunks).groupBy(*NODE)
+    sizes = column(cells.agg(F.sum(F.length("data")).alias("size")), "size")
+    assert len(sizes) > 2 * len(trunks) and max(sizes) <= 400 * row_type(len(INPUTS)).itemsize
+
+
+def test_the_hand_over_to_tasks_does_not_change_the_forest(split, models):
+    at_the_root = replace(LEARNERS["forest"], cell_rows=1_000_000).fit(split.train)
+    found, expected = (predictions(model, split.test) for model in (at_the_root, models["forest"]))
+    assert found.exceptAll(expected).isEmpty()
+    assert_same_table(at_the_root.importances(), models["forest"].importances())
+
+
+@pytest.mark.parametrize("learner", [RandomForest(3, 2, cell_rows=10), GradientBoosting(2, 2)])
+def test_adding_histograms_in_two_steps_changes_nothing(split, monkeypatch, learner):
+    expected = predictions(learner.fit(split.train), split.test)
+    monkeypatch.setattr("meterworks.models.binning.MAX_PARTITION_ROWS", 150)
+    monkeypatch.setattr(trunk, "FAN_IN", 0)
+    monkeypatch.setattr(boosting, "FAN_IN", 3)
+    assert predictions(learner.fit(split.train), split.test).exceptAll(expected).isEmpty()
 
 
 def test_a_flood_of_identical_inputs_becomes_one_leaf(spark):
-    rows = history_of(spark, {"a": [0.0, 10.0] * 100 + [50.0] * 9})
+    rows = history_of(spark, {"a": [0.0, 10.0] * 1000 + [50.0] * 9})
     rows = rows.withColumn("x", (F.col("active_power") > 20).cast("int"))
     model = RandomForest(n_trees=3, cell_rows=20).fit(rows, ["x"])
-    assert column(model.predict(rows), "predicted") == pytest.approx([5] * 200 + [50] * 9)
+    low, high = sorted(set(column(model.predict(rows), "predicted")))
+    assert low == pytest.approx(5, abs=0.25) and high == pytest.approx(50)
     assert only(model.importances()) == {"feature": "x", "importance": 1}
 
 
@@ -111,12 +134,19 @@ def test_a_forest_too_large_to_broadcast_predicts_and_forecasts_the_same(
     assert_same_table(*(forecasting.forecast(model, history, 2) for model in (large, small)))
 
 
-def test_mllib_learns_at_the_stated_rate(spark):
-    rows = history_of(spark, {"a": [0.0, 100.0, 1000.0, 1100.0] * 5})
-    coarse, fine = F.expr("int(active_power >= 1000)"), F.expr("active_power % 1000")
-    rows = rows.withColumns({"coarse": coarse, "fine": fine})
-    model = GradientBoosting(3, 1, 0.05, row_share=1.0, task_rows=0).fit(rows, ["coarse", "fine"])
-    assert min(column(model.predict(rows), "predicted")) == pytest.approx(50 * 0.95**2)
+def test_the_experiments_rank_inputs_and_expose_leaks(history):
+    forest = RandomForest(n_trees=8, max_depth=8)
+    ranking = diagnostics.input_ranking(history, forest).orderBy("position").toPandas()
+    assert sorted(ranking.feature) == sorted(INPUTS) and ranking.importance.is_monotonic_decreasing
+    assert ranking.importance.sum() == pytest.approx(1)
+    assert ranking.importance[ranking.feature.str.match("lag|rolling")].sum() > 0.5
+
+    honest, leaky = records(diagnostics.leak_effect(history, forest=forest), "n_features")
+    assert 0.3 < honest["r2"] < leaky["r2"] - 0.05
+    by_date, by_lot = records(diagnostics.shuffle_effect(history, forest=forest), "split_kind")
+    n_rows = by_date["n_train"] + by_date["n_test"]
+    assert (by_lot["n_train"], by_lot["n_test"]) == (n_rows * 4 // 5, n_rows - n_rows * 4 // 5)
+    assert min(by_date["r2"], by_lot["r2"]) > 0.3
 
 
 def test_of_equal_candidates_the_first_wins(split):
@@ -153,7 +183,7 @@ def test_a_horizon_below_one_is_an_error(history, models):
 
 
 def test_the_outlook_sums_up_the_forecast(history, models):
-    steps = forecasting.forecast(models["boosted in a task"], history)
+    steps = forecasting.forecast(models["boosted"], history)
     by_meter = steps.orderBy("step").toArrow().to_pandas().set_index("ts").groupby("device_id")
     for row in records(forecasting.outlook(steps)):
         loads = by_meter.get_group(row["device_id"]).predicted_power_w

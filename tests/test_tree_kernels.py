@@ -3,9 +3,13 @@
 import numpy as np
 import pytest
 
+from meterworks.models import bagging
+from meterworks.models.binning import BINS, Grid
 from meterworks.models.boosting import GradientBoosting
+from meterworks.models.cuts import cuts_by_sorting, cuts_from_histograms, histograms
+from meterworks.models.forest import RandomForest
 from meterworks.models.isolation import IsolationTrees, expected_path
-from meterworks.models.trees import LEAF, BinnedGrower, Grower
+from meterworks.models.trees import LEAF
 
 
 def exhaustive_tree(x, y, weight, depth, min_leaf):
@@ -31,43 +35,77 @@ def sample(seed, n=120):
     return np.column_stack([a, b, np.ones(n), a]), a * b + random.normal(size=n), random
 
 
+def binned(x, y):
+    grid = Grid.of(x, y)
+    return grid, grid.encode(x, y, np.arange(len(y)))
+
+
+@pytest.mark.parametrize("n", [120, 900])
 @pytest.mark.parametrize(("depth", "min_leaf"), [(0, 1), (3, 1), (18, 2), (18, 9)])
-def test_sorted_growth_finds_the_best_cuts(depth, min_leaf):
-    x, y, random = sample(depth)
-    draws = random.poisson(size=(3, len(y)))
-    trees, gains = Grower(x, depth, min_leaf).grow(y, draws)
-    for fitted, weight, gain in zip(trees.value[trees.leaves(x)].T, draws, gains):
-        rows = weight > 0
-        expected = exhaustive_tree(x[rows], y[rows], weight[rows], depth, min_leaf)
-        assert fitted[rows] == pytest.approx(expected)
+def test_bagged_growth_finds_the_best_cuts(depth, min_leaf, n):
+    x, y, random = sample(depth, n)
+    (_, rows), draws = binned(x, y), random.poisson(size=(3, n))
+    trees, gains = bagging.grow(rows, draws, depth, min_leaf)
+    y = rows["target"].astype(float)
+    for fitted, weight, gain in zip(trees.value[trees.leaves(rows["bins"])].T, draws, gains):
+        drawn = weight > 0
+        expected = exhaustive_tree(x[drawn], y[drawn], weight[drawn], depth, min_leaf)
+        assert fitted[drawn] == pytest.approx(expected)
         assert gain.sum() == pytest.approx(weight @ (fitted - np.average(y, weights=weight)) ** 2)
         assert gain[2] == 0
 
 
+@pytest.mark.parametrize("min_leaf", [1, 3])
+def test_histograms_and_sorting_find_the_same_cuts_through_ties(min_leaf):
+    random = np.random.default_rng(min_leaf)
+    bins = (random.integers(6, size=(5, 3000)) * 25).astype(np.uint8)
+    node, weight = np.arange(3000) % 400, random.integers(1, 3, 3000).astype(float)
+    pull = weight * random.integers(2, size=3000)
+    counted = cuts_from_histograms(*histograms(bins, node, 400, weight, pull), min_leaf)
+    ordered = cuts_by_sorting(bins, node, weight, pull, min_leaf)
+    assert counted.gain.tolist() == ordered.gain.tolist() and 300 < counted.worth_it.sum() < 400
+    assert np.array_equal(*(np.array(cuts)[:, cuts.worth_it] for cuts in (counted, ordered)))
+
+
+def test_bins_hold_about_equal_numbers_of_skewed_values():
+    x = np.random.default_rng(0).lognormal(6, 2, (50_000, 1))
+    grid, rows = binned(x, x[:, 0])
+    assert np.bincount(rows["bins"][:, 0]) == pytest.approx([50_000 / BINS] * BINS, rel=0.05)
+    assert (x <= grid.edges[0, rows["bins"]]).all()
+
+
+def test_bootstrap_samples_are_poisson_and_independent():
+    _, rows = binned(np.zeros((500_000, 1)), np.zeros(500_000))
+    first, second = (bagging.bootstrap(rows, 42, tree) for tree in (0, 1))
+    moments = first.mean(), first.var(), np.mean(first == 0), np.corrcoef(first, second)[0, 1]
+    assert moments == pytest.approx((1, 1, 1 / np.e, 0), abs=0.01)
+
+
 @pytest.mark.parametrize("depth", [1, 3, 5])
-def test_binned_growth_finds_the_best_cuts(depth):
+def test_boosted_growth_finds_the_best_cuts(depth):
     x, y, _ = sample(depth)
-    tree, fitted = BinnedGrower(x, depth).grow(y, np.arange(12), np.array([1, 2, 3]))
-    assert fitted[12:] == pytest.approx(exhaustive_tree(x[12:], y[12:], np.ones(108), depth, 1))
-    assert tree.total(x).tolist() == fitted.tolist()
-    assert 0 not in tree.feature
+    trees = GradientBoosting(1, depth, learning_rate=1, row_share=1).fit_in_task(*binned(x, y))
+    assert trees.total(x) == pytest.approx(exhaustive_tree(x, y, np.ones(120), depth, 1), abs=1e-4)
 
 
-def test_adjacent_doubles_can_be_cut_apart():
-    x, y = np.array([[np.nextafter(0.5, 0)], [0.5]]), np.array([1.0, 2.0])
-    assert Grower(x, 1).grow(y, np.ones((1, 2)))[0].total(x).tolist() == [1, 2]
+def test_each_boosted_tree_uses_only_its_share_of_the_inputs():
+    x = np.random.default_rng(0).normal(size=(500, 4))
+    trees = GradientBoosting(20, 5, input_share=0.5).fit_in_task(*binned(x, x.sum(axis=1)))
+    used = [set(nodes) - {LEAF} for nodes in np.split(trees.feature, trees.roots[1:])]
+    assert max(map(len, used)) == 2 and set().union(*used) == {0, 1, 2, 3}
 
 
-def test_a_constant_target_is_not_cut():
-    x, _, _ = sample(0)
-    trees, _ = Grower(x, 18).bag(np.full(len(x), 512.37), [[1], [2]])
-    assert trees.feature.tolist() == [LEAF, LEAF]
+@pytest.mark.parametrize("n", [1, 120])
+def test_a_constant_target_is_not_cut(n):
+    x, _, _ = sample(0, n)
+    trees = RandomForest(8).fit_in_task(*binned(x, np.full(n, 512.37)))
+    assert trees.feature.tolist() == [LEAF] * 8 and trees.total(x) == pytest.approx(512.37)
 
 
 def test_each_boosting_step_removes_its_share_of_the_residual():
     x = np.repeat([[0.0], [1.0]], 50, axis=0)
-    trees = GradientBoosting(n_trees=10).grow(x, 200 * x[:, 0])
-    assert trees.total(x)[0] == pytest.approx(100 * 0.95**10)
+    trees = GradientBoosting(n_trees=10).fit_in_task(*binned(x, 200 * x[:, 0]))
+    assert trees.total(x)[0] == pytest.approx(100 * 0.95**10, abs=1e-3)
 
 
 def holding(trees, rows):

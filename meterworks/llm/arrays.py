@@ -5,17 +5,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers, one to one."""
-    values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
-    values = (values ^ (values >> 27)) * _MULTIPLIERS[1]
-    return values ^ (values >> 31)
-
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where lists of these lengths start when laid end to end, followed by their total."""

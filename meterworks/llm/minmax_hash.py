@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from meterworks.llm.arrays import GOLDEN, list_sums, mix, offsets_of, rows_to_binary, unfold
+from meterworks.functions.hashing import GOLDEN, mix
+from meterworks.llm.arrays import list_sums, offsets_of, rows_to_binary, unfold
 from meterworks.llm.texts import NOT_SPACE, Texts, map_texts, struct_of
 
 # The chance that the comparison of two signatures turns away a pair right at the threshold.

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.llm.arrays import binary_to_rows, mix, rows_to_binary
+from meterworks.functions.hashing import mix
+from meterworks.llm.arrays import binary_to_rows, rows_to_binary
 from meterworks.llm.examples import labelled_sample
 from meterworks.llm.texts import NOT_SPACE, Texts, map_texts
 

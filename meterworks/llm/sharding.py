@@ -131,10 +131,10 @@ class ShardSet:
         resized = replace(self, version=self.version + 1, n_shards=len(capacities))
         result = resized._with_blocks(whole + pieces)
         manifest = {name: getattr(result, name) for name in ("version", "n_shards", "blocks")}
-        Files(self.spark).write_json(
-            f"{self.path}/manifest-{result.version:06}.json",
-            manifest | {"schema": self.schema.jsonValue()},
-        )
+        manifest["schema"] = self.schema.jsonValue()
+        name = f"{self.path}/manifest-{result.version:06}.json"
+        if not Files(self.spark).publish_json(name, manifest):
+            raise FileExistsError(f"{name} exists already. Use a new path or the newest version.")
         return result
 
     def _with_blocks(self, blocks: list[Block]) -> "ShardSet":

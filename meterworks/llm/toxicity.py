@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.llm.arrays import GOLDEN, offsets_of
+from meterworks.functions.hashing import GOLDEN
+from meterworks.llm.arrays import offsets_of
 from meterworks.llm.descent import Adam
 from meterworks.llm.examples import labelled_sample
 from meterworks.llm.texts import ALPHANUMERIC, Texts, Words, blocks, map_texts, struct_of

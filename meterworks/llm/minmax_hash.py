@@ -92,6 +92,15 @@ class MinMaxHash:
             extremes[half + number, filled] = np.maximum.reduceat(permuted, starts)
         return mix(extremes).astype(np.uint8).T
 
+    def shingles(self, text: Column | str) -> Column:
+        """A text's set, as an array of 64-bit hashes."""
+
+        def as_lists(texts: Texts) -> pa.Array:
+            shingles, offsets = self.shingle_sets(texts)
+            return pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+
+        return map_texts(text, as_lists, "array<long>")
+
     def sketch(self, text: Column | str) -> Column:
         """A text's ``n_shingles``, its ``signature``, and a 128-bit ``fingerprint`` of its set."""
 

@@ -5,6 +5,8 @@
    That takes linear time and settles a group of near copies of any size.
 3. A bucket that still holds several components is finished in tiles: all members outside its
    largest component meet each other and that component. No bucket is capped or skipped.
+   Where a shared passage has crowded a bucket, an exact test first sends away the members that
+   have too many shingles of their own to be linked.
 
 Signatures screen the pairs of a tile, and only then are texts fetched to confirm the rest on their
 full sets. A tile returns a spanning forest of its links, never its pairs.
@@ -29,6 +31,9 @@ from meterworks.plans.workspace import materialize
 CHUNK_DOCS = 256
 SHINGLES_PER_DOC = 2048
 
+# A bucket is crowded if more chunks than this lie outside its largest component.
+CROWDED_CHUNKS = 8
+
 
 def near_duplicates(
     docs: DataFrame, scheme: MinMaxHash = MinMaxHash(), chunk_docs: int = CHUNK_DOCS
@@ -102,7 +107,21 @@ def _components(
         return map_tiles(likely.join(texts, "node"), partial(_confirm, scheme), "a long, b long")
 
     first = connected_components(links_in(_leader_tiles(members, chunk_docs)))
-    rest = links_in(_remaining_tiles(members, first, chunk_docs))
+    unsettled = _in_divided_buckets(
+        members.where(F.col("n_rows") > 2)
+        .join(first, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    crowded = F.col("inner_weight") > CROWDED_CHUNKS * chunk_docs
+    if not unsettled.where(crowded).isEmpty():
+        crowd = unsettled.where(crowded).select("node", "component").distinct().join(texts, "node")
+        thinned = unsettled.where(crowded).join(may_link(crowd, scheme), "node", "semi")
+        unsettled = _in_divided_buckets(
+            materialize(unsettled.where(~crowded).unionByName(thinned), "thinned-members")
+        )
+    chunks = [F.ceil(F.col(weight) / chunk_docs) for weight in ("inner_weight", "largest.weight")]
+    inner = F.col("component") != F.col("largest.component")
+    rest = links_in(into_tiles(unsettled, ["bucket"], inner, chunks, spread_by="node"))
     return connected_components(first.toDF("a", "b").union(rest))
 
 
@@ -139,29 +158,41 @@ def _leader_tiles(members: DataFrame, chunk_docs: int) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, chunk_docs: int) -> DataFrame:
-    """Tiles that cover all pairs of a bucket that lie in different components."""
-    placed = (
-        members.where(F.col("n_rows") > 2)
-        .join(components, "node", "left")
-        .selectExpr("bucket", "band", "node", "weight", "coalesce(component, node) AS component")
-    )
-    shares = placed.groupBy("bucket", "component").agg(
+def _in_divided_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, with the ``largest`` and the others' weight."""
+    members = members.select("bucket", "band", "node", "weight", "component")
+    shares = members.groupBy("bucket", "component").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("n_rows")
     )
     buckets = shares.groupBy("bucket").agg(
         F.max(F.struct("weight", "component")).alias("largest"),
-        F.sum("weight").alias("bucket_weight"),
+        (F.sum("weight") - F.max("weight")).alias("inner_weight"),
         F.sum("n_rows").alias("n_rows"),
     )
-    weights = F.col("bucket_weight") - F.col("largest.weight"), F.col("largest.weight")
-    divided = materialize(buckets.where(weights[0] > 0), "divided-buckets")
-    return into_tiles(
-        join_groups(placed, divided, "bucket", "node"),
-        group=["bucket"],
-        inner=F.col("component") != F.col("largest.component"),
-        chunks=[F.ceil(weight / chunk_docs) for weight in weights],
-        spread_by="node",
+    divided = materialize(buckets.where(F.col("inner_weight") > 0), "divided-buckets")
+    return materialize(join_groups(members, divided, "bucket", "node"), "unsettled-members")
+
+
+def may_link(crowd: DataFrame, scheme: MinMaxHash) -> DataFrame:
+    """Each ``node`` of a table with ``component`` and ``text`` that could link another component.
+
+    A link covers ``percent`` of a text's shingles, so at least that many must occur elsewhere.
+    """
+    shingles = materialize(
+        crowd.select("node", "component", scheme.shingles("text").alias("set")).select(
+            "node", "component", F.size("set").alias("size"), F.explode_outer("set").alias("shingle")
+        ),
+        "shingles",
+    )
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("n_rows"), (F.min("component") != F.max("component")).alias("shared")
+    )
+    return (
+        join_groups(shingles, materialize(holders.where("shared"), "shared"), "shingle", "node")
+        .groupBy("node", "size")
+        .count()
+        .where(100 * F.col("count") >= scheme.percent * F.col("size").cast("long"))
+        .select("node")
     )
 
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from meterworks.llm import queries
 from meterworks.llm.minmax_hash import MinMaxHash
-from meterworks.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from meterworks.llm.near_duplicates import drop_near_duplicates, may_link, near_duplicates
 from meterworks.llm.texts import Texts
 from tests.llm.corpora import DOCS_SCHEMA, docs_of, lowest_reachable, prose, with_clashing_columns
 from tests.support import column, frame
@@ -80,12 +80,23 @@ def test_crowded_buckets_chains_thresholds_and_odd_texts_match_brute_force(spark
     long = prose(60_000, 2)
     odd = [None, "", " \n", None, "One", "one ", "É", "é", long, long + " end", long[:100_000]]
     texts = [*edits, *chain, *at_threshold, *odd, *[prose(30, 3)] * 150]
-    found = near_duplicates(docs_of(spark, texts), MinMaxHash(shingle_words=2), chunk_docs=8)
+    found = near_duplicates(docs_of(spark, texts), MinMaxHash(shingle_words=2), chunk_docs=3)
     expected = brute_force(texts, 2)
     assert sorted(found.collect()) == expected
     assert 5 < len({row[2] for row in expected[:120]}) < 100
 
 
+def test_a_shared_passage_alone_keeps_nobody_in_a_crowded_bucket(spark):
+    def with_own_words(first, n):
+        return f"{numbers(0, 80)} {numbers(first, first + n)}"
+
+    rows = [(i, i, with_own_words(1000 * i, 21)) for i in range(1, 300)]
+    # Copies within one component, a text right at the threshold, and a true pair.
+    rows += [(300, 1, rows[0][2]), (301, 301, with_own_words(100, 20)), (302, 302, rows[1][2])]
+    crowd = frame(spark, "node long, component long, text string", rows)
+    assert column(may_link(crowd, MinMaxHash(shingle_words=1)), "node") == [2, 301, 302]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     a, b = prose(200, 1), prose(200, 2)
     rows = [(5, a), (3, a + " more"), (9, b), (9, b), (None, a), (7, None), (8, None)]

@@ -5,7 +5,7 @@ largest response of each filter is kept, and a softmax layer turns those into pr
 windows of a text are averaged by the letters that they hold.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meterworks.llm.arrays import unfold
 from meterworks.llm.descent import Adam
 from meterworks.llm.examples import labelled_sample
+from meterworks.llm.saving import Savable
 from meterworks.llm.texts import Texts, map_texts, struct_of
 
 UNDETERMINED = "und"
@@ -120,11 +121,11 @@ def _train(windows: np.ndarray, classes: np.ndarray, steps: int, seed: int) -> B
 
 
 @dataclass(frozen=True)
-class LanguageIdentifier:
-    """The learnt languages in sorted order, and the network that tells them apart."""
+class LanguageIdentifier(Savable):
+    """The learnt languages in sorted order, and the arrays of the network for them."""
 
     languages: tuple[str, ...]
-    network: ByteNetwork | None
+    network: tuple[np.ndarray, ...]
 
     @classmethod
     def fit(
@@ -152,11 +153,11 @@ class LanguageIdentifier:
             .sort_by([("label", "ascending"), ("window", "ascending")])
         )
         if len(sample) == 0:
-            return cls((), None)
+            return cls((), ())
         named = sample["label"].combine_chunks().dictionary_encode()
         windows, _ = cut_windows(Texts.of(sample["window"].combine_chunks()))
         network = _train(windows, named.indices.to_numpy(), steps, seed)
-        return cls(tuple(named.dictionary.to_pylist()), network)
+        return cls(tuple(named.dictionary.to_pylist()), astuple(network))
 
     def identify(self, text: Column | str) -> Column:
         """A struct of the likeliest ``lang`` of a whole text and its mean probability, ``score``.
@@ -165,13 +166,13 @@ class LanguageIdentifier:
         0, and so is every text if nothing was learnt.
         """
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-        if self.network is None:
+        if not self.languages:
             return unknown
 
         def likeliest(texts: Texts) -> pa.Array:
             windows, owners = cut_windows(texts)
             letters = _IS_LETTER[windows[:, :WINDOW]].sum(axis=1)
-            votes = self.network.probabilities(windows).T * letters
+            votes = ByteNetwork(*self.network).probabilities(windows).T * letters
             totals = np.stack([np.bincount(owners, row, len(texts)) for row in votes], axis=1)
             shares = totals.max(axis=1) / np.maximum(totals.sum(axis=1), 0.5)
             names = pa.array(self.languages).take(totals.argmax(axis=1))

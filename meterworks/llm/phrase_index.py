@@ -25,7 +25,7 @@ from meterworks.plans.spreading import spread_groups
 from meterworks.plans.workspace import materialize
 
 SEGMENT_BYTES = 1 << 23
-QUERY_BLOCK_BYTES = 1 << 22
+QUERY_BLOCK_BYTES = 1 << 24
 PROBES_AT_ONCE = 1 << 20
 
 _POSITION = (1 << 32) - 1

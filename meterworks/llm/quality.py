@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meterworks.functions.hashing import mix
 from meterworks.llm.arrays import binary_to_rows, rows_to_binary
 from meterworks.llm.examples import labelled_sample
+from meterworks.llm.saving import Savable
 from meterworks.llm.texts import NOT_SPACE, Texts, map_texts
 
 WORD_TERMS = 512
@@ -85,7 +86,7 @@ def vote(
 
 
 @dataclass(frozen=True)
-class QualityClassifier:
+class QualityClassifier(Savable):
     """A map from term weights to the latent space, and the labelled vectors in that space."""
 
     projection: np.ndarray

@@ -49,11 +49,9 @@ def _training_labels(table: DataFrame, label: str, fold: tuple[int, int]) -> Dat
     return table.where(~held_out(*fold)).select("doc_id", F.col(label).alias("label"))
 
 
-def _decisions(docs: DataFrame, score: Column, fold: tuple[int, int]) -> DataFrame:
-    scored = spread_rows(docs).select(
-        "doc_id", held_out(*fold).alias("held_out"), score.alias("score")
-    )
-    return scored.withColumn("predicted", (F.col("score") >= DECISION_SCORE).cast("int"))
+def _decisions(scored: DataFrame, fold: tuple[int, int], *more: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(*fold).alias("held_out"), "score", predicted, *more)
 
 
 def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -69,15 +67,22 @@ def fit_quality(spark: SparkSession, data_dir: str) -> QualityClassifier:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being toxic, and whether it was kept from training."""
-    score = fit_toxicity(spark, data_dir).score("text")
-    return _decisions(read(spark, data_dir, "documents"), score, TOXICITY_FOLD)
+    """Each document's probability of being toxic, and its offending sentences in brief."""
+    found = fit_toxicity(spark, data_dir).assess("text").alias("found")
+    assessed = spread_rows(read(spark, data_dir, "documents")).select("doc_id", found)
+    return _decisions(
+        assessed.select("doc_id", "found.*"),
+        TOXICITY_FOLD,
+        F.size("offending").alias("n_offending"),
+        F.array_max("offending")["sentence"].alias("worst_sentence"),
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's share of good neighbours, and whether it was kept from training."""
-    score = fit_quality(spark, data_dir).score("text")
-    return _decisions(read(spark, data_dir, "documents"), score, QUALITY_FOLD)
+    score = fit_quality(spark, data_dir).score("text").alias("score")
+    scored = spread_rows(read(spark, data_dir, "documents")).select("doc_id", score)
+    return _decisions(scored, QUALITY_FOLD)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from meterworks.functions.hashing import GOLDEN
 from meterworks.llm.arrays import offsets_of
 from meterworks.llm.descent import Adam
 from meterworks.llm.examples import labelled_sample
+from meterworks.llm.saving import Savable
 from meterworks.llm.texts import ALPHANUMERIC, Texts, Words, blocks, map_texts, struct_of
 from meterworks.plans.workspace import materialize
 
@@ -195,7 +196,7 @@ def noisy_or_gradients(
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(Savable):
     """The sorted codes of the telling features, their weights, and the bias of a sentence."""
 
     cues: np.ndarray
@@ -237,33 +238,27 @@ class ToxicityModel:
             np.maximum(weights, 0, out=weights)
         return cls(cues[weights > 0], weights[weights > 0], float(bias[0]))
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that any sentence of a whole text is toxic; 0 if null or wordless."""
+    def assess(self, text: Column | str, threshold: float = 0.5) -> Column:
+        """A struct of a whole text's ``score`` and its ``offending`` sentences.
 
-        def scores(texts: Texts) -> pa.Array:
-            bags, _, _ = _read(texts, self.cues)
-            return pa.array(1 - np.exp(-bags.hazards(bags.logits(self.weights, self.bias))))
-
-        return map_texts(text, scores, "double")
-
-    def offending_sentences(self, text: Column | str, threshold: float = 0.5) -> Column:
-        """A text's sentences that score at least ``threshold``, in order; none for a null.
-
-        Each has its ``start`` in UTF-8 bytes from 0, the ``sentence`` from its first word to its
-        last, and its ``score``.
+        The score is the probability that any sentence is toxic. Those that reach ``threshold``
+        are listed in order, each with its own ``score``, its ``start`` in UTF-8 bytes from 0, and
+        the ``sentence`` from its first word to its last. A null or wordless text scores 0.
         """
 
-        def located(texts: Texts) -> pa.Array:
+        def assessed(texts: Texts) -> pa.Array:
             bags, starts, ends = _read(texts, self.cues)
-            scores = _sigmoid(bags.logits(self.weights, self.bias))
-            found = np.flatnonzero(scores >= threshold)
+            logits = bags.logits(self.weights, self.bias)
+            found = np.flatnonzero(_sigmoid(logits) >= threshold)
             quoted = [texts.data[starts[i] : ends[i]].decode(errors="replace") for i in found]
             sentences = struct_of(
+                score=_sigmoid(logits[found]),
                 start=starts[found] - texts.offsets[bags.owners[found]],
                 sentence=pa.array(quoted, pa.string()),
-                score=scores[found],
             )
-            per_text = np.bincount(bags.owners[found], minlength=len(texts))
-            return pa.ListArray.from_arrays(offsets_of(per_text), sentences)
+            per_text = offsets_of(np.bincount(bags.owners[found], minlength=len(texts)))
+            offending = pa.ListArray.from_arrays(per_text, sentences)
+            return struct_of(score=1 - np.exp(-bags.hazards(logits)), offending=offending)
 
-        return map_texts(text, located, "array<struct<start:long,sentence:string,score:double>>")
+        sentence = "struct<score: double, start: long, sentence: string>"
+        return map_texts(text, assessed, f"score double, offending array<{sentence}>")

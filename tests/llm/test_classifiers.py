@@ -7,20 +7,26 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from meterworks.errors import ModelUnavailableError
 from meterworks.llm import queries
 from meterworks.llm.language import TAPS, WINDOW, ByteNetwork, LanguageIdentifier, cut_windows
 from meterworks.llm.quality import QualityClassifier, vote
 from meterworks.llm.texts import Texts
 from meterworks.llm.toxicity import Bags, ToxicityModel, noisy_or_gradients
+from meterworks.plans.workspace import work_folder
 from tests.llm.corpora import LABELS_SCHEMA, docs_of, prose, with_clashing_columns
 from tests.support import column, frame
 
 
 def fitted(kind, spark, examples, schema=LABELS_SCHEMA, **options):
+    """A model that learnt from repeated and odd rows too, and was saved and loaded."""
     odd = [(None, examples[0][1]), ("", examples[0][1]), ("Unlabelled.", None)] if examples else []
     texts, labels = [text for text, _ in examples + odd], [label for _, label in examples + odd]
     docs = with_clashing_columns(docs_of(spark, texts))
-    return kind.fit(docs.union(docs), frame(spark, schema, [*enumerate(labels)] * 2), **options)
+    model = kind.fit(docs.union(docs), frame(spark, schema, [*enumerate(labels)] * 2), **options)
+    model.save(spark, path := work_folder(spark, "classifier"))
+    np.testing.assert_equal(vars(reloaded := kind.load(spark, path)), vars(model))
+    return reloaded
 
 
 def applied(spark, expression, texts):
@@ -92,9 +98,8 @@ def test_toxic_sentences_are_located_from_document_labels(spark):
     late = prose(8000, 7, 300) + " Grobnik!"
     texts = ["Déjà vu. You GROBNIK, go!\nBa de.", "Such zarflu, zarfla.", late]
     texts += [prose(80, 5, 300), None, ""]
-    scores = applied(spark, model.score, texts)
-    assert min(scores[:3]) > 0.7 and scores[3] < 0.1 and scores[4:] == [0, 0]
-    found = applied(spark, model.offending_sentences, texts)
+    scores, found = zip(*(one.values() for one in applied(spark, model.assess, texts)))
+    assert min(scores[:3]) > 0.7 and scores[3] < 0.1 and scores[4:] == (0, 0)
     assert [[(s["start"], s["sentence"]) for s in sentences] for sentences in found] == [
         [(11, "You GROBNIK, go")],
         [(0, "Such zarflu, zarfla")],
@@ -103,8 +108,8 @@ def test_toxic_sentences_are_located_from_document_labels(spark):
         [],
         [],
     ]
-    once, twice = applied(spark, model.score, ["zarflu", "zarflu. zarflu"])
-    assert twice == pytest.approx(1 - (1 - once) ** 2)
+    once, twice = applied(spark, model.assess, ["zarflu", "zarflu. zarflu"])
+    assert twice["score"] == pytest.approx(1 - (1 - once["score"]) ** 2)
 
 
 def test_windows_cover_every_byte_and_stay_within_their_text():
@@ -148,11 +153,20 @@ def test_languages_are_told_by_byte_order_over_whole_texts(spark):
 
 def test_models_without_examples_give_their_defaults(spark):
     assert applied(spark, fitted(QualityClassifier, spark, []).score, ["a", None]) == [1, 0]
-    assert applied(spark, fitted(ToxicityModel, spark, []).score, ["a", None]) == [0, 0]
+    assess = fitted(ToxicityModel, spark, []).assess
+    assert applied(spark, assess, ["a"]) == [{"score": 0, "offending": []}]
     identify = fitted(LanguageIdentifier, spark, [], "doc_id long, label string").identify
     assert applied(spark, identify, ["a"]) == [{"lang": "und", "score": 0}]
 
 
+def test_a_missing_or_different_model_is_a_clear_error(spark, tmp_path):
+    with pytest.raises(ModelUnavailableError, match="No ToxicityModel"):
+        ToxicityModel.load(spark, str(tmp_path))
+    LanguageIdentifier((), ()).save(spark, str(tmp_path))
+    with pytest.raises(ModelUnavailableError, match="No ToxicityModel"):
+        ToxicityModel.load(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("query", "table", "truth", "prediction", "fold", "least_recall"),
     [

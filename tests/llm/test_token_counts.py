@@ -1,12 +1,16 @@
+import os
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from meterworks.llm import queries
 from meterworks.llm.texts import Texts
-from meterworks.llm.token_counts import TokenCounter, Vocabulary, count_tokens
+from meterworks.llm.token_counts import DEFAULT_MODEL, TokenCounter, Vocabulary, count_tokens
 from tests.llm.corpora import docs_of, prose, with_clashing_columns
 from tests.support import column
 
@@ -37,6 +41,15 @@ def test_among_equal_scores_the_longer_last_piece_wins():
     assert TokenCounter(Vocabulary(scores, False))(Texts.of(pa.array(["abcd"]))).to_pylist() == [3]
 
 
+def test_counts_equal_those_of_sentencepiece_in_unigram_mode():
+    saved = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
+    # A later protobuf field overrides an earlier one. This one sets the model's type to unigram.
+    tokenizer = SentencePieceProcessor(model_proto=saved + b"\x12\x02\x18\x01")
+    texts = [f"{prose(60, seed)} Déjà 2025, naïve?" for seed in range(100)]
+    counts = TokenCounter(Vocabulary.load())(Texts.of(pa.array([f" {text}" for text in texts])))
+    assert counts.to_pylist() == list(map(len, tokenizer.encode(texts)))
+
+
 def test_odd_and_very_long_texts(spark):
     vocabulary = Vocabulary.load()
     texts = [None, "", " ", "a  b   \n\n\tc ", "▁marked▁", "🜁語\x00", "</s>", "ab" * 50_000]

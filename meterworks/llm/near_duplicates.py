@@ -159,7 +159,7 @@ def _leader_tiles(members: DataFrame, chunk_docs: int) -> DataFrame:
 
 
 def _in_divided_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with the ``largest`` and the others' weight."""
+    """The members of buckets with several components: a ``largest`` and the inner rest."""
     members = members.select("bucket", "band", "node", "weight", "component")
     shares = members.groupBy("bucket", "component").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("n_rows")
@@ -178,11 +178,10 @@ def may_link(crowd: DataFrame, scheme: MinMaxHash) -> DataFrame:
 
     A link covers ``percent`` of a text's shingles, so at least that many must occur elsewhere.
     """
+    sets = crowd.select("node", "component", scheme.shingles("text").alias("set"))
+    each = F.explode_outer("set").alias("shingle")
     shingles = materialize(
-        crowd.select("node", "component", scheme.shingles("text").alias("set")).select(
-            "node", "component", F.size("set").alias("size"), F.explode_outer("set").alias("shingle")
-        ),
-        "shingles",
+        sets.select("node", "component", F.size("set").alias("size"), each), "shingles"
     )
     holders = shingles.groupBy("shingle").agg(
         F.count("*").alias("n_rows"), (F.min("component") != F.max("component")).alias("shared")

@@ -135,9 +135,9 @@ class TokenCounter:
 def count_tokens(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The number of pieces in the best-scoring segmentation of a whole text.
 
-    As in SentencePiece, the text gets a leading space; it is not normalised otherwise. Scores add
-    up in double precision, and among equal sums the longer last piece wins. Names of special
-    tokens are ordinary text. A null or empty text has 0 tokens.
+    As in SentencePiece, the text gets a leading space; it is not normalised otherwise. As in the
+    ``tokenizers`` library, scores add up in double precision. In both, the longer last piece wins
+    among equal sums. Names of special tokens are ordinary text. A null or empty text has 0 tokens.
     """
     spaced = F.concat(F.lit(" "), F.replace(text, F.lit(SPACE_MARK), F.lit(" ")))
     prepared = F.when(F.octet_length(text) > 0, spaced)

@@ -26,7 +26,7 @@ RESULTS = {
 
 # For each table: its schema and a sound row, made up for the test.
 TABLES = {
-    "documents": ("doc_id long, text string, lang string, source string", (prose(30, 1), "xx", "a")),
+    "documents": ("doc_id long, text string, lang string, source string", (prose(30, 1), "x", "a")),
     "labels": ("doc_id long, quality int, toxic int", (1, 0)),
     "benchmark": ("item_id long, text string", (prose(12, 1),)),
     "pages": ("page_id long, url string, html string", ("http://a.example", "<p>text")),

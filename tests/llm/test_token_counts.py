@@ -45,7 +45,8 @@ def test_counts_equal_those_of_sentencepiece_in_unigram_mode():
     saved = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
     # A later protobuf field overrides an earlier one. This one sets the model's type to unigram.
     tokenizer = SentencePieceProcessor(model_proto=saved + b"\x12\x02\x18\x01")
-    texts = [f"{prose(60, seed)} Déjà 2025, naïve?" for seed in range(100)]
+    # Word by word, because over longer texts its single precision loses the best segmentation.
+    texts = [*prose(4000, 0).split(), "Déjà", "2025,", "naïve?"]
     counts = TokenCounter(Vocabulary.load())(Texts.of(pa.array([f" {text}" for text in texts])))
     assert counts.to_pylist() == list(map(len, tokenizer.encode(texts)))
 

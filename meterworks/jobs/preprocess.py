@@ -59,6 +59,7 @@ def _summary(files: DataFrame, refused: DataFrame, folder: str) -> DataFrame:
         F.col("n_missing").alias("missing_values"),
         F.col("n_out_of_range").alias("out_of_range"),
     ]
+    meter_and_measure = ["device_id", F.col("measure").alias("subject")]
     counts = [
         files.selectExpr("device_id", "'files_in' AS item"),
         files.selectExpr("device_id", "'rows_out' AS item", "0L AS n"),
@@ -68,7 +69,7 @@ def _summary(files: DataFrame, refused: DataFrame, folder: str) -> DataFrame:
             for item in ("missing_columns", "non_numeric_columns")
         ),
         found.unpivot("device_id", of_rows, "item", "n"),
-        by_measure.unpivot(["device_id", F.col("measure").alias("subject")], of_values, "item", "n"),
+        by_measure.unpivot(meter_and_measure, of_values, "item", "n"),
         actions.withColumnsRenamed({"action": "item", "measure": "subject"}),
     ]
     return (

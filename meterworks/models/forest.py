@@ -1,9 +1,9 @@
 """A deep random forest whose trees live in a table.
 
 MLlib keeps a whole forest in one process and ships it to the tasks on every pass, which 200 trees
-of depth 18 do not allow. Here, as in PLANET (Panda et al., 2009), Spark grows each tree's trunk from
-histograms until its cells fit a task, and tasks then grow a crown on each cell. Both use the same
-bootstrap weights and the same rule for cuts, so the point of hand-over does not change the forest.
+of depth 18 do not allow. Here, as in PLANET (Panda et al., 2009), Spark grows each tree's trunk
+from histograms until its cells fit a task, and tasks then grow a crown on each cell. Both use the
+same bootstrap weights and rule for cuts, so the point of hand-over does not change the forest.
 
 To predict, a small forest is broadcast. A large one stays in its table, and meets the rows a few
 trees at a time.
@@ -42,7 +42,7 @@ STRIDE = 16_384
 
 
 def with_tree_sums(rows: DataFrame, trees: DataFrame, key: str, inputs: Sequence[str]) -> DataFrame:
-    """Add ``predicted``: the summed outputs of the numbered ``trees`` that have the row's ``key``."""
+    """Add ``predicted``: the summed outputs of the numbered ``trees`` with the row's ``key``."""
     last_batch = (trees.agg(F.max("tree")).first()[0] or 0) // TREES_AT_ONCE
     stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "rows-to-score")
     copies = stored.withColumn("_batch", F.explode(F.sequence(F.lit(0), F.lit(last_batch))))

@@ -53,7 +53,7 @@ def spread_groups(df: DataFrame, *keys: str, tasks_per_core: int = 2) -> DataFra
 
 
 def scan_partitions(df: DataFrame) -> int:
-    """About how many partitions the inputs of ``df`` fill, or very many if their size is unknown."""
+    """About how many partitions the inputs of ``df`` fill, or very many if that is unknown."""
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
     return size // df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

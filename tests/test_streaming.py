@@ -57,7 +57,8 @@ def with_mishaps(spark, pieces, feed, tmp_path, monkeypatch):
     def run(make_job):
         for number, piece in enumerate(pieces):
             pq.write_table(piece, f"{feed}/{number}.parquet")
-            job, messages = make_job(spark, f"{tmp_path}/job"), subscribe(spark, feed, batch_bytes=1)
+            job = make_job(spark, f"{tmp_path}/job")
+            messages = subscribe(spark, feed, batch_bytes=1)
             if number == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                     patch.setattr(Table, "append", append_and_die)

@@ -46,6 +46,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
+_HIDDEN = "[hidden]"
 
 
 class Block(NamedTuple):
@@ -56,9 +57,13 @@ class Block(NamedTuple):
 
 
 class Subtree(NamedTuple):
-    """An element with the blocks ``first`` up to ``stop``, and a hash of its tags and text."""
+    """An element with the blocks ``first`` up to ``stop``.
+
+    ``digest`` hashes its tags and text, and ``path`` the tags and classes that lead to it.
+    """
 
     digest: int
+    path: int
     tag: str
     first: int
     stop: int
@@ -71,33 +76,34 @@ class _Element:
     block_depth: int
     first: int
     hasher: blake2b
+    path: bytes
 
 
-def _is_named_furniture(attributes: str) -> bool:
+def _names(attributes: str) -> list[str]:
+    """The words in an element's class, id and role, or else that it is hidden."""
+    labels = []
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name == "hidden":
-            return True
         if name in ("class", "id", "role"):
-            labels = value.strip("\"'").split()
-            telling = " ".join(one for one in labels if not one.startswith(_DESCRIPTIVE_PREFIXES))
-            if not FURNITURE_NAMES.isdisjoint(re.findall("[a-z]+", telling)):
-                return True
-    return False
+            labels += value.strip("\"'").split()
+        elif name == "hidden":
+            return [_HIDDEN]
+    telling = (label for label in labels if not label.startswith(_DESCRIPTIVE_PREFIXES))
+    return re.findall("[a-z]+", " ".join(telling))
 
 
 class Outline:
     """A page's ``blocks`` in order, its ``subtrees``, and the ``landmarks`` that it uses.
 
     Broken markup is read leniently and in linear time: what is left open ends with its parent or
-    the page, and stray end tags are ignored. Attributes are not hashed, so that a menu stays the
-    same whichever of its entries is highlighted.
+    the page, and stray end tags are ignored. A digest leaves out attributes, so that a menu stays
+    the same whichever of its entries is highlighted.
     """
 
     def __init__(self, markup: str):
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
         self.landmarks = 0
-        self._open = [_Element("", 0, 0, 0, blake2b(digest_size=8))]
+        self._open = [_Element("", 0, 0, 0, blake2b(digest_size=8), b"")]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._marks = ~0
@@ -129,14 +135,15 @@ class Outline:
                 self._open[-1].hasher.update(f"{text}\n".encode())
             self._pieces, self._marks = [], ~0
 
-    def _marks_of(self, tag: str, attributes: str) -> int:
+    def _marks_of(self, tag: str, names: list[str]) -> int:
         marks = self._open[-1].marks
         if tag in ("html", "body"):
             return marks
         if tag == "main":
             return marks & ~FURNITURE | MAIN
         heads_page = tag == "header" and not marks & ARTICLE
-        if heads_page or tag in FURNITURE_TAGS or attributes and _is_named_furniture(attributes):
+        named = _HIDDEN in names or not FURNITURE_NAMES.isdisjoint(names)
+        if heads_page or named or tag in FURNITURE_TAGS:
             return marks | FURNITURE
         return marks | (ARTICLE if tag == "article" else LINK if tag == "a" else 0)
 
@@ -149,12 +156,17 @@ class Outline:
         while is_block and tag in ENDED_BY.get(self._open[self._open[-1].block_depth].tag, ()):
             self._close_from(self._open[-1].block_depth)
 
-        parent, depth, marks = self._open[-1], len(self._open), self._marks_of(tag, attributes)
+        names = _names(attributes) if attributes else []
+        parent, depth, marks = self._open[-1], len(self._open), self._marks_of(tag, names)
         if not marks & FURNITURE:
             self.landmarks |= marks & (ARTICLE | MAIN)
-        hasher = blake2b(f"<{tag}>".encode(), digest_size=8) if is_block else parent.hasher
-        block_depth = depth if is_block else parent.block_depth
-        self._open.append(_Element(tag, marks, block_depth, len(self.blocks), hasher))
+        if is_block:
+            hasher = blake2b(f"<{tag}>".encode(), digest_size=8)
+            path = blake2b(parent.path + f"{tag}{names}".encode(), digest_size=8).digest()
+            element = _Element(tag, marks, depth, len(self.blocks), hasher, path)
+        else:
+            element = _Element(tag, marks, parent.block_depth, 0, parent.hasher, parent.path)
+        self._open.append(element)
         self._depths[tag].append(depth)
 
     def _end(self, tag: str) -> None:
@@ -172,6 +184,7 @@ class Outline:
                 if element.first < len(self.blocks):
                     digest = element.hasher.digest()
                     self._open[-2].hasher.update(digest)
-                    number, stop = int.from_bytes(digest, signed=True), len(self.blocks)
-                    self.subtrees.append(Subtree(number, element.tag, element.first, stop))
+                    hashes = (int.from_bytes(one, signed=True) for one in (digest, element.path))
+                    extent = element.first, len(self.blocks)
+                    self.subtrees.append(Subtree(*hashes, element.tag, *extent))
             self._depths[self._open.pop().tag].pop()

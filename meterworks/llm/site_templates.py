@@ -1,11 +1,16 @@
 """Extracting the main text of web pages by removing what their site repeats.
 
 Every element subtree is hashed, Spark counts on how many pages of a host each hash occurs, and
-subtrees that recur on many are deleted. Counting cannot recognise what is different on each page,
-such as reader comments, nor anything on a host with very few pages. So the markup of what remains
-is checked as well: declared furniture goes, and so does text outside a declared article.
+subtrees that recur on many are deleted. Menus and adverts often rotate, so that no version is
+common. They give themselves away by their slot: a place that nearly all pages of the host have
+once, and in which subtrees keep coming back. Whatever stands in such a slot is deleted too.
+
+Counting cannot recognise what never recurs, such as reader comments, nor anything on a host with
+very few pages. So the markup of what remains is checked as well: declared furniture goes, and so
+does text outside a declared article.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
@@ -29,12 +34,14 @@ class Recurrence:
 
     Articles repeat stock phrases too. So a subtree that looks like content needs the far larger
     ``content_share``: a paragraph, a part of the declared article, or most of the page's text.
+    A slot needs that share too, and on a ``rotating_share`` of its pages a subtree seen on another.
     """
 
     pages: int = 3
     share: float = 0.02
     content_pages: int = 10
     content_share: float = 0.8
+    rotating_share: float = 0.25
 
 
 def host_of(url: Column | str) -> Column:
@@ -44,35 +51,43 @@ def host_of(url: Column | str) -> Column:
 
 
 def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """Each ``host`` that has a template, with the hashes of its subtrees as ``template``.
+    """Each ``host`` that has a template, with the hashes of its subtrees and slots as ``template``.
 
     Copies of one article count as one page. Pages without a host have no template.
     """
     hosted = pages.select(host_of("url").alias("host"), F.col("html").cast("string"))
     hashed = hosted.where(F.col("host") != "").mapInArrow(
-        _hash_pages, "host string, article long, digests array<long>"
+        _hash_pages, "host string, article long, digests array<long>, slots array<long>"
     )
     # A null among each page's digests counts the pages themselves.
     counts = materialize(
-        hashed.select("host", "article", F.explode("digests").alias("digest"))
-        .groupBy("host", "digest")
-        .agg(F.count_distinct("article").alias("n_pages"))
+        hashed.select("host", "article", F.inline(F.arrays_zip("digests", "slots")))
+        .groupBy("host", "digests", "slots")
+        .agg(F.count_distinct("article").alias("n"))
+        .selectExpr("host", "n", "stack(2, digests, false, slots, true) AS (hash, is_slot)")
+        .where("hash IS NOT NULL OR NOT is_slot")
+        .groupBy("host", "hash", "is_slot")
+        .agg(F.sum("n").alias("n_pages"), F.expr("sum(IF(n > 1, n, 0))").alias("n_repeats"))
         .where(F.col("n_pages") >= min(recurrence.pages, recurrence.content_pages)),
         "subtree-counts",
     )
-    totals = counts.where(F.col("digest").isNull()).selectExpr("host", "n_pages AS host_pages")
+    totals = counts.where(F.col("hash").isNull()).selectExpr("host", "n_pages AS host_pages")
 
-    def needed(least: int, share: float) -> Column:
-        return F.greatest(F.lit(least), share * F.col("host_pages"))
+    def on_enough(least: int, share: float) -> Column:
+        return F.col("n_pages") >= F.greatest(F.lit(least), share * F.col("host_pages"))
 
-    enough = F.when(
-        F.col("digest") % 2 != 0, needed(recurrence.content_pages, recurrence.content_share)
-    ).otherwise(needed(recurrence.pages, recurrence.share))
+    on_most = on_enough(recurrence.content_pages, recurrence.content_share)
+    rotates = F.col("n_repeats") >= recurrence.rotating_share * F.col("n_pages")
+    recurs = (
+        F.when(F.col("is_slot"), on_most & rotates)
+        .when(F.col("hash") % 2 != 0, on_most)
+        .otherwise(on_enough(recurrence.pages, recurrence.share))
+    )
     return (
-        lookup(counts.dropna(), totals, "host", ["digest"], "inner")
-        .where(F.col("n_pages") >= enough)
+        lookup(counts.dropna(), totals, "host", ["hash"], "inner")
+        .where(recurs)
         .groupBy("host")
-        .agg(F.sort_array(F.collect_list("digest")).alias("template"))
+        .agg(F.sort_array(F.collect_list("hash")).alias("template"))
     )
 
 
@@ -93,19 +108,18 @@ def main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame
     )
 
 
-def _digests(page: Outline) -> list[int]:
-    """The hash of each subtree, whose lowest bit says whether it looks like content."""
+def _hashes(page: Outline) -> Iterator[tuple[int, int | None]]:
+    """Each subtree's digest, whose lowest bit says whether it looks like content, and its slot.
+
+    It has no slot if it looks like content, or if the page has several elements on its path.
+    """
     chars = [0, *accumulate(len(block.text) for block in page.blocks)]
     in_article = [0, *accumulate(b.marks & (ARTICLE | FURNITURE) == ARTICLE for b in page.blocks)]
-    return [
-        digest & ~1
-        | (
-            tag in PROSE_TAGS
-            or in_article[stop] > in_article[first]
-            or 2 * (chars[stop] - chars[first]) > chars[-1]
-        )
-        for digest, tag, first, stop in page.subtrees
-    ]
+    on_path = Counter(subtree.path for subtree in page.subtrees)
+    for digest, path, tag, first, stop in page.subtrees:
+        holds_most = 2 * (chars[stop] - chars[first]) > chars[-1]
+        content = tag in PROSE_TAGS or holds_most or in_article[stop] > in_article[first]
+        yield digest & ~1 | content, None if content or on_path[path] > 1 else path
 
 
 def _declared_content(page: Outline) -> list[bool]:
@@ -128,16 +142,21 @@ def _hash_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
 
     for rows, pages in _in_blocks(batches):
-        digests = pa.array([[None, *set(_digests(page))] for page in pages], pa.list_(pa.int64()))
-        articles = pa.array(map(article, pages), pa.int64())
-        yield pa.record_batch({"host": rows["host"], "article": articles, "digests": digests})
+        found, lists = [{None: None, **dict(_hashes(page))} for page in pages], pa.list_(pa.int64())
+        columns = {
+            "host": rows["host"],
+            "article": pa.array(map(article, pages), pa.int64()),
+            "digests": pa.array([list(slots) for slots in found], lists),
+            "slots": pa.array([list(slots.values()) for slots in found], lists),
+        }
+        yield pa.record_batch(columns)
 
 
 def _strip(page: Outline, template: set[int]) -> tuple[str, int]:
     """A page's main text, and how many characters its template subtrees held."""
     nesting = [0] * (len(page.blocks) + 1)
-    for digest, subtree in zip(_digests(page), page.subtrees):
-        if digest in template:
+    for hashes, subtree in zip(_hashes(page), page.subtrees):
+        if not template.isdisjoint(hashes):
             nesting[subtree.first] += 1
             nesting[subtree.stop] -= 1
     deleted = list(accumulate(nesting))

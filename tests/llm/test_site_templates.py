@@ -68,6 +68,14 @@ def test_undeclared_templates_go_on_their_own_host_only(spark, any_size):
     assert texts_of(spark, pages) == [*map("\n".join, stories), *[untouched] * 4]
 
 
+def test_a_rotating_slot_goes_whatever_it_shows_but_a_headline_stays(spark):
+    adverts = [f"Offer {i % 4}" for i in range(12)] + [f"One-off {i}" for i in range(8)]
+    stories = [(f"Headline {i}", prose(40, i), f"Byline {i}") for i in range(20)]
+    page = "<div class='x1'>{}</div><div class='top'>{}</div><div><div>{}</div><div>{}</div></div>"
+    pages = [("//a.example", page.format(ad, *story)) for ad, story in zip(adverts, stories)]
+    assert texts_of(spark, pages) == list(map("\n".join, stories))
+
+
 def test_declared_furniture_and_odd_pages(spark):
     furnished = (
         "<header>Site</header><nav>Menu</nav><div>Teaser</div><div class='has-sidebar'><article>"

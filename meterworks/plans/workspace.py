@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A row may hold a whole forest or book, so Parquet must not buffer 100 before it looks at sizes.
 LARGE_ROWS = {"parquet.page.size.row.check.min": 1}
 
+# A property of the calling thread: the subfolder for its tables while it is within ``distil``.
+INTERIM_PROPERTY = "meterworks.interimFolder"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -47,7 +51,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     The new folder is removed when the application ends.
     """
-    path = work_folder(df.sparkSession, name)
+    interim = df.sparkSession.sparkContext.getLocalProperty(INTERIM_PROPERTY)
+    path = work_folder(df.sparkSession, f"{interim}/{name}" if interim else name)
     df.write.options(**LARGE_ROWS).parquet(path)
     Files(df.sparkSession).discard_on_exit(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def distil(spark: SparkSession, compute: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the tables that it materialized on the way."""
+    context, interim = spark.sparkContext, work_folder(spark, "interim")
+    outer = context.getLocalProperty(INTERIM_PROPERTY)
+    context.setLocalProperty(INTERIM_PROPERTY, interim.rpartition("/")[2])
+    try:
+        computed = compute()
+    finally:
+        context.setLocalProperty(INTERIM_PROPERTY, outer)
+    result = materialize(computed, name)
+    Files(spark).discard(interim)
+    return result

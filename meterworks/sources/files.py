@@ -67,6 +67,11 @@ class Files:
         finally:
             stream.close()
 
+    def discard(self, path: str) -> None:
+        """Remove a temporary folder that this run has made."""
+        system, location = self._resolve(path)
+        system.delete(location, True)
+
     def discard_on_exit(self, path: str) -> None:
         """Have a temporary folder that this run has just made removed when the run ends."""
         system, location = self._resolve(path)

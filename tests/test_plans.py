@@ -14,7 +14,8 @@ from meterworks.plans.quantiles import exact_quantiles, with_quantile
 from meterworks.plans.segments import SEGMENT, SEGMENT_ROWS_SETTING, Segments
 from meterworks.plans.series import last_rows, numbered, with_known_neighbours
 from meterworks.plans.spreading import cogroup_in_shards, spread_groups
-from meterworks.plans.workspace import checkpoint_root, materialize
+from meterworks.plans.workspace import checkpoint_root, distil, materialize
+from meterworks.sources.files import Files
 from tests.support import assert_same_table, column, only, plan_of, records, settings
 
 
@@ -174,6 +175,17 @@ def test_intermediate_tables_go_below_the_checkpoint_folder(spark, skewed):
     assert all(folder in path for path in materialize(skewed, "rows").inputFiles())
 
 
+def test_distilling_frees_only_the_tables_made_on_the_way(spark):
+    earlier, interim = materialize(spark.range(3), "earlier"), []
+
+    def compute():
+        interim.append(distil(spark, lambda: materialize(earlier, "inner"), "middle"))
+        return interim[0].selectExpr("id + 1 AS id")
+
+    assert column(distil(spark, compute, "outer"), "id") == [1, 2, 3]
+    assert [Files(spark).exists(df.inputFiles()[0]) for df in (earlier, *interim)] == [True, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

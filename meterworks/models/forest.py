@@ -5,11 +5,11 @@ of depth 18 do not allow. Here, as in PLANET (Panda et al., 2009), Spark grows e
 from histograms until its cells fit a task, and tasks then grow a crown on each cell. Both use the
 same bootstrap weights and rule for cuts, so the point of hand-over does not change the forest.
 
-To predict, a small forest is broadcast. A large one stays in its table, and meets the rows a few
-trees at a time.
+To predict, a small forest is broadcast. A large one stays in its table, and the rows go to it.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Self
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meterworks.domain import SEED
 from meterworks.models import bagging
-from meterworks.models.arrays import list_cell, matrix, one_row
+from meterworks.models.arrays import list_cell, matrix, one_row, runs
 from meterworks.models.base import LoadModel, Scorer
 from meterworks.models.binning import FLEET, GROUP, BinnedRows, Grid
 from meterworks.models.trees import TREES_SCHEMA, Trees
@@ -32,6 +32,7 @@ from meterworks.plans.spreading import cogroup_in_shards, spread_groups
 from meterworks.plans.workspace import LARGE_ROWS, materialize
 
 FOREST_SCHEMA = f"{GROUP} long, tree long, n_nodes long, gains array<double>, {TREES_SCHEMA}"
+PARTS_SCHEMA = "_row long, part double"
 NODE_BYTES = 14
 
 # At depth 18, this many trees have at most 60 MB.
@@ -43,9 +44,41 @@ STRIDE = 16_384
 
 def with_tree_sums(rows: DataFrame, trees: DataFrame, key: str, inputs: Sequence[str]) -> DataFrame:
     """Add ``predicted``: the summed outputs of the numbered ``trees`` with the row's ``key``."""
-    last_batch = (trees.agg(F.max("tree")).first()[0] or 0) // TREES_AT_ONCE
     stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "rows-to-score")
-    copies = stored.withColumn("_batch", F.explode(F.sequence(F.lit(0), F.lit(last_batch))))
+    few = stored.count() * 8 * (len(inputs) + 2) <= broadcast_limit(rows.sparkSession)
+    partial_sums = _sums_by_broadcast if few else _sums_in_shards
+    parts = partial_sums(stored.select(key, "_row", *inputs), trees, key, inputs)
+    total = F.aggregate(F.sort_array(F.collect_list("part")), F.lit(0.0), lambda a, b: a + b)
+    return stored.join(parts.groupBy("_row").agg(total.alias("predicted")), "_row").drop("_row")
+
+
+def _sums_by_broadcast(
+    rows: DataFrame, trees: DataFrame, key: str, inputs: Sequence[str]
+) -> DataFrame:
+    """Few rows, such as a step of a forecast, visit the trees where those are stored."""
+    table = rows.toArrow()
+    ids, x = np.asarray(table["_row"]), matrix(table, inputs)
+    by_key = {value: (ids[own], x[own]) for value, own in runs(np.asarray(table[key]))}
+    shared = rows.sparkSession.sparkContext.broadcast(by_key)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, visitors = defaultdict(float), shared.value
+        for batch in batches:
+            for row, value in enumerate(batch[key].to_pylist()):
+                if value in visitors:
+                    sums[value] += Trees.from_row(batch, row).total(visitors[value][1])
+        for value, part in sums.items():
+            yield pa.record_batch({"_row": visitors[value][0], "part": part})
+
+    return trees.select(key, *Trees._fields).mapInArrow(partial_sums, PARTS_SCHEMA)
+
+
+def _sums_in_shards(
+    rows: DataFrame, trees: DataFrame, key: str, inputs: Sequence[str]
+) -> DataFrame:
+    """Every shard of many rows meets the trees a few at a time."""
+    last_batch = (trees.agg(F.max("tree")).first()[0] or 0) // TREES_AT_ONCE
+    copies = rows.withColumn("_batch", F.explode(F.sequence(F.lit(0), F.lit(last_batch))))
     batched = trees.withColumn("_batch", F.floor(F.col("tree") / TREES_AT_ONCE))
     meeting = F.concat_ws(":", "_batch", key).alias("_meeting")
 
@@ -53,19 +86,8 @@ def with_tree_sums(rows: DataFrame, trees: DataFrame, key: str, inputs: Sequence
         sums = Trees.from_table(batch.sort_by("tree")).total(matrix(shard, inputs))
         return pa.table({"_row": shard["_row"], "part": sums})
 
-    in_fixed_order = F.sort_array(F.collect_list("part"))
-    sums = (
-        cogroup_in_shards(
-            copies.select(meeting, "_row", *inputs),
-            batched.select(meeting, "tree", *Trees._fields),
-            "_meeting",
-            ["_row"],
-        )
-        .applyInArrow(partial_sums, "_row long, part double")
-        .groupBy("_row")
-        .agg(F.aggregate(in_fixed_order, F.lit(0.0), lambda a, b: a + b).alias("predicted"))
-    )
-    return stored.join(sums, "_row").drop("_row")
+    sides = copies.select(meeting, "_row", *inputs), batched.select(meeting, "tree", *Trees._fields)
+    return cogroup_in_shards(*sides, "_meeting", ["_row"]).applyInArrow(partial_sums, PARTS_SCHEMA)
 
 
 @dataclass(frozen=True)

@@ -17,8 +17,9 @@ from meterworks.models.training import compare, predictions, training_split
 from meterworks.models.trunk import NODE, TrunkGrower
 from meterworks.operators.evaluation import against_baselines
 from meterworks.operators.features import INPUTS
+from meterworks.plans.joins import BROADCAST_BYTES_SETTING
 from tests import brute_force
-from tests.support import assert_same_table, column, history_of, only, records
+from tests.support import assert_same_table, column, history_of, only, plan_of, records, settings
 
 LEARNERS = {
     "linear": LeastSquares(),
@@ -122,16 +123,18 @@ def test_a_flood_of_identical_inputs_becomes_one_leaf(spark):
     assert only(model.importances()) == {"feature": "x", "importance": 1}
 
 
+@pytest.mark.parametrize("limit", [0, 100_000], ids=["rows in shards", "rows broadcast"])
 def test_a_forest_too_large_to_broadcast_predicts_and_forecasts_the_same(
-    request, history, split, models
+    spark, history, split, models, limit
 ):
     small = models["forest"]
     assert small.scorer is not None
-    request.getfixturevalue("as_if_huge")
-    large = replace(small)
-    assert large.scorer is None
-    assert_same_table(predictions(large, split.test), predictions(small, split.test))
-    assert_same_table(*(forecasting.forecast(model, history, 2) for model in (large, small)))
+    with settings(spark, {BROADCAST_BYTES_SETTING: limit}):
+        large = replace(small)
+        assert large.scorer is None
+        assert_same_table(predictions(large, split.test), predictions(small, split.test))
+        assert_same_table(*(forecasting.forecast(model, history, 2) for model in (large, small)))
+        assert ("CoGroups" in plan_of(large.predict(split.test.limit(9)))) == (limit == 0)
 
 
 def test_the_experiments_rank_inputs_and_expose_leaks(history):

@@ -15,6 +15,8 @@ from meterworks.plans.segments import Segments
 from meterworks.plans.series import numbered
 from meterworks.plans.workspace import materialize
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 # A source's weight, from the columns of its name and of its rank by code point (from 0, null last).
 Weights = Callable[[Column, Column], Column]
 
@@ -34,7 +36,7 @@ def repeating(weights: Sequence[float]) -> Weights:
 
 def word_count(text: Column | str) -> Column:
     """The number of words between ASCII white space; 0 for a null."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
+    return F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("long")
 
 
 def water_fill(sources: DataFrame, epochs: float, max_epochs: float) -> DataFrame:
@@ -67,26 +69,53 @@ def plan_mix(
 ) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``source``, ``text``), its number of ``copies``.
 
-    With it come ``doc_id``, ``source``, the row's ``size`` in words, its ``ticket``, and its
-    source's ``source_size`` and ``target``. A source misses its target by at most half a document,
-    and no document has more copies than ``max_epochs`` rounded up. Null is a source like any other.
+    With it come ``doc_id``, ``source``, the row's ``size`` in words, and its source's
+    ``source_size`` and ``target``. A source misses its target by at most half a document, and no
+    document has more copies than ``max_epochs`` rounded up. Null is a source like any other.
     Null and empty texts have size 0 and get only the whole repetitions. Rows that agree in id,
     source and text are drawn together, like one document. Other columns are ignored.
     """
+    sized = _sizes(docs, seed)
+    rows = lookup(sized, _rules(sized, weights, epochs, max_epochs), "key", ["draw"], "inner")
+    copies = _copies(F.col("size") > 0).alias("copies")
+    return rows.select("doc_id", "source", "size", "source_size", "target", copies)
+
+
+def mix(
+    docs: DataFrame, weights: Weights, epochs: float, max_epochs: float, seed: int = 0
+) -> DataFrame:
+    """Each row of ``docs``, with all its columns, as often as ``plan_mix`` says.
+
+    A row needs only its source's rule for that, so no list of documents is joined to the texts.
+    """
+    rules = _rules(_sizes(docs, seed), weights, epochs, max_epochs)
+    rows = lookup(docs.select(F.struct("*").alias("row"), *_marks(seed)), rules, "key", ["draw"])
+    repeats = F.array_repeat(F.lit(0), _copies(F.col("row.text").rlike(WORD)).cast("int"))
+    return rows.withColumn("repeat", F.explode(repeats)).select("row.*")
+
+
+def _marks(seed: int) -> list[Column]:
+    """A row's source as a ``key`` that joins and sorts null last, and its place in the ``draw``."""
+    key = F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
+    return [key.alias("key"), F.xxhash64(F.lit(seed), key, "doc_id", "text").alias("draw")]
+
+
+def _sizes(docs: DataFrame, seed: int) -> DataFrame:
+    size = word_count("text").alias("size")
+    return materialize(docs.select("doc_id", "source", size, *_marks(seed)), "sizes")
+
+
+def _copies(has_words: Column) -> Column:
+    draw, lot, cut_lot = F.col("draw"), F.pmod("draw", "n_lots"), F.col("cut_lot")
+    fits = (draw < F.col("first_skipped")) != F.array_contains("flipped", draw)
+    drawn = (lot < cut_lot) | (lot == cut_lot) & fits
+    return F.col("whole") + F.when(drawn & has_words, 1).otherwise(0)
+
+
+def _rules(sized: DataFrame, weights: Weights, epochs: float, max_epochs: float) -> DataFrame:
+    """For each source: its size and target, its whole repetitions, and where the last one ends."""
     if min(epochs, max_epochs) < 0:
         raise ValueError("Epochs cannot be negative.")
-    source = F.col("source").cast("string")
-    sized = materialize(
-        docs.select(
-            "doc_id",
-            source,
-            # Never null, so that it joins, and ordered like the sources with null last.
-            F.coalesce(F.concat(F.lit("0"), source), F.lit("1")).alias("key"),
-            word_count("text").alias("size"),
-            _ticket(seed).alias("ticket"),
-        ),
-        "sizes",
-    )
     totals = materialize(
         sized.groupBy("key", "source").agg(
             F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
@@ -105,35 +134,9 @@ def plan_mix(
         # About the root of a source's documents, which bounds both the lots and their sizes.
         F.ceil(F.sqrt("n_docs") / 16).alias("n_lots"),
     )
-    rows = lookup(sized, sources, "key", ["ticket"], "inner").withColumn(
-        "lot", F.pmod("ticket.draw", "n_lots")
-    )
-    cuts = materialize(_cuts(rows), "cuts")
-    draw, lot, cut_lot = F.col("ticket.draw"), F.col("lot"), F.col("cut_lot")
-    fits = (draw < F.col("first_skipped")) | F.array_contains("fillers", draw)
-    drawn = (lot < cut_lot) | (lot == cut_lot) & fits
-    copies = F.col("whole") + F.when(drawn & (F.col("size") > 0), 1).otherwise(0)
-    return lookup(rows, cuts, "key", ["ticket"]).select(
-        "doc_id", "source", "size", "ticket", "source_size", "target", copies.alias("copies")
-    )
-
-
-def mix(
-    docs: DataFrame, weights: Weights, epochs: float, max_epochs: float, seed: int = 0
-) -> DataFrame:
-    """Each row of ``docs``, with all its columns, as often as ``plan_mix`` says."""
-    plan = plan_mix(docs, weights, epochs, max_epochs, seed)
-    changed = plan.where(F.col("copies") != 1).select(F.col("ticket").cast("string"), "copies")
-    rows = docs.select(F.struct("*").alias("row"), _ticket(seed).cast("string").alias("ticket"))
-    counted = lookup(rows, materialize(changed.distinct(), "copies"), "ticket", ["ticket"])
-    repeats = F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)).cast("int"))
-    return counted.withColumn("repeat", F.explode(repeats)).select("row.*")
-
-
-def _ticket(seed: int) -> Column:
-    """What identifies a row: its id, and a seeded hash that also places it in the draw."""
-    draw = F.xxhash64(F.lit(seed), "doc_id", F.isnull("source"), "source", "text")
-    return F.struct("doc_id", draw.alias("draw"))
+    rows = lookup(sized, sources, "key", ["draw"], "inner")
+    cuts = _cuts(rows.withColumn("lot", F.pmod("draw", "n_lots")))
+    return materialize(sources.join(cuts, "key", "left"), "rules")
 
 
 def _cuts(rows: DataFrame) -> DataFrame:
@@ -152,26 +155,38 @@ def _cuts(rows: DataFrame) -> DataFrame:
         "cut-lots",
     )
     return (
-        lookup(rows, cut_lots, "key", ["ticket"], "inner")
+        lookup(rows, cut_lots, "key", ["draw"], "inner")
         .where((F.col("lot") == F.col("cut_lot")) & (F.col("size") > 0))
-        .groupBy("key", "cut_lot", "room", "ticket.draw")
+        .groupBy("key", "cut_lot", "room", "draw")
         .agg(F.sum("size").alias("size"))
         .groupBy("key")
-        .applyInArrow(_fill, "key string, cut_lot long, first_skipped long, fillers array<long>")
+        .applyInArrow(_fill, "key string, cut_lot long, first_skipped long, flipped array<long>")
     )
 
 
+def _first_fit(sizes: dict[int, int], room: float) -> tuple[set[int], float]:
+    """The documents that fit when they are offered in order, and the room that is left."""
+    chosen = set()
+    for draw, size in sizes.items():
+        if size <= room:
+            room -= size
+            chosen.add(draw)
+    return chosen, room
+
+
 def _fill(lot: pa.Table) -> pa.Table:
-    """Take documents in the order of the draw if they fit, then the smallest other if it helps."""
-    room, taken, skipped = lot["room"][0].as_py(), [], []
-    for draw, size in sorted(zip(lot["draw"].to_pylist(), lot["size"].to_pylist())):
-        if size > room:
-            skipped.append((size, draw))
-            continue
-        room -= size
-        if skipped:
-            taken.append(draw)
-    size, draw = min(skipped)
-    fillers = pa.array([[*taken, draw] if size < 2 * room else taken], pa.list_(pa.int64()))
-    cut = lot.select(["key", "cut_lot"])[:1]
-    return cut.append_column("first_skipped", [[skipped[0][1]]]).append_column("fillers", fillers)
+    """Take documents in the order of the draw if they fit, then trade one in if that comes closer.
+
+    The result is the first document that did not fit, and the few exceptions to stopping there.
+    """
+    sizes = dict(sorted(zip(lot["draw"].to_pylist(), lot["size"].to_pylist())))
+    taken, short = _first_fit(sizes, lot["room"][0].as_py())
+    skipped = [draw for draw in sizes if draw not in taken]
+    smallest = min(skipped, key=sizes.get)
+    latest_first = {draw: sizes[draw] for draw in sorted(taken, reverse=True)}
+    returned, over = _first_fit(latest_first, sizes[smallest] - short)
+    if over < short:
+        taken = taken - returned | {smallest}
+    flipped = [draw for draw in sizes if (draw in taken) != (draw < skipped[0])]
+    cut = lot.select(["key", "cut_lot"])[:1].append_column("first_skipped", [skipped[:1]])
+    return cut.append_column("flipped", pa.array([flipped], pa.list_(pa.int64())))

@@ -58,6 +58,10 @@ def term_counts(texts: Texts) -> np.ndarray:
     return np.bincount(cells, minlength=len(texts) * TERMS).reshape(len(texts), TERMS)
 
 
+def _packed_roots(texts: Texts) -> pa.Array:
+    return rows_to_binary(np.sqrt(term_counts(texts)).astype(np.float16))
+
+
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
     return np.divide(matrix, norms, out=matrix, where=norms > 0)
@@ -106,26 +110,25 @@ class QualityClassifier(Savable):
     ) -> "QualityClassifier":
         """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label`` 0 or 1).
 
-        ``examples_per_class`` bounds the sample, and with it what is collected (4 kB for each
+        ``examples_per_class`` bounds the sample, and with it what is collected (2 kB for each
         example) and broadcast. Null labels are ignored, and examples without words never vote.
         """
         binary = labels.where(F.col("label").isin(0, 1))
-        counted = map_texts(
-            "text", lambda texts: rows_to_binary(term_counts(texts).astype(np.uint32)), "binary"
-        )
+        packed = map_texts("text", _packed_roots, "binary").alias("roots")
         sample = (
             labelled_sample(docs, binary, examples_per_class, seed)
-            .select("ticket", F.col("label").cast("double"), counted.alias("counts"))
+            .select("ticket", F.col("label").cast("double"), packed)
             .toArrow()
-            .sort_by([(name, "ascending") for name in ("ticket", "label", "counts")])
+            .sort_by([(name, "ascending") for name in ("ticket", "label", "roots")])
         )
-        counts = binary_to_rows(sample["counts"], np.uint32, TERMS)
-        idf = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
-        weights = _unit_rows(np.sqrt(counts) * idf)
-        strengths, directions = np.linalg.eigh(weights.T @ weights)
-        leading = directions[:, strengths > TIE_TOLERANCE][:, -dimensions:]
-        examples = _unit_rows(weights @ leading)
-        return cls(idf[:, None] * leading, examples, sample["label"].to_numpy(), neighbours)
+        roots = binary_to_rows(sample["roots"], np.float16, TERMS)
+        idf = 1 + np.log((1 + len(roots)) / (1 + np.count_nonzero(roots, axis=0)))
+        parts = np.array_split(roots, len(roots) // TERMS + 1)
+        gram = sum(weights.T @ weights for weights in (_unit_rows(part * idf) for part in parts))
+        strengths, directions = np.linalg.eigh(gram)
+        projection = idf[:, None] * directions[:, strengths > TIE_TOLERANCE][:, -dimensions:]
+        examples = _unit_rows(np.concatenate([part @ projection for part in parts]))
+        return cls(projection, examples, sample["label"].to_numpy(), neighbours)
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1: the weighted share of a whole text's neighbours that have label 1.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterworks.llm.phrase_index import PhraseIndex
 from meterworks.plans.joins import lookup
-from meterworks.plans.workspace import materialize
+from meterworks.plans.workspace import distil
 
 WINDOW_WORDS = 10
 
@@ -43,7 +43,11 @@ def drop_contaminated(
     Each row is judged by its own text, even if its id is null or repeated. Null texts stay.
     """
     identity = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("doc_id")
-    matches = PhraseIndex.build(docs.select(identity, "text")).search(benchmark, window, slop)
-    tainted = materialize(matches.select("doc_id").distinct(), "contaminated")
+
+    def quoting() -> DataFrame:
+        index = PhraseIndex.build(docs.select(identity, "text"))
+        return index.search(benchmark, window, slop).select("doc_id").distinct()
+
+    tainted = distil(docs.sparkSession, quoting, "contaminated")
     rows = docs.select(identity, F.struct("*").alias("row"))
     return lookup(rows, tainted, "doc_id", ["doc_id"], "anti").select("row.*")

@@ -25,7 +25,7 @@ from meterworks.llm.minmax_hash import MinMaxHash
 from meterworks.llm.texts import Texts
 from meterworks.llm.tiles import into_tiles, join_groups, map_tiles, sides
 from meterworks.plans.joins import lookup
-from meterworks.plans.workspace import materialize
+from meterworks.plans.workspace import distil, materialize
 
 # One side of a tile has about this many documents. A long document counts as several.
 CHUNK_DOCS = 128
@@ -42,7 +42,7 @@ def near_duplicates(
 
     ``component_id`` is the lowest id that a chain of links reaches, and that document is kept.
     Whole texts are compared. Null and wordless texts link with nothing, and neither does a row
-    without an id, which is kept. Rows that share an id are one node. Other columns are ignored.
+    without an id, which is kept. Repeated rows get the same result. Other columns are ignored.
     ``chunk_docs`` changes how the work is divided, but not the result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -57,9 +57,10 @@ def near_duplicates(
         "classes",
     )
     nodes = classes.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
-    components = _components(nodes, texts.withColumnRenamed("doc_id", "node"), scheme, chunk_docs)
-    labelled = materialize(
-        classes.join(components, "node", "left").select(
+    texts = texts.withColumnRenamed("doc_id", "node")
+    labelled = distil(
+        docs.sparkSession,
+        lambda: classes.join(_components(nodes, texts, scheme, chunk_docs), "node", "left").select(
             "fingerprint", "n_rows", F.coalesce("component", "node").alias("component")
         ),
         "labelled-classes",
@@ -75,9 +76,13 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinMaxHash = MinMaxHash()) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns. Of repeated rows, one."""
-    exceptions = materialize(
-        near_duplicates(docs, scheme)
+    """The rows that ``near_duplicates`` keeps, with all their columns.
+
+    Of repeated rows, one stays. Different texts under one id stay or go together.
+    """
+    exceptions = distil(
+        docs.sparkSession,
+        lambda: near_duplicates(docs, scheme)
         .groupBy("doc_id")
         .agg(F.bool_and("kept").alias("kept"), F.count("doc_id").alias("n_rows"))
         .where(~F.col("kept") | (F.col("n_rows") > 1)),

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterworks.functions.hashing import GOLDEN, mix
-from meterworks.llm.arrays import offsets_of, slices_within, to_binary, unfold
+from meterworks.llm.arrays import slices_within, to_binary, unfold
 
 # The arrays made from a block of this size stay in the processor's cache.
 BLOCK_BYTES = 1 << 19

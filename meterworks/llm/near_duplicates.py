@@ -28,11 +28,11 @@ from meterworks.plans.joins import lookup
 from meterworks.plans.workspace import distil, materialize
 
 # One side of a tile has about this many documents. A long document counts as several.
-CHUNK_DOCS = 128
+CHUNK_DOCS = 256
 SHINGLES_PER_DOC = 2048
 
 # A bucket is crowded if more chunks than this lie outside its largest component.
-CROWDED_CHUNKS = 16
+CROWDED_CHUNKS = 8
 
 
 def near_duplicates(

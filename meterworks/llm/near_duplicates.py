@@ -6,7 +6,8 @@
 3. A bucket that still holds several components is finished in tiles: all members outside its
    largest component meet each other and that component. No bucket is capped or skipped.
    Where a shared passage has crowded a bucket, an exact test first sends away the members that
-   have too many shingles of their own to be linked.
+   have too many shingles of their own to be linked. Buckets with much the same members are
+   pooled, so that those are not shuffled again for every band.
 
 Signatures screen the pairs of a tile, and only then are texts fetched to confirm the rest on their
 full sets. A tile returns a spanning forest of its links, never its pairs.
@@ -112,7 +113,7 @@ def _components(
         return map_tiles(likely.join(texts, "node"), partial(_confirm, scheme), "a long, b long")
 
     first = connected_components(links_in(_leader_tiles(members, chunk_docs)))
-    unsettled = _in_divided_buckets(
+    unsettled = in_divided_buckets(
         members.where(F.col("n_rows") > 2)
         .join(first, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
@@ -121,12 +122,10 @@ def _components(
     if not unsettled.where(crowded).isEmpty():
         crowd = unsettled.where(crowded).select("node", "component").distinct().join(texts, "node")
         thinned = unsettled.where(crowded).join(may_link(crowd, scheme), "node", "semi")
-        unsettled = _in_divided_buckets(
+        unsettled = in_divided_buckets(
             materialize(unsettled.where(~crowded).unionByName(thinned), "thinned-members")
         )
-    chunks = [F.ceil(F.col(weight) / chunk_docs) for weight in ("inner_weight", "largest.weight")]
-    inner = F.col("component") != F.col("largest.component")
-    rest = links_in(into_tiles(unsettled, ["bucket"], inner, chunks, spread_by="node"))
+    rest = links_in(finishing_tiles(unsettled, chunk_docs))
     return connected_components(first.toDF("a", "b").union(rest))
 
 
@@ -163,7 +162,7 @@ def _leader_tiles(members: DataFrame, chunk_docs: int) -> DataFrame:
     )
 
 
-def _in_divided_buckets(members: DataFrame) -> DataFrame:
+def in_divided_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several components: a ``largest`` and the inner rest."""
     members = members.select("bucket", "band", "node", "weight", "component")
     shares = members.groupBy("bucket", "component").agg(
@@ -178,6 +177,41 @@ def _in_divided_buckets(members: DataFrame) -> DataFrame:
     return materialize(join_groups(members, divided, "bucket", "node"), "unsettled-members")
 
 
+def finishing_tiles(unsettled: DataFrame, chunk_docs: int) -> DataFrame:
+    """Tiles in which all members of a divided bucket meet, but for two of its ``largest``.
+
+    A group of near copies meets the texts that just miss it in almost every band. So the buckets
+    with the same largest component are tiled as one pool, wherever that takes fewer copies.
+    """
+    members = unsettled.withColumns(
+        {"centre": F.col("largest.component"), "outer_weight": F.col("largest.weight")}
+    ).drop("n_rows")
+    weight, inner = F.col("weight"), F.col("component") != F.col("centre")
+    weights = ["inner_weight", "outer_weight"]
+    chunks = [F.ceil(F.col(name) / chunk_docs) for name in weights]
+    pool = F.struct(F.xxhash64("centre").alias("bucket"), F.lit(0).alias("band"), *weights)
+    pools = (
+        members.groupBy("centre", "node", "component", "weight")
+        .agg(F.sum(chunks[0]).alias("copies"), F.count("*").alias("n_rows"))
+        .groupBy("centre")
+        .agg(
+            F.sum(F.when(inner, weight)).alias("inner_weight"),
+            F.sum(F.when(~inner, weight)).alias("outer_weight"),
+            (F.sum(weight * F.col("copies")) / F.sum(weight)).alias("copies_apart"),
+            F.sum("n_rows").alias("n_rows"),
+        )
+        .where(chunks[0] < F.col("copies_apart"))
+        .select("centre", "n_rows", pool.alias("pool"))
+    )
+    pooled = (
+        join_groups(members, materialize(pools, "pools"), "centre", "node", "left")
+        .withColumn("pool", F.coalesce("pool", F.struct("bucket", "band", *weights)))
+        .select("node", "component", "centre", "pool.*")
+        .distinct()
+    )
+    return into_tiles(pooled, ["bucket"], inner, chunks, spread_by="node")
+
+
 def may_link(crowd: DataFrame, scheme: MinMaxHash) -> DataFrame:
     """Each ``node`` of a table with ``component`` and ``text`` that could link another component.
 
@@ -203,7 +237,7 @@ def may_link(crowd: DataFrame, scheme: MinMaxHash) -> DataFrame:
 def _likely_pairs(scheme: MinMaxHash, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows whose signatures allow a link, ordered by the first.
 
-    A pair that shares an earlier band than the tile's is left to that band's tile.
+    A pair must share a band. If that is an earlier one than the tile's, it is left to that band.
     """
     left, right, same_rows = sides(tile)
     signatures = binary_to_rows(tile["signature"], np.uint8, scheme.width)
@@ -212,8 +246,8 @@ def _likely_pairs(scheme: MinMaxHash, tile: pa.RecordBatch) -> tuple[np.ndarray,
     likely = agree.sum(axis=2, dtype=np.uint16) >= scheme.least_agreement
     likely &= components[left, None] != components[right]
     a, b = np.nonzero(np.triu(likely) if same_rows else likely)
-    bands = agree[a, b].reshape(-1, scheme.bands, scheme.band_rows)
-    first_met = ~bands[:, : tile["band"][0].as_py()].all(axis=2).any(axis=1)
+    shared = agree[a, b].reshape(-1, scheme.bands, scheme.band_rows).all(axis=2)
+    first_met = shared.any(axis=1) & (shared.argmax(axis=1) >= tile["band"][0].as_py())
     return left[a[first_met]], right[b[first_met]]
 
 

@@ -1,5 +1,6 @@
 import random
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,13 @@ from hypothesis import strategies as st
 
 from meterworks.llm import queries
 from meterworks.llm.minmax_hash import MinMaxHash
-from meterworks.llm.near_duplicates import drop_near_duplicates, may_link, near_duplicates
+from meterworks.llm.near_duplicates import (
+    drop_near_duplicates,
+    finishing_tiles,
+    in_divided_buckets,
+    may_link,
+    near_duplicates,
+)
 from meterworks.llm.texts import Texts
 from tests.llm.corpora import DOCS_SCHEMA, docs_of, lowest_reachable, prose, with_clashing_columns
 from tests.support import column, frame
@@ -97,6 +104,26 @@ def test_a_shared_passage_alone_keeps_nobody_in_a_crowded_bucket(spark):
     assert column(may_link(crowd, MinMaxHash(shingle_words=1)), "node") == [2, 301, 302]
 
 
+def test_buckets_are_pooled_only_where_that_saves_copies_and_no_pair_is_lost(spark):
+    # Component 0 has the same two strangers in ten bands. Component 100 has others in each.
+    buckets = [{0: 0, 1: 0, 2: 0, 10: 10, 11: 11}] * 10
+    buckets += [{first: 100, first + 1: 100, first + 2: first + 2} for first in range(100, 130, 3)]
+    rows = [
+        (number, number, node, 1, component)
+        for number, bucket in enumerate(buckets)
+        for node, component in bucket.items()
+    ]
+    members = frame(spark, "bucket long, band int, node long, weight long, component long", rows)
+    tiles, met = defaultdict(list), Counter()
+    for row in finishing_tiles(in_divided_buckets(members), chunk_docs=2).collect():
+        tiles[row.tile].append(row)
+    for tile in tiles.values():
+        pairs = ((a.node, b.node) for a, b in product(tile, tile) if a.left and b.right)
+        met.update({(min(pair), max(pair)) for pair in pairs if pair[0] != pair[1]})
+    wanted = {(a, b) for of in buckets for a, b in combinations(of, 2) if of[a] != of[b]}
+    assert met == Counter(wanted)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     a, b = prose(200, 1), prose(200, 2)
     rows = [(5, a), (3, a + " more"), (9, b), (9, b), (None, a), (7, None), (8, None)]

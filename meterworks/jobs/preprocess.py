@@ -1,6 +1,6 @@
 """From a folder of raw CSV exports to the processed dataset."""
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,24 +28,38 @@ def preprocess(spark: SparkSession, landing: str, processed: str, report: str) -
     written last.
     """
     landed = Landing(spark, landing)
-    exports = landed.exports()
-    parsed = materialize(parse_lines(exports.lines), "parsed-exports")
-    refused = checkpoint(check_structure(exports.files, parsed).where(~F.col("is_valid")))
+    files, parsed = _read_once(landed)
+    refused = checkpoint(check_structure(files, parsed).where(~F.col("is_valid")))
     refused_ids = refused.select("file_id")
     readings = lookup(parsed.drop("non_numeric"), refused_ids, "file_id", ["line_no"], "anti")
-    series = materialize(cleaning.filled_series(readings, LANDING_ORDER), "filled-series")
+
+    # Made for the cleaning report, while the other tables are being written.
+    @cache
+    def series() -> DataFrame:
+        return materialize(cleaning.filled_series(readings, LANDING_ORDER), "filled-series")
+
     details = Report(
+        cleaning=lambda: cleaning.cleaning_report(readings, series()),
         quarantined_files=lambda: refused,
         quarantined_lines=lambda: landed.exports(refused_ids).lines,
         validation=lambda: validation.validation_report(readings),
         measure_findings=lambda: validation.measure_findings(readings),
-        cleaning=lambda: cleaning.cleaning_report(readings, series),
     )
     with Versions(spark, report).publish() as folder:
         details.write(spark, folder)
         Report(summary=lambda: _summary(landed.listed, refused, folder)).write(spark, folder)
         Files(spark).write_json(f"{folder}/recomputed.json", {"recomputed": DERIVED})
-    return write_processed(cleaning.finish_series(series).select(*READING_COLUMNS), processed)
+    return write_processed(cleaning.finish_series(series()).select(*READING_COLUMNS), processed)
+
+
+def _read_once(landed: Landing) -> tuple[DataFrame, DataFrame]:
+    """The files with their headers, and their parsed lines, from one pass over the raw text."""
+    is_header = F.col("line_no") == 0
+    about_file = F.when(is_header, F.struct("header", "n_rows")).alias("file")
+    rows = materialize(parse_lines(landed.exports().all_lines, about_file), "parsed-exports")
+    headers = rows.where(is_header).select("file_id", "file.*")
+    files = landed.listed.select("file_id", "device_id").join(headers, "file_id", "left")
+    return files.fillna({"n_rows": 0}), rows.where(~is_header).drop("file")
 
 
 def _summary(files: DataFrame, refused: DataFrame, folder: str) -> DataFrame:

@@ -17,11 +17,12 @@ def _names_where(conditions: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*names))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, *further: Column) -> DataFrame:
     """One reading per line, each cell found by its name in the file's own header.
 
     Absent and unreadable cells become null and no line is dropped. The struct ``non_numeric``
     tells for each measure whether its cell held something that is neither a number nor "no value".
+    ``further`` columns are computed from the lines and carried along.
     """
     cells = lines.withColumn("cells", csv_cells(F.col("line"))).withColumns(
         {
@@ -36,6 +37,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         parse_time(F.col("ts")).alias("ts"),
         *(parse_decimal(F.col(m)).alias(m) for m in MEASURES),
         *(F.col(m).alias(f"{m}_text") for m in MEASURES),
+        *further,
     )
     flags = ((F.isnull(m) & ~F.col(f"{m}_text").isin(*MISSING_CELLS)).alias(m) for m in MEASURES)
     return typed.withColumn("non_numeric", F.struct(*flags)).drop(*(f"{m}_text" for m in MEASURES))

@@ -42,11 +42,16 @@ class Exports(NamedTuple):
     """Raw exports, split into lines. Empty lines and byte-order marks are gone.
 
     ``files`` has file_id, device_id, header (its cells; null for an empty file) and n_rows.
-    ``lines`` has file_id, device_id, header, line_no and line, for each line after a header.
+    ``all_lines`` has these too, with line_no and line, for each line. The header is line 0.
     """
 
     files: DataFrame
-    lines: DataFrame
+    all_lines: DataFrame
+
+    @property
+    def lines(self) -> DataFrame:
+        """file_id, device_id, header, line_no and line, for each line after a header."""
+        return self.all_lines.where(F.col("line_no") > 0).drop("n_rows")
 
 
 def split_archive(archive: DataFrame) -> Exports:
@@ -56,13 +61,10 @@ def split_archive(archive: DataFrame) -> Exports:
         "file_id", "device_id", F.array_remove(F.split(text, r"\r?(\n|\z)"), "").alias("lines")
     ).withColumn("header", csv_cells(F.get("lines", 0)))
     known = ["file_id", "device_id", "header"]
-    n_rows = F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint")
-    lines = (
-        split.select(*known, F.posexplode("lines").alias("line_no", "line"))
-        .where(F.col("line_no") > 0)
-        .withColumn("line_no", F.col("line_no").cast("bigint"))
-    )
-    return Exports(split.select(*known, n_rows.alias("n_rows")), lines)
+    n_rows = F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint").alias("n_rows")
+    lines = split.select(*known, n_rows, F.posexplode("lines").alias("line_no", "line"))
+    lines = lines.withColumn("line_no", F.col("line_no").cast("bigint"))
+    return Exports(split.select(*known, n_rows), lines)
 
 
 class Landing:
@@ -120,7 +122,8 @@ class Landing:
             .withColumn("serial", F.monotonically_increasing_id()),
             "export-lines",
         )
-        block, known = F.concat_ws("@", "file_name", "start"), ["file_id", "device_id", "header"]
+        block = F.concat_ws("@", "file_name", "start")
+        known = ["file_id", "device_id", "header", "n_rows"]
         in_file = Window.partitionBy("file_name").orderBy("start")
         lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
         blocks = checkpoint(
@@ -129,15 +132,15 @@ class Landing:
             .withColumn("shift", lines_before - F.col("top.serial"))
             .withColumn("header", F.first("top.line").over(in_file))
             .withColumn("header", csv_cells(F.col("header")))
+            .withColumn("n_rows", F.sum("n_lines").over(Window.partitionBy("file_name")) - 1)
             .join(owners, "file_name")
             .select(block.alias("block"), *known, "n_lines", "shift")
         )
         lines = (
             lookup(text.withColumn("block", block), blocks, "block", ["serial"], "inner")
             .select(*known, (F.col("serial") + F.col("shift")).alias("line_no"), "line")
-            .where(F.col("line_no") > 0)
         )
-        return Exports(blocks.groupBy(*known).agg((F.sum("n_lines") - 1).alias("n_rows")), lines)
+        return Exports(blocks.select(*known).distinct(), lines)
 
 
 def read_landing(spark: SparkSession, folder: str) -> Exports:

@@ -69,19 +69,23 @@ def fewer_sketches(scan: DataFrame) -> DataFrame:
     return scan.coalesce(math.isqrt(FAN_IN * n_partitions)) if n_partitions > FAN_IN else scan
 
 
+def _sizes_above(df: DataFrame, key: str, max_rows: int) -> DataFrame:
+    return df.groupBy(key).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > max_rows)
+
+
 def large_groups(df: DataFrame, key: str, max_rows: int) -> DataFrame:
     """The keys that have more than ``max_rows`` rows, with their ``n_rows``."""
-    sizes = df.groupBy(key).agg(F.count("*").alias("n_rows"))
-    return checkpoint(sizes.where(F.col("n_rows") > max_rows))
+    return checkpoint(_sizes_above(df, key, max_rows))
 
 
 def by_group_size(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit into a segment, and those of the others if there are any."""
     # Segments grow with the table, so only a bounded number of keys can be larger than one.
-    large = large_groups(df, key, segment_rows(df.sparkSession, df.count()))
-    if large.isEmpty():
+    found = _sizes_above(df, key, segment_rows(df.sparkSession, df.count())).toArrow()
+    if len(found) == 0:
         return df, None
-    return df.join(F.broadcast(large), key, "anti"), df.join(F.broadcast(large), key, "semi")
+    large = F.broadcast(df.sparkSession.createDataFrame(found))
+    return df.join(large, key, "anti"), df.join(large, key, "semi")
 
 
 def cogroup_in_shards(

@@ -9,22 +9,26 @@ from meterworks.domain import DEFAULT_TARIFF
 from meterworks.jobs.reporting import Report
 from meterworks.operators import consumption, cost, evaluation, features, peaks
 from meterworks.operators.selection import date_range
-from meterworks.plans.workspace import checkpoint
+from meterworks.plans.workspace import checkpoint, materialize
 
 
 def range_report(history: DataFrame, first_day: str | date, last_day: str | date) -> Report:
-    """The historical analysis of the calendar days from ``first_day`` to ``last_day``."""
+    """The historical analysis of the calendar days from ``first_day`` to ``last_day``.
+
+    Six of its tables come from one daily roll-up. Only three need the readings themselves.
+    """
     rows = date_range(history, first_day, last_day)
+    days = materialize(consumption.daily_loads(rows), "daily-loads")
     return Report(
-        summary=lambda: consumption.load_summary(rows),
-        daily=lambda: consumption.resample(rows, "day"),
-        weekly=lambda: consumption.resample(rows, "week"),
-        monthly=lambda: consumption.resample(rows, "month"),
+        summary=lambda: consumption.load_summary_of_days(days),
+        daily=lambda: days.drop("sum_power", "min_power"),
+        weekly=lambda: consumption.roll_up(days, "week"),
+        monthly=lambda: consumption.roll_up(days, "month"),
         hourly_profile=lambda: consumption.hourly_profile(rows),
-        weekday_profile=lambda: consumption.weekday_profile(rows),
+        weekday_profile=lambda: consumption.weekday_profile_of_days(days),
         peak_analysis=lambda: peaks.peak_analysis(rows),
         peak_readings=lambda: peaks.peak_readings(rows),
-        top_periods=lambda: peaks.period_peaks(rows),
+        top_periods=lambda: peaks.period_peaks_of_days(days),
     )
 
 

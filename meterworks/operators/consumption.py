@@ -41,6 +41,27 @@ def resample(readings: DataFrame, period: str, *further: Column) -> DataFrame:
     )
 
 
+def daily_loads(history: DataFrame) -> DataFrame:
+    """``resample`` by day, with the ``sum_power`` and ``min_power`` that longer periods need."""
+    further = F.sum("active_power").alias("sum_power"), F.min("active_power").alias("min_power")
+    return resample(history, "day", *further)
+
+
+def roll_up(days: DataFrame, period: str) -> DataFrame:
+    """What ``resample`` gives by week or month, from the ``daily_loads`` of complete readings."""
+    label, label_of = PERIODS[period]
+    return days.groupBy("device_id", label_of("reading_date").alias(label)).agg(
+        F.sum("energy_kwh").alias("energy_kwh"),
+        _mean_power_of_days().alias("avg_power_w"),
+        F.max("max_power_w").alias("max_power_w"),
+        F.sum("samples").alias("samples"),
+    )
+
+
+def _mean_power_of_days() -> Column:
+    return F.sum("sum_power") / F.sum("samples")
+
+
 def hourly_profile(history: DataFrame) -> DataFrame:
     """Each meter's mean power and energy by hour of day."""
     return history.groupBy("device_id", F.hour("ts").alias("hour_of_day")).agg(
@@ -50,9 +71,18 @@ def hourly_profile(history: DataFrame) -> DataFrame:
 
 def weekday_profile(history: DataFrame) -> DataFrame:
     """Each meter's mean power by day of the week, Monday being 0."""
+    return _by_weekday(history, "ts", F.avg("active_power"))
+
+
+def weekday_profile_of_days(days: DataFrame) -> DataFrame:
+    """``weekday_profile`` from ``daily_loads``."""
+    return _by_weekday(days, "reading_date", _mean_power_of_days())
+
+
+def _by_weekday(rows: DataFrame, time: str, mean_power: Column) -> DataFrame:
     return (
-        history.groupBy("device_id", F.weekday("ts").alias("day_of_week"))
-        .agg(F.avg("active_power").alias("avg_power_w"))
+        rows.groupBy("device_id", F.weekday(time).alias("day_of_week"))
+        .agg(mean_power.alias("avg_power_w"))
         .withColumn("day_name", clock.day_name("day_of_week"))
         .select("device_id", "day_of_week", "day_name", "avg_power_w")
     )
@@ -98,13 +128,17 @@ def consumption_summary(history: DataFrame) -> DataFrame:
 
 def load_summary(history: DataFrame) -> DataFrame:
     """Each meter's readings, energy, load range and drift in daily use."""
-    power = F.col("active_power")
+    return load_summary_of_days(daily_loads(history))
+
+
+def load_summary_of_days(days: DataFrame) -> DataFrame:
+    """``load_summary`` from ``daily_loads``."""
     return _summarise_days(
-        resample(history, "day", F.sum(power).alias("sum_power"), F.min(power).alias("min_power")),
+        days,
         F.sum("samples").alias("samples"),
         F.sum("energy_kwh").alias("total_energy_kwh"),
         F.count("*").alias("n_days"),
         F.max("max_power_w").alias("max_load_w"),
-        (F.sum("sum_power") / F.sum("samples")).alias("avg_load_w"),
+        _mean_power_of_days().alias("avg_load_w"),
         F.min("min_power").alias("min_load_w"),
     )

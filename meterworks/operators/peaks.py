@@ -46,6 +46,11 @@ def peak_analysis(history: DataFrame) -> DataFrame:
 
 def period_peaks(history: DataFrame) -> DataFrame:
     """The day, the week and the month in which each meter used the most energy."""
+    return period_peaks_of_days(resample(history, "day"))
+
+
+def period_peaks_of_days(days: DataFrame) -> DataFrame:
+    """``period_peaks`` from readings that are already resampled by day."""
     labels = (
         F.struct(F.lit(kind).alias("period"), label_of("reading_date").alias("period_label"))
         for kind, (_, label_of) in PERIODS.items()
@@ -53,9 +58,8 @@ def period_peaks(history: DataFrame) -> DataFrame:
     )
     most = F.max("energy_kwh").over(Window.partitionBy("device_id", "period"))
     return (
-        resample(history, "day")
         # One shuffle of the daily rows serves all three steps below.
-        .repartition("device_id")
+        days.repartition("device_id")
         .select("device_id", "energy_kwh", "max_power_w", F.inline(F.array(*labels)))
         .groupBy("device_id", "period", "period_label")
         .agg(F.sum("energy_kwh").alias("energy_kwh"), F.max("max_power_w").alias("max_power_w"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.llm.arrays import offsets_of, slices_within, to_binary, unfold
-from meterworks.llm.texts import ALPHANUMERIC, Texts, block_slices
+from meterworks.llm.texts import ALPHANUMERIC, Texts, block_slices, blocks
 from meterworks.plans.spreading import spread_groups
 from meterworks.plans.workspace import materialize
 
@@ -109,21 +109,38 @@ class PhraseIndex:
         return by_segment.applyInArrow(lambda one: _matches(one, shared, window, slop), schema)
 
 
+def _encoded_words(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of some texts in order, and how many each text has.
+
+    Splitting takes many times the memory of what it splits, so it goes a small block at a time.
+    """
+    split = (texts.words(ALPHANUMERIC) for texts in blocks(column))
+    strings, counts = zip(*((words.strings().dictionary_encode(), words.counts) for words in split))
+    return pa.concat_arrays(strings), np.concatenate(counts)
+
+
+def _posting_lists(column: pa.Array) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """Each ``term`` of a segment's texts with its ``gaps``, and the number of words per text."""
+    encoded, counts = _encoded_words(column)
+    keys = encoded.indices.to_numpy().astype(np.int64)
+    offsets = offsets_of(np.bincount(keys))
+    keys <<= 32
+    keys |= np.arange(len(keys), dtype=np.uint32)
+    keys.sort()
+    gaps = keys.astype("<u4")
+    firsts = gaps[offsets[:-1]]
+    gaps[1:] -= gaps[:-1]
+    gaps[offsets[:-1]] = firsts
+    return {"term": encoded.dictionary, "gaps": to_binary(gaps, 4 * offsets)}, counts
+
+
 def _invert(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
         for rows, segment in zip(block_slices(batch["text"], segment_bytes), numbers):
-            words = Texts.of(batch["text"][rows]).words(ALPHANUMERIC)
-            encoded = words.strings().dictionary_encode()
-            terms = encoded.indices.to_numpy().astype(np.int64)
-            positions = np.sort(terms << 32 | np.arange(len(terms))).astype("<u4")
-            offsets = offsets_of(np.bincount(terms))
-            gaps = np.diff(positions, prepend=np.uint32(0))
-            gaps[offsets[:-1]] = positions[offsets[:-1]]
-
-            postings = {"term": encoded.dictionary, "gaps": to_binary(gaps, 4 * offsets)}
-            places = np.arange(len(words.counts))
-            documents = {"doc_id": batch["doc_id"][rows], "place": places, "n_words": words.counts}
+            postings, n_words = _posting_lists(batch["text"][rows])
+            places = np.arange(len(n_words))
+            documents = {"doc_id": batch["doc_id"][rows], "place": places, "n_words": n_words}
             both = pa.concat_tables(map(pa.table, (postings, documents)), promote_options="default")
             yield from both.add_column(0, "segment", [np.full(len(both), segment)]).to_batches()
 

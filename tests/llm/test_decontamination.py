@@ -2,11 +2,13 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from meterworks.llm import queries
 from meterworks.llm.decontamination import contamination, drop_contaminated
 from meterworks.llm.phrase_index import PhraseIndex
+from meterworks.llm.texts import BLOCK_BYTES
 from tests.llm.corpora import DOCS_SCHEMA, docs_of, prose, with_clashing_columns
 from tests.support import column, frame
 
@@ -60,6 +62,18 @@ def test_phrase_and_proximity_matches_equal_a_scan(spark, tmp_path, width, slop)
     assert 20 < sum(row[2] > 0 for row in expected) < 190
 
 
+def test_a_segment_of_several_blocks_lists_every_position_once(spark):
+    wordless = "?" * BLOCK_BYTES
+    texts = [wordless, prose(BLOCK_BYTES // 4, 1), None, wordless, prose(50, 2), "", prose(9, 3)]
+    expected = {}
+    for position, word in enumerate(word for text in texts for word in words_of(text)):
+        expected.setdefault(word.decode(), []).append(position)
+    index = PhraseIndex.build(docs_of(spark, texts).coalesce(1))
+    lists = index.table.select("term", "gaps").dropna().collect()
+    found = [(term, np.frombuffer(gaps, "<u4").cumsum().tolist()) for term, gaps in lists]
+    assert sorted(found) == sorted(expected.items())
+
+
 def test_matches_are_located_and_never_span_two_documents(spark):
     docs = docs_of(spark, ["x one two", None, "three x", "x one two three four x one two three"])
     rows = [("q", "One, two; three four!"), ("r", "x")]

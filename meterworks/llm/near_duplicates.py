@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from meterworks.llm.arrays import binary_to_rows, list_sums, offsets_of, unfold
 from meterworks.llm.components import connected_components, merge_labels
 from meterworks.llm.minmax_hash import MinMaxHash
-from meterworks.llm.texts import Texts
+from meterworks.llm.texts import blocks
 from meterworks.llm.tiles import into_tiles, join_groups, map_tiles, sides
 from meterworks.plans.joins import lookup
 from meterworks.plans.workspace import distil, materialize
@@ -110,7 +110,8 @@ def _components(
         rows = tiles.select("tile", "left", "right", "band", "node", "component")
         signed = rows.join(signatures, "node").select(*rows.columns, "signature")
         likely = map_tiles(signed, partial(_screen, scheme), f"{layout}, signature binary")
-        return map_tiles(likely.join(texts, "node"), partial(_confirm, scheme), "a long, b long")
+        with_texts = likely.join(texts, "node")
+        return map_tiles(with_texts, partial(confirm_links, scheme), "a long, b long")
 
     first = connected_components(links_in(_leader_tiles(members, chunk_docs)))
     unsettled = in_divided_buckets(
@@ -256,13 +257,25 @@ def _screen(scheme: MinMaxHash, tile: pa.RecordBatch) -> pa.RecordBatch:
     return tile.take(np.union1d(*_likely_pairs(scheme, tile)))
 
 
-def _confirm(scheme: MinMaxHash, tile: pa.RecordBatch) -> pa.RecordBatch:
+def _numbered_sets(scheme: MinMaxHash, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of some texts, each as its rank among them all, and the size of each set.
+
+    Hashing takes many times the memory of what it hashes, so it goes a small block at a time.
+    """
+    sets, bounds = zip(*map(scheme.shingle_sets, blocks(column)))
+    in_order = np.concatenate(sets)
+    in_order.sort()
+    ranks = [np.searchsorted(in_order, shingles).astype(np.int32) for shingles in sets]
+    return np.concatenate(ranks), np.concatenate([np.diff(offsets) for offsets in bounds])
+
+
+def confirm_links(scheme: MinMaxHash, tile: pa.RecordBatch) -> pa.RecordBatch:
     """Links between the components of a tile that join all its truly similar pairs."""
     a, b = _likely_pairs(scheme, tile)
-    shingles, offsets = scheme.shingle_sets(Texts.of(tile["text"]))
-    shingles, sizes = pa.array(shingles).dictionary_encode().indices.to_numpy(), np.diff(offsets)
+    shingles, sizes = _numbered_sets(scheme, tile["text"])
+    offsets = offsets_of(sizes)
     ids, components = np.unique(tile["component"].to_numpy(), return_inverse=True)
-    labels, holder = np.arange(len(ids)), np.full(len(shingles), -1)
+    labels, holder = np.arange(len(ids)), np.full(len(shingles), -1, np.int32)
 
     rows, starts = np.unique(a, return_index=True)
     for row, others in zip(rows, np.split(b, starts[1:])):

@@ -60,11 +60,12 @@ def split_archive(archive: DataFrame) -> Exports:
     split = archive.select(
         "file_id", "device_id", F.array_remove(F.split(text, r"\r?(\n|\z)"), "").alias("lines")
     ).withColumn("header", csv_cells(F.get("lines", 0)))
-    known = ["file_id", "device_id", "header"]
-    n_rows = F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint").alias("n_rows")
-    lines = split.select(*known, n_rows, F.posexplode("lines").alias("line_no", "line"))
+    # Counted ahead of the explosion, or every line would carry all lines of its file along.
+    split = split.withColumn("n_rows", F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint"))
+    known = ["file_id", "device_id", "header", "n_rows"]
+    lines = split.select(*known, F.posexplode("lines").alias("line_no", "line"))
     lines = lines.withColumn("line_no", F.col("line_no").cast("bigint"))
-    return Exports(split.select(*known, n_rows), lines)
+    return Exports(split.select(*known), lines)
 
 
 class Landing:

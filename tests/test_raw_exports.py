@@ -181,3 +181,10 @@ def test_the_summary_counts_every_file_row_and_value(spark, tmp_path):
         ("c", "files_in", "all", 1),
         ("c", "rows_out", "all", 0),
     ]
+
+
+def test_a_line_does_not_carry_the_other_lines_of_its_file(spark):
+    lines = split_archive(archive(spark, [("a", f"{HEADER}\n{line(0)}\n{line(1)}")])).all_lines
+    (carried,) = re.findall(r"Generate posexplode\(.*?\), \[(.*?)\]", plan_of(lines))
+    assert "n_rows" in carried and "lines" not in carried
+    assert column(lines, "n_rows") == [2, 2, 2]

@@ -32,6 +32,10 @@ MANIFEST_SCHEMA = "file_name string, file_id bigint, device_id string"
 
 WHOLE_FILE_BYTES = 32 << 20
 
+# A task reads about so many bytes of whole files, and opening one counts as so many.
+TASK_BYTES = 32 << 20
+OPENING_BYTES = 4096
+
 # A choice of up to so many files is read without opening the others.
 NAMED_FILES = 10_000
 
@@ -87,7 +91,10 @@ class Landing:
             .join(sizes, "file_name", "full")
             .withColumn("file_id", F.coalesce("file_id", unlisted))
         )
-        self._any_large = not self.listed.where(F.col("length") > whole_bytes).isEmpty()
+        is_large = F.col("length") > whole_bytes
+        cost = F.sum(F.when(~is_large, F.col("length") + OPENING_BYTES))
+        self._any_large, n_bytes = self.listed.agg(F.bool_or(is_large), F.zeroifnull(cost)).first()
+        self._tasks = max(spark.sparkContext.defaultParallelism, n_bytes // TASK_BYTES)
 
     def exports(self, file_ids: DataFrame | None = None) -> Exports:
         """All exports, or those whose ``file_id`` is in a table."""
@@ -102,6 +109,8 @@ class Landing:
         texts = self._found.where(wanted & (F.col("length") <= self.whole_bytes)).select(
             _file_name(), F.col("content").cast("string").alias("file_text")
         )
+        # Spark counts each file as 4 MB at least, which makes a task of every few small ones.
+        texts = texts.coalesce(self._tasks)
         whole = split_archive(lookup(texts, owners, "file_name", ["file_name"], "inner"))
         empty = listed.where(F.isnull("length")).withColumn("file_text", F.lit(""))
         exports = whole._replace(files=whole.files.union(split_archive(empty).files))

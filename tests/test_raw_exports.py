@@ -188,3 +188,12 @@ def test_a_line_does_not_carry_the_other_lines_of_its_file(spark):
     (carried,) = re.findall(r"Generate posexplode\(.*?\), \[(.*?)\]", plan_of(lines))
     assert "n_rows" in carried and "lines" not in carried
     assert column(lines, "n_rows") == [2, 2, 2]
+
+
+def test_small_files_share_their_tasks(spark, tmp_path):
+    for number in range(60):
+        (tmp_path / f"{number}.csv").write_text(f"{HEADER}\n{line(number)}")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 8 << 20}):
+        lines = Landing(spark, str(tmp_path)).exports().lines
+        assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert lines.count() == 60

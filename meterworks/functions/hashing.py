@@ -14,7 +14,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def lots(tickets: np.ndarray, seed: int, draw: int) -> np.ndarray:
-    """A uniform number in [0, 1) for each ticket, and new ones for each ``seed`` and ``draw``."""
+def lots(tickets: np.ndarray, seed: int, draw: int | np.ndarray) -> np.ndarray:
+    """A uniform number in [0, 1) for each ticket, and new ones for each ``seed`` and ``draw``.
+
+    A column of draws gives one row of numbers for each.
+    """
     salt = mix(mix(np.array([seed]).astype(np.uint64)) + np.uint64(draw))
     return (mix(tickets * GOLDEN + salt) >> 11).view(np.int64) / 2.0**53

@@ -2,8 +2,9 @@
 
 import numpy as np
 
-from meterworks.models import bagging
+from meterworks.models import bagging, boosting
 from meterworks.models.binning import Grid
+from meterworks.models.boosting import GradientBoosting
 from meterworks.models.cuts import Slots, SlottedRows, histograms
 
 
@@ -36,3 +37,13 @@ def test_packed_sums_are_exact_for_the_heaviest_rows():
     found = SlottedRows(rows, Slots.every(4)).left_sums(np.arange(9000), weight, sizes)
     plain = histograms(rows["bins"].T, np.repeat([0, 1, 2], sizes), 3, weight, weight * 2**22)
     assert np.array_equal(found, plain.cumsum(axis=3).reshape(found.shape))
+
+
+def test_boosted_trees_in_progress_share_their_count(monkeypatch):
+    x, grid, rows = sample(20_000)
+    learner = GradientBoosting(n_trees=8, input_share=0.75)
+    calls = calls_of(monkeypatch, boosting, "_joint_histograms")
+    together = learner.fit_in_task(grid, rows)
+    assert len(calls) == learner.n_trees + learner.max_depth
+    monkeypatch.setattr(boosting, "ROWS_PER_COMBINATION", len(rows))
+    assert np.array_equal(together.total(x), learner.fit_in_task(grid, rows).total(x))

@@ -32,7 +32,9 @@ from meterworks.operators.features import INPUTS
 from meterworks.sources.files import Files
 
 # The cached residuals are brought up to date after so many trees. Passes apply the newer ones.
-TREES_PER_REFRESH = 16
+# Each update builds on the last. Now and then one starts from the stored rows, to cut the lineage.
+TREES_PER_REFRESH = 8
+REFRESHES_PER_REBUILD = 16
 FAN_IN = 64
 
 # One 64-bit sum holds a number of rows in so many bits, and their residuals in the others.
@@ -168,7 +170,7 @@ class _SpreadResiduals:
     def __init__(self, binned: BinnedRows, n_inputs: int, seed: int):
         record, blocks = row_type(n_inputs), binned.blocks.rdd
         self._stored = blocks.flatMapValues(lambda b: _as_blocks(np.frombuffer(b, record)))
-        self._cached, self._applied = self._stored.map(tuple).cache(), 0
+        self._cached, self._applied, self._refreshes = self._stored.map(tuple).cache(), 0, 0
         self._depth = max(1, math.ceil(math.log(self._stored.getNumPartitions(), FAN_IN)))
         self._used = {group: _used_bins(grid) for group, grid in binned.grids.items()}
         self._seed = seed
@@ -177,8 +179,11 @@ class _SpreadResiduals:
         n_stages, outdated = max(map(len, finished.values())), self._cached
         if n_stages < self._applied + TREES_PER_REFRESH:
             return self._measure(finished, growing, row_share)
-        stages = {group: trees.copy() for group, trees in finished.items()}
-        fresh = self._stored.map(lambda pair: (pair[0], _after(pair[1], stages[pair[0]])))
+        self._refreshes += 1
+        builds_on_last = self._refreshes % REFRESHES_PER_REBUILD
+        base, applied = (outdated, self._applied) if builds_on_last else (self._stored, 0)
+        stages = {group: trees[applied:] for group, trees in finished.items()}
+        fresh = base.map(lambda pair: (pair[0], _after(pair[1], stages[pair[0]])))
         self._cached, self._applied = fresh.cache(), n_stages
         try:
             return self._measure(finished, growing, row_share)

@@ -1,11 +1,15 @@
 """How much counting the tree learners do for the same trees."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from meterworks.models import bagging, boosting
-from meterworks.models.binning import Grid
+from meterworks.models.binning import FLEET, GROUP, BinnedRows, Grid, row_type
 from meterworks.models.boosting import GradientBoosting
 from meterworks.models.cuts import Slots, SlottedRows, histograms
+from meterworks.models.training import stored_features
+from meterworks.operators.features import INPUTS
+from tests.support import daily_load, history_of
 
 
 def sample(n):
@@ -47,3 +51,24 @@ def test_boosted_trees_in_progress_share_their_count(monkeypatch):
     assert len(calls) == learner.n_trees + learner.max_depth
     monkeypatch.setattr(boosting, "ROWS_PER_COMBINATION", len(rows))
     assert np.array_equal(together.total(x), learner.fit_in_task(grid, rows).total(x))
+
+
+def binned_meter(spark):
+    rows = stored_features(history_of(spark, {"a": daily_load(500, 1)}))
+    return BinnedRows.of(rows.withColumn(GROUP, F.lit(FLEET)), INPUTS)
+
+
+def test_residuals_are_updated_without_replaying_all_trees(spark, monkeypatch):
+    binned, applied, after = binned_meter(spark), spark.sparkContext.accumulator(0), boosting._after
+    ((_, records),), learner = binned.blocks.collect(), GradientBoosting(n_trees=32, max_depth=2)
+    rows = np.frombuffer(records, row_type(len(INPUTS)))
+    expected = learner.fit_in_task(binned.grids[FLEET], rows)
+
+    def counting(block, stages):
+        applied.add(len(stages))
+        return after(block, stages)
+
+    monkeypatch.setattr(boosting, "_after", counting)
+    monkeypatch.setattr(boosting, "REFRESHES_PER_REBUILD", 3)
+    assert learner.fit_groups(binned)[FLEET].as_lists() == expected.as_lists()
+    assert learner.n_trees <= applied.value <= 6 * learner.n_trees

@@ -8,8 +8,9 @@ from meterworks.models.binning import FLEET, GROUP, BinnedRows, Grid, row_type
 from meterworks.models.boosting import GradientBoosting
 from meterworks.models.cuts import Slots, SlottedRows, histograms
 from meterworks.models.training import stored_features
+from meterworks.models.trunk import TrunkGrower
 from meterworks.operators.features import INPUTS
-from tests.support import daily_load, history_of
+from tests.support import daily_load, history_of, settings
 
 
 def sample(n):
@@ -72,3 +73,12 @@ def test_residuals_are_updated_without_replaying_all_trees(spark, monkeypatch):
     monkeypatch.setattr(boosting, "REFRESHES_PER_REBUILD", 3)
     assert learner.fit_groups(binned)[FLEET].as_lists() == expected.as_lists()
     assert learner.n_trees <= applied.value <= 6 * learner.n_trees
+
+
+def test_a_task_sends_a_node_one_piece_for_all_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr("meterworks.models.binning.BLOCK_ROWS", 50)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        binned = binned_meter(spark)
+    grower = TrunkGrower(len(INPUTS), n_trees=3, max_depth=4, min_leaf=2, seed=42, cell_rows=500)
+    assert binned.blocks.count() == 10
+    assert grower.cell_rows_of(binned, grower.grow(binned)).count() == 3

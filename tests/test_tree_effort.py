@@ -82,3 +82,13 @@ def test_a_task_sends_a_node_one_piece_for_all_its_blocks(spark, monkeypatch):
     grower = TrunkGrower(len(INPUTS), n_trees=3, max_depth=4, min_leaf=2, seed=42, cell_rows=500)
     assert binned.blocks.count() == 10
     assert grower.cell_rows_of(binned, grower.grow(binned)).count() == 3
+
+
+def test_a_short_history_is_boosted_with_one_draw_of_lots(monkeypatch):
+    x, grid, rows = sample(300)
+    learner = GradientBoosting(n_trees=20, max_depth=4, input_share=0.75)
+    calls = calls_of(monkeypatch, boosting, "lots")
+    at_once = learner.fit_in_task(grid, rows)
+    assert len(calls) == 1
+    monkeypatch.setattr(boosting, "FEW_ROWS", 0)
+    assert np.array_equal(at_once.total(x), learner.fit_in_task(grid, rows).total(x))

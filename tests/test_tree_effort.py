@@ -7,6 +7,7 @@ from meterworks.models import bagging, boosting
 from meterworks.models.binning import FLEET, GROUP, BinnedRows, Grid, row_type
 from meterworks.models.boosting import GradientBoosting
 from meterworks.models.cuts import Slots, SlottedRows, histograms
+from meterworks.models.forest import RandomForest
 from meterworks.models.training import stored_features
 from meterworks.models.trunk import TrunkGrower
 from meterworks.operators.features import INPUTS
@@ -92,3 +93,12 @@ def test_a_short_history_is_boosted_with_one_draw_of_lots(monkeypatch):
     assert len(calls) == 1
     monkeypatch.setattr(boosting, "FEW_ROWS", 0)
     assert np.array_equal(at_once.total(x), learner.fit_in_task(grid, rows).total(x))
+
+
+def test_a_short_history_grows_its_whole_forest_at_once(monkeypatch):
+    x, grid, rows = sample(300)
+    calls = calls_of(monkeypatch, bagging, "grow")
+    at_once = RandomForest().fit_in_task(grid, rows)
+    assert len(calls) == 1
+    monkeypatch.setattr("meterworks.models.forest.STRIDE", 3000)
+    assert np.array_equal(at_once.total(x), RandomForest().fit_in_task(grid, rows).total(x))

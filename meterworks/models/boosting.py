@@ -315,11 +315,13 @@ class GradientBoosting:
         """Add a level to each tree. The oldest is taken out and returned if that completes it."""
         (n, total), widths = sums.astype(float), [2 ** len(levels) for levels, _, _ in saplings]
         eligible = np.array([inputs for *_, inputs in saplings]).take(slots.feature, 1)
-        cuts = cuts_from_left_sums(n, n, total, slots, 1, eligible.repeat(widths, 0))
-        # A node without a useful cut sends all rows to the left.
+        eligible = eligible.repeat(widths, 0)
+        cuts = cuts_from_left_sums(n, n, total, slots, 1, eligible)
+        # A node without a useful cut sends all rows to the left, by one of its tree's own inputs.
+        feature = np.where(cuts.worth_it, cuts.feature, slots.feature[eligible.argmax(axis=1)])
         last_bin, at = np.where(cuts.worth_it, cuts.last_bin, BINS), 0
         for (levels, _, _), width in zip(saplings, widths):
-            levels.append((cuts.feature[at : at + width], last_bin[at : at + width]))
+            levels.append((feature[at : at + width], last_bin[at : at + width]))
             at += width
         if len(saplings[0][0]) < self.max_depth:
             return []

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.hashing import GOLDEN, mix
 from meterworks.llm.arrays import slices_within, to_binary, unfold
+from meterworks.plans.batches import send_small_batches
 
 # The arrays made from a block of this size stay in the processor's cache.
 BLOCK_BYTES = 1 << 19
 ROW_COST = 256
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * BLOCK_BYTES
-
 # Which bytes belong to a word, as tables for ``bytes.translate``.
 NOT_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 ALPHANUMERIC = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
@@ -112,15 +110,6 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Texts]:
     return (Texts.of(column[rows]) for rows in block_slices(column, block_bytes))
 
 
-def send_small_batches(spark: SparkSession) -> None:
-    """Have the session hand Python a few blocks at a time, unless it has a size of its own.
-
-    Spark's default is 64 MB. A task holds several copies of a batch, all outside the JVM's heap.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-
-
 def map_texts(
     text: Column | str,
     kernel: Callable[[Texts], pa.Array],

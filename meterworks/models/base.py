@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.errors import require_columns
+from meterworks.plans.fences import fence
 
 # Predictions for a matrix with one column per input, computed inside a task.
 Scorer = Callable[[np.ndarray], np.ndarray]
@@ -42,7 +43,7 @@ class LoadModel(ABC):
         def predicted(x: pd.DataFrame) -> pd.Series:
             return pd.Series(scorer(x.to_numpy(float)))
 
-        return rows.withColumn("predicted", predicted(F.struct(*self.inputs)))
+        return fence(rows.withColumn("predicted", predicted(F.struct(*self.inputs))), ["predicted"])
 
     @property
     @abstractmethod

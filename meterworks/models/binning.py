@@ -19,6 +19,7 @@ from meterworks.models.arrays import matrix, one_row, runs
 from meterworks.models.base import NoTrainingRowsError
 from meterworks.models.trees import LEAF, Trees
 from meterworks.operators.features import TARGET
+from meterworks.plans.batches import send_small_batches
 from meterworks.plans.workspace import briefly_stored, checkpoint, free_shuffles
 
 BINS = 128
@@ -119,6 +120,7 @@ class BinnedRows(NamedTuple):
     @classmethod
     def _planned(cls, rows: DataFrame, inputs: Sequence[str]) -> "BinnedRows":
         """Rows are encoded where they are. Only their records are dealt out evenly among tasks."""
+        send_small_batches(rows.sparkSession)
         rows = rows.select(GROUP, *inputs, TARGET, ticket())
         extents = rows.groupBy(GROUP).agg(F.count("*"), F.min(TARGET), F.max(TARGET)).collect()
         if not extents:

@@ -32,6 +32,7 @@ from meterworks.models.binning import FLEET, GROUP, BinnedRows, Grid, row_type
 from meterworks.models.trees import TREES_SCHEMA, Trees
 from meterworks.models.trunk import NODE, NODE_SCHEMA, TrunkGrower, Trunks
 from meterworks.operators.features import INPUTS
+from meterworks.plans.batches import send_small_batches
 from meterworks.plans.joins import broadcast_limit
 from meterworks.plans.spreading import cogroup_in_shards, spread_groups
 from meterworks.plans.workspace import COMPACT, Relay, materialize_parts
@@ -43,8 +44,11 @@ NODE_BYTES = 14
 # At depth 18, this many trees have at most 60 MB.
 TREES_AT_ONCE = 8
 
+# Every Python process holds the trees of a turn, so a turn has at most so many bytes, or one tree.
+TURN_BYTES = 32 << 20
+
 # Enough for any one forest of 200 such trees. More trees than that are not broadcast.
-MAX_TURNS = 32
+MAX_TURNS = 64
 
 # Small samples are grown several at once, in arrays of about this length.
 STRIDE = 262_144
@@ -53,14 +57,18 @@ STRIDE = 262_144
 WAVE_BYTES = 512 << 20
 DRAWN_SHARE = 1 - 1 / math.e
 
+# The first and the last tree of each broadcast.
+Turns = list[tuple[int, int]]
+
 
 def with_tree_sums(rows: DataFrame, trees: DataFrame, key: str, inputs: Sequence[str]) -> DataFrame:
     """Add ``predicted``: the summed outputs of the numbered ``trees`` with the row's ``key``."""
+    send_small_batches(rows.sparkSession)
     relay = Relay("scored-rows")
     stored = relay.store(rows.withColumn("_row", F.monotonically_increasing_id()))
     few = stored.count() * 8 * (len(inputs) + 2) <= broadcast_limit(rows.sparkSession)
-    if not few and (n_turns := _turns(trees)):
-        return _sums_in_turns(stored.drop("_row"), trees, key, inputs, n_turns, relay)
+    if not few and (turns := _turns(trees)):
+        return _sums_in_turns(stored.drop("_row"), trees, key, inputs, turns, relay)
     partial_sums = _sums_by_broadcast if few else _sums_in_shards
     parts = partial_sums(stored.select(key, "_row", *inputs), trees, key, inputs)
     total = F.aggregate(F.sort_array(F.collect_list("part")), F.lit(0.0), lambda a, b: a + b)
@@ -85,29 +93,42 @@ def _sums_by_broadcast(
         for value, part in sums.items():
             yield pa.record_batch({"_row": visitors[value][0], "part": part})
 
+    # Each task sends a sum for every row, so there are no more of them than can run at once.
+    trees = trees.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     return trees.select(key, *Trees._fields).mapInArrow(partial_sums, PARTS_SCHEMA)
 
 
-def _turns(trees: DataFrame) -> int | None:
-    """In how many broadcasts the trees can be sent, or None if that takes too many."""
+def _turns(trees: DataFrame) -> Turns | None:
+    """The broadcasts in which the trees can be sent, or None if that takes too many."""
     sizes = trees.groupBy("tree").agg(F.sum(F.size("feature")).alias("n_nodes"))
     last, largest = sizes.agg(F.max("tree"), F.max("n_nodes")).first()
-    at_once = largest and broadcast_limit(trees.sparkSession) // (largest * NODE_BYTES)
-    return last // at_once + 1 if at_once and last // at_once < MAX_TURNS else None
+    limit = broadcast_limit(trees.sparkSession)
+    if not largest or largest * NODE_BYTES > limit:
+        return None
+    at_once = max(1, min(limit, TURN_BYTES) // (largest * NODE_BYTES))
+    turns = [(first, first + at_once - 1) for first in range(0, last + 1, at_once)]
+    return turns if len(turns) <= MAX_TURNS else None
+
+
+def _broadcast_by_key(trees: DataFrame, key: str) -> Broadcast:
+    """The arrays of each key's trees. They are copied once, and no copy outlives the call."""
+    table, by_key = trees.select(key, "tree", *Trees._fields).toArrow(), defaultdict(list)
+    for row in np.argsort(table["tree"].to_numpy(), kind="stable").tolist():
+        by_key[table[key][row].as_py()].append(Trees.from_row(table, row))
+    joined = {value: tuple(Trees.joined(own)) for value, own in by_key.items()}
+    return trees.sparkSession.sparkContext.broadcast(joined)
 
 
 def _sums_in_turns(
-    rows: DataFrame, trees: DataFrame, key: str, inputs: Sequence[str], n_turns: int, relay: Relay
+    rows: DataFrame, trees: DataFrame, key: str, inputs: Sequence[str], turns: Turns, relay: Relay
 ) -> DataFrame:
     """Many rows keep a running sum while the trees pass by. Neither side is shuffled."""
     rows = rows.withColumn("predicted", F.lit(0.0))
-    for turn in range(n_turns):
-        table = trees.where(F.col("tree") % n_turns == turn).select(key, "tree", *Trees._fields)
-        table = table.toArrow().sort_by("tree")
-        by_key = {k: Trees.from_table(table.take(own)) for k, own in runs(np.asarray(table[key]))}
-        shared = rows.sparkSession.sparkContext.broadcast({k: tuple(t) for k, t in by_key.items()})
+    for first, last in turns:
+        # Parquet can skip the other trees by a range of numbers.
+        shared = _broadcast_by_key(trees.where(F.col("tree").between(first, last)), key)
         # The first turn holds tree 0 of every key, so rows that it does not know have no trees.
-        add = partial(_add_outputs, shared, key, inputs, turn == 0)
+        add = partial(_add_outputs, shared, key, inputs, first == 0)
         rows = relay.store(rows.mapInArrow(add, rows.schema))
         shared.destroy()
     return rows

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from meterworks.domain import DEFAULT_DEVICE
 from meterworks.errors import MissingInputError
 from meterworks.functions.text import csv_cells
+from meterworks.plans.batches import send_small_batches
 from meterworks.plans.joins import lookup
 from meterworks.plans.segments import Segments
 from meterworks.plans.series import numbered
@@ -194,6 +195,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
                 system.move(draft, f"{path}/{name}")
             yield batch.drop_columns("file_text")
 
+    send_small_batches(archive.sparkSession)
     named = archive.select(
         F.concat("file_id", F.lit(".csv")).alias("file_name"), "file_id", "device_id", "file_text"
     )

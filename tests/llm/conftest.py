@@ -1,5 +1,15 @@
+import pytest
 from hypothesis import settings
 
+from meterworks.plans.batches import BATCH_BYTES_SETTING
+
 # These properties are about results. A first call may be slow while Arrow loads its modules.
 settings.register_profile("untimed", deadline=None)
 settings.load_profile("untimed")
+
+
+@pytest.fixture(autouse=True)
+def default_batch_size(request: pytest.FixtureRequest) -> None:
+    """No test inherits the batch size that an earlier one's jobs set on the shared session."""
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").conf.unset(BATCH_BYTES_SETTING)
